@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAME_PARTS = ("last_name", "first_name", "patronymic")
+
 
 def full_name() -> Column:
     """Last name, first name and patronymic. A missing part is empty but keeps its space."""
-    parts = ("last_name", "first_name", "patronymic")
-    return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in parts))
+    return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in NAME_PARTS))
 
 
 def comparable_name(name: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.model import TRANSACTION_VALUES
 from nightledger.operators.joins import lookup
+from nightledger.session import materialize
 
 
 def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -15,6 +16,7 @@ def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     A row is new if neither the table nor an older file has its key. So a key repeated within its
     first file is new each time, and a null key always is. Any number of files takes one pass.
     """
+    incoming = materialize(incoming)
     first_files = incoming.groupBy(key).agg(F.min("file_date").alias("first_file"))
     unknown = first_files.join(stored_keys(stored, incoming, key), key, "left_anti")
     is_new = F.col(key).isNull() | F.col("file_date").eqNullSafe(F.col("first_file"))
@@ -30,13 +32,13 @@ def first_deliveries(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per transaction id that is not stored: its first line, with that ``file_date``."""
     key = "transaction_id"
     first = F.min(F.struct("file_date", "line_no", *TRANSACTION_VALUES)).alias("first")
-    return (
+    firsts = materialize(
         lines.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(first)
-        .join(stored_keys(stored, lines, key), key, "left_anti")
         .select(key, *(f"first.{name}" for name in (*TRANSACTION_VALUES, "file_date")))
     )
+    return firsts.join(stored_keys(stored, firsts, key), key, "left_anti")
 
 
 def stored_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +33,12 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
-    seed = F.lit(zlib.crc32(",".join(table.columns).encode()))
-    tests = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *renamed.values())]
-    tests += [F.col(key) == F.col(table_key) for key, table_key in renamed.items()]
+    seed = zlib.crc32(",".join(table.columns).encode())
+    hashes = [f"xxhash64({seed}, {', '.join(names)})" for names in (keys, renamed.values())]
+    matches = F.expr(" AND ".join(" = ".join(pair) for pair in (hashes, *renamed.items())))
     if condition is not None:
-        tests.append(condition)
-    joined = rows.join(table.withColumnsRenamed(renamed), reduce(and_, tests), how)
-    return joined.drop(*renamed.values())
+        matches &= condition
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -29,11 +29,12 @@ def match_neighbours(
     Neighbours are first read within each slice. Only the few rows at the edges of a hot key's
     slices then meet in one task, to read the neighbours that lie in other slices.
     """
-    within = Window.partitionBy(key, SLICE).orderBy(*map(F.asc_nulls_last, order))
+    # Card numbers start alike, so the sort tells them apart much faster by their hash.
+    within = Window.partitionBy("_hash", key, SLICE).orderBy(*map(F.asc_nulls_last, order))
     near = {name: F.lead(value, offset).over(within) for name, (value, offset) in neighbours.items()}
-    sliced = slices.assign(rows, key, order[0])
+    sliced = slices.assign(rows, key, order[0]).withColumn("_hash", F.xxhash64(key, SLICE))
     if not slices.any_hot:
-        return sliced.withColumns(near).where(condition).drop(SLICE)
+        return sliced.withColumns(near).where(condition).drop(SLICE, "_hash")
 
     reach = max(abs(offset) for _, offset in neighbours.values())
     position = {
@@ -54,7 +55,7 @@ def match_neighbours(
         .withColumn("_group", group)
         .withColumns({name: completed(name, *source) for name, source in neighbours.items()})
         .where(condition)
-        .drop(SLICE, "_group", *position)
+        .drop(SLICE, "_hash", "_group", *position)
     )
 
 
@@ -93,22 +94,24 @@ def with_earlier_max(
 
 
 def session_bucket(time: str, gap: int) -> Column:
-    """An interval of ``gap`` seconds: the rows of a key inside it always share a session."""
+    """An interval of ``gap`` seconds: the rows of a key inside it always share a session.
+
+    However busy a key is, the calendar bounds its number of buckets.
+    """
     return time_bucket(time, gap).alias("bucket")
 
 
-def with_session_start(buckets: DataFrame, key: str, gap: int) -> DataFrame:
-    """Add ``session_start`` to rows that are aggregated per key and ``session_bucket``.
+def with_session_start(stretches: DataFrame, key: str, first: str, last: str, gap: int) -> DataFrame:
+    """Add ``session_start``, where a pause of more than ``gap`` seconds starts a new session.
 
-    Each row holds the ``first_at`` and ``last_at`` of its bucket; a pause of more than ``gap``
-    seconds starts a session. However busy a key is, the calendar bounds its number of buckets.
+    The rows are stretches of time from ``first`` to ``last`` that do not overlap within a key:
+    single moments or, where a key may be hot, one aggregate per ``session_bucket``.
     """
-    in_order = Window.partitionBy(key).orderBy("bucket")
-    continues = F.col("first_at") <= F.lag("last_at").over(in_order) + seconds(gap)
+    in_order = Window.partitionBy(key).orderBy(first)
+    continues = F.col(first) <= F.lag(last).over(in_order) + seconds(gap)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return buckets.withColumn(
-        "session_start", F.when(continues, None).otherwise(F.col("first_at"))
-    ).withColumn("session_start", F.max("session_start").over(so_far))
+    opened = stretches.withColumn("session_start", F.when(continues, None).otherwise(F.col(first)))
+    return opened.withColumn("session_start", F.max("session_start").over(so_far))
 
 
 def unite_periods(periods: DataFrame, slices: TimeSlices, keys: Sequence[str]) -> DataFrame:

@@ -96,6 +96,13 @@ class TimeSlices:
             .drop(*_CUT_COLUMNS)
         )
 
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if not self.any_hot:
+            return rows, None
+        hot_keys = F.broadcast(self.cuts.select(F.col("_hot_key").alias(key)))
+        return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
+
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``. Equal rows are merged, at the price of a shuffle, only if they pile up."""
         if self.piled_up:

@@ -18,6 +18,7 @@ from nightledger.functions.versions import MARKER, is_marker, precedence
 from nightledger.model import Dimension
 from nightledger.operators.joins import lookup
 from nightledger.operators.slices import HOT_VERSIONS, SLICE, TimeSlices
+from nightledger.session import materialize
 
 _KEY, _FROM, _UNTIL, _FLAG = "_key", "_from", "_until", "_flag"
 _INSTANT = 1e-6
@@ -57,10 +58,6 @@ class Timeline:
         )
         return cls(periods, slices)
 
-    def with_details(self, details: DataFrame, on: str) -> Timeline:
-        """Add the columns of a table that has one row per value of an attribute."""
-        return replace(self, periods=lookup(self.periods, details, on))
-
     def join(self, rows: DataFrame, key: str, time: str) -> DataFrame:
         """Add to each row the attributes in force for its key at its time."""
         return self._match(rows, key, time, F.col(_FLAG) != MARKER, "left")
@@ -107,7 +104,27 @@ class TimelineChain:
             merged = merged._followed_by(link, target)
         return cls(((key, merged),))
 
+    def with_details(self, details: DataFrame, on: str) -> TimelineChain:
+        """Add the columns of a table with one row per value of an attribute of the last timeline."""
+        *earlier, (key, last) = self.links
+        detailed = replace(last, periods=lookup(last.periods, details, on))
+        return TimelineChain((*earlier, (key, detailed)))
+
+    def materialized(self, needed: Column | None = None) -> TimelineChain:
+        """Write a merged chain out, so that Spark knows its size before it shuffles any facts.
+
+        Periods whose attributes are not ``needed`` may be left out; rows then get nulls for them.
+        """
+        if len(self.links) > 1:
+            return self
+        ((key, merged),) = self.links
+        periods = merged.periods.where(F.col(_FLAG) != MARKER)
+        if needed is not None:
+            periods = periods.where(needed)
+        return TimelineChain(((key, replace(merged, periods=materialize(periods))),))
+
     def join(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add to each row the attributes of all timelines as in force at its time."""
         for key, timeline in self.links:
             rows = timeline.join(rows, key, time)
         return rows

@@ -15,6 +15,7 @@ from nightledger.operators.sequences import with_earlier_max
 from nightledger.operators.slices import HOT_VERSIONS, TimeSlices
 from nightledger.operators.sync import heads
 from nightledger.rules.documents import with_terminal_rows
+from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
 
@@ -168,7 +169,7 @@ def join_fanout_audit(spark: SparkSession, location: Location) -> DataFrame:
     accounts = lookup(warehouse.read("accounts_hist"), clients, "client")
     accounts = accounts.groupBy("account").agg(rows_behind)
     cards = lookup(warehouse.read("cards_hist"), accounts, "account")
-    cards = cards.groupBy(bare_card()).agg(rows_behind)
+    cards = materialize(cards.groupBy(bare_card()).agg(rows_behind).where("count > 1"))
     transactions = lookup(warehouse.read("fact_transactions"), cards, "card_num")
     return (
         with_terminal_rows(transactions, warehouse.read("terminals_hist"))

@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import DAY, day, moment, seconds
+from nightledger.functions.times import DAY, OPEN_END, day, moment, seconds
 from nightledger.functions.versions import is_open
-from nightledger.model import BANK_DIMENSIONS
-from nightledger.operators.joins import union_all
-from nightledger.plans.loads import merge_blacklist, merge_transactions
-from nightledger.plans.syncs import merge_snapshots, merge_source
-from nightledger.rules import city_hops, documents
+from nightledger.model import BANK_DIMENSIONS, TERMINALS
+from nightledger.operators.facts import new_rows
+from nightledger.operators.joins import lookup, union_all
+from nightledger.operators.sync import apply_changes, changes_from_snapshots
+from nightledger.plans.syncs import merge_source
+from nightledger.rules.documents import holders_over_time
+from nightledger.rules.findings import all_findings
 from nightledger.schedule import DEFAULT_FILE_DATE
-from nightledger.session import concurrently
+from nightledger.session import concurrently, materialize
 from nightledger.sources.inbox import (
+    BLACKLIST_FILES,
     FILE_KINDS,
     TERMINAL_FILES,
+    TRANSACTION_FILES,
     pending_dates,
     record_consumed,
     rows_of,
 )
+from nightledger.sources.parsing import parse_blacklist, parse_terminals, parse_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
 
-_FINDING = ("transaction_id", "event_dt", "card_num", "event_type")
+
+class _Backlog(NamedTuple):
+    """What the pending nights add, worked out in one pass over the stored tables."""
+
+    transactions: DataFrame
+    listings: DataFrame
+    terminal_changes: DataFrame
+    rejected: DataFrame
 
 
 def nightly_catch_up(
@@ -39,61 +53,79 @@ def nightly_catch_up(
     Incomplete nights stay pending, and a stopped run resumes at the first unfinished night.
     """
     warehouse = Warehouse.open(spark, location)
-    warehouse.run_once(f"{file_date} sources synced", _sync_sources, file_date)
+    sync = partial(warehouse.run_once, f"{file_date} sources synced", _sync_sources, file_date)
+    _, nights = concurrently(spark, sync, partial(pending_dates, warehouse, *FILE_KINDS))
+    if not nights:
+        return warehouse.read("fraud_findings")
+
+    backlog, holders = concurrently(
+        spark,
+        partial(_stage, warehouse, nights),
+        lambda: holders_over_time(warehouse).materialized(),
+    )
+    earliest_effects = _earliest_effects(warehouse, backlog)
     # Synced sources can change the verdict on any transaction, so the next night judges them all.
     rescan_step = f"{file_date} all transactions judged"
-    for night in pending_dates(warehouse, *FILE_KINDS):
+    for night in nights:
         with warehouse.step(rescan_step) as step:
-            _load_files(step, night)
+            _load(step, backlog, night)
             transactions = step.read("fact_transactions")
             if warehouse.has_finished(rescan_step):
-                transactions = _worth_judging_again(step, night)
-            step.append("fraud_findings", _unpublished_findings(step, transactions, night))
+                # Earlier verdicts stand. The extra day supplies each card's last city.
+                since = moment(earliest_effects.get(night, OPEN_END)) - seconds(DAY)
+                transactions = transactions.where(F.col("transaction_date") >= since)
+            published = step.read("fraud_findings").drop("report_dt")
+            found = all_findings(step, transactions, holders).select(published.columns)
+            step.append("fraud_findings", found.subtract(published).withColumn("report_dt", day(night)))
     return warehouse.read("fraud_findings")
 
 
 def _sync_sources(step: Step, file_date: date) -> None:
     syncs = (partial(merge_source, step, dimension, file_date) for dimension in BANK_DIMENSIONS)
-    concurrently(step.warehouse.spark, *syncs)
-
-
-def _load_files(step: Step, night: date) -> None:
-    merge_blacklist(step, [night])
-    merge_transactions(step, [night])
-    merge_snapshots(step, rows_of(step.warehouse, TERMINAL_FILES, [night]), [night])
-    record_consumed(step, [night], *FILE_KINDS)
-
-
-def _worth_judging_again(step: Step, night: date) -> DataFrame:
-    """The transactions from a day before the earliest moment that tonight's files bear on.
-
-    Earlier verdicts cannot have changed, and the extra day supplies each card's last city.
-    """
-    midnight = moment(night)
+    concurrently(step.spark, *syncs)
+
+
+def _stage(warehouse: Warehouse, nights: Sequence[date]) -> _Backlog:
+    lines = parse_transactions(rows_of(warehouse, TRANSACTION_FILES, nights))
+    entries = parse_blacklist(rows_of(warehouse, BLACKLIST_FILES, nights))
+    snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, nights))
+    planned = _Backlog(
+        new_rows(lines.good, warehouse.read("fact_transactions"), "transaction_id"),
+        new_rows(entries.good, warehouse.read("fact_blacklist"), "passport_num"),
+        changes_from_snapshots(warehouse.read(TERMINALS.history), snapshots.good, TERMINALS, nights),
+        union_all(parsed.rejected for parsed in (lines, entries, snapshots)),
+    )
+    return _Backlog(*concurrently(warehouse.spark, *(partial(materialize, rows) for rows in planned)))
 
-    def earliest(rows: DataFrame, time: Column) -> DataFrame:
-        return rows.select(time.cast("timestamp_ntz").alias("time"))
 
-    # Closing a terminal's open row can let another row with its start prevail, if that ends later.
-    rivals = step.warehouse.read("terminals_hist").where(
-        ~is_open() & (F.col("effective_to") >= midnight - seconds(1))
+def _earliest_effects(warehouse: Warehouse, backlog: _Backlog) -> dict[date, datetime]:
+    """Per night that changes anything, the earliest moment whose verdicts it can change."""
+    changes = backlog.terminal_changes.selectExpr(
+        "terminal_id", "date(effective_from) AS file_date", "effective_from AS time"
     )
-    times = union_all(
+    # Closing a terminal's open row can let another row with its start prevail, if that ends later.
+    closed_rows = warehouse.read(TERMINALS.history).where(~is_open())
+    ends_later = F.col("effective_to") >= F.col("time") - seconds(1)
+    rivals = lookup(closed_rows, changes, "terminal_id", "inner", ends_later)
+    effects = union_all(
         [
-            earliest(step.written("fact_transactions"), F.col("transaction_date")),
-            earliest(step.written("fact_blacklist"), F.col("entry_dt")),
-            earliest(rivals, F.col("effective_from")),
+            changes,
+            rivals.selectExpr("file_date", "effective_from AS time"),
+            backlog.transactions.selectExpr("file_date", "transaction_date AS time"),
+            backlog.listings.selectExpr("file_date", "CAST(entry_dt AS TIMESTAMP_NTZ) AS time"),
         ]
     )
-    since = times.agg(F.least(F.min("time"), midnight)).first()[0]
-    return step.read("fact_transactions").where(
-        F.col("transaction_date") >= moment(since) - seconds(DAY)
-    )
-
-
-def _unpublished_findings(step: Step, transactions: DataFrame, night: date) -> DataFrame:
-    findings = union_all(
-        rule.as_of_findings(step, transactions).select(*_FINDING) for rule in (documents, city_hops)
-    )
-    published = step.read("fraud_findings").select(*_FINDING)
-    return findings.distinct().subtract(published).withColumn("report_dt", day(night))
+    return dict(effects.groupBy("file_date").agg(F.min("time")).dropna().collect())
+
+
+def _load(step: Step, backlog: _Backlog, night: date) -> None:
+    tonight = F.col("file_date") == day(night)
+    names = [kind.file_name(night) for kind in FILE_KINDS]
+    changes = backlog.terminal_changes.where(F.col("effective_from") == moment(night))
+    opened = changes.withColumn("effective_to", moment(OPEN_END))
+    step.replace(TERMINALS.history, apply_changes(step.read(TERMINALS.history), opened, TERMINALS))
+    origin = ("file_name", "line_no", "file_date")
+    step.append("fact_transactions", backlog.transactions.where(tonight).drop(*origin))
+    step.append("fact_blacklist", backlog.listings.where(tonight).drop(*origin))
+    step.append("quarantine", backlog.rejected.where(F.col("file_name").isin(names)))
+    record_consumed(step, [night], *FILE_KINDS)

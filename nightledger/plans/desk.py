@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from nightledger.functions.times import HOUR, day_of, moment
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import session_bucket, with_session_start
 from nightledger.rules import city_hops, documents
+from nightledger.rules.findings import all_findings
 from nightledger.rules.holders import cards_of, cards_with_accounts, listings
 from nightledger.rules.operations import succeeded
 from nightledger.schedule import DEFAULT_FILE_DATE
+from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
 CASE_GAP = 72 * HOUR
@@ -56,7 +58,7 @@ def fraud_cases(spark: SparkSession, location: Location) -> DataFrame:
     )
     types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
     cases = (
-        with_session_start(buckets, "card_num", CASE_GAP)
+        with_session_start(buckets, "card_num", "first_at", "last_at", CASE_GAP)
         .groupBy("card_num", F.col("session_start").alias("opened_at"))
         .agg(
             F.max("last_at").alias("last_at"),
@@ -82,11 +84,11 @@ def fraud_rule_comparison(spark: SparkSession, location: Location) -> DataFrame:
     in_stage = (F.col("after").isNull() | (time > F.col("after"))) & F.coalesce(
         time <= F.col("until"), F.lit(True)
     )
-    staged = lookup(judged, _report_stages(warehouse), "card_num", "left", in_stage)
+    staged = lookup(judged, materialize(_report_stages(warehouse)), "card_num", "left", in_stage)
     return (
         documents.with_terminal_rows(staged, warehouse.read("terminals_hist"))
         .groupBy(
-            F.coalesce(documents.nightly_event_type(), F.lit("none")).alias("nightly_type"),
+            F.coalesce(documents.nightly_event_type(time), F.lit("none")).alias("nightly_type"),
             F.coalesce("as_of_type", F.lit("none")).alias("as_of_type"),
         )
         .agg(
@@ -160,7 +162,7 @@ def blacklist_exposure(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     clients = warehouse.read("bank_clients").select("client_id", "passport_num")
     listed = lookup(clients, listings(warehouse.read("fact_blacklist")), "passport_num", "inner")
-    cards = lookup(cards_of(warehouse, listed), listed, "client_id", "inner")
+    cards = cards_of(warehouse, listed)
     settled = warehouse.read("fact_transactions").where(
         succeeded() & F.col("transaction_date").isNotNull()
     )
@@ -213,11 +215,7 @@ def expiring_documents(
 
 
 def _findings(warehouse: Warehouse) -> DataFrame:
-    facts = warehouse.read("fact_transactions")
-    return union_all(
-        rule.as_of_findings(warehouse, facts).select("card_num", "event_dt", "event_type", "amount")
-        for rule in (documents, city_hops)
-    )
+    return all_findings(warehouse, warehouse.read("fact_transactions"))
 
 
 def _report_stages(warehouse: Warehouse) -> DataFrame:
@@ -227,9 +225,11 @@ def _report_stages(warehouse: Warehouse) -> DataFrame:
     It has the ``copies`` flagged so far and the gravest documents among them.
     """
     listed = F.col("listed")
-    first_expiry = F.least("passport_valid_to", "valid_to", moment(datetime.max))
+    first_expiry = F.least("passport_valid_to", "valid_to")
+    facts = warehouse.read("fact_transactions")
     stages = (
         documents.listed_holder_combinations(warehouse)
+        .where(documents.can_be_flagged(documents.nightly_event_type, facts))
         .groupBy("card_num", F.when(~listed, first_expiry).alias("after"))
         .agg(
             F.sum("copies").alias("copies"),

@@ -21,17 +21,17 @@ from nightledger.sources.inbox import (
     pending_dates,
     record_consumed,
 )
-from nightledger.sources.warehouse import Location, Step, Warehouse
+from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
-Rule = Callable[[Warehouse, DataFrame], DataFrame]
+Rule = Callable[[Tables, DataFrame], DataFrame]
 
 DEFAULT_REPORT_NIGHTS = (date(2024, 2, 28), date(2024, 2, 29))
 
 
-def document_rule(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+def document_rule(tables: Tables, transactions: DataFrame) -> DataFrame:
     """The nightly rows of types 1 and 2: one per flagged combination of history rows."""
-    holders = documents.listed_holder_combinations(warehouse)
-    findings = documents.nightly_findings(transactions, holders, warehouse.read("terminals_hist"))
+    holders = documents.listed_holder_combinations(tables)
+    findings = documents.nightly_findings(transactions, holders, tables.read("terminals_hist"))
     return repeat_rows(findings.select(*FINDING_COLUMNS, "copies"), "copies")
 
 
@@ -43,7 +43,7 @@ def append_report(
 ) -> None:
     """Append what the rules find among the transactions to ``fraud_report``."""
     for rule in rules:
-        findings = rule(step.warehouse, transactions)
+        findings = rule(step, transactions)
         step.append("fraud_report", findings.withColumn("report_dt", day(report_date)))
 
 

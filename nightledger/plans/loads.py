@@ -29,7 +29,7 @@ from nightledger.sources.warehouse import Location, Step, Warehouse
 
 def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
     """Append the new passports of these dates' sheets and quarantine their bad rows."""
-    entries = parse_blacklist(rows_of(step.warehouse, BLACKLIST_FILES, dates))
+    entries = parse_blacklist(rows_of(step, BLACKLIST_FILES, dates))
     added = new_rows(entries.good, step.read("fact_blacklist"), "passport_num")
     step.append("fact_blacklist", added.select("passport_num", "entry_dt"))
     step.append("quarantine", entries.rejected)
@@ -37,7 +37,7 @@ def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
 
 def merge_transactions(step: Step, dates: Sequence[date]) -> None:
     """Append the new transactions of these dates' files and quarantine their bad lines."""
-    lines = parse_transactions(rows_of(step.warehouse, TRANSACTION_FILES, dates))
+    lines = parse_transactions(rows_of(step, TRANSACTION_FILES, dates))
     added = new_rows(lines.good, step.read("fact_transactions"), "transaction_id")
     step.append("fact_transactions", added.select(*TRANSACTION_COLUMNS))
     step.append("quarantine", lines.rejected)

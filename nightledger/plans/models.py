@@ -144,68 +144,77 @@ def transaction_anomaly_scores(spark: SparkSession, location: Location) -> DataF
     """Score how surprising each transaction's amount, hour and city are for its card.
 
     A transaction is held against the card's other transactions, blended with those of all cards
-    so that a short record proves little. Each part is a surprise in nats, zero where its value is
-    unknown, and ``anomaly_score`` is their sum.
+    so that a short record proves little. Each part is the log of how much less likely the value
+    is than the card's typical one, zero where it is unknown; ``anomaly_score`` is their sum.
     """
     warehouse = Warehouse.open(spark, location)
-    band = (F.hour("transaction_date") / _HOURS_PER_BAND).cast("int")
-    located = materialize(with_city(warehouse, warehouse.read("fact_transactions")))
-    rows = located.withColumns({"size": log_amount(), "band": band})
-    size = F.col("size")
-    habits = F.struct(
-        F.count(size).alias("sizes"),
-        F.sum(size).alias("sum"),
-        F.sum(size * size).alias("squares"),
-        F.count("band").alias("times"),
-        F.array(*(F.count_if(F.col("band") == number) for number in _BANDS)).alias("per_band"),
-        F.count("city").alias("places"),
+    rows = with_city(warehouse, warehouse.read("fact_transactions")).withColumns(
+        {"size": log_amount(), "setting": F.struct(_hour_band().alias("band"), "city")}
+    )
+    # A card has at most one row per band and city here, however many transactions it has.
+    settings = materialize(
+        rows.groupBy("card_num", "setting").agg(
+            F.count("*").alias("rows"),
+            F.count("size").alias("sizes"),
+            F.sum("size").alias("sum"),
+            F.sum(F.col("size") ** 2).alias("squares"),
+        )
     )
-    visits = rows.groupBy("card_num", "city").agg(F.count("*").alias("visits"))
-    profiled = lookup(
-        lookup(rows, rows.groupBy("card_num").agg(habits.alias("own")), "card_num"),
-        visits,
-        ["card_num", "city"],
-    ).withColumn("all", rows.agg(habits).scalar())
-    parts = {name: F.coalesce(part, F.lit(0.0)) for name, part in _surprises().items()}
+    whole_card = Window.partitionBy("card_num")
+    moments = {name: F.sum(name).over(whole_card) for name in ("sizes", "sum", "squares")}
+    habits = _with_rarities(settings, {"hour_score": "band", "city_score": "city"})
+    parts = ["amount_score", "hour_score", "city_score"]
     return (
-        profiled.withColumns(parts)
+        lookup(rows, habits.withColumns(moments), ["card_num", "setting"])
+        .withColumn("amount_score", _amount_surprise(settings))
         .select(*TRANSACTION_COLUMNS, "city", *parts)
+        .fillna(0.0, parts)
         .withColumn("anomaly_score", sum(map(F.col, parts)))
     )
 
 
-def _surprises() -> dict[str, Column]:
-    size, own, overall = F.col("size"), F.col("own"), F.col("all")
+def _with_rarities(settings: DataFrame, scores: dict[str, str]) -> DataFrame:
+    """Add, for each named field of ``setting``, how rare its value is for the card."""
+    all_rows = settings.agg(F.sum("rows")).scalar()
+    habits = settings.select("*", "setting.*")
+    for score, field in scores.items():
+        prior = _HABIT_PRIOR * F.sum("rows") / all_rows
+        priors = settings.groupBy(f"setting.{field}").agg(prior.alias(score))
+        habits = lookup(habits, priors, field)
+
+    whole_card = Window.partitionBy("card_num")
+    weights, rarities = {}, {}
+    for score, field in scores.items():
+        alike = F.sum("rows").over(Window.partitionBy("card_num", field))
+        weights[score] = alike - 1 + F.col(score)
+        known = F.sum(F.when(F.col(field).isNotNull(), F.col("rows"))).over(whole_card)
+        typical = F.sum(F.col("rows") * F.col(score)).over(whole_card) / known
+        rarities[score] = F.greatest(F.log(typical / F.col(score)), F.lit(0.0))
+    scored = habits.repartition("card_num").withColumns(weights).withColumns(rarities)
+    return scored.drop(*scores.values())
+
+
+def _amount_surprise(settings: DataFrame) -> Column:
+    def mean_of_others(total: str, own: Column) -> Column:
+        overall = settings.agg(F.try_divide(F.sum(total), F.sum("sizes"))).scalar()
+        return (F.col(total) - own + _HABIT_PRIOR * overall) / (F.col("sizes") - 1 + _HABIT_PRIOR)
 
-    def blended(own_sum: Column, own_count: Column, overall_mean: Column | float) -> Column:
-        """A mean over the card's other transactions and a few average ones."""
-        return (own_sum + _HABIT_PRIOR * overall_mean) / (own_count - 1 + _HABIT_PRIOR)
+    size = F.col("size")
+    mean = mean_of_others("sum", size)
+    variance = F.greatest(mean_of_others("squares", size**2) - mean**2, F.lit(0.01))
+    # A Student distribution with 9 degrees of freedom, whose tail lets no amount drown the rest.
+    return 5 * F.log1p((size - mean) ** 2 / variance / 9)
 
-    def size_moment(name: str, value: Column) -> Column:
-        return blended(own[name] - value, own["sizes"], F.try_divide(overall[name], overall["sizes"]))
 
-    mean = size_moment("sum", size)
-    variance = F.greatest(size_moment("squares", size * size) - mean * mean, F.lit(0.01))
-    band_share = blended(
-        F.get(own["per_band"], F.col("band")) - 1,
-        own["times"],
-        F.try_divide(F.get(overall["per_band"], F.col("band")), overall["times"]),
-    )
-    # An average card's share of an unfamiliar city is taken to fall with the length of its record.
-    city_share = blended(F.col("visits") - 1, own["places"], F.try_divide(F.lit(1), own["places"]))
-    return {
-        # The tail of a Student distribution with 9 degrees of freedom, so no amount drowns the rest.
-        "amount_score": 5 * F.log1p(F.pow(size - mean, 2) / variance / 9),
-        "hour_score": F.greatest(-F.log(band_share * len(_BANDS)), F.lit(0.0)),
-        "city_score": F.greatest(-F.log(city_share), F.lit(0.0)),
-    }
+def _hour_band() -> Column:
+    return (F.hour("transaction_date") / _HOURS_PER_BAND).cast("int")
 
 
 def _decline_inputs() -> dict[str, Column]:
     known_type = F.col("oper_type").isin("PAYMENT", *_CASH_OPERATIONS)
     return {
         "size": F.round(log_amount(), 1),
-        "band": (F.hour("transaction_date") / _HOURS_PER_BAND).cast("int"),
+        "band": _hour_band(),
         "kind": F.when(known_type, F.col("oper_type")),
     }
 

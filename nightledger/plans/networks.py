@@ -63,7 +63,7 @@ def card_terminal_risk_spread(
     """
     warehouse = Warehouse.open(spark, location)
     listed = with_listed(warehouse.read("bank_clients"), warehouse.read("fact_blacklist"))
-    risky = cards_of(warehouse, listed.where("listed")).select("card_num").distinct()
+    risky = cards_of(warehouse, listed.where("listed").select("client_id")).drop("client_id").distinct()
     uses = warehouse.read("fact_transactions").select("card_num", "terminal").dropna().distinct()
     edges = lookup(uses, risky.withColumn("prior", F.lit(1.0)), "card_num").fillna({"prior": 0.0})
     scores = spread_scores(edges.toDF("left", "right", "prior"), passes, restart)

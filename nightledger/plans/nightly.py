@@ -47,4 +47,4 @@ def nightly_first_run(
 
     Facts, histories and marks that lie beside the inputs are ignored. Returns the first report.
     """
-    return nightly_run(spark, Warehouse.open(spark, location, adopt=False), file_date)
+    return nightly_run(spark, Warehouse.open(spark, location).without_adopted_tables(), file_date)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
-from nightledger.functions.times import DAY, HOUR, MINUTE, day_of, epoch_seconds, seconds, time_bucket
+from nightledger.functions.times import HOUR, MINUTE, day_of, epoch_seconds, seconds, time_bucket
 from nightledger.functions.versions import is_version
 from nightledger.model import CARDS, TERMINALS, Dimension
 from nightledger.operators.joins import lookup, union_all
@@ -28,13 +30,26 @@ def fraud_amount_guessing(
     Rows that are equal in every column count once.
     """
     operations = card_operations(Warehouse.open(spark, location).read("fact_transactions"))
+    # A pattern fits in two adjacent buckets. Only pairs with enough rejections need sorting, and
+    # rows on both sides of a bucket left out are too far apart to form a false pattern.
+    bucketed = operations.withColumn("bucket", time_bucket("transaction_date", within))
+    suspicious = (
+        bucketed.where(rejected())
+        .selectExpr("card_num", "explode(array(bucket - 1, bucket)) AS pair")
+        .groupBy("card_num", "pair")
+        .count()
+        .where(F.col("count") >= tries)
+        .selectExpr("card_num", "explode(array(pair, pair + 1)) AS bucket")
+    )
+    nearby = lookup(bucketed, materialize(suspicious), ["card_num", "bucket"], "left_semi")
+
     neighbours = {f"refused_{back}": ("refused", -back) for back in range(1, tries + 1)}
     amounts = ["amount", *neighbours]
     pattern = succeeded() & (F.col("transaction_date") <= F.col("first_try_at") + seconds(within))
-    for later, earlier in zip(amounts, amounts[1:]):
+    for later, earlier in pairwise(amounts):
         pattern &= F.col(later) < F.col(earlier)
     return match_neighbours(
-        operations.distinct().withColumn("refused", F.when(rejected(), F.col("amount"))),
+        nearby.distinct().withColumn("refused", F.when(rejected(), F.col("amount"))),
         card_slices(operations),
         "card_num",
         ["transaction_date", "transaction_id", "amount", "oper_result"],
@@ -58,13 +73,19 @@ def card_velocity_alerts(spark: SparkSession, location: Location, threshold: int
     """
     operations = card_operations(Warehouse.open(spark, location).read("fact_transactions"))
     own_day = day_of("transaction_date")
-    in_last_hour = F.hour("transaction_date") == 23
-    days = F.when(in_last_hour, F.array(own_day, F.date_add(own_day, 1))).otherwise(F.array(own_day))
+    both_days = F.array(own_day, F.date_add(own_day, 1))
+    days = F.when(F.hour("transaction_date") == 23, both_days).otherwise(F.array(own_day))
+    by_day = operations.withColumn("txn_day", F.explode(days)).withColumn(
+        "card_day", F.xxhash64("card_num", "txn_day")
+    )
+    # Few card days have enough rows at all, and counting hashes finds them cheaply.
+    busy = by_day.groupBy("card_day").count().where(F.col("count") >= threshold)
     per_second = (
-        operations.distinct()
-        .groupBy("card_num", "transaction_date")
+        lookup(by_day, materialize(busy), "card_day", "left_semi")
+        .distinct()
+        .groupBy("card_num", "txn_day", "transaction_date")
         .agg(F.count("*").alias("rows"))
-        .withColumns({"second": epoch_seconds("transaction_date"), "txn_day": F.explode(days)})
+        .withColumn("second", epoch_seconds("transaction_date"))
     )
     # The difference of two running sums is linear; a sliding frame would add up each hour anew.
     in_order = Window.partitionBy("card_num", "txn_day").orderBy("second")
@@ -115,7 +136,7 @@ def cash_out_after_phone_change(
     changes = materialize(_phone_changes(warehouse.read("clients_hist")))
     cash = warehouse.read("fact_transactions").where(succeeded() & (F.col("oper_type") == "WITHDRAW"))
     withdrawals = (
-        lookup(cash, cards_of(warehouse, changes), "card_num", "inner")
+        lookup(cash, cards_of(warehouse, changes.select("client_id").distinct()), "card_num", "inner")
         .groupBy("client_id", "transaction_date")
         .agg(F.count("*").alias("withdrawals"), F.sum("amount").alias("amount"))
         .withColumn("bucket", time_bucket("transaction_date", within))

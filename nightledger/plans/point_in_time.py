@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
@@ -76,7 +76,8 @@ def enrich_transactions_as_of(spark: SparkSession, location: Location) -> DataFr
         terminal_type="terminal_type",
         terminal_city="terminal_city",
     )
-    held = holders_over_time(warehouse).join(warehouse.read("fact_transactions"), "transaction_date")
+    holders = holders_over_time(warehouse).materialized()
+    held = holders.join(warehouse.read("fact_transactions"), "transaction_date")
     enriched = terminals.join(held, "terminal", "transaction_date").select(
         *TRANSACTION_COLUMNS,
         "account",
@@ -104,12 +105,30 @@ def turnover_rollup(spark: SparkSession, location: Location) -> DataFrame:
         .groupBy(*levels, "card_num")
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
     )
+    # A card counts in a group through its first row there, so distinct counts become plain sums.
+    in_order = Window.partitionBy("card_num").orderBy(*levels)
+    first_from_level = F.when(F.col("card_num").isNull(), None).when(F.row_number().over(in_order) == 1, 0)
+    for level, name in enumerate(levels, start=1):
+        moved_on = ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+        first_from_level = first_from_level.when(moved_on, level)
+    new_cards = [F.count_if(F.col("first_from_level") <= level) for level in range(len(levels) + 1)]
+    groups = (
+        per_card.withColumn("first_from_level", first_from_level)
+        .groupBy(levels)
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.array(*new_cards).alias("new_cards"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    group_level = len(levels) - F.bit_count(F.grouping_id())
+    cards = F.array(*(F.sum(F.col("new_cards")[level]) for level in range(len(levels) + 1)))
     return (
-        per_card.rollup(*levels)
+        groups.rollup(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("group_level"),
+            group_level.alias("group_level"),
             F.sum("transactions").alias("transactions"),
-            F.count_distinct("card_num").alias("cards"),
+            F.get(cards, group_level).alias("cards"),
             total().alias("amount"),
         )
         .select("group_level", *levels, "transactions", "cards", "amount")

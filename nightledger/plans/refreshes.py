@@ -28,7 +28,7 @@ from nightledger.sources.inbox import (
     rows_of,
 )
 from nightledger.sources.parsing import stage_terminals
-from nightledger.sources.warehouse import Location, Step, Warehouse
+from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
 
 def refresh_dimension(warehouse: Warehouse, dimension: Dimension, file_date: date) -> None:
@@ -133,16 +133,17 @@ def _refreshed(warehouse: Warehouse, dimension: Dimension, file_date: date) -> D
 def _refresh_from_source(step: Step, dimension: Dimension, file_date: date) -> None:
     mark = read_marks(step.read("load_marks"))[dimension]
     # Staging first means that history and mark see the same rows even if the source moves on.
-    step.replace(_staging_table(dimension), _delta(step.warehouse, dimension, mark))
+    step.replace(_staging_table(dimension), _delta(step, dimension, mark))
     staged = step.read(_staging_table(dimension))
     _apply(step, dimension, _source_stage(staged), mark_of_rows(staged, dimension), file_date)
 
 
 def _refresh_from_snapshot(step: Step, dimension: Dimension, file_date: date) -> None:
-    snapshot = stage_terminals(rows_of(step.warehouse, TERMINAL_FILES, [file_date]))
+    snapshot = stage_terminals(rows_of(step, TERMINAL_FILES, [file_date]))
+    step.replace(_staging_table(dimension), snapshot.good)
     step.append("quarantine", snapshot.rejected)
-    mark = mark_of_file(step.warehouse.spark, dimension, file_date)
-    _apply(step, dimension, _snapshot_stage(snapshot.good), mark, file_date)
+    mark = mark_of_file(step.spark, dimension, file_date)
+    _apply(step, dimension, _snapshot_stage(step.read(_staging_table(dimension))), mark, file_date)
 
 
 def _apply(
@@ -154,8 +155,8 @@ def _apply(
     step.replace("load_marks", upsert_marks(step.read("load_marks"), mark))
 
 
-def _delta(warehouse: Warehouse, dimension: Dimension, mark: datetime) -> DataFrame:
-    return warehouse.read(dimension.source).where(changed_since(mark))
+def _delta(tables: Tables, dimension: Dimension, mark: datetime) -> DataFrame:
+    return tables.read(dimension.source).where(changed_since(mark))
 
 
 def _source_stage(delta: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from nightledger.sources.warehouse import Location, Step, Warehouse
 
 def merge_source(step: Step, dimension: Dimension, file_date: date) -> None:
     """Bring a history in line with the whole of its source table."""
-    history, source = step.read(dimension.history), step.warehouse.read(dimension.source)
+    history, source = step.read(dimension.history), step.read(dimension.source)
     _apply(step, dimension, changes_from_source(history, source, dimension, run_time_for(file_date)))
 
 

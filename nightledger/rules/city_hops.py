@@ -7,6 +7,8 @@ operation and uses the city that the terminal stood in at that moment.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from nightledger.operators.sequences import match_neighbours
 from nightledger.operators.slices import TimeSlices
 from nightledger.operators.timeline import Timeline
 from nightledger.rules.operations import card_operations, card_slices
+from nightledger.session import concurrently
 from nightledger.sources.warehouse import Tables
 
 CITY_HOP = "3"
@@ -65,7 +68,10 @@ def hops_among(located: DataFrame, slices: TimeSlices) -> DataFrame:
 def as_of_findings(tables: Tables, transactions: DataFrame) -> DataFrame:
     """One row per transaction that the point-in-time form flags."""
     operations = card_operations(transactions)
-    return hops_among(with_city(tables, operations), card_slices(operations))
+    located, slices = concurrently(
+        tables.spark, partial(with_city, tables, operations), partial(card_slices, operations)
+    )
+    return hops_among(located, slices)
 
 
 def nightly_findings(tables: Tables, transactions: DataFrame) -> DataFrame:

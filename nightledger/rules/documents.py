@@ -6,18 +6,19 @@ and flags. The point-in-time form judges it once, by what was in force when it h
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.text import bare_card, full_name
-from nightledger.functions.times import DAY, day_of, seconds
-from nightledger.model import ACCOUNTS, CARDS, CLIENTS
+from nightledger.functions.text import NAME_PARTS, bare_card, full_name
+from nightledger.functions.times import DAY, seconds
+from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Dimension
 from nightledger.operators.joins import lookup
 from nightledger.operators.timeline import Timeline, TimelineChain
 from nightledger.rules.holders import listings, with_listed
-from nightledger.session import concurrently
+from nightledger.session import concurrently, materialize
 from nightledger.sources.warehouse import Tables
 
 # Values of event_type.
@@ -27,23 +28,30 @@ EXPIRED_ACCOUNT = "2"
 FINDING_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type")
 
 
-def nightly_event_type() -> Column:
+def nightly_event_type(time: Column) -> Column:
     """Any listing counts, and a document is invalid from the first instant of its last day."""
-    time = F.col("transaction_date")
     return F.when(F.col("listed") | (F.col("passport_valid_to") < time), BAD_PASSPORT).when(
         F.col("valid_to") < time, EXPIRED_ACCOUNT
     )
 
 
-def as_of_event_type() -> Column:
+def as_of_event_type(time: Column) -> Column:
     """A listing counts from its day on, and a document is valid through its last day."""
-    day_before = F.col("transaction_date") - seconds(DAY)
-    listed = F.col("listed_on") <= day_of("transaction_date")
+    day_before = time - seconds(DAY)
+    listed = F.col("listed_on") <= time.cast("date")
     return F.when(listed | (F.col("passport_valid_to") <= day_before), BAD_PASSPORT).when(
         F.col("valid_to") <= day_before, EXPIRED_ACCOUNT
     )
 
 
+def can_be_flagged(event_type: Callable[[Column], Column], transactions: DataFrame) -> Column:
+    """Whether a holder would be flagged at the time of the latest transaction.
+
+    Documents only get worse with time, so all other holders can stay out of the join.
+    """
+    return event_type(transactions.agg(F.max("transaction_date")).scalar()).isNotNull()
+
+
 def holder_combinations(tables: Tables) -> DataFrame:
     """Per card, the combinations of card, account and client rows, each with its ``copies``.
 
@@ -64,12 +72,13 @@ def holder_combinations(tables: Tables) -> DataFrame:
         "client_id",
         "passport_num",
         "passport_valid_to",
-        full_name().alias("fio"),
         "phone",
+        *NAME_PARTS,
     )
     joined = lookup(lookup(cards, accounts, "account", "inner"), clients, "client_id")
-    return joined.withColumn("copies", F.expr("cards * accounts * coalesce(clients, 1)")).drop(
-        "account", "client_id", "cards", "accounts", "clients"
+    copies = F.expr("cards * accounts * coalesce(clients, 1)")
+    return joined.withColumns({"fio": full_name(), "copies": copies}).drop(
+        "account", "client_id", "cards", "accounts", "clients", *NAME_PARTS
     )
 
 
@@ -81,8 +90,9 @@ def with_terminal_rows(rows: DataFrame, terminals: DataFrame) -> DataFrame:
 
 def nightly_findings(transactions: DataFrame, holders: DataFrame, terminals: DataFrame) -> DataFrame:
     """Findings with their ``copies``. ``holders`` are combinations that know if they are listed."""
-    event_type = nightly_event_type()
-    flagged = lookup(transactions, holders, "card_num", "inner", event_type.isNotNull())
+    event_type = nightly_event_type(F.col("transaction_date"))
+    suspects = materialize(holders.where(can_be_flagged(nightly_event_type, transactions)))
+    flagged = lookup(transactions, suspects, "card_num", "inner", event_type.isNotNull())
     return with_terminal_rows(flagged, terminals).withColumns(
         {
             "event_dt": F.col("transaction_date"),
@@ -97,10 +107,10 @@ def listed_holder_combinations(tables: Tables) -> DataFrame:
     return with_listed(holder_combinations(tables), tables.read("fact_blacklist"))
 
 
-def holders_over_time(tables: Tables, blacklist: DataFrame | None = None) -> TimelineChain:
-    """From a card to its account, client and documents; with a blacklist, also to ``listed_on``."""
+def holders_over_time(tables: Tables) -> TimelineChain:
+    """From a card to its account, its client and their documents."""
 
-    def timeline(dimension, **attributes):
+    def timeline(dimension: Dimension, **attributes: str) -> Callable[[], Timeline]:
         return partial(Timeline.of, tables.read(dimension.history), dimension, **attributes)
 
     cards, accounts, clients = concurrently(
@@ -109,26 +119,30 @@ def holders_over_time(tables: Tables, blacklist: DataFrame | None = None) -> Tim
         timeline(ACCOUNTS, valid_to="valid_to", client_id="client"),
         timeline(CLIENTS, passport_num="passport_num", passport_valid_to="passport_valid_to"),
     )
-    if blacklist is not None:
-        clients = clients.with_details(listings(blacklist), "passport_num")
     return TimelineChain.of(card_num=cards, account=accounts, client_id=clients)
 
 
-def judge_as_of(tables: Tables, transactions: DataFrame) -> DataFrame:
-    """Every transaction with its holder at the time and an ``event_type``, null if all is well."""
-    holders = holders_over_time(tables, tables.read("fact_blacklist"))
-    return holders.join(transactions, "transaction_date").withColumn(
-        "event_type", as_of_event_type()
+def judge_as_of(
+    tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
+) -> DataFrame:
+    """Every transaction with an ``event_type``, null if all is well, and its holder if not."""
+    return (
+        (holders or holders_over_time(tables))
+        .with_details(listings(tables.read("fact_blacklist")), "passport_num")
+        .materialized(needed=can_be_flagged(as_of_event_type, transactions))
+        .join(transactions, "transaction_date")
+        .withColumn("event_type", as_of_event_type(F.col("transaction_date")))
     )
 
 
-def as_of_findings(tables: Tables, transactions: DataFrame) -> DataFrame:
+def as_of_findings(
+    tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
+) -> DataFrame:
     """One row per transaction that the point-in-time form flags."""
-    # Every finding has an account; saying so lets Spark turn the outer joins into inner ones.
-    flagged = F.col("account").isNotNull() & F.col("event_type").isNotNull()
+    # Every finding has an account; saying so lets Spark turn the outer join into an inner one.
     return (
-        judge_as_of(tables, transactions)
-        .where(flagged)
+        judge_as_of(tables, transactions, holders)
+        .where("account IS NOT NULL AND event_type IS NOT NULL")
         .selectExpr(
             "transaction_id",
             "transaction_date AS event_dt",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import bare_card
 from nightledger.operators.joins import lookup
+from nightledger.session import materialize
 from nightledger.sources.warehouse import Tables
 
 
@@ -31,6 +32,6 @@ def cards_with_accounts(tables: Tables) -> DataFrame:
 
 
 def cards_of(tables: Tables, clients: DataFrame) -> DataFrame:
-    """The distinct pairs of ``client_id`` and unpadded ``card_num`` of these clients."""
+    """Each distinct client row once per unpadded ``card_num``, written out to meet the facts."""
     cards = cards_with_accounts(tables).select("client_id", bare_card())
-    return lookup(cards, clients.select("client_id"), "client_id", "left_semi").distinct()
+    return materialize(lookup(cards, clients, "client_id", "inner").distinct())

@@ -9,9 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import day, parse_date
 from nightledger.operators.joins import union_all
-from nightledger.sources.warehouse import Step, Warehouse
+from nightledger.sources.warehouse import Step, Tables
 
 
 class MissingFilesError(FileNotFoundError):
@@ -38,13 +37,16 @@ FILE_KINDS = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
 def date_in_name(name_pattern: str, extension_pattern: str) -> Column:
     """The date of a file whose whole name fits the patterns; null if it is not a real one."""
-    pattern = rf"\A(?:{name_pattern})_([0-9]{{2}})([0-9]{{2}})([0-9]{{4}})\.{extension_pattern}\z"
-    iso_date = F.regexp_replace("file_name", pattern, "$3-$2-$1")
-    return F.when(F.col("file_name").rlike(pattern), parse_date(iso_date))
+    pattern = rf"\A(?:{name_pattern})_[0-9]{{4}}(?!0000)[0-9]{{4}}\.{extension_pattern}\z"
+    stamp = "substring_index(file_name, '_', -1)"
+    parts = f"substr({stamp}, 5, 4), substr({stamp}, 3, 2), substr({stamp}, 1, 2)"
+    file_date = F.expr(f"try_cast(concat_ws('-', {parts}) AS DATE)")
+    return F.when(F.col("file_name").rlike(pattern), file_date)
 
 
 def dated_rows(rows: DataFrame, kind: FileKind) -> DataFrame:
     """The rows of properly named files of one kind, headers included, with their ``file_date``."""
+    # Exploding a one-element array keeps filters on the date from parsing the name again.
     return (
         rows.where(F.col("file_name").startswith(f"{kind.name}_"))
         .withColumn("file_date", F.explode(F.array(date_in_name(kind.name, kind.extension))))
@@ -52,34 +54,34 @@ def dated_rows(rows: DataFrame, kind: FileKind) -> DataFrame:
     )
 
 
-def pending_rows(warehouse: Warehouse, kind: FileKind) -> DataFrame:
+def pending_rows(tables: Tables, kind: FileKind) -> DataFrame:
     """The dated rows of all files of one kind that no load has consumed."""
-    consumed = warehouse.read("consumed_files").select("file_name")
-    return dated_rows(warehouse.read(kind.table), kind).join(consumed, "file_name", "left_anti")
+    consumed = tables.read("consumed_files").select("file_name")
+    return dated_rows(tables.read(kind.table), kind).join(consumed, "file_name", "left_anti")
 
 
-def rows_of(warehouse: Warehouse, kind: FileKind, dates: Sequence[date]) -> DataFrame:
+def rows_of(tables: Tables, kind: FileKind, dates: Sequence[date]) -> DataFrame:
     """The dated rows of the files of these dates."""
     wanted = F.col("file_name").isin([kind.file_name(file_date) for file_date in dates])
-    return dated_rows(warehouse.read(kind.table).where(wanted), kind)
+    return dated_rows(tables.read(kind.table).where(wanted), kind)
 
 
-def pending_dates(warehouse: Warehouse, *kinds: FileKind) -> list[date]:
+def pending_dates(tables: Tables, *kinds: FileKind) -> list[date]:
     """The dates with a pending file of each of the kinds, oldest first: one value per night."""
-    consumed = warehouse.read("consumed_files").select("file_name")
+    consumed = tables.read("consumed_files").select("file_name")
     files = union_all(
-        dated_rows(warehouse.read(kind.table).select("file_name").distinct(), kind)
+        dated_rows(tables.read(kind.table).select("file_name").distinct(), kind)
         for kind in kinds
     )
     nights = files.join(consumed, "file_name", "left_anti").groupBy("file_date").count()
     return sorted(row.file_date for row in nights.where(F.col("count") == len(kinds)).collect())
 
 
-def require_files(warehouse: Warehouse, file_date: date, *kinds: FileKind) -> None:
+def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> None:
     """Raise unless the date has a file of each of the kinds."""
     expected = [kind.file_name(file_date) for kind in kinds]
-    tables = sorted({kind.table for kind in kinds})
-    names = union_all(warehouse.read(table).select("file_name") for table in tables)
+    inboxes = sorted({kind.table for kind in kinds})
+    names = union_all(tables.read(table).select("file_name") for table in inboxes)
     found = names.where(F.col("file_name").isin(expected)).distinct().collect()
     missing = set(expected) - {row.file_name for row in found}
     if missing:
@@ -88,10 +90,6 @@ def require_files(warehouse: Warehouse, file_date: date, *kinds: FileKind) -> No
 
 def record_consumed(step: Step, dates: Sequence[date], *kinds: FileKind) -> None:
     """Enter files in the ledger, which keeps later runs from loading them again."""
-    entries = [
-        F.struct(F.lit(kind.file_name(night)).alias("file_name"), day(night).alias("file_date"))
-        for night in dates
-        for kind in kinds
-    ]
-    one_row = step.warehouse.spark.range(1, numPartitions=1)
-    step.append("consumed_files", one_row.select(F.inline(F.array(*entries))))
+    entries = [f"('{kind.file_name(night)}', DATE '{night}')" for night in dates for kind in kinds]
+    ledger = step.spark.sql(f"VALUES {', '.join(entries)} AS consumed (file_name, file_date)")
+    step.append("consumed_files", ledger)

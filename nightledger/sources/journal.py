@@ -12,13 +12,19 @@ class ConcurrentRunError(RuntimeError):
     """Another run changed the warehouse after this one had opened it."""
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelled out, so that it means the same from anywhere."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 class Journal:
     """Reads and adds entries through Hadoop's file system API, so any Spark path will do."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
         self._folder = f"{root}/_journal"
 
     def latest(self) -> dict | None:

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.times import day_of
 from nightledger.model import INPUT_TABLES, SCHEMAS, STORED_TABLES
 from nightledger.session import scratch_folder
-from nightledger.sources.journal import Journal
+from nightledger.sources.journal import Journal, qualified
 
 _DAY = "_day"
 _CONCURRENT_WRITES = 8
 
+# The folders of a table, each with the days that it is known to hold.
+Folders = dict[str, list[str]]
+
 
 class Tables:
     """Read access to tables by name."""
@@ -36,13 +39,13 @@ class Tables:
         self._attached = attached
 
     def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """A table, or only some days of a table that was written with ``by_day``."""
+        """A table; with ``days``, only those of its folders that hold rows of these days."""
         if table in self._attached:
             return self._attached[table]
         if table not in self._tables:
             raise LookupError(f"the warehouse has no table {table}")
         folders = self._tables[table]["folders"]
-        return self._scan(table, folders if days is None else _folders_of_days(folders, days))
+        return self._scan(table, list(folders) if days is None else _folders_of(folders, days))
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         schema = self._tables[table]["schema"]
@@ -73,12 +76,15 @@ class Warehouse(Tables):
         With ``adopt``, the facts, histories and load marks in ``data_dir`` become its first
         state. They are read where they lie and never copied or changed.
         """
-        warehouse = cls(spark, root, _first_entry(data_dir, adopt))
-        warehouse.journal.add(warehouse._entry)
-        return warehouse
+        journal = Journal(spark, root)
+        if journal.latest():
+            raise FileExistsError(f"{root} is a warehouse already")
+        entry = _first_entry(qualified(spark, data_dir), adopt)
+        journal.add(entry)
+        return cls(spark, qualified(spark, root), entry)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: Location, adopt: bool = True) -> Warehouse:
+    def open(cls, spark: SparkSession, location: Location) -> Warehouse:
         """The warehouse at a location.
 
         A plain folder of ``<table>.parquet`` gives a trial warehouse: it starts from those
@@ -86,11 +92,16 @@ class Warehouse(Tables):
         """
         if isinstance(location, Warehouse):
             return location
-        path = str(location).rstrip("/")
-        entry = Journal(spark, path).latest()
-        if entry:
+        path = qualified(spark, location)
+        if entry := Journal(spark, path).latest():
             return cls(spark, path, entry)
-        return cls(spark, scratch_folder(spark, "warehouse"), _first_entry(path, adopt))
+        return cls(spark, scratch_folder(spark, "warehouse"), _first_entry(path, adopt=True))
+
+    def without_adopted_tables(self) -> Warehouse:
+        """Start from nothing instead of the data folder's state, unless work has begun."""
+        if self._entry["number"] == 0:
+            self._tables.update(_first_entry(self.data_dir, adopt=False)["tables"])
+        return self
 
     def attach(self, **inputs: DataFrame) -> Warehouse:
         """Read input tables from these DataFrames, such as a database or a folder of files."""
@@ -103,7 +114,7 @@ class Warehouse(Tables):
     def declare(self, **schemas: str) -> None:
         """Let tables that have not been written yet read as empty, with these columns."""
         for table, schema in schemas.items():
-            self._tables.setdefault(table, {"schema": schema, "folders": []})
+            self._tables.setdefault(table, _empty_table(schema))
 
     def new_folder(self, name: str) -> str:
         """A path in the warehouse that nothing has been written to."""
@@ -143,10 +154,7 @@ Location = str | Warehouse
 
 
 class Step(Tables):
-    """The writes of one step. They run concurrently, and only the step sees them before it ends.
-
-    ``by_day`` names a date or time column; the rows then go to one folder per calendar day.
-    """
+    """The writes of one step. They run concurrently, and only the step sees them before it ends."""
 
     def __init__(
         self, warehouse: Warehouse, name: str | None, tables: dict, pool: ThreadPoolExecutor
@@ -157,12 +165,20 @@ class Step(Tables):
         self._pool = pool
         self._writes: dict[str, list[Future]] = {}
 
-    def append(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, by_day: str | None = None, days: Iterable[date] = ()
+    ) -> None:
+        """Add rows to a table, creating it if need be.
+
+        For reading by day later, either name the ``days`` that the rows fall on, or give a date or
+        time column as ``by_day`` to get one folder per day, which ``replace_days`` needs.
+        """
         if self.warehouse.before_write:
             self.warehouse.before_write(self, table)
-        self._tables.setdefault(table, {"schema": rows.schema.toDDL(), "folders": []})
+        self._tables.setdefault(table, _empty_table(rows.schema.toDDL()))
         write = inheritable_thread_target(self.spark)(self._write)
-        self._writes.setdefault(table, []).append(self._pool.submit(write, table, rows, by_day))
+        started = self._pool.submit(write, table, rows, by_day, sorted(map(str, days)))
+        self._writes.setdefault(table, []).append(started)
 
     def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         self.wait(table)
@@ -173,9 +189,9 @@ class Step(Tables):
     def replace_days(self, table: str, rows: DataFrame, by_day: str, days: Iterable[date]) -> None:
         """Swap some days of a table for ``rows`` and leave the other days' files alone."""
         self.wait(table)
-        state = self._tables[table]
-        outdated = set(_folders_of_days(state["folders"], days))
-        state["folders"] = [folder for folder in state["folders"] if folder not in outdated]
+        folders = self._tables[table]["folders"]
+        for outdated in _folders_of(folders, days):
+            del folders[outdated]
         self.append(table, rows, by_day)
 
     def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
@@ -193,29 +209,32 @@ class Step(Tables):
         writes = [write for name in tables for write in self._writes.get(name, [])]
         return [folder for write in writes for folder in write.result()]
 
-    def _write(self, table: str, rows: DataFrame, by_day: str | None) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, by_day: str | None, days: list[str]) -> Folders:
         folder = self.warehouse.new_folder(table)
         if by_day:
             # Rebalancing gathers a day into few files, yet splits one too large for a task.
             dated = rows.withColumn(_DAY, day_of(by_day)).hint("rebalance", _DAY)
             dated.write.partitionBy(_DAY).parquet(folder)
-            names = self.warehouse.journal.children(folder)
-            folders = [f"{folder}/{name}" for name in sorted(names) if name.startswith(f"{_DAY}=")]
+            names = [name for name in self.warehouse.journal.children(folder) if "=" in name]
+            folders = {f"{folder}/{name}": [name.removeprefix(f"{_DAY}=")] for name in names}
         else:
             rows.write.parquet(folder)
-            folders = [folder]
-        self._tables[table]["folders"].extend(folders)
+            folders = {folder: days}
+        self._tables[table]["folders"].update(folders)
         return folders
 
 
+def _empty_table(schema: str) -> dict:
+    return {"schema": schema, "folders": {}}
+
+
 def _first_entry(data_dir: str, adopt: bool) -> dict:
-    existing = INPUT_TABLES | STORED_TABLES if adopt else INPUT_TABLES
-    tables = {table: {"schema": schema, "folders": []} for table, schema in SCHEMAS.items()}
-    for table in existing:
-        tables[table]["folders"].append(f"{data_dir}/{table}.parquet")
+    tables = {table: _empty_table(schema) for table, schema in SCHEMAS.items()}
+    for table in INPUT_TABLES | STORED_TABLES if adopt else INPUT_TABLES:
+        tables[table]["folders"][f"{data_dir}/{table}.parquet"] = []
     return {"number": 0, "data_dir": data_dir, "tables": tables, "steps": {}}
 
 
-def _folders_of_days(folders: list[str], days: Iterable[date]) -> list[str]:
-    wanted = {f"{_DAY}={day.isoformat()}" for day in days}
-    return [folder for folder in folders if folder.rsplit("/", 1)[1] in wanted]
+def _folders_of(folders: Folders, days: Iterable[date]) -> list[str]:
+    wanted = set(map(str, days))
+    return [folder for folder, held in folders.items() if wanted.intersection(held)]

@@ -10,10 +10,11 @@ from nightledger.functions.times import MINUTE, day_of, hour_start, seconds
 from nightledger.model import SCHEMAS
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import session_bucket, with_session_start
-from nightledger.rules.operations import card_operations, rejected, succeeded
+from nightledger.operators.slices import TimeSlices
+from nightledger.rules.operations import card_operations, card_slices, rejected, succeeded
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.runner import days_in, run_stream, transaction_feed
+from nightledger.streaming.runner import days_in, recall, remember, run_stream, transaction_feed
 
 SESSION_GAP = 30 * MINUTE
 
@@ -73,56 +74,54 @@ def stream_card_sessions(
     )
 
     def regroup(step: Step, batch: DataFrame) -> None:
-        reach = batch.groupBy("card_num").agg(
+        arrivals, days = remember(step, "session_operations", batch)
+        reach = arrivals.groupBy("card_num").agg(
             (F.min("transaction_date") - seconds(SESSION_GAP)).alias("reach_from"),
             (F.max("transaction_date") + seconds(SESSION_GAP)).alias("reach_to"),
         )
         reached = F.expr("ended_at >= reach_from AND started_at <= reach_to")
-        reopened = lookup(warehouse.read("card_sessions"), reach, "card_num", "left_semi", reached)
         spans = materialize(
-            reopened.groupBy("card_num").agg(
-                F.min("started_at").alias("span_from"), F.max("ended_at").alias("span_to")
-            )
+            lookup(step.read("card_sessions"), reach, "card_num", "left_semi", reached)
+            .groupBy("card_num")
+            .agg(F.min("started_at").alias("span_from"), F.max("ended_at").alias("span_to"))
         )
         every_day = F.explode(F.sequence(day_of("span_from"), day_of("span_to"))).alias("day")
-        spanned_days = days_in(spans.select(every_day), "day")
+        reopened_days = days_in(spans.select(every_day), "day")
+        earlier = recall(warehouse, "session_operations", reopened_days)
         in_span = F.expr("transaction_date BETWEEN span_from AND span_to")
-        earlier = warehouse.read("session_operations", spanned_days)
-        operations = lookup(earlier, spans, "card_num", "left_semi", in_span).unionByName(batch)
+        operations = lookup(earlier, spans, "card_num", "left_semi", in_span).unionByName(arrivals)
+        rebuilt = card_sessions(operations, card_slices(earlier.unionByName(arrivals)))
 
-        step.append("session_operations", batch, by_day="transaction_date")
-        days = spanned_days | days_in(batch, "transaction_date")
-        untouched = lookup(step.read("card_sessions", days), reach, "card_num", "left_anti", reached)
-        sessions = card_sessions(operations).unionByName(untouched)
-        step.replace_days("card_sessions", sessions, "started_at", days)
+        days |= reopened_days
+        others = lookup(step.read("card_sessions", days), reach, "card_num", "left_anti", reached)
+        step.replace_days("card_sessions", rebuilt.unionByName(others), "started_at", days)
 
     operations = card_operations(feed or transaction_feed(warehouse))
     run_stream(warehouse, "card_sessions", operations, regroup)
     return warehouse.read("card_sessions")
 
 
-def card_sessions(operations: DataFrame) -> DataFrame:
-    """The sessions among card operations."""
-    bucket = ["card_num", "bucket"]
-    bounds = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    visits = materialize(
-        operations.distinct()
-        .groupBy("card_num", session_bucket("transaction_date", SESSION_GAP), "terminal")
-        .agg(
-            F.min("transaction_date").alias("first_at"),
-            F.max("transaction_date").alias("last_at"),
+def card_sessions(operations: DataFrame, slices: TimeSlices) -> DataFrame:
+    """The sessions among card operations.
+
+    Ordinary cards take one shuffle in all. Of a hot card only one summary per half hour is put in
+    order, and its rows then look up their session.
+    """
+    time, bucket = "transaction_date", ["card_num", "bucket"]
+    ordinary, hot = slices.split(operations, "card_num")
+    ordinary = ordinary.repartition("card_num").distinct()
+    labelled = [with_session_start(ordinary, "card_num", time, time, SESSION_GAP)]
+    if hot is not None:
+        hot = hot.withColumn("bucket", session_bucket(time, SESSION_GAP))
+        buckets = hot.groupBy(bucket).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        starts = with_session_start(buckets, "card_num", "first", "last", SESSION_GAP)
+        labelled.append(lookup(hot.distinct(), starts, bucket))
+    return union_all(
+        rows.groupBy("card_num", F.col("session_start").alias("started_at")).agg(
+            F.max(time).alias("ended_at"),
             F.count("*").alias("transactions"),
             F.count_if(rejected()).alias("rejects"),
-        )
-    )
-    starts = with_session_start(visits.groupBy(bucket).agg(*bounds), "card_num", SESSION_GAP)
-    return (
-        lookup(visits, starts.select(*bucket, "session_start"), bucket, "inner")
-        .groupBy("card_num", F.col("session_start").alias("started_at"))
-        .agg(
-            F.max("last_at").alias("ended_at"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("rejects").alias("rejects"),
             F.count_distinct("terminal").alias("terminals"),
         )
+        for rows in labelled
     )

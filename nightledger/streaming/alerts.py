@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
 from nightledger.functions.text import bare_card, cell
+from nightledger.model import SCHEMAS
 from nightledger.operators.joins import lookup, union_all
 from nightledger.rules.city_hops import cities_over_time, hops_among
 from nightledger.rules.documents import nightly_event_type
@@ -16,7 +17,9 @@ from nightledger.session import materialize
 from nightledger.sources.inbox import BLACKLIST_FILES, dated_rows
 from nightledger.sources.warehouse import Location, Step, Warehouse
 from nightledger.streaming.runner import (
-    days_in,
+    falls_on,
+    recall,
+    remember,
     run_stream,
     shifted,
     table_feed,
@@ -43,7 +46,7 @@ def stream_document_alerts(
     )
 
     def alert(step: Step, batch: DataFrame) -> None:
-        event_type = nightly_event_type()
+        event_type = nightly_event_type(F.col("transaction_date"))
         alerts = lookup(batch, holders, "card_num", "inner", event_type.isNotNull()).select(
             "transaction_id",
             F.col("transaction_date").alias("event_dt"),
@@ -67,19 +70,23 @@ def stream_city_hop(
     older than the day before. ``feed`` streams transactions. Returns the standing alerts.
     """
     warehouse = Warehouse.open(spark, location)
-    warehouse.declare(city_hop_alerts=f"{_ALERT}, city string, previous_city string")
+    warehouse.declare(
+        city_hop_operations=SCHEMAS["fact_transactions"],
+        city_hop_alerts=f"{_ALERT}, city string, previous_city string",
+    )
     cities = cities_over_time(warehouse)
 
     def revise(step: Step, batch: DataFrame) -> None:
-        located = cities.join(batch, "terminal", "transaction_date").drop("terminal", "oper_result")
-        step.append("card_whereabouts", located, by_day="transaction_date")
-        days, cards = days_in(batch, "transaction_date"), batch.select("card_num").distinct()
-        revised = shifted(days, 0, 1)
-        context = step.read("card_whereabouts", shifted(days, -1, 0, 1))
+        arrivals, days = remember(step, "city_hop_operations", batch)
+        cards = arrivals.select("card_num").distinct()
+        revised, context = shifted(days, 0, 1), shifted(days, -1, 0, 1)
+        earlier = recall(warehouse, "city_hop_operations", context)
+        operations = lookup(earlier, cards, "card_num", "left_semi").unionByName(arrivals)
+        located = cities.join(operations, "terminal", "transaction_date")
         standing = step.read("city_hop_alerts", revised)
         alerts = (
-            hops_among(lookup(context, cards, "card_num", "left_semi"), card_slices(context))
-            .where(F.col("event_dt").cast("date").isin(revised))
+            hops_among(located, card_slices(earlier.unionByName(arrivals)))
+            .where(falls_on("event_dt", revised))
             .select(standing.columns)
             .unionByName(lookup(standing, cards, "card_num", "left_anti"))
         )
@@ -115,7 +122,7 @@ def stream_blacklist_rescreen(
         )
         named = materialize(lookup(unlisted, passports, "passport_num", "inner"))
         screened = step.read("newly_listed_clients")
-        newcomers = named.join(screened, "client_id", "left_anti")
+        newcomers = named.join(screened, "client_id", "left_anti").select("client_id")
         uses = lookup(step.read("fact_transactions"), cards_of(step, newcomers), "card_num", "inner")
         uses = uses.selectExpr("client_id", "1 AS transactions", "amount", "transaction_date AS last_used")
         merged = (

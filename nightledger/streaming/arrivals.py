@@ -44,7 +44,7 @@ def stream_terminal_history(
 
     ``feed`` streams rows of ``inbox_sheets``.
     """
-    warehouse = Warehouse.open(spark, location, adopt=False)
+    warehouse = Warehouse.open(spark, location).without_adopted_tables()
 
     def merge(step: Step, batch: DataFrame) -> None:
         sheets = dated_rows(batch, TERMINAL_FILES)

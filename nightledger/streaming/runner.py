@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_of
 from nightledger.model import SCHEMAS
@@ -55,6 +56,23 @@ def run_stream(
     )
 
 
+def remember(step: Step, table: str, batch: DataFrame) -> tuple[DataFrame, set[date]]:
+    """Store a batch of transactions for later ones to look back on; return it and its days."""
+    days = days_in(batch, "transaction_date")
+    step.append(table, batch, days=days)
+    return step.written(table), days
+
+
+def recall(warehouse: Warehouse, table: str, days: set[date]) -> DataFrame:
+    """The transactions of these days that earlier batches have remembered."""
+    return warehouse.read(table, days).where(falls_on("transaction_date", days))
+
+
+def falls_on(time: str, days: Iterable[date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"date({time}) IN ({listed})" if listed else "false")
+
+
 def days_in(rows: DataFrame, time: str) -> set[date]:
     """The calendar days that the rows fall on."""
     return {row[0] for row in rows.select(day_of(time)).distinct().collect()}

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.model import INPUT_TABLES, STORED_TABLES
 
 
+def results_of(spark: SparkSession, jobs: Iterable[Callable], data_dir: str) -> dict[Callable, Future]:
+    """Run jobs side by side. Each future holds a job's rows or the error it raised."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES | STORED_TABLES:
@@ -23,9 +31,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: pa.Table | DataFrame) -> Counter:
     """The rows as a multiset, with doubles cut to ten significant digits."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    columns = [[_comparable(value) for value in column.to_pylist()] for column in table.columns]
+    columns = [map(_comparable, column.to_pylist()) for column in _as_arrow(table).columns]
     return Counter(zip(*columns))
 
 
@@ -39,13 +45,17 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         )
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, data_dir: str, sql: str) -> None:
     """Check column names, their order and types, and all rows with their repeats."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _as_arrow(result), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 
 
+def _as_arrow(rows: pa.Table | DataFrame) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
