@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.model import TRANSACTION_VALUES
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import lookup, union_all
 from nightledger.session import materialize
 
+_ID = "transaction_id"
+
 
 def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add ``is_new``: whether merging the files oldest first would insert the row.
@@ -16,36 +18,49 @@ def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     A row is new if neither the table nor an older file has its key. So a key repeated within its
     first file is new each time, and a null key always is. Any number of files takes one pass.
     """
-    incoming = materialize(incoming)
-    first_files = incoming.groupBy(key).agg(F.min("file_date").alias("first_file"))
-    unknown = first_files.join(stored_keys(stored, incoming, key), key, "left_anti")
-    is_new = F.col(key).isNull() | F.col("file_date").eqNullSafe(F.col("first_file"))
-    return lookup(incoming, unknown, key).withColumn("is_new", is_new).drop("first_file")
+    unknown_keys = (
+        union_all([incoming.select(key, "file_date"), stored.select(key)])
+        .groupBy(key)
+        .agg(F.expr("min(file_date) AS first_file"), F.expr("any(file_date IS NULL) AS is_stored"))
+        .where("NOT is_stored")
+    )
+    return (
+        lookup(incoming, unknown_keys, key)
+        .withColumn("is_new", F.expr(f"{key} IS NULL OR file_date <=> first_file"))
+        .drop("first_file", "is_stored")
+    )
+
 
+def new_listings(entries: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """The blacklist entries that an insert-only merge adds."""
+    return with_is_new(entries, blacklist, "passport_num").where("is_new").drop("is_new")
 
-def new_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The incoming rows that an insert-only merge adds."""
-    return with_is_new(incoming, stored, key).where("is_new").drop("is_new")
 
+def judge_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Good lines with ``is_new``. They are written out first, so that they are parsed only once."""
+    lines = materialize(lines)
+    return with_is_new(lines, _recent(facts, lines), _ID)
 
-def first_deliveries(lines: DataFrame, stored: DataFrame) -> DataFrame:
+
+def new_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """The good lines that an insert-only merge adds."""
+    return judge_transactions(lines, facts).where("is_new").drop("is_new")
+
+
+def first_deliveries(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per transaction id that is not stored: its first line, with that ``file_date``."""
-    key = "transaction_id"
-    first = F.min(F.struct("file_date", "line_no", *TRANSACTION_VALUES)).alias("first")
     firsts = materialize(
-        lines.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(first)
-        .select(key, *(f"first.{name}" for name in (*TRANSACTION_VALUES, "file_date")))
+        lines.where(F.col(_ID).isNotNull())
+        .groupBy(_ID)
+        .agg(F.min(F.struct("file_date", "line_no", *TRANSACTION_VALUES)).alias("first"))
+        .select(_ID, *(f"first.{name}" for name in (*TRANSACTION_VALUES, "file_date")))
     )
-    return firsts.join(stored_keys(stored, firsts, key), key, "left_anti")
+    return firsts.join(_recent(facts, firsts).select(_ID).distinct(), _ID, "left_anti")
 
 
-def stored_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The distinct stored keys that an incoming row could have.
+def _recent(facts: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored transactions that could match: those from the smallest incoming id on.
 
-    Keys below the smallest incoming one are ruled out in the scan. Transaction ids grow with
-    time, so this skips nearly all row groups of a fact table that spans years.
+    Ids grow with time, so the scan skips nearly all row groups of a table that spans years.
     """
-    smallest = incoming.agg(F.min(key)).scalar()
-    return stored.select(key).where(F.col(key) >= smallest).distinct()
+    return facts.where(F.col(_ID) >= incoming.agg(F.min(_ID)).scalar())

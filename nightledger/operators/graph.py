@@ -15,6 +15,8 @@ from nightledger.operators.joins import lookup, union_all
 from nightledger.session import concurrently, materialize
 
 _EDGES_PER_PART = 100_000
+_FEWEST_EDGES_PER_TASK = 25_000
+_MOST_EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -114,7 +116,10 @@ def spread_scores(edges: DataFrame, passes: int, restart: float) -> tuple[DataFr
     The edges are laid out once for each direction and stay there: only scores are shuffled.
     """
     edges = materialize(edges)
-    by_left, by_right = _laid_out(edges, "left", "right"), _laid_out(edges, "right", "left")
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    partitions = max(count // _MOST_EDGES_PER_TASK, min(count // _FEWEST_EDGES_PER_TASK, cores), 1)
+    by_left = _laid_out(edges, "left", "right", partitions)
+    by_right = _laid_out(edges, "right", "left", partitions)
     with_restart = restart * F.max("prior") + (1 - restart) * F.avg("score")
     try:
         right = _scored(edges, "right", F.avg("prior"))
@@ -132,16 +137,17 @@ def _parts() -> Column:
     return F.ceil(F.count("*") / _EDGES_PER_PART).alias("parts")
 
 
-def _laid_out(edges: DataFrame, side: str, other: str) -> DataFrame:
+def _laid_out(edges: DataFrame, side: str, other: str, partitions: int) -> DataFrame:
     """The edges partitioned by one side, with a node of very many edges split into parts."""
     parts = edges.groupBy(side).agg(_parts())
     split = lookup(edges, parts, side, "inner").withColumn("part", F.pmod(F.hash(other), "parts"))
-    return split.drop("parts").repartition(side, "part").persist()
+    placed = split.drop("parts").repartition(partitions, side, "part")
+    return placed.sortWithinPartitions(side, "part").persist()
 
 
 def _with_scores(edges: DataFrame, scores: DataFrame, side: str) -> DataFrame:
     per_part = scores.selectExpr(side, "score", "explode(sequence(0, parts - 1)) AS part")
-    return edges.join(per_part.hint("shuffle_hash"), [side, "part"])
+    return edges.join(per_part.hint("merge"), [side, "part"])
 
 
 def _scored(edges: DataFrame, side: str, score: Column) -> DataFrame:

@@ -31,7 +31,7 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     return (
         as_shorter.withColumnRenamed(text, "text_a")
         # Spark underestimates exploded rows and would broadcast them.
-        .hint("shuffle_hash")
+        .hint("merge")
         .join(as_longer.withColumnRenamed(text, "text_b"), ["remainder", block])
         .where((F.length(a) < F.length(b)) | (a < b))
         .select(block, a, b, F.levenshtein(a, b, MAX_EDITS).alias("distance"))

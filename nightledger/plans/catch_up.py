@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import DAY, OPEN_END, day, moment, seconds
 from nightledger.functions.versions import is_open
 from nightledger.model import BANK_DIMENSIONS, TERMINALS
-from nightledger.operators.facts import new_rows
+from nightledger.operators.facts import new_listings, new_transactions
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import apply_changes, changes_from_snapshots
 from nightledger.plans.syncs import merge_source
@@ -90,8 +90,8 @@ def _stage(warehouse: Warehouse, nights: Sequence[date]) -> _Backlog:
     entries = parse_blacklist(rows_of(warehouse, BLACKLIST_FILES, nights))
     snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, nights))
     planned = _Backlog(
-        new_rows(lines.good, warehouse.read("fact_transactions"), "transaction_id"),
-        new_rows(entries.good, warehouse.read("fact_blacklist"), "passport_num"),
+        new_transactions(lines.good, warehouse.read("fact_transactions")),
+        new_listings(entries.good, warehouse.read("fact_blacklist")),
         changes_from_snapshots(warehouse.read(TERMINALS.history), snapshots.good, TERMINALS, nights),
         union_all(parsed.rejected for parsed in (lines, entries, snapshots)),
     )

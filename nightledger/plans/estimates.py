@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from nightledger.sources.warehouse import Location, Warehouse
 TRAILING_DAYS = (1, 7, 30)
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# Sketch sizes: about 0.6% error on distinct counts, 0.02% on ranks and 0.03% of all rows on
-# frequencies.
+# Sketch sizes: about 0.6% error on distinct counts, 0.02% on ranks, and on frequencies at most 7%
+# of the share that makes a key heavy.
 _HLL_PRECISION = 15
 _KLL_SIZE = 16_384
-_TRACKED_KEYS = 10_000
+_TRACKED_KEYS_PER_HEAVY_KEY = 50
 
 _MERGE_GROUPS = 256
 
@@ -82,28 +84,25 @@ def approx_amount_quantiles(spark: SparkSession, location: Location) -> DataFram
 def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.005) -> DataFrame:
     """Find the cards and terminals with at least ``share`` of all transactions, in one scan.
 
-    The cut is a tenth below the share, which is more than the sketch can be off at the default.
+    The cut is a tenth below the share, which is more than the sketch can be off.
     """
     cut = 0.9 * share
-    entities = {"card": "card_num", "terminal": "terminal"}
-    accumulated = [
-        F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_KEYS})").alias(entity)
-        for entity, column in entities.items()
-    ]
-    # At most 1 / cut keys can reach the cut, so this many lose none of them.
-    most = int(1 / cut) + 1
-    estimated = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({entity}, {_TRACKED_KEYS}), {most})").alias(entity)
-        for entity in entities
-    ]
+    tracked = math.ceil(_TRACKED_KEYS_PER_HEAVY_KEY / share)
+    # At most 1 / cut keys can reach the cut, so asking for this many loses none of them.
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(1 / cut)})"
     return (
         Warehouse.open(spark, location)
         .read("fact_transactions")
         .groupBy(_merge_group())
-        .agg(F.count("*").alias("rows"), *accumulated)
-        .agg(F.sum("rows").alias("rows"), *estimated)
-        .unpivot("rows", list(entities), "entity", "keys")
-        .select("rows", "entity", F.inline("keys").alias("entity_key", "estimated_rows"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(card_num, {tracked}) AS card"),
+            F.expr(f"approx_top_k_accumulate(terminal, {tracked}) AS terminal"),
+        )
+        .unpivot("rows", ["card", "terminal"], "entity", "sketch")
+        .groupBy("entity")
+        .agg(F.sum("rows").alias("rows"), F.expr(heaviest).alias("keys"))
+        .selectExpr("rows", "entity", "inline(keys) AS (entity_key, estimated_rows)")
         .where(F.col("entity_key").isNotNull() & (F.col("estimated_rows") >= cut * F.col("rows")))
         .drop("rows")
     )

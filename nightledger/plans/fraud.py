@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import day, moment
-from nightledger.operators.joins import lookup, repeat_rows
-from nightledger.plans.loads import merge_blacklist, merge_transactions
+from nightledger.operators.joins import repeat_rows
+from nightledger.plans.loads import merge_pending
 from nightledger.rules import city_hops, documents
 from nightledger.rules.documents import FINDING_COLUMNS
 from nightledger.rules.holders import with_listed
 from nightledger.schedule import DEFAULT_FILE_DATE
-from nightledger.sources.inbox import (
-    BLACKLIST_FILES,
-    TRANSACTION_FILES,
-    pending_dates,
-    record_consumed,
-)
+from nightledger.session import concurrently, materialize
+from nightledger.sources.inbox import BLACKLIST_FILES, TRANSACTION_FILES
 from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
 Rule = Callable[[Tables, DataFrame], DataFrame]
@@ -42,10 +39,13 @@ def append_report(
     step: Step, transactions: DataFrame, report_date: date, rules: tuple[Rule, ...] = NIGHTLY_RULES
 ) -> None:
     """Append what the rules find among the transactions to ``fraud_report``."""
-    for rule in rules:
+
+    def append(rule: Rule) -> None:
         findings = rule(step, transactions)
         step.append("fraud_report", findings.withColumn("report_dt", day(report_date)))
 
+    concurrently(step.spark, *(partial(append, rule) for rule in rules))
+
 
 def report_step(report_date: date) -> str:
     return f"{report_date} report"
@@ -95,35 +95,15 @@ def fraud_report_increment(spark: SparkSession, location: Location) -> DataFrame
     Returns each added finding once, with the number of report rows as ``added_rows``.
     """
     warehouse = Warehouse.open(spark, location)
-    holders, terminals = documents.holder_combinations(warehouse), warehouse.read("terminals_hist")
-    loads = {BLACKLIST_FILES: merge_blacklist, TRANSACTION_FILES: merge_transactions}
-    loaded = []
     with warehouse.step() as step:
-        for kind, merge in loads.items():
-            if dates := pending_dates(warehouse, kind):
-                merge(step, dates)
-                record_consumed(step, dates, kind)
-                loaded += dates
-
-        of_new_transactions = documents.nightly_findings(
-            step.written("fact_transactions"),
-            with_listed(holders, step.read("fact_blacklist")),
-            terminals,
-        )
-        newly_listed = lookup(holders, step.written("fact_blacklist"), "passport_num", "left_semi")
-        reported_as_expired = F.col("passport_valid_to") < F.col("event_dt")
-        of_new_listings = documents.nightly_findings(
-            warehouse.read("fact_transactions"),
-            newly_listed.withColumn("listed", F.lit(True)),
-            terminals,
-        ).where(~reported_as_expired.eqNullSafe(True))
-        step.replace(
-            "fraud_report_increment",
-            of_new_transactions.unionByName(of_new_listings)
-            .groupBy(*FINDING_COLUMNS)
-            .agg(F.sum("copies").alias("added_rows")),
+        sheet_dates, file_dates, holders = concurrently(
+            spark,
+            partial(merge_pending, step, BLACKLIST_FILES),
+            partial(merge_pending, step, TRANSACTION_FILES),
+            partial(materialize, documents.holder_combinations(warehouse)),
         )
-        if loaded:
+        step.replace("fraud_report_increment", _added_findings(step, holders))
+        if loaded := sheet_dates + file_dates:
             added = repeat_rows(step.read("fraud_report_increment"), "added_rows")
             step.append("fraud_report", added.withColumn("report_dt", day(max(loaded))))
     return warehouse.read("fraud_report_increment")
@@ -141,6 +121,25 @@ def fraud_city_hop_as_of(spark: SparkSession, location: Location) -> DataFrame:
     return city_hops.as_of_findings(warehouse, warehouse.read("fact_transactions"))
 
 
+def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
+    """The findings that the transactions and listings loaded in this step add."""
+    findings = partial(documents.nightly_findings, terminals=step.read("terminals_hist"))
+    all_holders = with_listed(holders, step.read("fact_blacklist"))
+    newly_listed = with_listed(holders, step.written("fact_blacklist")).where("listed")
+    of_new_transactions, of_new_listings = concurrently(
+        step.spark,
+        partial(findings, step.written("fact_transactions"), all_holders),
+        partial(findings, step.warehouse.read("fact_transactions"), newly_listed),
+    )
+    # A stored transaction with an expired passport is reported as type 1 already.
+    return (
+        of_new_listings.where("(passport_valid_to < event_dt) IS NOT TRUE")
+        .unionByName(of_new_transactions)
+        .groupBy(*FINDING_COLUMNS)
+        .agg(F.sum("copies").alias("added_rows"))
+    )
+
+
 def _report_rule(warehouse: Warehouse, rule: Rule, report_date: date) -> DataFrame:
     with warehouse.step() as step:
         append_report(step, warehouse.read("fact_transactions"), report_date, (rule,))

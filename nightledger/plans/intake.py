@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.amounts import total
 from nightledger.functions.times import day, day_of
 from nightledger.model import TERMINALS, TRANSACTION_COLUMNS, TRANSACTION_VALUES
-from nightledger.operators.facts import first_deliveries, with_is_new
+from nightledger.operators.facts import first_deliveries, judge_transactions
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import snapshot_steps
 from nightledger.session import materialize
@@ -17,9 +17,9 @@ from nightledger.sources.inbox import (
     TERMINAL_FILES,
     TRANSACTION_FILES,
     date_in_name,
-    dated_rows,
     pending_dates,
     pending_rows,
+    rows_of,
 )
 from nightledger.sources.parsing import parse_terminals, parse_transactions
 from nightledger.sources.warehouse import Location, Warehouse
@@ -61,24 +61,18 @@ def land_complete_nights(spark: SparkSession, location: Location, run_no: int =
     A file's rows and its ledger entry take effect together, so runs may repeat or stop at will.
     """
     warehouse = Warehouse.open(spark, location)
-    rows = union_all(
-        dated_rows(warehouse.read(kind.table).withColumnRenamed("line_no", "row_no"), kind)
-        for kind in FILE_KINDS
-    )
-    files = rows.groupBy("file_name", "file_date").agg(
-        F.lit(run_no).alias("run_no"), F.count_if(F.col("row_no") > 1).alias("landed_rows")
-    )
-    complete = files.groupBy("file_date").count().where(F.col("count") == len(FILE_KINDS))
-    due = materialize(
-        files.join(complete, "file_date", "left_semi").join(
-            warehouse.read("landing_ledger"), "file_name", "left_anti"
+    if nights := pending_dates(warehouse, *FILE_KINDS, ledger="landing_ledger"):
+        rows = union_all(
+            rows_of(warehouse, kind, nights).withColumnRenamed("line_no", "row_no")
+            for kind in FILE_KINDS
+        )
+        below_header = F.col("row_no") > 1
+        files = rows.groupBy("file_name", "file_date").agg(
+            F.lit(run_no).alias("run_no"), F.count_if(below_header).alias("landed_rows")
         )
-    )
-    if not due.isEmpty():
-        data_rows = rows.where(F.col("row_no") > 1)
         with warehouse.step() as step:
-            step.append("landing", lookup(data_rows, due, "file_name", "left_semi"))
-            step.append("landing_ledger", due)
+            step.append("landing", rows.where(below_header))
+            step.append("landing_ledger", files)
     return warehouse.read("landing_ledger")
 
 
@@ -143,7 +137,7 @@ def load_control_totals(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     lines = pending_rows(warehouse, TRANSACTION_FILES)
     good = parse_transactions(lines).good
-    judged = with_is_new(good, warehouse.read("fact_transactions"), "transaction_id")
+    judged = judge_transactions(good, warehouse.read("fact_transactions"))
     is_data = (F.col("line_no") > 1) & (F.col("line") != "")
     tallies = union_all(
         [

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.amounts import total
 from nightledger.functions.times import day, day_of
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_VALUES
-from nightledger.operators.facts import new_rows
+from nightledger.operators.facts import new_listings, new_transactions
 from nightledger.operators.joins import union_all
-from nightledger.session import materialize
+from nightledger.session import concurrently, materialize
 from nightledger.sources.inbox import (
     BLACKLIST_FILES,
     TRANSACTION_FILES,
@@ -30,7 +31,7 @@ from nightledger.sources.warehouse import Location, Step, Warehouse
 def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
     """Append the new passports of these dates' sheets and quarantine their bad rows."""
     entries = parse_blacklist(rows_of(step, BLACKLIST_FILES, dates))
-    added = new_rows(entries.good, step.read("fact_blacklist"), "passport_num")
+    added = new_listings(entries.good, step.read("fact_blacklist"))
     step.append("fact_blacklist", added.select("passport_num", "entry_dt"))
     step.append("quarantine", entries.rejected)
 
@@ -38,9 +39,18 @@ def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
 def merge_transactions(step: Step, dates: Sequence[date]) -> None:
     """Append the new transactions of these dates' files and quarantine their bad lines."""
     lines = parse_transactions(rows_of(step, TRANSACTION_FILES, dates))
-    added = new_rows(lines.good, step.read("fact_transactions"), "transaction_id")
-    step.append("fact_transactions", added.select(*TRANSACTION_COLUMNS))
     step.append("quarantine", lines.rejected)
+    added = new_transactions(lines.good, step.read("fact_transactions"))
+    step.append("fact_transactions", added.select(*TRANSACTION_COLUMNS))
+
+
+def merge_pending(step: Step, kind: FileKind) -> list[date]:
+    """Merge all pending files of a kind, record them as consumed and return their dates."""
+    merge = {BLACKLIST_FILES: merge_blacklist, TRANSACTION_FILES: merge_transactions}[kind]
+    if dates := pending_dates(step, kind):
+        merge(step, dates)
+        record_consumed(step, dates, kind)
+    return dates
 
 
 def load_blacklist(spark: SparkSession, location: Location) -> DataFrame:
@@ -49,7 +59,8 @@ def load_blacklist(spark: SparkSession, location: Location) -> DataFrame:
     Only passports that the table does not hold yet are inserted; stored rows never change.
     """
     warehouse = Warehouse.open(spark, location)
-    _load_pending(warehouse, BLACKLIST_FILES, merge_blacklist)
+    with warehouse.step() as step:
+        merge_pending(step, BLACKLIST_FILES)
     return warehouse.read("fact_blacklist")
 
 
@@ -59,7 +70,8 @@ def load_transactions(spark: SparkSession, location: Location) -> DataFrame:
     Only ids that the table does not hold yet are inserted; stored rows are never rewritten.
     """
     warehouse = Warehouse.open(spark, location)
-    _load_pending(warehouse, TRANSACTION_FILES, merge_transactions)
+    with warehouse.step() as step:
+        merge_pending(step, TRANSACTION_FILES)
     return warehouse.read("fact_transactions")
 
 
@@ -110,29 +122,26 @@ def restate_daily_totals(spark: SparkSession, location: Location) -> DataFrame:
     def build(step: Step) -> None:
         step.replace("daily_totals", _daily_totals(_as_totals(facts, added=0)))
 
+    def totals_per_file() -> DataFrame:
+        lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
+        arrivals = _as_totals(new_transactions(lines, facts), added=1)
+        return materialize(_daily_totals(arrivals, "file_date"))
+
     def merge(step: Step, file_date: date) -> None:
         addition = additions.where(F.col("file_date") == day(file_date)).drop("file_date")
         step.replace("daily_totals", _daily_totals(step.read("daily_totals").unionByName(addition)))
 
-    warehouse.run_once("daily totals", build)
-    lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
-    arrivals = _as_totals(new_rows(lines, facts, "transaction_id"), added=1)
-    additions = materialize(_daily_totals(arrivals, "file_date"))
-    for file_date in pending_dates(warehouse, TRANSACTION_FILES):
+    _, additions, dates = concurrently(
+        spark,
+        partial(warehouse.run_once, "daily totals", build),
+        totals_per_file,
+        partial(pending_dates, warehouse, TRANSACTION_FILES),
+    )
+    for file_date in dates:
         warehouse.run_once(f"{file_date} daily totals", merge, file_date)
     return warehouse.read("daily_totals")
 
 
-def _load_pending(
-    warehouse: Warehouse, kind: FileKind, merge: Callable[[Step, Sequence[date]], None]
-) -> None:
-    dates = pending_dates(warehouse, kind)
-    if dates:
-        with warehouse.step() as step:
-            merge(step, dates)
-            record_consumed(step, dates, kind)
-
-
 def _as_totals(transactions: DataFrame, added: int) -> DataFrame:
     return transactions.where(F.col("transaction_date").isNotNull()).withColumns(
         {"txn_day": day_of("transaction_date"), "transactions": F.lit(1), "added": F.lit(added)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -66,15 +67,17 @@ def rows_of(tables: Tables, kind: FileKind, dates: Sequence[date]) -> DataFrame:
     return dated_rows(tables.read(kind.table).where(wanted), kind)
 
 
-def pending_dates(tables: Tables, *kinds: FileKind) -> list[date]:
-    """The dates with a pending file of each of the kinds, oldest first: one value per night."""
-    consumed = tables.read("consumed_files").select("file_name")
+def pending_dates(tables: Tables, *kinds: FileKind, ledger: str = "consumed_files") -> list[date]:
+    """The dates with a file of each of the kinds that is not in the ledger, oldest first.
+
+    Only properly named files are collected, of which there is at most one per kind and day.
+    """
     files = union_all(
-        dated_rows(tables.read(kind.table).select("file_name").distinct(), kind)
-        for kind in kinds
+        dated_rows(tables.read(kind.table).select("file_name").distinct(), kind) for kind in kinds
     )
-    nights = files.join(consumed, "file_name", "left_anti").groupBy("file_date").count()
-    return sorted(row.file_date for row in nights.where(F.col("count") == len(kinds)).collect())
+    pending = files.join(tables.read(ledger), "file_name", "left_anti")
+    files_per_date = Counter(row.file_date for row in pending.collect())
+    return sorted(night for night, count in files_per_date.items() if count == len(kinds))
 
 
 def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> None:
