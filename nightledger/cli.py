@@ -16,7 +16,6 @@ from nightledger.model import BANK_DIMENSIONS
 from nightledger.session import build_session
 from nightledger.sources.database import read_source_table
 from nightledger.sources.files import read_text_files, read_workbooks
-from nightledger.sources.inbox import MissingFilesError
 from nightledger.sources.journal import ConcurrentRunError
 from nightledger.sources.warehouse import Warehouse
 
@@ -41,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (MissingFilesError, FileExistsError, ConcurrentRunError, argparse.ArgumentError) as error:
+    except (OSError, ConcurrentRunError, argparse.ArgumentError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -56,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--empty", action="store_true", help="adopt no facts, histories or marks")
     create.set_defaults(command=_create)
 
+    unused = commands.add_parser("unused", help="list the folders that no table needs any more")
+    unused.add_argument("root", help="the warehouse")
+    unused.set_defaults(command=_list_unused)
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("location", help="a warehouse, or a folder of tables for a trial run")
@@ -76,16 +79,22 @@ def _create(options: argparse.Namespace) -> None:
     Warehouse.create(build_session(), options.root, options.data_dir, adopt=not options.empty)
 
 
+def _list_unused(options: argparse.Namespace) -> None:
+    for folder in Warehouse.open(build_session(), options.root).unused_folders():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    works_on_a_night = "file_date" in inspect.signature(job).parameters
-    if works_on_a_night != bool(options.file_date):
-        verb = "needs" if works_on_a_night else "takes no"
+    parameters = inspect.signature(job).parameters
+    if ("file_date" in parameters) != bool(options.file_date):
+        verb = "takes no" if options.file_date else "needs"
         raise argparse.ArgumentError(None, f"{options.job} {verb} --file-date")
+    passed_on = {name: vars(options)[name] for name in ("file_date", "inbox") if name in parameters}
 
     spark = build_session()
     warehouse = Warehouse.open(spark, options.location)
-    if options.inbox:
+    if options.inbox and "inbox" not in passed_on:
         warehouse.attach(
             inbox_lines=read_text_files(spark, options.inbox),
             inbox_sheets=read_workbooks(spark, options.inbox),
@@ -94,7 +103,7 @@ def _run(options: argparse.Namespace) -> None:
         for dimension in BANK_DIMENSIONS:
             source = read_source_table(spark, options.jdbc_url, dimension)
             warehouse.attach(**{dimension.source: source})
-    result = job(spark, warehouse, **({"file_date": options.file_date} if works_on_a_night else {}))
+    result = job(spark, warehouse, **passed_on)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -14,6 +14,7 @@ NEVER_READ = datetime(1800, 1, 1)
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+HOUR_BANDS = 8
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -53,6 +54,11 @@ def hour_start(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def hour_band(time: str) -> Column:
+    """In which of ``HOUR_BANDS`` equal parts of its day the time lies, counted from 0."""
+    return (F.hour(time) * HOUR_BANDS / 24).cast("int")
+
+
 def parse_date(text: Column) -> Column:
     """A real date written exactly as YYYY-MM-DD, else null."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))

@@ -12,7 +12,9 @@ _CLIENT = (
     "client_id bigint, last_name string, first_name string, patronymic string, "
     "date_of_birth date, passport_num string, passport_valid_to timestamp_ntz, phone string"
 )
-_TERMINAL = "terminal_id string, terminal_type string, terminal_city string, terminal_address string"
+_TERMINAL = (
+    "terminal_id string, terminal_type string, terminal_city string, terminal_address string"
+)
 
 # Tables that other systems fill and the jobs only read.
 INPUT_TABLES = {

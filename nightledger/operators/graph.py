@@ -53,7 +53,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Give each reachable ``node`` its ``distance`` to the nearest ``source``, the smallest on ties.
+    """Give each reachable ``node`` its nearest ``source``, the least on ties, and the ``distance``.
 
     ``edges`` (``a``, ``b``) are undirected and distinct; ``sources`` has ``node`` and ``source``.
     Only labels that have just improved travel on. Each pass also bridges the nodes that have
@@ -125,7 +125,8 @@ def spread_scores(edges: DataFrame, passes: int, restart: float) -> tuple[DataFr
         right = _scored(edges, "right", F.avg("prior"))
         for _ in range(passes - 1):
             left = _scored(_with_scores(by_right, right, "right"), "left", with_restart)
-            right = materialize(_scored(_with_scores(by_left, left, "left"), "right", F.avg("score")))
+            right = _scored(_with_scores(by_left, left, "left"), "right", F.avg("score"))
+            right = materialize(right)
         left = materialize(_scored(_with_scores(by_right, right, "right"), "left", with_restart))
     finally:
         by_left.unpersist()

@@ -57,7 +57,8 @@ def refresh_history(
     action = F.col("action")
     added = action.isin("new_version", "deletion_marker")
     turning_point = F.when(deleted, moment(run_time)).otherwise(incoming["changed_at"])
-    changes = {name: F.when(action == "new_version", incoming[name]) for name in dimension.attributes}
+    is_new_version = action == "new_version"
+    changes = {name: F.when(is_new_version, incoming[name]) for name in dimension.attributes}
     changes |= {
         "effective_from": F.when(added, turning_point),
         "effective_to": F.when(added, moment(OPEN_END)).when(

@@ -31,8 +31,8 @@ def match_neighbours(
     """
     # Card numbers start alike, so the sort tells them apart much faster by their hash.
     within = Window.partitionBy("_hash", key, SLICE).orderBy(*map(F.asc_nulls_last, order))
-    near = {name: F.lead(value, offset).over(within) for name, (value, offset) in neighbours.items()}
-    sliced = slices.assign(rows, key, order[0]).withColumn("_hash", F.xxhash64(key, SLICE))
+    near = {name: F.lead(*source).over(within) for name, source in neighbours.items()}
+    sliced = slices.assign_in_order(rows, key, order).withColumn("_hash", F.xxhash64(key, SLICE))
     if not slices.any_hot:
         return sliced.withColumns(near).where(condition).drop(SLICE, "_hash")
 
@@ -101,7 +101,9 @@ def session_bucket(time: str, gap: int) -> Column:
     return time_bucket(time, gap).alias("bucket")
 
 
-def with_session_start(stretches: DataFrame, key: str, first: str, last: str, gap: int) -> DataFrame:
+def with_session_start(
+    stretches: DataFrame, key: str, first: str, last: str, gap: int
+) -> DataFrame:
     """Add ``session_start``, where a pause of more than ``gap`` seconds starts a new session.
 
     The rows are stretches of time from ``first`` to ``last`` that do not overlap within a key:

@@ -25,7 +25,7 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     omissions = list(combinations(range(_PIECES), 2))
     as_shorter = _remainders(texts, block, text, ((*pieces, 0, 0) for pieces in omissions))
     as_longer = _remainders(
-        texts, block, text, ((*pieces, *growth) for pieces in omissions for growth in _growths(*pieces))
+        texts, block, text, ((*two, *growth) for two in omissions for growth in _growths(*two))
     )
     a, b = F.col("text_a"), F.col("text_b")
     return (
@@ -53,7 +53,7 @@ def _growths(first: int, second: int) -> list[tuple[int, int]]:
 def _remainders(
     texts: DataFrame, block: str, text: str, cuts: Iterable[tuple[int, int, int, int]]
 ) -> DataFrame:
-    """Hash what is left of each text without two pieces, for each (piece, piece, growth, growth)."""
+    """Hash each text without two pieces, once per cut of (piece, piece, growth, growth)."""
     rows = ", ".join(f"struct{cut}" for cut in cuts)
     cut = texts.selectExpr(
         block,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -43,6 +44,7 @@ class TimeSlices:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, time: str, setting: tuple[str, int]) -> TimeSlices:
+        """Find the keys with as many rows as the setting calls hot, and where to cut them."""
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(setting[0], str(setting[1])))
         share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -78,6 +80,18 @@ class TimeSlices:
             return rows.withColumn(SLICE, F.lit(WHOLE_KEY))
         return self._with_cuts(rows, key).withColumn(SLICE, _slice_at(time)).drop(*_CUT_COLUMNS)
 
+    def assign_in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """Like ``assign``, for rows sorted by a time and further columns, nulls last.
+
+        If rows pile up in one second, hot keys are cut along the whole order instead.
+        """
+        sliced = self.assign(rows, key, order[0])
+        if not self.piled_up:
+            return sliced
+        in_ranges = sliced.repartitionByRange(key, *map(F.asc_nulls_last, order))
+        range_number = F.when(F.col(SLICE) != WHOLE_KEY, F.spark_partition_id() + 1)
+        return in_ranges.withColumn(SLICE, range_number.otherwise(WHOLE_KEY))
+
     def spread(self, periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
         """Repeat each period in every slice it touches, without bounds that lie in other slices."""
         if not self.any_hot:
@@ -104,7 +118,7 @@ class TimeSlices:
         return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
-        """Add ``copies``. Equal rows are merged, at the price of a shuffle, only if they pile up."""
+        """Add ``copies``. Merging equal rows costs a shuffle, so it is done only for a pile-up."""
         if self.piled_up:
             return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
         return rows.withColumn("copies", F.lit(1))

@@ -101,7 +101,8 @@ def snapshot_steps(sightings: DataFrame, key: str, last_place: int) -> DataFrame
     before = F.when(F.lag(place).over(in_order) == place - 1, F.lag(values).over(in_order))
     next_sighting = F.lead(place, default=last_place + 1).over(in_order)
     on_sighting = F.struct(place.alias("place"), F.col("before").alias("old"), values.alias("new"))
-    on_vanishing = F.struct((place + 1).alias("place"), values.alias("old"), F.lit(None).alias("new"))
+    nothing = F.lit(None).alias("new")
+    on_vanishing = F.struct((place + 1).alias("place"), values.alias("old"), nothing)
     return (
         sightings.withColumns({"before": before, "vanishes": next_sighting > place + 1})
         .select(key, F.inline(F.array(on_sighting, F.when(F.col("vanishes"), on_vanishing))))

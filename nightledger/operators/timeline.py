@@ -78,7 +78,10 @@ class Timeline:
             {_KEY: link, _FROM: "_target_from", _UNTIL: "_target_until"}
         )
         overlap = (F.col("_target_from") < F.col(_UNTIL)) & (F.col(_FROM) < F.col("_target_until"))
-        common = {_FROM: F.greatest(_FROM, "_target_from"), _UNTIL: F.least(_UNTIL, "_target_until")}
+        common = {
+            _FROM: F.greatest(_FROM, "_target_from"),
+            _UNTIL: F.least(_UNTIL, "_target_until"),
+        }
         periods = lookup(self.periods, targets, link, "left", overlap).withColumns(common)
         return replace(self, periods=periods.drop("_target_from", "_target_until"))
 
@@ -105,7 +108,7 @@ class TimelineChain:
         return cls(((key, merged),))
 
     def with_details(self, details: DataFrame, on: str) -> TimelineChain:
-        """Add the columns of a table with one row per value of an attribute of the last timeline."""
+        """Add the columns of a table that is keyed by an attribute of the last timeline."""
         *earlier, (key, last) = self.links
         detailed = replace(last, periods=lookup(last.periods, details, on))
         return TimelineChain((*earlier, (key, detailed)))

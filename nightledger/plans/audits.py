@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import bare_card
-from nightledger.functions.times import seconds
+from nightledger.functions.times import day_of, seconds
 from nightledger.functions.versions import change_is_noticed, is_open, is_version
 from nightledger.model import BANK_DIMENSIONS, DIMENSIONS, Dimension
 from nightledger.operators.joins import lookup, union_all
@@ -15,6 +15,8 @@ from nightledger.operators.sequences import with_earlier_max
 from nightledger.operators.slices import HOT_VERSIONS, TimeSlices
 from nightledger.operators.sync import heads
 from nightledger.rules.documents import with_terminal_rows
+from nightledger.rules.holders import with_listed
+from nightledger.rules.operations import OPERATION_TYPES, rejected, succeeded
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
@@ -179,6 +181,46 @@ def join_fanout_audit(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
+def fact_quality_by_day(spark: SparkSession, location: Location) -> DataFrame:
+    """Count per day the stored transactions with a flaw that hides them from a fraud rule.
+
+    The rules compare exactly and skip nulls, so a feed that degrades lowers the findings silently.
+    """
+    flaws = {
+        "without_id": F.col("transaction_id").isNull(),
+        "without_card": F.coalesce(F.trim("card_num"), F.lit("")) == "",
+        "padded_card": F.col("card_num") != F.trim("card_num"),
+        "without_terminal": F.col("terminal").isNull(),
+        "without_amount": F.col("amount").isNull(),
+        "unusual_type": ~F.col("oper_type").isin(*OPERATION_TYPES).eqNullSafe(True),
+        "unusual_result": ~(succeeded() | rejected()).eqNullSafe(True),
+    }
+    return (
+        Warehouse.open(spark, location)
+        .read("fact_transactions")
+        .groupBy(day_of("transaction_date").alias("txn_day"))
+        .agg(
+            F.count("*").alias("transactions"),
+            *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
+        )
+    )
+
+
+def blacklist_near_misses(spark: SparkSession, location: Location) -> DataFrame:
+    """Find clients who escape the blacklist only by blanks, punctuation or case in a passport."""
+    warehouse = Warehouse.open(spark, location)
+    blacklist = warehouse.read("fact_blacklist")
+    essence = F.upper(F.regexp_replace("passport_num", r"[^\p{L}\p{N}]", ""))
+    spellings = blacklist.groupBy(essence.alias("essence")).agg(
+        F.min("passport_num").alias("listed_as"), F.min("entry_dt").alias("listed_on")
+    )
+    unlisted = with_listed(warehouse.read("bank_clients"), blacklist).where("NOT listed")
+    comparable = unlisted.withColumn("essence", essence).where("essence <> ''")
+    return lookup(comparable, spellings, "essence", "inner").select(
+        "client_id", "passport_num", "listed_as", "listed_on"
+    )
+
+
 def _source_columns(dimension: Dimension) -> list[Column]:
     return [
         F.lit(dimension.source_table).alias("source_table"),

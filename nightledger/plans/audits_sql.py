@@ -30,7 +30,8 @@ KEY_VERDICTS = " UNION ALL ".join(
             WHEN live AND staged IS NOT TRUE THEN 'false_delete' END AS verdict
     FROM (SELECT {dimension.key}, true AS in_source,
             coalesce(update_dt, create_dt) > {mark_of(dimension)} AS staged FROM {dimension.source})
-    FULL JOIN (SELECT {dimension.key}, bool_or(deleted_flg = 'N' AND effective_to = {OPEN_END}) AS live
+    FULL JOIN (SELECT {dimension.key},
+            bool_or(deleted_flg = 'N' AND effective_to = {OPEN_END}) AS live
         FROM {dimension.history} GROUP BY 1) USING ({dimension.key})
     WHERE verdict IS NOT NULL"""
     for dimension in BANK_DIMENSIONS
@@ -72,3 +73,25 @@ SELECT combinations, count(*) AS transactions, sum(combinations)::BIGINT AS join
 FROM (SELECT count(*) AS combinations FROM ({all_combinations("numbered")}) GROUP BY number)
 GROUP BY combinations
 """
+
+FACT_QUALITY = """
+SELECT transaction_date::DATE AS txn_day, count(*) AS transactions,
+    count(*) - count(transaction_id) AS without_id,
+    count(*) - count(nullif(trim(card_num, ' '), '')) AS without_card,
+    count(*) FILTER (card_num LIKE ' %' OR card_num LIKE '% ') AS padded_card,
+    count(*) - count(terminal) AS without_terminal,
+    count(*) - count(amount) AS without_amount,
+    count(*) - count(*) FILTER (oper_type IN ('PAYMENT', 'WITHDRAW', 'DEPOSIT')) AS unusual_type,
+    count(*) - count(*) FILTER (oper_result IN ('SUCCESS', 'REJECT')) AS unusual_result
+FROM fact_transactions GROUP BY 1
+"""
+
+_ESSENCE = r"upper(array_to_string(regexp_extract_all(passport_num, '[\pL\pN]'), ''))"
+
+NEAR_MISSES = f"""
+SELECT client_id, c.passport_num, min(b.passport_num) AS listed_as, min(entry_dt) AS listed_on
+FROM (SELECT *, {_ESSENCE} AS essence
+    FROM bank_clients ANTI JOIN fact_blacklist USING (passport_num)) c
+JOIN (SELECT *, {_ESSENCE} AS essence FROM fact_blacklist) b USING (essence)
+WHERE essence <> '' GROUP BY 1, 2
+"""

@@ -76,7 +76,8 @@ def nightly_catch_up(
                 transactions = transactions.where(F.col("transaction_date") >= since)
             published = step.read("fraud_findings").drop("report_dt")
             found = all_findings(step, transactions, holders).select(published.columns)
-            step.append("fraud_findings", found.subtract(published).withColumn("report_dt", day(night)))
+            unpublished = found.subtract(published)
+            step.append("fraud_findings", unpublished.withColumn("report_dt", day(night)))
     return warehouse.read("fraud_findings")
 
 
@@ -92,10 +93,11 @@ def _stage(warehouse: Warehouse, nights: Sequence[date]) -> _Backlog:
     planned = _Backlog(
         new_transactions(lines.good, warehouse.read("fact_transactions")),
         new_listings(entries.good, warehouse.read("fact_blacklist")),
-        changes_from_snapshots(warehouse.read(TERMINALS.history), snapshots.good, TERMINALS, nights),
+        changes_from_snapshots(warehouse.read("terminals_hist"), snapshots.good, TERMINALS, nights),
         union_all(parsed.rejected for parsed in (lines, entries, snapshots)),
     )
-    return _Backlog(*concurrently(warehouse.spark, *(partial(materialize, rows) for rows in planned)))
+    writes = (partial(materialize, rows) for rows in planned)
+    return _Backlog(*concurrently(warehouse.spark, *writes))
 
 
 def _earliest_effects(warehouse: Warehouse, backlog: _Backlog) -> dict[date, datetime]:

@@ -48,7 +48,8 @@ FROM {judged_as_of("numbered")} LEFT JOIN nightly USING (number) GROUP BY 1, 2
 """
 
 TERMINAL_RANKING = f"""
-SELECT city, (row_number() OVER (PARTITION BY city ORDER BY findings DESC, terminal))::INTEGER AS place,
+SELECT city,
+    (row_number() OVER (PARTITION BY city ORDER BY findings DESC, terminal))::INTEGER AS place,
     terminal, transactions, findings, findings / transactions AS finding_rate
 FROM (SELECT city, terminal, count(*) AS transactions, count(event_type) AS findings
     FROM {with_terminal(judged_as_of("fact_transactions"))} WHERE city IS NOT NULL GROUP BY 1, 2)
@@ -66,7 +67,7 @@ BLACKLIST_EXPOSURE = f"""
 SELECT client_id, passport_num, listed_on, count(DISTINCT card_num) AS cards,
     count(*) FILTER (transaction_date::DATE < listed_on) AS before_listing,
     count(transaction_date) - before_listing AS since_listing,
-    coalesce(sum(amount) FILTER ((transaction_date::DATE < listed_on) IS NOT TRUE), 0)::DECIMAL(28, 2)
+    coalesce(sum(if(transaction_date::DATE < listed_on, NULL, amount)), 0)::DECIMAL(28, 2)
         AS amount_since
 FROM bank_clients
 JOIN (SELECT passport_num, min(entry_dt) AS listed_on FROM fact_blacklist GROUP BY 1)

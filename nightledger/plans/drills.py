@@ -72,7 +72,7 @@ def inbox_consume_once(
 
 
 def table_counts(spark: SparkSession, location: Location) -> DataFrame:
-    """Count the rows of every table of the nightly run; for histories also open rows and markers."""
+    """Count the rows of the nightly run's tables; for histories also open rows and markers."""
     warehouse = Warehouse.open(spark, location)
 
     def counted(table: str) -> DataFrame:

@@ -115,7 +115,8 @@ def approx_known_id_screen(spark: SparkSession, location: Location) -> DataFrame
     """
     warehouse = Warehouse.open(spark, location)
     key = "transaction_id"
-    bloom = warehouse.publish("known_id_filter", build_filter(warehouse.read("fact_transactions"), key))
+    facts = warehouse.read("fact_transactions")
+    bloom = warehouse.publish("known_id_filter", build_filter(facts, key))
     lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES), require_id=True).good
     incoming = lines.groupBy(key).agg(F.count("*").alias("good_lines"))
     return with_membership(incoming, key, bloom, "maybe_known")

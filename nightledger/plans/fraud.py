@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from functools import partial
 
@@ -32,17 +32,22 @@ def document_rule(tables: Tables, transactions: DataFrame) -> DataFrame:
     return repeat_rows(findings.select(*FINDING_COLUMNS, "copies"), "copies")
 
 
-NIGHTLY_RULES = (document_rule, city_hops.nightly_findings)
+# The rules of the nightly report with the event types that each one yields.
+NIGHTLY_RULES = {
+    document_rule: (documents.BAD_PASSPORT, documents.EXPIRED_ACCOUNT),
+    city_hops.nightly_findings: (city_hops.CITY_HOP,),
+}
 
 
 def append_report(
-    step: Step, transactions: DataFrame, report_date: date, rules: tuple[Rule, ...] = NIGHTLY_RULES
+    step: Step, transactions: DataFrame, report_date: date, rules: Iterable[Rule] = NIGHTLY_RULES
 ) -> None:
-    """Append what the rules find among the transactions to ``fraud_report``."""
+    """Append to ``fraud_report`` the findings of the rules not yet reported for this night."""
 
     def append(rule: Rule) -> None:
-        findings = rule(step, transactions)
-        step.append("fraud_report", findings.withColumn("report_dt", day(report_date)))
+        if not step.warehouse.has_finished(_rule_step(rule, report_date)):
+            findings = rule(step, transactions)
+            step.append("fraud_report", findings.withColumn("report_dt", day(report_date)))
 
     concurrently(step.spark, *(partial(append, rule) for rule in rules))
 
@@ -141,6 +146,14 @@ def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
 
 
 def _report_rule(warehouse: Warehouse, rule: Rule, report_date: date) -> DataFrame:
-    with warehouse.step() as step:
-        append_report(step, warehouse.read("fact_transactions"), report_date, (rule,))
-    return step.written("fraud_report")
+    """One rule's rows of a night's report, appended first if the report does not have them."""
+    event_types = NIGHTLY_RULES[rule]
+    if not warehouse.has_finished(report_step(report_date)):
+        facts = warehouse.read("fact_transactions")
+        warehouse.run_once(_rule_step(rule, report_date), append_report, facts, report_date, [rule])
+    of_that_night = warehouse.read("fraud_report").where(F.col("report_dt") == day(report_date))
+    return of_that_night.where(F.col("event_type").isin(*event_types))
+
+
+def _rule_step(rule: Rule, report_date: date) -> str:
+    return f"{report_step(report_date)} of types {', '.join(NIGHTLY_RULES[rule])}"

@@ -23,7 +23,9 @@ def all_combinations(transactions: str, prefix: str = "") -> str:
         LEFT JOIN clients USING (client_id) LEFT JOIN terminals USING (terminal)"""
 
 
-def flagged_combinations(transactions: str, blacklist: str = "fact_blacklist", prefix: str = "") -> str:
+def flagged_combinations(
+    transactions: str, blacklist: str = "fact_blacklist", prefix: str = ""
+) -> str:
     return f"""(
     SELECT *, CASE WHEN listed OR event_dt > passport_valid_to THEN '1'
         WHEN event_dt > valid_to THEN '2' END AS event_type
@@ -63,7 +65,9 @@ def judged_as_of(transactions: str, blacklist: str = "fact_blacklist", prefix: s
     FROM {with_holder(transactions, prefix)} held)"""
 
 
-def document_findings(transactions: str, blacklist: str = "fact_blacklist", prefix: str = "") -> str:
+def document_findings(
+    transactions: str, blacklist: str = "fact_blacklist", prefix: str = ""
+) -> str:
     return f"""
     SELECT transaction_id, transaction_date AS event_dt, amount, card_num, terminal, client_id,
         passport_num AS passport, event_type

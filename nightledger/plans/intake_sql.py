@@ -25,7 +25,8 @@ SELECT file_name,
     CASE WHEN kind IS NOT NULL THEN 'recognised' WHEN contains(file_name, '/') THEN 'in_folder'
         ELSE 'unknown' END AS status,
     kind, file_date,
-    if(kind IS NULL, NULL, count(DISTINCT kind) OVER (PARTITION BY file_date) = 3) AS night_complete,
+    if(kind IS NULL, NULL, count(DISTINCT kind) OVER (PARTITION BY file_date) = 3)
+        AS night_complete,
     data_rows
 FROM named
 """
@@ -79,7 +80,9 @@ SELECT file_date, (file_date - transaction_date::DATE)::INTEGER AS lag_days,
 FROM {FIRST_NEW_LINES} GROUP BY 1, 2
 """
 
-_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in TRANSACTION_VALUES)
+_DIFFERING = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in TRANSACTION_VALUES
+)
 
 RESENT_CONFLICTS = f"""
 SELECT transaction_id, count(*) AS copies,

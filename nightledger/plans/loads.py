@@ -94,7 +94,9 @@ def upsert_transaction_corrections(spark: SparkSession, location: Location) -> D
         ]
     )
     stored, latest = F.col("stored"), F.col("latest")
-    outcome = F.when(stored.isNull(), "inserted").when(latest != stored, "updated").otherwise("kept")
+    outcome = (
+        F.when(stored.isNull(), "inserted").when(latest != stored, "updated").otherwise("kept")
+    )
     corrected = (
         candidates.groupBy("transaction_id")
         .agg(F.max("stored").alias("stored"), F.max("delivery").alias("delivery"))

@@ -33,7 +33,8 @@ WITH stored AS (
         ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in TRANSACTION_VALUES)}) = 1),
 delivered AS (
     SELECT {_COLUMNS} FROM {GOOD_LINES} WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_date DESC, line_no DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY file_date DESC, line_no DESC) = 1)
 SELECT *, 'inserted' AS outcome FROM delivered ANTI JOIN stored USING (transaction_id)
 UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN delivered USING (transaction_id)
 UNION ALL SELECT *, 'kept' FROM (FROM delivered INTERSECT FROM stored)

@@ -4,75 +4,40 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import log_amount
 from nightledger.functions.times import hour_start, moment
-from nightledger.model import TRANSACTION_COLUMNS
-from nightledger.operators.joins import lookup
+from nightledger.learning import declines, habits
 from nightledger.rules.city_hops import with_city
-from nightledger.rules.operations import card_operations, rejected, succeeded
+from nightledger.rules.operations import CASH_OPERATIONS, card_operations, rejected, succeeded
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
 DEFAULT_DECLINE_CUTOFF = datetime(2024, 2, 15)
 DEFAULT_LEARNING_HOURS = (datetime(2024, 1, 1), datetime(2024, 2, 23))
 
-_CASH_OPERATIONS = ("WITHDRAW", "DEPOSIT")
-_HOURS_PER_BAND = 3
-_BANDS = range(24 // _HOURS_PER_BAND)
-
-# Orders of magnitude at which the effect of the amount on rejection may bend.
-_AMOUNT_KNOTS = (0, 3, 6, 9, 12)
-# The inverse variance of card effects: how much evidence a card needs to stand out.
-_CARD_EFFECT_PRECISION = 2.0
-# How many transactions of the average card are mixed into each card's own habits.
-_HABIT_PRIOR = 5
-
 
 def decline_model(
     spark: SparkSession, location: Location, cutoff: datetime = DEFAULT_DECLINE_CUTOFF
 ) -> DataFrame:
     """Learn rejections from the operations before ``cutoff`` and score all later ones.
 
-    A logistic regression on amount, hour and type is corrected by a shrunken effect per card.
-    Both are saved, and scoring reads them back. No later result ever reaches the model.
+    No later result ever reaches the model, so ``rejected`` shows how well it does on new rows.
     """
     warehouse = Warehouse.open(spark, location)
-    decided = (
-        warehouse.read("fact_transactions")
-        .where(succeeded() | rejected())
-        .withColumns({"rejected": rejected(), **_decline_inputs()})
+    decided = warehouse.read("fact_transactions").where(succeeded() | rejected())
+    is_past = F.col("transaction_date") < moment(cutoff)
+    if declines.train(warehouse, decided.where(is_past)):
+        scored = declines.score(warehouse, decided.where(~is_past))
+    else:
+        scored = decided.where(~is_past).withColumn("reject_probability", F.lit(0.5))
+    return scored.withColumn("rejected", rejected()).select(
+        "transaction_id", "transaction_date", "card_num", "rejected", "reject_probability"
     )
-    past = decided.where(F.col("transaction_date") < moment(cutoff))
-    later = decided.where(F.col("transaction_date") >= moment(cutoff))
-    shown = ("transaction_id", "transaction_date", "card_num", "rejected")
-
-    # The inputs are coarse, so the regression iterates over counted cells, not over the facts.
-    cells = materialize(past.groupBy("rejected", *_decline_inputs()).count())
-    if cells.select("rejected").distinct().count() < 2:
-        return later.select(*shown, F.lit(0.5).alias("reject_probability"))
-    model_folder = warehouse.new_folder("decline_model")
-    training = cells.withColumns({"features": _decline_features(), "label": F.col("rejected").cast("int")})
-    LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training).save(model_folder)
-
-    model = LogisticRegressionModel.load(model_folder)
-    expected = _sigmoid(F.col("log_odds"))
-    surplus = F.sum(F.col("rejected").cast("int") - expected)
-    effect = surplus / (F.sum(expected * (1 - expected)) + _CARD_EFFECT_PRECISION)
-    card_effects = warehouse.publish(
-        "decline_card_effects",
-        _with_log_odds(past, model)
-        .groupBy("card_num")
-        .agg(effect.alias("effect"), F.lit(model_folder).alias("model_folder")),
-    )
-    probability = _sigmoid(F.col("log_odds") + F.coalesce("effect", F.lit(0.0)))
-    scored = lookup(_with_log_odds(later, model), card_effects, "card_num")
-    return scored.select(*shown, probability.alias("reject_probability"))
 
 
 def card_segments(spark: SparkSession, location: Location, segments: int = 5) -> DataFrame:
@@ -81,7 +46,7 @@ def card_segments(spark: SparkSession, location: Location, segments: int = 5) ->
     features = {
         "log_count": F.log(F.count("*")),
         "mean_log_amount": F.avg(log_amount()),
-        "cash_share": F.count_if(F.col("oper_type").isin(*_CASH_OPERATIONS)) / F.count("*"),
+        "cash_share": F.count_if(F.col("oper_type").isin(*CASH_OPERATIONS)) / F.count("*"),
         "night_share": F.count_if(F.hour("transaction_date") < 6) / F.count("*"),
     }
     cards = materialize(
@@ -143,94 +108,7 @@ def hourly_volume_forecast(
 def transaction_anomaly_scores(spark: SparkSession, location: Location) -> DataFrame:
     """Score how surprising each transaction's amount, hour and city are for its card.
 
-    A transaction is held against the card's other transactions, blended with those of all cards
-    so that a short record proves little. Each part is the log of how much less likely the value
-    is than the card's typical one, zero where it is unknown; ``anomaly_score`` is their sum.
+    Finds fraud that none of the three rules describes; see ``learning.habits``.
     """
     warehouse = Warehouse.open(spark, location)
-    rows = with_city(warehouse, warehouse.read("fact_transactions")).withColumns(
-        {"size": log_amount(), "setting": F.struct(_hour_band().alias("band"), "city")}
-    )
-    # A card has at most one row per band and city here, however many transactions it has.
-    settings = materialize(
-        rows.groupBy("card_num", "setting").agg(
-            F.count("*").alias("rows"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("sum"),
-            F.sum(F.col("size") ** 2).alias("squares"),
-        )
-    )
-    whole_card = Window.partitionBy("card_num")
-    moments = {name: F.sum(name).over(whole_card) for name in ("sizes", "sum", "squares")}
-    habits = _with_rarities(settings, {"hour_score": "band", "city_score": "city"})
-    parts = ["amount_score", "hour_score", "city_score"]
-    return (
-        lookup(rows, habits.withColumns(moments), ["card_num", "setting"])
-        .withColumn("amount_score", _amount_surprise(settings))
-        .select(*TRANSACTION_COLUMNS, "city", *parts)
-        .fillna(0.0, parts)
-        .withColumn("anomaly_score", sum(map(F.col, parts)))
-    )
-
-
-def _with_rarities(settings: DataFrame, scores: dict[str, str]) -> DataFrame:
-    """Add, for each named field of ``setting``, how rare its value is for the card."""
-    all_rows = settings.agg(F.sum("rows")).scalar()
-    habits = settings.select("*", "setting.*")
-    for score, field in scores.items():
-        prior = _HABIT_PRIOR * F.sum("rows") / all_rows
-        priors = settings.groupBy(f"setting.{field}").agg(prior.alias(score))
-        habits = lookup(habits, priors, field)
-
-    whole_card = Window.partitionBy("card_num")
-    weights, rarities = {}, {}
-    for score, field in scores.items():
-        alike = F.sum("rows").over(Window.partitionBy("card_num", field))
-        weights[score] = alike - 1 + F.col(score)
-        known = F.sum(F.when(F.col(field).isNotNull(), F.col("rows"))).over(whole_card)
-        typical = F.sum(F.col("rows") * F.col(score)).over(whole_card) / known
-        rarities[score] = F.greatest(F.log(typical / F.col(score)), F.lit(0.0))
-    scored = habits.repartition("card_num").withColumns(weights).withColumns(rarities)
-    return scored.drop(*scores.values())
-
-
-def _amount_surprise(settings: DataFrame) -> Column:
-    def mean_of_others(total: str, own: Column) -> Column:
-        overall = settings.agg(F.try_divide(F.sum(total), F.sum("sizes"))).scalar()
-        return (F.col(total) - own + _HABIT_PRIOR * overall) / (F.col("sizes") - 1 + _HABIT_PRIOR)
-
-    size = F.col("size")
-    mean = mean_of_others("sum", size)
-    variance = F.greatest(mean_of_others("squares", size**2) - mean**2, F.lit(0.01))
-    # A Student distribution with 9 degrees of freedom, whose tail lets no amount drown the rest.
-    return 5 * F.log1p((size - mean) ** 2 / variance / 9)
-
-
-def _hour_band() -> Column:
-    return (F.hour("transaction_date") / _HOURS_PER_BAND).cast("int")
-
-
-def _decline_inputs() -> dict[str, Column]:
-    known_type = F.col("oper_type").isin("PAYMENT", *_CASH_OPERATIONS)
-    return {
-        "size": F.round(log_amount(), 1),
-        "band": _hour_band(),
-        "kind": F.when(known_type, F.col("oper_type")),
-    }
-
-
-def _decline_features() -> Column:
-    size = F.col("size")
-    terms = [size.isNull(), *(F.greatest(size - knot, F.lit(0)) for knot in _AMOUNT_KNOTS)]
-    terms += [F.col("band") == number for number in _BANDS]
-    terms += [F.col("kind").eqNullSafe(kind) for kind in ("PAYMENT", *_CASH_OPERATIONS)]
-    return array_to_vector(F.array(*(term.cast("double") for term in terms)))
-
-
-def _with_log_odds(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", _decline_features()))
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
-
-
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    return habits.score(with_city(warehouse, warehouse.read("fact_transactions")))

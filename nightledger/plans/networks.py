@@ -24,7 +24,8 @@ def identity_rings(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     # Tying each holder to the first holder connects them all without pairing them all.
     ties = _shared_identifiers(warehouse).selectExpr("client_id AS high", "first_holder AS low")
-    members = connected_components(materialize(ties.where("high > low"))).toDF("client_id", "ring_id")
+    edges = materialize(ties.where("high > low"))
+    members = connected_components(edges).toDF("client_id", "ring_id")
     listed = _listed_clients(warehouse).withColumn("listed", F.lit(True))
     rings = (
         members.join(listed, "client_id", "left")
@@ -39,7 +40,7 @@ def blacklist_link_distance(spark: SparkSession, location: Location) -> DataFram
     warehouse = Warehouse.open(spark, location)
     client_node = F.concat(F.lit(_CLIENT_NODE), F.col("client_id").cast("string"))
     # Identifiers are nodes of their own, so one hop between clients is two edges.
-    edges = _shared_identifiers(warehouse).select(client_node.alias("a"), F.col("identifier").alias("b"))
+    edges = _shared_identifiers(warehouse).select(client_node, "identifier").toDF("a", "b")
     sources = _listed_clients(warehouse).select(
         client_node.alias("node"), F.col("client_id").alias("source")
     )
@@ -63,7 +64,8 @@ def card_terminal_risk_spread(
     """
     warehouse = Warehouse.open(spark, location)
     listed = with_listed(warehouse.read("bank_clients"), warehouse.read("fact_blacklist"))
-    risky = cards_of(warehouse, listed.where("listed").select("client_id")).drop("client_id").distinct()
+    holders = listed.where("listed").select("client_id")
+    risky = cards_of(warehouse, holders).select("card_num").distinct()
     uses = warehouse.read("fact_transactions").select("card_num", "terminal").dropna().distinct()
     edges = lookup(uses, risky.withColumn("prior", F.lit(1.0)), "card_num").fillna({"prior": 0.0})
     scores = spread_scores(edges.toDF("left", "right", "prior"), passes, restart)

@@ -6,12 +6,15 @@ from nightledger.sources.parsing_sql import in_stages
 _LINKS_AND_LISTED = """
 links AS (
     SELECT a.client_id AS a, b.client_id AS b FROM clients_hist a JOIN clients_hist b USING (phone)
-    UNION SELECT a.client_id, b.client_id FROM clients_hist a JOIN clients_hist b USING (passport_num)),
-listed AS (SELECT DISTINCT client_id FROM clients_hist SEMI JOIN fact_blacklist USING (passport_num))"""
+    UNION SELECT a.client_id, b.client_id
+        FROM clients_hist a JOIN clients_hist b USING (passport_num)),
+listed AS (
+    SELECT DISTINCT client_id FROM clients_hist SEMI JOIN fact_blacklist USING (passport_num))"""
 
 IDENTITY_RINGS = f"""
 WITH RECURSIVE {_LINKS_AND_LISTED},
-reach (a, b) AS (FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
+reach (a, b) AS (
+    FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
 SELECT a AS client_id, min(b) AS ring_id, count(*) AS ring_size,
     count(listed.client_id) AS listed_members
 FROM reach LEFT JOIN listed ON b = listed.client_id GROUP BY a HAVING ring_size > 1
@@ -34,7 +37,8 @@ def _risk_scores(passes: int) -> str:
             WHERE card_num IS NOT NULL AND terminal IS NOT NULL""",
         "risky": f"""SELECT card_num FROM {CLIENT_CARDS} JOIN bank_clients USING (client_id)
             SEMI JOIN fact_blacklist USING (passport_num)""",
-        "cards_0": "SELECT DISTINCT card_num, (card_num IN (FROM risky))::DOUBLE AS score FROM edges",
+        "cards_0": """SELECT DISTINCT card_num, (card_num IN (FROM risky))::DOUBLE AS score
+            FROM edges""",
     }
     for number in range(1, passes + 1):
         stages[f"terminals_{number}"] = f"""SELECT terminal, avg(score) AS score

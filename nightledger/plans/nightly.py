@@ -13,7 +13,14 @@ from nightledger.plans.fraud import append_report, report_step
 from nightledger.plans.loads import merge_blacklist, merge_transactions
 from nightledger.plans.refreshes import refresh_dimension
 from nightledger.schedule import DEFAULT_FILE_DATE
-from nightledger.sources.inbox import FILE_KINDS, record_consumed, require_files
+from nightledger.sources.inbox import (
+    BLACKLIST_FILES,
+    FILE_KINDS,
+    TERMINAL_FILES,
+    TRANSACTION_FILES,
+    record_consumed,
+    require_files,
+)
 from nightledger.sources.warehouse import Location, Warehouse
 
 
@@ -28,15 +35,18 @@ def nightly_run(
     warehouse = Warehouse.open(spark, location)
     last_step = f"{file_date} files consumed"
     if not warehouse.has_finished(last_step):
-        require_files(warehouse, file_date, *FILE_KINDS)
-        warehouse.run_once(f"{file_date} blacklist", merge_blacklist, [file_date])
-        refresh_dimension(warehouse, TERMINALS, file_date)
-        warehouse.run_once(f"{file_date} transactions", merge_transactions, [file_date])
+        pending = require_files(warehouse, file_date, *FILE_KINDS)
+        if BLACKLIST_FILES in pending:
+            warehouse.run_once(f"{file_date} blacklist", merge_blacklist, [file_date])
+        if TERMINAL_FILES in pending:
+            refresh_dimension(warehouse, TERMINALS, file_date)
+        if TRANSACTION_FILES in pending:
+            warehouse.run_once(f"{file_date} transactions", merge_transactions, [file_date])
         for dimension in BANK_DIMENSIONS:
             refresh_dimension(warehouse, dimension, file_date)
         transactions = warehouse.read("fact_transactions")
         warehouse.run_once(report_step(file_date), append_report, transactions, file_date)
-        warehouse.run_once(last_step, record_consumed, [file_date], *FILE_KINDS)
+        warehouse.run_once(last_step, record_consumed, [file_date], *pending)
     return warehouse.read("fraud_report").where(F.col("report_dt") == day(file_date))
 
 

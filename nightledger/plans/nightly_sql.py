@@ -12,6 +12,8 @@ from nightledger.plans.refreshes_sql import (
 )
 from nightledger.sources.parsing_sql import in_stages
 
+_NEVER_READ = "TIMESTAMP '1800-01-01'"
+
 
 def tables_after_night(from_nothing: bool = False) -> dict[str, str]:
     """The facts, histories and report after the night, named ``new_<table>``."""
@@ -21,7 +23,7 @@ def tables_after_night(from_nothing: bool = False) -> dict[str, str]:
 
     tonight = f"file_date = {FILE_DATE}"
     stages = {
-        dimension: source_stage(dimension, "DATE '1800-01-01'" if from_nothing else mark_of(dimension))
+        dimension: source_stage(dimension, _NEVER_READ if from_nothing else mark_of(dimension))
         for dimension in BANK_DIMENSIONS
     } | {TERMINALS: snapshot_stage(FILE_DATE)}
     return {

@@ -8,15 +8,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
-from nightledger.functions.times import HOUR, MINUTE, day_of, epoch_seconds, seconds, time_bucket
+from nightledger.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    day_of,
+    epoch_seconds,
+    seconds,
+    time_bucket,
+)
 from nightledger.functions.versions import is_version
 from nightledger.model import CARDS, TERMINALS, Dimension
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import match_neighbours
 from nightledger.operators.slices import HOT_VERSIONS, TimeSlices
 from nightledger.operators.timeline import Timeline
+from nightledger.rules import city_hops
 from nightledger.rules.holders import cards_of
-from nightledger.rules.operations import card_operations, card_slices, rejected, succeeded
+from nightledger.rules.operations import (
+    WITHDRAWAL,
+    card_operations,
+    card_slices,
+    rejected,
+    succeeded,
+)
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
@@ -134,9 +149,10 @@ def cash_out_after_phone_change(
     """
     warehouse = Warehouse.open(spark, location)
     changes = materialize(_phone_changes(warehouse.read("clients_hist")))
-    cash = warehouse.read("fact_transactions").where(succeeded() & (F.col("oper_type") == "WITHDRAW"))
+    settled = warehouse.read("fact_transactions").where(succeeded())
+    cards = cards_of(warehouse, changes.select("client_id").distinct())
     withdrawals = (
-        lookup(cash, cards_of(warehouse, changes.select("client_id").distinct()), "card_num", "inner")
+        lookup(settled.where(F.col("oper_type") == WITHDRAWAL), cards, "card_num", "inner")
         .groupBy("client_id", "transaction_date")
         .agg(F.count("*").alias("withdrawals"), F.sum("amount").alias("amount"))
         .withColumn("bucket", time_bucket("transaction_date", within))
@@ -150,10 +166,36 @@ def cash_out_after_phone_change(
     return (
         union_all([changes, matched])
         .groupBy(changes.columns)
-        .agg(F.coalesce(F.sum("withdrawals"), F.lit(0)).alias("withdrawals"), total().alias("amount"))
+        .agg(F.expr("coalesce(sum(withdrawals), 0) AS withdrawals"), total().alias("amount"))
     )
 
 
+def common_points_of_use(spark: SparkSession, location: Location, days: int = 7) -> DataFrame:
+    """Score terminals by the cards that began to hop between cities soon after using them.
+
+    A copied card hops, and the copy was made somewhere. A card is ``exposed`` at a terminal if it
+    was used there in the ``days`` before its first hop. ``excess`` tells by how many standard
+    deviations a terminal's exposed cards exceed what its number of cards would lead one to expect.
+    """
+    warehouse = Warehouse.open(spark, location)
+    operations = card_operations(warehouse.read("fact_transactions"))
+    hops = city_hops.as_of_findings(warehouse, operations)
+    first_hops = materialize(hops.groupBy("card_num").agg(F.min("event_dt").alias("first_hop")))
+    time, first_hop = F.col("transaction_date"), F.col("first_hop")
+    shortly_before = (time < first_hop) & (time >= first_hop - seconds(days * DAY))
+    terminals = materialize(
+        lookup(operations.where(F.col("terminal").isNotNull()), first_hops, "card_num")
+        .groupBy("terminal", "card_num")
+        .agg(F.bool_or(shortly_before).alias("exposed"))
+        .groupBy("terminal")
+        .agg(F.count("*").alias("cards"), F.count_if("exposed").alias("exposed"))
+    )
+    usual_share = terminals.agg(F.sum("exposed") / F.sum("cards")).scalar()
+    expected = F.col("cards") * usual_share
+    excess = F.try_divide(F.col("exposed") - expected, F.sqrt(expected * (1 - usual_share)))
+    return terminals.where("exposed > 0").withColumn("excess", excess)
+
+
 def _phone_changes(history: DataFrame) -> DataFrame:
     versions = history.where(is_version()).dropna(subset=["phone", "effective_from"])
     phones = versions.groupBy("client_id", F.col("effective_from").alias("changed_at")).agg(

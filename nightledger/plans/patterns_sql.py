@@ -2,6 +2,7 @@
 
 from nightledger.model import CARDS, TERMINALS
 from nightledger.plans.desk_sql import CLIENT_CARDS
+from nightledger.plans.fraud_sql import HOP_FINDINGS
 from nightledger.plans.point_in_time_sql import prevailing
 
 DISTINCT_OPERATIONS = """(
@@ -12,10 +13,12 @@ AMOUNT_GUESSES = f"""
 SELECT card_num, transaction_id, transaction_date AS event_dt, amount,
     lag(transaction_date, 3) OVER trail AS first_try_at, lag(amount, 3) OVER trail AS first_amount
 FROM {DISTINCT_OPERATIONS}
-WINDOW trail AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id, amount, oper_result)
+WINDOW trail AS (PARTITION BY card_num
+    ORDER BY transaction_date, transaction_id, amount, oper_result)
 QUALIFY oper_result = 'SUCCESS' AND first_try_at >= event_dt - INTERVAL 20 MINUTES
     AND lag(oper_result, 1) OVER trail = 'REJECT' AND lag(amount, 1) OVER trail > amount
-    AND lag(oper_result, 2) OVER trail = 'REJECT' AND lag(amount, 2) OVER trail > lag(amount, 1) OVER trail
+    AND lag(oper_result, 2) OVER trail = 'REJECT'
+    AND lag(amount, 2) OVER trail > lag(amount, 1) OVER trail
     AND lag(oper_result, 3) OVER trail = 'REJECT' AND first_amount > lag(amount, 2) OVER trail
 """
 
@@ -55,3 +58,18 @@ FROM changes LEFT JOIN cash ON changes.client_id = cash.client_id
     AND transaction_date >= changed_at AND transaction_date < changed_at + INTERVAL 72 HOURS
 GROUP BY 1, 2, 3, 4
 """
+
+COMMON_POINTS = f"""
+WITH terminals AS (
+    SELECT terminal, count(DISTINCT card_num) AS cards,
+        count(DISTINCT card_num) FILTER (
+            date_diff('second', transaction_date, first_hop) BETWEEN 1 AND 7 * 86400) AS exposed
+    FROM {DISTINCT_OPERATIONS}
+    LEFT JOIN (SELECT card_num, min(event_dt) AS first_hop FROM ({HOP_FINDINGS}) GROUP BY 1)
+        USING (card_num)
+    WHERE terminal IS NOT NULL GROUP BY terminal)
+SELECT terminal, cards, exposed,
+    (exposed - cards * usual) / nullif(sqrt(cards * usual * (1 - usual)), 0) AS excess
+FROM (SELECT *, sum(exposed) OVER () / sum(cards) OVER () AS usual FROM terminals)
+WHERE exposed > 0
+"""

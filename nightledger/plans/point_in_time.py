@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
@@ -51,7 +51,8 @@ def card_ownership_timeline(spark: SparkSession, location: Location) -> DataFram
     tenures = (
         warehouse.read("accounts_hist")
         .where(usable & F.col("client").isNotNull())
-        .selectExpr("account", "client AS client_id", "effective_from AS start", "effective_to AS end")
+        .select("account", "client", "effective_from", "effective_to")
+        .toDF("account", "client_id", "start", "end")
     )
     # Uniting an account's versions first pairs each card with its owners, not with every version.
     account_slices = TimeSlices.measure(tenures, "account", "start", HOT_VERSIONS)
@@ -106,14 +107,9 @@ def turnover_rollup(spark: SparkSession, location: Location) -> DataFrame:
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
     )
     # A card counts in a group through its first row there, so distinct counts become plain sums.
-    in_order = Window.partitionBy("card_num").orderBy(*levels)
-    first_from_level = F.when(F.col("card_num").isNull(), None).when(F.row_number().over(in_order) == 1, 0)
-    for level, name in enumerate(levels, start=1):
-        moved_on = ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
-        first_from_level = first_from_level.when(moved_on, level)
-    new_cards = [F.count_if(F.col("first_from_level") <= level) for level in range(len(levels) + 1)]
+    new_cards = [F.count_if(F.col("new_from_level") <= level) for level in range(len(levels) + 1)]
     groups = (
-        per_card.withColumn("first_from_level", first_from_level)
+        per_card.withColumn("new_from_level", _coarsest_level_opened(levels))
         .groupBy(levels)
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -133,3 +129,12 @@ def turnover_rollup(spark: SparkSession, location: Location) -> DataFrame:
         )
         .select("group_level", *levels, "transactions", "cards", "amount")
     )
+
+
+def _coarsest_level_opened(levels: list[str]) -> Column:
+    """The coarsest rollup level at which a row is its card's first; null without a card."""
+    in_order = Window.partitionBy("card_num").orderBy(*levels)
+    opened = F.when(F.col("card_num").isNull(), None).when(F.row_number().over(in_order) == 1, 0)
+    for level, name in enumerate(levels, start=1):
+        opened = opened.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), level)
+    return opened

@@ -21,12 +21,7 @@ from nightledger.operators.marks import (
 )
 from nightledger.operators.refresh import refresh_history
 from nightledger.schedule import DEFAULT_FILE_DATE, run_time_for
-from nightledger.sources.inbox import (
-    TERMINAL_FILES,
-    pending_dates,
-    require_files,
-    rows_of,
-)
+from nightledger.sources.inbox import TERMINAL_FILES, pending_dates, require_files, rows_of
 from nightledger.sources.parsing import stage_terminals
 from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
@@ -70,8 +65,37 @@ def refresh_terminals(
     A missing file is an error: taken for an empty snapshot, it would delete every terminal.
     """
     warehouse = Warehouse.open(spark, location)
+    if require_files(warehouse, file_date, TERMINAL_FILES):
+        refresh_dimension(warehouse, TERMINALS, file_date)
+    return with_printable_end(warehouse.read(TERMINALS.history))
+
+
+def refresh_preview(
+    spark: SparkSession, location: Location, file_date: date = DEFAULT_FILE_DATE
+) -> DataFrame:
+    """Show per key what a night's refresh would close and add in each history, writing nothing.
+
+    A truncated snapshot or a wrong load mark shows up here as a flood of deletion markers.
+    """
+    warehouse = Warehouse.open(spark, location)
     require_files(warehouse, file_date, TERMINAL_FILES)
-    return _refreshed(warehouse, TERMINALS, file_date)
+    snapshot = stage_terminals(rows_of(warehouse, TERMINAL_FILES, [file_date])).good
+    stages = {TERMINALS: _snapshot_stage(snapshot)} | {
+        dimension: _source_stage(_delta(warehouse, dimension, mark))
+        for dimension, mark in read_marks(warehouse.read("load_marks")).items()
+    }
+
+    def actions(dimension: Dimension) -> DataFrame:
+        history = warehouse.read(dimension.history)
+        refreshed = refresh_history(history, stages[dimension], dimension, run_time_for(file_date))
+        return refreshed.where("action <> 'kept'").select(
+            F.lit(dimension.history).alias("history"),
+            F.col(dimension.key).cast("string").alias("entity_key"),
+            "action",
+        )
+
+    changes = union_all(map(actions, stages))
+    return changes.groupBy(changes.columns).agg(F.count("*").alias("history_rows"))
 
 
 def replay_terminal_snapshots(spark: SparkSession, location: Location) -> DataFrame:
@@ -114,7 +138,10 @@ def extract_source_deltas(spark: SparkSession, location: Location) -> DataFrame:
 def upsert_load_marks(
     spark: SparkSession, location: Location, file_date: date = DEFAULT_FILE_DATE
 ) -> DataFrame:
-    """Advance all four load marks to where a night's load leaves them, and return the marks."""
+    """Advance all four load marks to where a night's load leaves them, and return the marks.
+
+    The refresh jobs do this themselves. Run on its own, it makes them skip the changes so far.
+    """
     warehouse = Warehouse.open(spark, location)
     stored = warehouse.read("load_marks")
     candidates = [

@@ -36,7 +36,9 @@ def snapshot_stage(night: str) -> str:
     FROM {STAGED_TERMINALS} WHERE file_date = {night}"""
 
 
-def refresh_actions(dimension: Dimension, history: str, stage: str, run_time: str = RUN_TIME) -> str:
+def refresh_actions(
+    dimension: Dimension, history: str, stage: str, run_time: str = RUN_TIME
+) -> str:
     key = dimension.key
     new, old = (", ".join(f"{side}.{name}" for name in dimension.columns) for side in "sh")
     differs = " OR ".join(
@@ -65,7 +67,8 @@ def refresh_actions(dimension: Dimension, history: str, stage: str, run_time: st
 
 
 def refreshed(dimension: Dimension, history: str, stage: str, run_time: str = RUN_TIME) -> str:
-    return f"SELECT * EXCLUDE (action) FROM ({refresh_actions(dimension, history, stage, run_time)})"
+    actions = refresh_actions(dimension, history, stage, run_time)
+    return f"SELECT * EXCLUDE (action) FROM ({actions})"
 
 
 def _from_source(dimension: Dimension) -> str:
@@ -80,7 +83,8 @@ def _replay() -> str:
         run_time = f"({night} + INTERVAL '1 day 47 minutes')"
         applied = refreshed(TERMINALS, before, snapshot_stage(night), run_time)
         stages[f"after_{place + 1}"] = f"""
-            FROM ({applied}) WHERE {night} IS NOT NULL UNION ALL FROM {before} WHERE {night} IS NULL"""
+            FROM ({applied}) WHERE {night} IS NOT NULL
+            UNION ALL FROM {before} WHERE {night} IS NULL"""
     return in_stages(stages, printable(f"FROM after_{LONGEST_BACKLOG}"))
 
 
@@ -94,10 +98,23 @@ REFRESHED_TERMINALS = printable(refreshed(TERMINALS, "terminals_hist", snapshot_
 
 REPLAYED_TERMINALS = _replay()
 
+_STAGES = {dimension: source_stage(dimension, mark_of(dimension)) for dimension in BANK_DIMENSIONS}
+_STAGES[TERMINALS] = snapshot_stage(FILE_DATE)
+
+REFRESH_ACTIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{dimension.history}' AS history, {dimension.key}::VARCHAR AS entity_key, action,
+        count(*) AS history_rows
+    FROM ({refresh_actions(dimension, dimension.history, stage)})
+    WHERE action <> 'kept' GROUP BY 2, 3"""
+    for dimension, stage in _STAGES.items()
+)
+
 SOURCE_DELTAS = " UNION ALL ".join(
     f"""
     SELECT '{dimension.source_table}' AS source_table, {dimension.key}::VARCHAR AS source_key,
-        changed_at, changed_at > coalesce(max(update_dt) OVER (), {mark_of(dimension)}) AS read_again
+        changed_at,
+        changed_at > coalesce(max(update_dt) OVER (), {mark_of(dimension)}) AS read_again
     FROM ({source_stage(dimension, mark_of(dimension))})"""
     for dimension in BANK_DIMENSIONS
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +23,8 @@ from nightledger.sources.warehouse import Location, Step, Warehouse
 def merge_source(step: Step, dimension: Dimension, file_date: date) -> None:
     """Bring a history in line with the whole of its source table."""
     history, source = step.read(dimension.history), step.read(dimension.source)
-    _apply(step, dimension, changes_from_source(history, source, dimension, run_time_for(file_date)))
-
-
-def merge_snapshots(step: Step, sheets: DataFrame, dates: Sequence[date]) -> None:
-    """Apply the terminal sheets of these dates and quarantine the rows they lose."""
-    snapshots = parse_terminals(sheets)
-    step.append("quarantine", snapshots.rejected)
-    history = step.read(TERMINALS.history)
-    _apply(step, TERMINALS, changes_from_snapshots(history, snapshots.good, TERMINALS, dates))
+    changes = changes_from_source(history, source, dimension, run_time_for(file_date))
+    _apply(step, dimension, changes)
 
 
 def sync_accounts(
@@ -59,11 +51,14 @@ def sync_clients(
 def sync_terminals(spark: SparkSession, location: Location) -> DataFrame:
     """Record what all pending terminal snapshots really change; return the terminal history."""
     warehouse = Warehouse.open(spark, location)
-    dates = pending_dates(warehouse, TERMINAL_FILES)
-    if dates:
+    if dates := pending_dates(warehouse, TERMINAL_FILES):
+        snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, dates))
+        history = warehouse.read(TERMINALS.history)
+        changes = changes_from_snapshots(history, snapshots.good, TERMINALS, dates)
         with warehouse.step() as step:
+            step.append("quarantine", snapshots.rejected)
+            _apply(step, TERMINALS, changes)
             record_consumed(step, dates, TERMINAL_FILES)
-            merge_snapshots(step, rows_of(warehouse, TERMINAL_FILES, dates), dates)
     return with_printable_end(warehouse.read(TERMINALS.history))
 
 

@@ -18,7 +18,8 @@ def prevailing_first(dimension: Dimension) -> str:
 
 def heads(dimension: Dimension, history: str) -> str:
     return f"""FROM {history} h WHERE effective_to = {OPEN_END} AND {dimension.key} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {dimension.key} {prevailing_first(dimension)}) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {dimension.key} {prevailing_first(dimension)}) = 1"""
 
 
 def _synced(dimension: Dimension, history: str, source: str, start: str, deleted_at: str) -> str:
@@ -61,21 +62,25 @@ SYNCED_CLIENTS = printable(synced_with_source(CLIENTS))
 SYNCED_TERMINALS = in_stages(
     {"after_0": "FROM terminals_hist"}
     | {
-        f"after_{place + 1}": synced_with_snapshot(f"after_{place}", nth_date(TERMINAL_SHEETS, place))
+        f"after_{place + 1}": synced_with_snapshot(
+            f"after_{place}", nth_date(TERMINAL_SHEETS, place)
+        )
         for place in range(LONGEST_BACKLOG)
     },
     printable(f"FROM after_{LONGEST_BACKLOG}"),
 )
 
 _REPEATS_PREVIOUS = " AND ".join(
-    f"{name} IS NOT DISTINCT FROM lag({name}) OVER line" for name in (*CLIENTS.attributes, "deleted_flg")
+    f"{name} IS NOT DISTINCT FROM lag({name}) OVER line"
+    for name in (*CLIENTS.attributes, "deleted_flg")
 )
 
 COMPACTED_CLIENTS = printable(f"""
 WITH one_per_start AS (
     FROM (SELECT * REPLACE (coalesce(effective_from, TIMESTAMP '1800-01-01') AS effective_from)
         FROM clients_hist) h
-    QUALIFY row_number() OVER (PARTITION BY client_id, effective_from {prevailing_first(CLIENTS)}) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY client_id, effective_from {prevailing_first(CLIENTS)}) = 1),
 changes AS (
     FROM one_per_start WINDOW line AS (PARTITION BY client_id ORDER BY effective_from)
     QUALIFY NOT ({_REPEATS_PREVIOUS})

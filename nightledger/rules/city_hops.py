@@ -20,15 +20,12 @@ from nightledger.operators.joins import lookup
 from nightledger.operators.sequences import match_neighbours
 from nightledger.operators.slices import TimeSlices
 from nightledger.operators.timeline import Timeline
-from nightledger.rules.operations import card_operations, card_slices
+from nightledger.rules.operations import PAYMENT, card_operations, card_slices
 from nightledger.session import concurrently
 from nightledger.sources.warehouse import Tables
 
 CITY_HOP = "3"
 
-# Payments can be made from afar, so their city proves nothing.
-_REMOTE_OPERATION = "PAYMENT"
-
 
 def cities_over_time(tables: Tables) -> Timeline:
     return Timeline.of(tables.read("terminals_hist"), TERMINALS, city="terminal_city")
@@ -115,7 +112,8 @@ def nightly_findings(tables: Tables, transactions: DataFrame) -> DataFrame:
 
 
 def _changes_city() -> Column:
-    return (F.col("city") != F.col("previous_city")) & (F.col("oper_type") != _REMOTE_OPERATION)
+    """Payments can be made from afar, so their city proves nothing."""
+    return (F.col("city") != F.col("previous_city")) & (F.col("oper_type") != PAYMENT)
 
 
 def _first_holders(tables: Tables) -> DataFrame:

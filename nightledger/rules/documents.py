@@ -88,7 +88,9 @@ def with_terminal_rows(rows: DataFrame, terminals: DataFrame) -> DataFrame:
     return lookup(rows, counts, "terminal").fillna({"terminal_rows": 1})
 
 
-def nightly_findings(transactions: DataFrame, holders: DataFrame, terminals: DataFrame) -> DataFrame:
+def nightly_findings(
+    transactions: DataFrame, holders: DataFrame, terminals: DataFrame
+) -> DataFrame:
     """Findings with their ``copies``. ``holders`` are combinations that know if they are listed."""
     event_type = nightly_event_type(F.col("transaction_date"))
     suspects = materialize(holders.where(can_be_flagged(nightly_event_type, transactions)))

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.slices import HOT_OPERATIONS, TimeSlices
 
+# The regular values of oper_type.
+PAYMENT, WITHDRAWAL, DEPOSIT = "PAYMENT", "WITHDRAW", "DEPOSIT"
+CASH_OPERATIONS = (WITHDRAWAL, DEPOSIT)
+OPERATION_TYPES = (PAYMENT, *CASH_OPERATIONS)
+
 
 def card_operations(transactions: DataFrame) -> DataFrame:
     """The transactions that can be put in order: those with a card and a time."""

@@ -32,4 +32,5 @@ def read_source_table(
     }
     rows = load(dbtable=table, **(ranges if span[0] else {}))
     fields = StructType.fromDDL(SCHEMAS[dimension.source]).fields
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in fields))
+    typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in fields)
+    return rows.select(*typed)

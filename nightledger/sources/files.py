@@ -32,14 +32,14 @@ _DAY_ZERO = datetime(1899, 12, 30)
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``.txt`` files directly in a folder, as ``inbox_lines``.
+def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of ``.txt`` files, given by name or by their folder, as ``inbox_lines``.
 
     Large files are read in parallel splits. A line's number is its place in its split plus twice
     the split's byte offset, which keeps the order and the header at 1 without counting any lines.
     """
     lines = materialize(
-        spark.read.text(folder, pathGlobFilter="*.txt").selectExpr(
+        spark.read.text(list(paths), pathGlobFilter="*.txt").selectExpr(
             "_metadata.file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",
@@ -52,13 +52,13 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The first sheet of each ``.xlsx`` file directly in a folder, as ``inbox_sheets``.
+def read_workbooks(spark: SparkSession, *paths: str) -> DataFrame:
+    """The first sheets of ``.xlsx`` files, given by name or by their folder, as ``inbox_sheets``.
 
     One task reads one workbook, whose format limits a sheet to 1,048,576 rows. Every cell becomes
     text; a date cell reads YYYY-MM-DD, followed by its time unless that is midnight.
     """
-    workbooks = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx")
+    workbooks = spark.read.format("binaryFile").load(list(paths), pathGlobFilter="*.xlsx")
     named = workbooks.select("_metadata.file_name", "content")
     return materialize(named.mapInArrow(_sheet_batches, SCHEMAS["inbox_sheets"]))
 
@@ -89,7 +89,8 @@ def _sheet_rows(content: bytes) -> Iterator[list[str | None]]:
         if "yy" in custom.get("formatCode").lower()
     }
     styles = elements("xl/styles.xml", "{*}cellXfs/{*}xf")
-    date_styles = {str(n) for n, style in enumerate(styles) if style.get("numFmtId") in date_formats}
+    formats = (style.get("numFmtId") for style in styles)
+    date_styles = {str(number) for number, form in enumerate(formats) if form in date_formats}
 
     first_sheet = elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0]
     link = next(value for name, value in first_sheet.items() if name.endswith("}id"))

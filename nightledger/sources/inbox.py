@@ -80,19 +80,24 @@ def pending_dates(tables: Tables, *kinds: FileKind, ledger: str = "consumed_file
     return sorted(night for night, count in files_per_date.items() if count == len(kinds))
 
 
-def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> None:
-    """Raise unless the date has a file of each of the kinds."""
-    expected = [kind.file_name(file_date) for kind in kinds]
-    inboxes = sorted({kind.table for kind in kinds})
-    names = union_all(tables.read(table).select("file_name") for table in inboxes)
-    found = names.where(F.col("file_name").isin(expected)).distinct().collect()
-    missing = set(expected) - {row.file_name for row in found}
-    if missing:
+def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> list[FileKind]:
+    """Raise unless each kind's file of the date has come; return the kinds not yet consumed."""
+    expected = {kind.file_name(file_date): kind for kind in kinds}
+    places = {kind.table: False for kind in kinds} | {"consumed_files": True}
+    sightings = union_all(
+        tables.read(table).selectExpr("file_name", f"{consumed} AS consumed")
+        for table, consumed in places.items()
+    )
+    ours = sightings.where(F.col("file_name").isin(*expected))
+    consumed = dict(ours.groupBy("file_name").agg(F.max("consumed")).collect())
+    if missing := expected.keys() - consumed.keys():
         raise MissingFilesError(f"missing from the inbox: {', '.join(sorted(missing))}")
+    return [kind for name, kind in expected.items() if not consumed[name]]
 
 
 def record_consumed(step: Step, dates: Sequence[date], *kinds: FileKind) -> None:
     """Enter files in the ledger, which keeps later runs from loading them again."""
     entries = [f"('{kind.file_name(night)}', DATE '{night}')" for night in dates for kind in kinds]
-    ledger = step.spark.sql(f"VALUES {', '.join(entries)} AS consumed (file_name, file_date)")
-    step.append("consumed_files", ledger)
+    if entries:
+        ledger = step.spark.sql(f"VALUES {', '.join(entries)} AS consumed (file_name, file_date)")
+        step.append("consumed_files", ledger)

@@ -72,7 +72,8 @@ _CLEANED_ROWS = _terminal_rows("'', 'nan', 'NaT', 'None'")
 
 STAGED_TERMINALS = f"""(
     SELECT * EXCLUDE (row_no) FROM {_LITERAL_ROWS}
-    QUALIFY terminal_id IS NULL OR row_no = max(row_no) OVER (PARTITION BY file_date, terminal_id))"""
+    QUALIFY terminal_id IS NULL
+        OR row_no = max(row_no) OVER (PARTITION BY file_date, terminal_id))"""
 
 CLEAN_SNAPSHOTS = f"""(
     SELECT * EXCLUDE (row_no), count(*) OVER same_id AS copies,
@@ -93,4 +94,5 @@ def nth_date(dated_rows: str, place: int) -> str:
 
 def in_stages(stages: dict[str, str], result: str) -> str:
     """A query over named stages, each computed once."""
-    return "WITH " + ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in stages.items()) + f"\n{result}"
+    named = ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in stages.items())
+    return f"WITH {named}\n{result}"

@@ -9,6 +9,7 @@ only folders that no entry names. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import copy
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -25,6 +26,7 @@ from nightledger.sources.journal import Journal, qualified
 
 _DAY = "_day"
 _CONCURRENT_WRITES = 8
+_OWN_FOLDER = re.compile("/[0-9a-f]{32}$")
 
 # The folders of a table, each with the days that it is known to hold.
 Folders = dict[str, list[str]]
@@ -47,6 +49,14 @@ class Tables:
         folders = self._tables[table]["folders"]
         return self._scan(table, list(folders) if days is None else _folders_of(folders, days))
 
+    def folders(self, table: str) -> list[str]:
+        return list(self._tables[table]["folders"])
+
+    def days(self, table: str) -> set[date]:
+        """The days that were named when the table was written; none if it never was."""
+        folders = self._tables[table]["folders"] if table in self._tables else {}
+        return {date.fromisoformat(day) for held in folders.values() for day in held}
+
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         schema = self._tables[table]["schema"]
         if not folders:
@@ -120,6 +130,15 @@ class Warehouse(Tables):
         """A path in the warehouse that nothing has been written to."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and stopped steps; safe to delete while no job runs."""
+        current = (folder for table in self._tables for folder in self.folders(table))
+        used = {folder.split(f"/{_DAY}=")[0] for folder in current}
+        tables = (name for name in self.journal.children(self.root) if not name.startswith("_"))
+        parents = (f"{self.root}/{table}" for table in tables)
+        present = {f"{path}/{name}" for path in parents for name in self.journal.children(path)}
+        return sorted(folder for folder in present - used if _OWN_FOLDER.search(folder))
+
     def has_finished(self, step: str, number: int = 0) -> bool:
         """Whether a step is done. Steps that recur, such as stream batches, carry a number."""
         return self._entry["steps"].get(step, -1) >= number
@@ -133,7 +152,7 @@ class Warehouse(Tables):
             yield step
             step.wait()
         steps = self._entry["steps"] | ({name: number} if name else {})
-        entry = self._entry | {"number": self._entry["number"] + 1, "tables": tables, "steps": steps}
+        entry = dict(self._entry, number=self._entry["number"] + 1, tables=tables, steps=steps)
         self.journal.add(entry)
         self._entry, self._tables = entry, tables
 
@@ -194,6 +213,10 @@ class Step(Tables):
             del folders[outdated]
         self.append(table, rows, by_day)
 
+    def keep(self, name: str, folder: str) -> None:
+        """Make a folder that is no table, such as a saved model, the current one of its name."""
+        self._tables[name] = {"schema": None, "folders": {folder: []}}
+
     def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
         """A table with this step's writes applied."""
         self.wait(table)

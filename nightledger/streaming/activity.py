@@ -14,13 +14,14 @@ from nightledger.operators.slices import TimeSlices
 from nightledger.rules.operations import card_operations, card_slices, rejected, succeeded
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.runner import days_in, recall, remember, run_stream, transaction_feed
+from nightledger.streaming.feeds import Feed, transaction_feed
+from nightledger.streaming.runner import days_in, recall, remember, run_stream
 
 SESSION_GAP = 30 * MINUTE
 
 
 def stream_terminal_hourly(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, feed: Feed | None = None
 ) -> DataFrame:
     """Keep each terminal's transactions, rejections and approved amount per hour, and return them.
 
@@ -33,8 +34,9 @@ def stream_terminal_hourly(
     )
 
     def add(step: Step, batch: DataFrame) -> None:
-        days = days_in(batch, "transaction_date")
-        arrivals = batch.select(
+        dated = batch.where(F.col("transaction_date").isNotNull())
+        days = days_in(dated, "transaction_date")
+        arrivals = dated.select(
             "terminal",
             hour_start("transaction_date").alias("hour_start"),
             F.lit(1).alias("transactions"),
@@ -52,13 +54,12 @@ def stream_terminal_hourly(
         )
         step.replace_days("terminal_hours", hours, "hour_start", days)
 
-    dated = (feed or transaction_feed(warehouse)).where(F.col("transaction_date").isNotNull())
-    run_stream(warehouse, "terminal_hourly", dated, add)
+    run_stream(warehouse, "terminal_hourly", feed or transaction_feed(warehouse), add)
     return warehouse.read("terminal_hours")
 
 
 def stream_card_sessions(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, feed: Feed | None = None
 ) -> DataFrame:
     """Keep each card's bursts of activity current, and return them.
 
@@ -74,7 +75,7 @@ def stream_card_sessions(
     )
 
     def regroup(step: Step, batch: DataFrame) -> None:
-        arrivals, days = remember(step, "session_operations", batch)
+        arrivals, days = remember(step, "session_operations", card_operations(batch))
         reach = arrivals.groupBy("card_num").agg(
             (F.min("transaction_date") - seconds(SESSION_GAP)).alias("reach_from"),
             (F.max("transaction_date") + seconds(SESSION_GAP)).alias("reach_to"),
@@ -96,8 +97,7 @@ def stream_card_sessions(
         others = lookup(step.read("card_sessions", days), reach, "card_num", "left_anti", reached)
         step.replace_days("card_sessions", rebuilt.unionByName(others), "started_at", days)
 
-    operations = card_operations(feed or transaction_feed(warehouse))
-    run_stream(warehouse, "card_sessions", operations, regroup)
+    run_stream(warehouse, "card_sessions", feed or transaction_feed(warehouse), regroup)
     return warehouse.read("card_sessions")
 
 

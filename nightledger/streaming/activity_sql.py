@@ -15,7 +15,8 @@ WITH marked AS (
         PARTITION BY card_num ORDER BY transaction_date) + INTERVAL 30 MINUTES AS opens
     FROM {DISTINCT_OPERATIONS}),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY card_num ORDER BY transaction_date) AS number
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY card_num ORDER BY transaction_date) AS number
     FROM marked)
 SELECT card_num, min(transaction_date) AS started_at, max(transaction_date) AS ended_at,
     count(*) AS transactions, count(*) FILTER (oper_result = 'REJECT') AS rejects,

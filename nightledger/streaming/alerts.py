@@ -16,21 +16,14 @@ from nightledger.rules.operations import card_operations, card_slices
 from nightledger.session import materialize
 from nightledger.sources.inbox import BLACKLIST_FILES, dated_rows
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.runner import (
-    falls_on,
-    recall,
-    remember,
-    run_stream,
-    shifted,
-    table_feed,
-    transaction_feed,
-)
+from nightledger.streaming.feeds import Feed, table_feed, transaction_feed, workbook_feed
+from nightledger.streaming.runner import falls_on, recall, remember, run_stream, shifted
 
 _ALERT = "transaction_id string, event_dt timestamp_ntz, card_num string"
 
 
 def stream_document_alerts(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, feed: Feed | None = None
 ) -> DataFrame:
     """Raise alerts of types 1 and 2 against the current cards, accounts, clients and blacklist.
 
@@ -62,7 +55,7 @@ def stream_document_alerts(
 
 
 def stream_city_hop(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, feed: Feed | None = None
 ) -> DataFrame:
     """Keep the point-in-time alerts of type 3 current, withdrawing those that late rows overturn.
 
@@ -77,7 +70,7 @@ def stream_city_hop(
     cities = cities_over_time(warehouse)
 
     def revise(step: Step, batch: DataFrame) -> None:
-        arrivals, days = remember(step, "city_hop_operations", batch)
+        arrivals, days = remember(step, "city_hop_operations", card_operations(batch))
         cards = arrivals.select("card_num").distinct()
         revised, context = shifted(days, 0, 1), shifted(days, -1, 0, 1)
         earlier = recall(warehouse, "city_hop_operations", context)
@@ -92,26 +85,25 @@ def stream_city_hop(
         )
         step.replace_days("city_hop_alerts", alerts, "event_dt", revised)
 
-    run_stream(warehouse, "city_hop", card_operations(feed or transaction_feed(warehouse)), revise)
+    run_stream(warehouse, "city_hop", feed or transaction_feed(warehouse), revise)
     return warehouse.read("city_hop_alerts")
 
 
 def stream_blacklist_rescreen(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, inbox: str | None = None
 ) -> DataFrame:
     """For each client whose passport is newly listed, sum up all that their cards have done.
 
     The facts are searched once per client; a repeated listing can only move ``first_file_date``
-    back. ``feed`` streams rows of ``inbox_sheets``. Returns all newly listed clients so far.
+    back. Follows the workbooks in the folder ``inbox``, or else the table ``inbox_sheets``.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.declare(
         newly_listed_clients="client_id bigint, passport_num string, first_file_date date, "
         "transactions bigint, amount decimal(28,2), last_used timestamp_ntz"
     )
-    client = ["client_id", "passport_num"]
     clients = with_listed(warehouse.read("bank_clients"), warehouse.read("fact_blacklist"))
-    unlisted = clients.where(~F.col("listed")).select(client)
+    unlisted = clients.where(~F.col("listed")).select("client_id", "passport_num")
 
     def rescreen(step: Step, batch: DataFrame) -> None:
         passports = (
@@ -123,8 +115,10 @@ def stream_blacklist_rescreen(
         named = materialize(lookup(unlisted, passports, "passport_num", "inner"))
         screened = step.read("newly_listed_clients")
         newcomers = named.join(screened, "client_id", "left_anti").select("client_id")
-        uses = lookup(step.read("fact_transactions"), cards_of(step, newcomers), "card_num", "inner")
-        uses = uses.selectExpr("client_id", "1 AS transactions", "amount", "transaction_date AS last_used")
+        cards = cards_of(step, newcomers)
+        uses = lookup(step.read("fact_transactions"), cards, "card_num", "inner").selectExpr(
+            "client_id", "1 AS transactions", "amount", "transaction_date AS last_used"
+        )
         merged = (
             union_all([screened, named, uses])
             .groupBy("client_id")
@@ -138,5 +132,6 @@ def stream_blacklist_rescreen(
         )
         step.replace("newly_listed_clients", merged)
 
-    run_stream(warehouse, "blacklist_rescreen", feed or table_feed(warehouse, "inbox_sheets"), rescreen)
+    feed = workbook_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_sheets")
+    run_stream(warehouse, "blacklist_rescreen", feed, rescreen)
     return warehouse.read("newly_listed_clients")

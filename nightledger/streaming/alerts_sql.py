@@ -22,7 +22,9 @@ WITH named AS (
     FROM {BLACKLIST_SHEETS} WHERE row_no > 1 AND cells[2] <> '' GROUP BY 1)
 SELECT client_id, passport_num, first_file_date, count(t.card_num) AS transactions,
     coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount, max(transaction_date) AS last_used
-FROM bank_clients JOIN (FROM named ANTI JOIN fact_blacklist USING (passport_num)) USING (passport_num)
-LEFT JOIN {CLIENT_CARDS} c USING (client_id) LEFT JOIN fact_transactions t ON t.card_num = c.card_num
+FROM bank_clients
+JOIN (FROM named ANTI JOIN fact_blacklist USING (passport_num)) USING (passport_num)
+LEFT JOIN {CLIENT_CARDS} c USING (client_id)
+LEFT JOIN fact_transactions t ON t.card_num = c.card_num
 GROUP BY 1, 2, 3
 """

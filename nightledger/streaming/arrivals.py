@@ -1,4 +1,4 @@
-"""Loads that follow the inbox as files land in it. A batch must hold whole files."""
+"""Loads that follow the files landing in the folder ``inbox``, or else in the inbox tables."""
 
 from __future__ import annotations
 
@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.versions import with_printable_end
 from nightledger.model import SCHEMAS, TERMINALS, TRANSACTION_COLUMNS
 from nightledger.operators.facts import first_deliveries
-from nightledger.plans.syncs import merge_snapshots
+from nightledger.operators.sync import apply_changes, changes_from_snapshots
+from nightledger.session import materialize
 from nightledger.sources.inbox import TERMINAL_FILES, TRANSACTION_FILES, dated_rows
-from nightledger.sources.parsing import parse_transactions
+from nightledger.sources.parsing import parse_terminals, parse_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.runner import days_in, run_stream, table_feed
+from nightledger.streaming.feeds import table_feed, text_file_feed, workbook_feed
+from nightledger.streaming.runner import days_in, run_stream
 
 
 def stream_load_transactions(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, inbox: str | None = None
 ) -> DataFrame:
     """Insert each new transaction of arriving files once, and return all that were inserted.
 
-    The first good line of an id stands, however late its copies come. Bad lines and lines without
-    an id are quarantined. ``feed`` streams rows of ``inbox_lines``.
+    Files arrive whole and oldest first. The first good line of an id stands, however late its
+    copies come. Bad lines and lines without an id are quarantined.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.declare(streamed_transactions=f"{SCHEMAS['fact_transactions']}, file_date date")
@@ -28,28 +30,41 @@ def stream_load_transactions(
     def insert(step: Step, batch: DataFrame) -> None:
         lines = parse_transactions(dated_rows(batch, TRANSACTION_FILES), require_id=True)
         step.append("quarantine", lines.rejected)
-        inserted = first_deliveries(lines.good, step.read("fact_transactions"))
-        step.append("streamed_transactions", inserted)
+        unknown = first_deliveries(lines.good, step.read("fact_transactions"))
+        step.append("streamed_transactions", unknown)
         inserted = step.written("streamed_transactions")
         step.append("fact_transactions", inserted.select(*TRANSACTION_COLUMNS))
 
-    run_stream(warehouse, "load_transactions", feed or table_feed(warehouse, "inbox_lines"), insert)
+    feed = text_file_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_lines")
+    run_stream(warehouse, "load_transactions", feed, insert)
     return warehouse.read("streamed_transactions")
 
 
 def stream_terminal_history(
-    spark: SparkSession, location: Location, feed: DataFrame | None = None
+    spark: SparkSession, location: Location, inbox: str | None = None
 ) -> DataFrame:
-    """Build a terminal history from nothing as snapshots arrive, oldest first, and return it.
+    """Build a terminal history from nothing as snapshots arrive, and return it.
 
-    ``feed`` streams rows of ``inbox_sheets``.
+    Newer snapshots are merged into the history. If rows of an older one turn up, the history is
+    rebuilt from all sheets so far, so neither their order nor their batches matter.
     """
-    warehouse = Warehouse.open(spark, location).without_adopted_tables()
+    warehouse = Warehouse.open(spark, location)
+    warehouse.declare(streamed_terminals_hist=SCHEMAS[TERMINALS.history])
 
     def merge(step: Step, batch: DataFrame) -> None:
-        sheets = dated_rows(batch, TERMINAL_FILES)
-        if dates := sorted(days_in(sheets, "file_date")):
-            merge_snapshots(step, sheets, dates)
+        sheets, history = dated_rows(batch, TERMINAL_FILES), step.read("streamed_terminals_hist")
+        dates, applied = days_in(sheets, "file_date"), step.days("streamed_terminal_sheets")
+        if not dates:
+            return
+        step.append("streamed_terminal_sheets", sheets, days=dates)
+        step.append("quarantine", parse_terminals(sheets).rejected)
+        if applied and min(dates) <= max(applied):
+            sheets, history = step.read("streamed_terminal_sheets"), history.limit(0)
+            dates |= applied
+        snapshots = parse_terminals(sheets).good
+        changes = materialize(changes_from_snapshots(history, snapshots, TERMINALS, sorted(dates)))
+        step.replace("streamed_terminals_hist", apply_changes(history, changes, TERMINALS))
 
-    run_stream(warehouse, "terminal_history", feed or table_feed(warehouse, "inbox_sheets"), merge)
-    return with_printable_end(warehouse.read(TERMINALS.history))
+    feed = workbook_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_sheets")
+    run_stream(warehouse, "terminal_history", feed, merge)
+    return with_printable_end(warehouse.read("streamed_terminals_hist"))

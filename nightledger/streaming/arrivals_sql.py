@@ -18,7 +18,8 @@ runs AS (
         coalesce(state, previous) AS shown
     FROM every_night LEFT JOIN snapshots USING (terminal_id, file_date)
     QUALIFY state IS DISTINCT FROM previous)
-SELECT terminal_id, shown[1] AS terminal_type, shown[2] AS terminal_city, shown[3] AS terminal_address,
+SELECT terminal_id,
+    shown[1] AS terminal_type, shown[2] AS terminal_city, shown[3] AS terminal_address,
     file_date::TIMESTAMP AS effective_from,
     coalesce(lead(file_date) OVER (PARTITION BY terminal_id ORDER BY file_date) - INTERVAL 1 SECOND,
         TIMESTAMP '9999-12-31')::VARCHAR AS effective_to,

@@ -14,26 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_of
-from nightledger.model import SCHEMAS
 from nightledger.sources.warehouse import Step, Warehouse
-
-_TRANSACTION_BATCH_BYTES = 256 * 2**30
-
-
-def table_feed(warehouse: Warehouse, table: str, **options) -> DataFrame:
-    """The Parquet files of a table in the data folder, as they appear."""
-    reader = warehouse.spark.readStream.schema(SCHEMAS[table]).options(**options)
-    # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{warehouse.data_dir}/{{{table}.parquet}}")
-
-
-def transaction_feed(warehouse: Warehouse) -> DataFrame:
-    """The transactions of the data folder, with a backlog worked off in batches of bounded size."""
-    return table_feed(warehouse, "fact_transactions", maxBytesPerTrigger=_TRANSACTION_BATCH_BYTES)
+from nightledger.streaming.feeds import Feed
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, feed: DataFrame, apply: Callable[[Step, DataFrame], None]
+    warehouse: Warehouse, name: str, feed: Feed, apply: Callable[[Step, DataFrame], None]
 ) -> None:
     """Apply all batches that the feed has ready, each as one step, and return.
 
@@ -45,10 +31,10 @@ def run_stream(
     def apply_once(batch: DataFrame, number: int) -> None:
         if not warehouse.has_finished(step_name, number):
             with warehouse.step(step_name, number) as step:
-                apply(step, batch)
+                apply(step, feed.fetch(batch) if feed.fetch else batch)
 
     (
-        feed.writeStream.foreachBatch(apply_once)
+        feed.stream.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
         .start()

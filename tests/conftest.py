@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # The jobs here are tiny, so the optimising compiler would never pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving and an odd offset, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -43,3 +44,20 @@ def everything_is_hot(spark):
     """Cut even small keys into slices, to take the paths that only huge keys take otherwise."""
     with settings(spark, {HOT_OPERATIONS[0]: "20", HOT_VERSIONS[0]: "4"}):
         yield
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request):
+    """Run ``work(case)`` for all selected cases of a test class at once.
+
+    Small Spark jobs mostly wait, so this is much faster than one after another. Each test then
+    gets its own result, or its own error, from the future stored under its case.
+    """
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    cases = [test.callspec.params["case"] for test in tests]
+
+    def run(work) -> dict[object, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {case: pool.submit(work, case) for case in cases}
+
+    return run

@@ -68,7 +68,8 @@ def sheet(name: str, *rows: list) -> list[tuple]:
 def transaction(
     transaction_id, time, amount="1.00", card="C1", kind="WITHDRAW", result="SUCCESS", terminal="T1"
 ) -> tuple:
-    return (transaction_id, time and at(time), amount and Decimal(amount), card, kind, result, terminal)
+    typed = (time and at(time), amount and Decimal(amount))
+    return (transaction_id, *typed, card, kind, result, terminal)
 
 
 @contextmanager

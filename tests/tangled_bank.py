@@ -52,7 +52,8 @@ class _Bank(random.Random):
             "bank_accounts": self.source(_ACCOUNTS, accounts, self.account),
             "bank_cards": self.source(stored_cards, cards, self.card),
             "fact_transactions": self.transactions(150, ids=range(100, 800)),
-            "fact_blacklist": [(self.pick(_PASSPORTS), self.maybe(self.day())) for _ in range(9)],
+            "fact_blacklist": [(self.pick(_PASSPORTS), self.maybe(self.day())) for _ in range(9)]
+            + [(f" p-{number}", None) for number in range(45)],
             "load_marks": [
                 ("BANK", "ACCOUNTS", _START + timedelta(days=8)),
                 ("BANK", "CLIENTS", _START + timedelta(days=12)),
@@ -97,7 +98,8 @@ class _Bank(random.Random):
         return (self.pick([*_ACCOUNTS, "unknown"]),)
 
     def terminal(self) -> tuple:
-        return (self.pick(["ATM", "POS"], 0.2), self.pick(_CITIES), self.pick(['a;"b"\n', "c"], 0.2))
+        addresses = ['a;"b"\n', "c"]
+        return (self.pick(["ATM", "POS"], 0.2), self.pick(_CITIES), self.pick(addresses, 0.2))
 
     def changed(self, values: tuple, make, chance=0.3) -> tuple:
         return tuple(new if self.random() < chance else old for old, new in zip(values, make()))

@@ -8,10 +8,11 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from nightledger import cli
+from nightledger import Warehouse, cli
 from nightledger.model import CARDS
 from nightledger.sources.database import read_source_table
 from nightledger.sources.files import read_text_files, read_workbooks
+from nightledger.streaming import arrivals
 from tests.compare import rows_of
 from tests.tables import at, frame, settings, write_tables
 
@@ -111,13 +112,36 @@ def test_a_first_night_from_delivered_files(spark, tmp_path, capsys):
         cli.main(night)
     assert "passport_blacklist_07052024.xlsx" in capsys.readouterr().err
 
-    write_workbook(inbox / "passport_blacklist_07052024.xlsx", texts("day"), texts("2024-05-07", "P1"))
+    listing = texts("2024-05-07", "P1")
+    write_workbook(inbox / "passport_blacklist_07052024.xlsx", texts("day"), listing)
     cli.main([*night, "--output", output])
     assert rows_of(spark.read.parquet(output)) == {
         (at("2024-05-07 10:00"), "P1", "Зорин Ян Ильич", "+1", "1", date(2024, 5, 7)): 1
     }
 
 
+def test_streams_follow_a_folder_of_delivered_files(spark, tmp_path):
+    inbox, root = tmp_path / "in box", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    Warehouse.create(spark, root, write_tables(tmp_path / "data"))
+    for night, city in ((1, "Омск"), (2, "Тверь")):
+        lines = f"header\n7;;{night};;;;\n{night};;;;;;\n7;;9;;;;\n"
+        (inbox / f"transactions_0{night}032024.txt").write_text(lines)
+        (inbox / f"transactions_0{night}032024 [copy].txt").write_text("header\n8;;;;;;\n")
+        write_workbook(inbox / f"terminals_0{night}032024.xlsx", texts("id"), texts("T1", "", city))
+        inserted = arrivals.stream_load_transactions(spark, root, inbox=str(inbox))
+        history = arrivals.stream_terminal_history(spark, root, inbox=str(inbox))
+    assert sorted(rows_of(inserted.select("transaction_id", "amount")).elements()) == [
+        ("1", None),
+        ("2", None),
+        ("7", 1),
+    ]
+    assert dict(history.select("terminal_city", "effective_to").collect()) == {
+        "Омск": "2024-03-01 23:59:59",
+        "Тверь": "9999-12-31 00:00:00",
+    }
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

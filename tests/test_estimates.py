@@ -54,7 +54,8 @@ def test_quantiles_keep_every_digit_of_a_huge_amount(spark, tmp_path):
 
 
 def test_heavy_keys_are_all_found_and_no_light_ones(spark, data_dir):
-    cards, terminals = column(data_dir, "'card', card_num"), column(data_dir, "'terminal', terminal")
+    cards = column(data_dir, "'card', card_num")
+    terminals = column(data_dir, "'terminal', terminal")
     counts, rows = cards + terminals, cards.total()
     found = {row[:2]: row[2] for row in estimates.approx_heavy_keys(spark, data_dir).collect()}
     heavy = {key for key, count in counts.items() if key[1] is not None and count >= 0.005 * rows}

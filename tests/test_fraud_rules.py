@@ -55,7 +55,8 @@ def test_documents_around_their_last_day(spark, bank):
         + [(" Яна Ильинична", "1", at(time)) for time in times]
         + [("  ", "2", at(time)) for time in times[2:]]
     )
-    as_of = fraud.fraud_documents_as_of(spark, data_dir).select("card_num", "event_type", "event_dt")
+    as_of = fraud.fraud_documents_as_of(spark, data_dir)
+    as_of = as_of.select("card_num", "event_type", "event_dt")
     assert sorted(rows_of(as_of).elements()) == [
         ("C1", "1", at(times[3])),
         *(("C2", "1", at(time)) for time in times[1:]),
@@ -98,7 +99,7 @@ def test_guessing_needs_three_falling_rejections_within_20_minutes(spark, bank):
         times = ["2024-01-01 23:50", "2024-01-01 23:59", "2024-01-02 00:01", success_at]
         results = ["REJECT"] * 3 + ["SUCCESS"]
         steps = zip(times, amounts, results)
-        return [transaction("1", time, amount, card, result=result) for time, amount, result in steps]
+        return [transaction("1", time, amount, card, result=end) for time, amount, end in steps]
 
     data_dir = bank(
         *probing("in time", "2024-01-02 00:10") * 2,

@@ -112,5 +112,6 @@ def test_corrected_rules_add_one_row_per_real_change_and_then_none(history, sour
 
 
 def test_compacting_twice_is_compacting_once(spark, tangled_dir):
-    once = materialize(compacted(Warehouse.open(spark, tangled_dir).read("accounts_hist"), ACCOUNTS))
+    tangled = Warehouse.open(spark, tangled_dir).read("accounts_hist")
+    once = materialize(compacted(tangled, ACCOUNTS))
     assert_same_rows(compacted(once, ACCOUNTS), once)

@@ -31,12 +31,14 @@ def test_later_results_do_not_reach_the_decline_model(spark, tangled_dir, tmp_pa
     swapped = [(*row[:5], other.get(row[5]), row[6]) if row in later else row for row in facts]
 
     def probabilities(data_dir):
-        return sorted(row.reject_probability for row in models.decline_model(spark, data_dir).collect())
+        scored = models.decline_model(spark, data_dir).collect()
+        return sorted(row.reject_probability for row in scored)
 
     original = probabilities(tangled_dir)
     assert len(original) == sum(row[5] in other for row in later)
     assert 0 <= original[0] < original[-1] <= 1
-    assert probabilities(write_tables(tmp_path, fact_transactions=swapped)) == pytest.approx(original)
+    swapped_dir = write_tables(tmp_path, fact_transactions=swapped)
+    assert probabilities(swapped_dir) == pytest.approx(original)
 
 
 def test_one_sided_training_gives_a_constant(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import combinations, pairwise
 
@@ -59,7 +60,8 @@ def test_timeline_settles_nested_and_crossing_versions(spark, hot_versions):
     assert rows_of(joined) == {(*probe, in_force(*probe)): 1 for probe in probes}
 
 
-def test_neighbours_are_found_across_sparse_and_crowded_slices(spark):
+@pytest.mark.parametrize("piled_up", [False, True])
+def test_neighbours_are_found_across_sparse_and_crowded_slices(spark, piled_up):
     draw = random.Random(4)
     times = [int(draw.paretovariate(0.6)) for _ in range(300)]
     rows = [(draw.choice("aaaaaab"), second(time), value) for value, time in enumerate(times)]
@@ -76,8 +78,10 @@ def test_neighbours_are_found_across_sparse_and_crowded_slices(spark):
         slices = TimeSlices.measure(table, "key", "time", HOT_OPERATIONS)
     assert slices.any_hot and slices.piled_up
     neighbours = {f"near_{abs(offset)}": ("value", offset) for offset in offsets}
+    slices = replace(slices, piled_up=piled_up)
     matched = match_neighbours(table, slices, "key", ["time", "value"], neighbours, F.lit(True))
-    assert rows_of(matched) == expected
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(matched) == expected
 
 
 def test_rows_repeat_exactly_as_often_as_asked(spark):
@@ -94,7 +98,8 @@ def test_near_pairs_misses_nothing(spark):
         for _ in range(14):
             texts.add(text)
             place = draw.randrange(len(text) + 1)
-            text = text[:place] + draw.choice(["", "", *letters]) + text[place + draw.randrange(2) :]
+            inserted = draw.choice(["", "", *letters])
+            text = text[:place] + inserted + text[place + draw.randrange(2) :]
     close = (pair for pair in combinations(texts, 2) if abs(len(pair[0]) - len(pair[1])) <= 2)
     distances = {frozenset(pair): edit_distance(*pair) for pair in close}
 
@@ -146,7 +151,8 @@ class TestGraphs:
         assert rows_of(graph.connected_components(edges)) == expected
 
     def test_nearest_sources_in_far_fewer_passes_than_hops(self, spark, monkeypatch):
-        sources = [self.chain[0], self.cycle[0], self.cycle[10], self.star[3], *self.tangle[:3], 999]
+        sources = [self.chain[0], self.cycle[0], self.cycle[10], self.star[3], 999]
+        sources += self.tangle[:3]
         offers = defaultdict(list)
         for source in sources:
             for node, distance in self.distances_from(source).items():

@@ -18,6 +18,7 @@ from nightledger.rules.operations import card_slices
 from tests.tables import at, settings
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -54,6 +55,14 @@ def test_copies_of_one_row_are_merged_before_they_are_sorted(skewed):
     assert [row.copies for row in folded.collect()] == [100_000]
 
 
+def test_different_rows_of_one_second_are_cut_along_their_order(spark, skewed):
+    time = F.expr("if(card_num = 'fleet', TIMESTAMP_NTZ '2024-01-01', transaction_date)")
+    pile = skewed.withColumns({"id": F.hash("transaction_date"), "transaction_date": time})
+    sliced = card_slices(pile).assign_in_order(pile, "card_num", ["transaction_date", "id"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", **NO_COALESCING}):
+        assert sliced.groupBy("card_num", SLICE).count().agg(F.max("count")).first()[0] < 15_000
+
+
 def test_lookups_in_a_grouped_table_split_the_hot_partition(spark, skewed, plan_of):
     small_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -63,7 +72,9 @@ def test_lookups_in_a_grouped_table_split_the_hot_partition(spark, skewed, plan_
     }
     with settings(spark, NOTHING_FITS_IN_MEMORY | small_partitions):
         joined = lookup(skewed, skewed.groupBy("card_num").count(), "card_num")
-        regrouped = joined.groupBy("card_num").agg(F.max("transaction_date"), F.max("count").alias("n"))
+        regrouped = joined.groupBy("card_num").agg(
+            F.max("transaction_date"), F.max("count").alias("n")
+        )
         busiest = regrouped.where("n > 100")
         assert [row.card_num for row in busiest.collect()] == ["fleet"]
         assert "skew=true" in plan_of(busiest)
@@ -101,4 +112,4 @@ def test_hops_scan_the_facts_once_and_skip_unused_columns(spark, tangled_dir, pl
 
 
 def test_the_ranking_is_cut_before_its_shuffle(spark, tangled_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(desk.terminal_fraud_ranking(spark, tangled_dir)))
+    assert "row_number(), 10, Partial" in plan_of(desk.terminal_fraud_ranking(spark, tangled_dir))

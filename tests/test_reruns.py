@@ -18,25 +18,35 @@ from tests.tables import OPEN, at, deliver, sheet, text_file, transaction, write
 
 NIGHT = date(2024, 3, 1)
 
+REPEATABLE_JOBS = [
+    loads.load_blacklist,
+    loads.load_transactions,
+    loads.restate_daily_totals,
+    refreshes.refresh_cards,
+    refreshes.upsert_load_marks,
+    syncs.sync_clients,
+    syncs.sync_terminals,
+    fraud.fraud_city_hop,
+    fraud.fraud_report_append,
+]
+
+
+@pytest.fixture(scope="class")
+def run_twice(spark, side_by_side, tangled_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("twice")
+
+    def run(job):
+        root = Warehouse.create(spark, str(folder / job.__name__), tangled_dir).root
+        return [job(spark, root).toArrow() for _ in range(2)]
+
+    return side_by_side(run)
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        loads.load_blacklist,
-        loads.load_transactions,
-        loads.restate_daily_totals,
-        refreshes.refresh_cards,
-        refreshes.upsert_load_marks,
-        syncs.sync_clients,
-        syncs.sync_terminals,
-        fraud.fraud_report_append,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_a_second_run_changes_nothing(spark, tangled_dir, tmp_path, job):
-    root = Warehouse.create(spark, str(tmp_path), tangled_dir).root
-    first = job(spark, root)
-    assert_same_rows(job(spark, root), first)
+
+class TestSecondRun:
+    @pytest.mark.parametrize("case", REPEATABLE_JOBS, ids=lambda job: job.__name__)
+    def test_changes_nothing(self, case, run_twice):
+        first, second = run_twice[case].result()
+        assert_same_rows(second, first)
 
 
 @pytest.mark.parametrize("job", [nightly.nightly_run, refreshes.refresh_terminals])
@@ -65,6 +75,16 @@ def test_a_restarted_night_leaves_every_table_as_an_undisturbed_one(spark, sampl
     assert quarantined and quarantined <= {name for name, _ in consumed}
 
 
+def test_a_night_does_not_repeat_what_single_jobs_have_loaded(spark, sample_dir, tmp_path):
+    root = Warehouse.create(spark, str(tmp_path), sample_dir).root
+    blacklist, terminals = loads.load_blacklist(spark, root), syncs.sync_terminals(spark, root)
+    hops = fraud.fraud_city_hop(spark, root)
+    report = nightly.nightly_run(spark, root)
+    assert_same_rows(Warehouse.open(spark, root).read("fact_blacklist"), blacklist)
+    assert_same_rows(refreshes.refresh_terminals(spark, root), terminals)
+    assert_same_rows(report.where("event_type = '3'"), hops)
+
+
 def test_catching_up_resumes_and_rejudges_what_a_later_night_changes(spark, tmp_path):
     # While T1's marker is open it prevails. The second night closes it, which lets the version
     # with the same start prevail and turns a January operation into a hop.
@@ -83,7 +103,8 @@ def test_catching_up_resumes_and_rejudges_what_a_later_night_changes(spark, tmp_
     )
     for night, terminals in (("01", []), ("02", [["T1", "ATM", "Омск"]])):
         snapshot = sheet(f"terminals_{night}032024.xlsx", ["T2", "ATM", "Тверь"], *terminals)
-        deliver(data_dir, "inbox_sheets", snapshot + sheet(f"passport_blacklist_{night}032024.xlsx"))
+        blacklist = sheet(f"passport_blacklist_{night}032024.xlsx")
+        deliver(data_dir, "inbox_sheets", snapshot + blacklist)
         deliver(data_dir, "inbox_lines", text_file(f"transactions_{night}032024.txt", ";;;;;;"))
     warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), data_dir)
 

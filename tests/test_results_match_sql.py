@@ -64,6 +64,7 @@ JOBS = {
     refreshes.refresh_accounts: refreshes_sql.REFRESHED_ACCOUNTS,
     refreshes.refresh_cards: refreshes_sql.REFRESHED_CARDS,
     refreshes.refresh_clients: refreshes_sql.REFRESHED_CLIENTS,
+    refreshes.refresh_preview: refreshes_sql.REFRESH_ACTIONS,
     refreshes.replay_terminal_snapshots: refreshes_sql.REPLAYED_TERMINALS,
     refreshes.extract_source_deltas: refreshes_sql.SOURCE_DELTAS,
     refreshes.upsert_load_marks: refreshes_sql.ADVANCED_MARKS,
@@ -77,6 +78,8 @@ JOBS = {
     audits.history_integrity_audit: audits_sql.HISTORY_FAULTS,
     audits.orphan_references: audits_sql.ORPHANS,
     audits.join_fanout_audit: audits_sql.JOIN_FANOUT,
+    audits.fact_quality_by_day: audits_sql.FACT_QUALITY,
+    audits.blacklist_near_misses: audits_sql.NEAR_MISSES,
     point_in_time.card_portfolio_as_of: point_in_time_sql.CARD_PORTFOLIO,
     point_in_time.card_ownership_timeline: point_in_time_sql.CARD_OWNERSHIP,
     point_in_time.enrich_transactions_as_of: point_in_time_sql.ENRICHED_TRANSACTIONS,
@@ -98,6 +101,7 @@ JOBS = {
     patterns.card_velocity_alerts: patterns_sql.VELOCITY_ALERTS,
     patterns.use_after_deletion: patterns_sql.USES_AFTER_DELETION,
     patterns.cash_out_after_phone_change: patterns_sql.CASH_AFTER_PHONE_CHANGE,
+    patterns.common_points_of_use: patterns_sql.COMMON_POINTS,
     networks.identity_rings: networks_sql.IDENTITY_RINGS,
     networks.blacklist_link_distance: networks_sql.LINK_DISTANCES,
     networks.card_terminal_risk_spread: networks_sql.RISK_SCORES,
@@ -130,45 +134,35 @@ END_TO_END_JOBS = [nightly.nightly_run, catch_up.nightly_catch_up, desk.fraud_ru
 
 
 def for_each(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+    return pytest.mark.parametrize("case", jobs, ids=lambda job: job.__name__)
 
 
 @pytest.fixture(scope="class")
-def selected_jobs(request):
-    """The jobs that the selected tests of a class check, so that they can run side by side."""
-    tests = (item for item in request.session.items if item.cls is request.cls)
-    return [test.callspec.params["job"] for test in tests]
+def on_tangled_rows(spark, side_by_side, tangled_dir):
+    return side_by_side(lambda job: job(spark, tangled_dir).toArrow())
 
 
-class TestOnTangledRows:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def results(spark, selected_jobs, tangled_dir):
-        return results_of(spark, selected_jobs, tangled_dir)
+@pytest.fixture(scope="class")
+def on_sample_tables(spark, side_by_side, sample_dir):
+    return side_by_side(lambda job: job(spark, sample_dir).toArrow())
+
 
+class TestOnTangledRows:
     @for_each(JOBS)
-    def test_matches_sql(self, job, results, tangled_dir):
-        assert results[job].result().num_rows > 0
-        assert_matches_sql(results[job].result(), tangled_dir, JOBS[job])
+    def test_matches_sql(self, case, on_tangled_rows, tangled_dir):
+        result = on_tangled_rows[case].result()
+        assert result.num_rows > 0
+        assert_matches_sql(result, tangled_dir, JOBS[case])
 
 
+@pytest.mark.usefixtures("everything_is_hot")
 class TestWithEveryKeySliced:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def results(spark, selected_jobs, tangled_dir, everything_is_hot):
-        return results_of(spark, selected_jobs, tangled_dir)
-
     @for_each(SLICING_JOBS)
-    def test_matches_sql(self, job, results, tangled_dir):
-        assert_matches_sql(results[job].result(), tangled_dir, JOBS[job])
+    def test_matches_sql(self, case, on_tangled_rows, tangled_dir):
+        assert_matches_sql(on_tangled_rows[case].result(), tangled_dir, JOBS[case])
 
 
 class TestOnSampleTables:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def results(spark, selected_jobs, sample_dir):
-        return results_of(spark, selected_jobs, sample_dir)
-
     @for_each(END_TO_END_JOBS)
-    def test_matches_sql(self, job, results, sample_dir):
-        assert_matches_sql(results[job].result(), sample_dir, JOBS[job])
+    def test_matches_sql(self, case, on_sample_tables, sample_dir):
+        assert_matches_sql(on_sample_tables[case].result(), sample_dir, JOBS[case])

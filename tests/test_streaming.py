@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from nightledger import Warehouse
 from nightledger.streaming import activity, activity_sql, alerts, alerts_sql, arrivals, arrivals_sql
-from nightledger.streaming.runner import run_stream, transaction_feed
+from nightledger.streaming.feeds import transaction_feed
+from nightledger.streaming.runner import run_stream
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import OPEN, at, deliver, transaction, write_tables
 from tests.tangled_bank import tangled_bank
@@ -19,7 +20,7 @@ def in_thirds(rows):
     return [rows[start::3] for start in range(3)]
 
 
-def by_night(rows):
+def by_file(rows):
     """Whole files: those of the first night, the second, and the rest."""
 
     def night(row):
@@ -29,8 +30,9 @@ def by_night(rows):
 
 
 STREAMS = [
-    (arrivals.stream_load_transactions, arrivals_sql.INSERTED_TRANSACTIONS, "inbox_lines", by_night),
-    (arrivals.stream_terminal_history, arrivals_sql.TERMINAL_HISTORY, "inbox_sheets", by_night),
+    (arrivals.stream_load_transactions, arrivals_sql.INSERTED_TRANSACTIONS, "inbox_lines", by_file),
+    (arrivals.stream_terminal_history, arrivals_sql.TERMINAL_HISTORY, "inbox_sheets", by_file),
+    (arrivals.stream_terminal_history, arrivals_sql.TERMINAL_HISTORY, "inbox_sheets", in_thirds),
     (alerts.stream_blacklist_rescreen, alerts_sql.NEWLY_LISTED_CLIENTS, "inbox_sheets", in_thirds),
     (alerts.stream_document_alerts, alerts_sql.DOCUMENT_ALERTS, "fact_transactions", in_thirds),
     (alerts.stream_city_hop, alerts_sql.HOP_ALERTS, "fact_transactions", in_thirds),
@@ -44,17 +46,30 @@ def start_warehouse(spark, tmp_path, **tables) -> tuple[str, str]:
     return data_dir, Warehouse.create(spark, str(tmp_path / "warehouse"), data_dir).root
 
 
-@pytest.mark.parametrize(
-    ("job", "sql", "table", "cut"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
-)
-def test_three_runs_leave_what_one_would(spark, tmp_path, job, sql, table, cut):
-    tables = tangled_bank(seed=2)
-    batches = cut(tables.pop(table))
-    data_dir, root = start_warehouse(spark, tmp_path, **tables)
-    for batch in batches:
-        deliver(data_dir, table, batch)
-        result = job(spark, root)
-    assert_matches_sql(result, data_dir, sql)
+@pytest.fixture(scope="class")
+def after_three_runs(spark, side_by_side, tmp_path_factory):
+    folders = {case: tmp_path_factory.mktemp("stream") for case in STREAMS}
+
+    def run(case):
+        job, _, table, cut = case
+        tables = tangled_bank(seed=2)
+        batches = cut(tables.pop(table))
+        data_dir, root = start_warehouse(spark, folders[case], **tables)
+        for batch in batches:
+            deliver(data_dir, table, batch)
+            result = job(spark, root)
+        return result.toArrow(), data_dir
+
+    return side_by_side(run)
+
+
+class TestBatchBoundaries:
+    @pytest.mark.parametrize(
+        "case", STREAMS, ids=[f"{job.__name__}-{cut.__name__}" for job, _, _, cut in STREAMS]
+    )
+    def test_three_runs_leave_what_one_would(self, case, after_three_runs):
+        result, data_dir = after_three_runs[case].result()
+        assert_matches_sql(result, data_dir, sql=case[1])
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -88,7 +103,9 @@ def test_a_late_row_overturns_an_alert_of_the_next_day(spark, tmp_path):
         transaction("3", "2024-01-02 06:00", terminal="T2"),
         transaction("4", "2024-01-03 05:00", terminal="T1"),
     ]
-    data_dir, root = start_warehouse(spark, tmp_path, fact_transactions=early, terminals_hist=terminals)
+    data_dir, root = start_warehouse(
+        spark, tmp_path, fact_transactions=early, terminals_hist=terminals
+    )
 
     def alerted():
         return sorted(row.transaction_id for row in alerts.stream_city_hop(spark, root).collect())
@@ -102,7 +119,8 @@ def test_a_late_row_joins_two_sessions_over_midnight(spark, tmp_path):
     early = [transaction("1", "2024-01-01 23:30"), transaction("3", "2024-01-02 00:30")]
     data_dir, root = start_warehouse(spark, tmp_path, fact_transactions=early)
     assert activity.stream_card_sessions(spark, root).count() == 2
-    deliver(data_dir, "fact_transactions", [transaction("2", "2024-01-02", terminal="T2"), early[1]])
+    bridge = transaction("2", "2024-01-02", terminal="T2")
+    deliver(data_dir, "fact_transactions", [bridge, early[1]])
     assert rows_of(activity.stream_card_sessions(spark, root)) == {
         ("C1", at("2024-01-01 23:30"), at("2024-01-02 00:30"), 3, 0, 2): 1
     }

@@ -81,6 +81,14 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     assert warehouse.read("dated", days[:1]).inputFiles() == first_day_files
 
 
+def test_only_replaced_folders_are_listed_as_unused(spark, warehouse):
+    warehouse.publish("plain", listing(spark, "old"))
+    replaced = warehouse.folders("plain")
+    warehouse.publish("plain", listing(spark, "new"))
+    warehouse.publish("dated", listing(spark, "new"), by_day="entry_dt")
+    assert Warehouse.open(spark, warehouse.root).unused_folders() == replaced
+
+
 def test_a_trial_run_leaves_the_data_folder_untouched(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     before = sorted(Path(data_dir).rglob("*"))
