@@ -36,16 +36,16 @@ def precedence(dimension: Dimension) -> Column:
     return F.struct("effective_from", *dimension.columns, "effective_to", "deleted_flg")
 
 
-def change_is_noticed(dimension: Dimension, attribute: str, old: Column, new: Column) -> Column:
-    """Whether the nightly change test notices this attribute going from ``old`` to ``new``."""
+def change_is_noticed(dimension: Dimension, attribute: str, old: str, new: str) -> Column:
+    """Whether the nightly test notices this attribute going from column ``old`` to ``new``."""
     must_be_filled = old if attribute == dimension.notices_clearing else new
-    return must_be_filled.isNotNull() & ~old.eqNullSafe(new)
+    return F.expr(f"{must_be_filled} IS NOT NULL AND {old} IS DISTINCT FROM {new}")
 
 
-def any_change_is_noticed(dimension: Dimension, incoming: Column) -> Column:
-    """The nightly change test between a history row and a struct of incoming attributes."""
+def any_change_is_noticed(dimension: Dimension, incoming: str) -> Column:
+    """The nightly change test between a history row and a struct column of new attributes."""
     tests = (
-        change_is_noticed(dimension, name, F.col(name), incoming[name])
+        change_is_noticed(dimension, name, name, f"{incoming}.{name}")
         for name in dimension.attributes
     )
     return reduce(or_, tests)

@@ -7,7 +7,7 @@ towards zero the less is known about the card.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,12 @@ from nightledger.sources.warehouse import Warehouse
 
 # Orders of magnitude at which the effect of the amount may bend.
 _AMOUNT_KNOTS = (0, 3, 6, 9, 12)
+_TERMS = (
+    "size IS NULL",
+    *(f"greatest(size - {knot}, 0)" for knot in _AMOUNT_KNOTS),
+    *(f"band <=> {band}" for band in range(HOUR_BANDS)),
+    *(f"kind <=> '{kind}'" for kind in OPERATION_TYPES),
+)
 # The inverse variance of card effects: how much evidence a card needs to stand out.
 _CARD_EFFECT_PRECISION = 2.0
 
@@ -65,15 +71,13 @@ def _inputs() -> dict[str, Column]:
 
 
 def _features() -> Column:
-    terms = ["size IS NULL", *(f"greatest(size - {knot}, 0)" for knot in _AMOUNT_KNOTS)]
-    terms += [f"band <=> {band}" for band in range(HOUR_BANDS)]
-    terms += [f"kind <=> '{kind}'" for kind in OPERATION_TYPES]
-    return array_to_vector(F.array(*(F.expr(f"double({term})") for term in terms)))
+    return array_to_vector(F.array(*(F.expr(f"double({term})") for term in _TERMS)))
 
 
 def _with_log_odds(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", _features()))
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    """Apply the coefficients as plain arithmetic, which needs no vector per row."""
+    products = (f"{weight}D * double({term})" for weight, term in zip(model.coefficients, _TERMS))
+    return rows.withColumn("log_odds", F.expr(" + ".join(products)) + model.intercept)
 
 
 def _sigmoid(log_odds: Column) -> Column:

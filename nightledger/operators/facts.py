@@ -58,6 +58,17 @@ def first_deliveries(lines: DataFrame, facts: DataFrame) -> DataFrame:
     return firsts.join(_recent(facts, firsts).select(_ID).distinct(), _ID, "left_anti")
 
 
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose transaction id certainly comes once, and those whose id may repeat.
+
+    Most ids come once. Counting their hashes spares those rows a much costlier grouping.
+    """
+    hashed = rows.withColumn("_id_hash", F.xxhash64(_ID))
+    repeated = materialize(hashed.groupBy("_id_hash").count().where("count > 1").drop("count"))
+    single, others = (lookup(hashed, repeated, "_id_hash", how) for how in ("anti", "semi"))
+    return single.drop("_id_hash"), others.drop("_id_hash")
+
+
 def _recent(facts: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored transactions that could match: those from the smallest incoming id on.
 

@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import OPEN_END, moment, seconds
+from nightledger.functions.times import OPEN_END, moment
 from nightledger.functions.versions import (
     MARKER,
     VERSION,
@@ -41,33 +41,34 @@ def refresh_history(
     """
     key, incoming = dimension.key, F.col("incoming")
     values = F.struct(*dimension.attributes, "changed_at").alias("incoming")
-    paired = lookup(history, staged.select(key, values), key)
-
-    differs = incoming.isNotNull() & is_version() & any_change_is_noticed(dimension, incoming)
-    deleted = incoming.isNull()
-    closes = is_version() & is_open() & _deletion_is_certain(staged, dimension)
-    actions = (
-        F.when(differs & is_open(), F.lit(["closed_by_change", "new_version"]))
-        .when(differs, F.lit(["kept", "new_version"]))
-        .when(deleted & closes, F.lit(["closed_by_deletion", "deletion_marker"]))
-        .when(deleted, F.lit(["kept", "deletion_marker"]))
-        .otherwise(F.lit(["kept"]))
+    deleted, version = incoming.isNull(), is_version()
+    judged = lookup(history, staged.select(key, values), key).withColumns(
+        {
+            "differs": ~deleted & version & any_change_is_noticed(dimension, "incoming"),
+            "deleted": deleted,
+            "closable": version & is_open(),
+            "certain": _deletion_is_certain(staged, dimension),
+            "turning_point": F.coalesce(incoming["changed_at"], moment(run_time)),
+        }
     )
-
-    action = F.col("action")
-    added = action.isin("new_version", "deletion_marker")
-    turning_point = F.when(deleted, moment(run_time)).otherwise(incoming["changed_at"])
-    is_new_version = action == "new_version"
-    changes = {name: F.when(is_new_version, incoming[name]) for name in dimension.attributes}
-    changes |= {
-        "effective_from": F.when(added, turning_point),
-        "effective_to": F.when(added, moment(OPEN_END)).when(
-            action != "kept", turning_point - seconds(1)
+    actions = """CASE
+        WHEN differs THEN array(if(closable, 'closed_by_change', 'kept'), 'new_version')
+        WHEN deleted
+            THEN array(if(closable AND certain, 'closed_by_deletion', 'kept'), 'deletion_marker')
+        ELSE array('kept') END"""
+    added = "action IN ('new_version', 'deletion_marker')"
+    known_keys = judged.withColumn("action", F.explode(F.expr(actions))).selectExpr(
+        key,
+        *(
+            f"if(action = 'new_version', incoming.{name}, {name}) AS {name}"
+            for name in dimension.attributes
         ),
-        "deleted_flg": F.when(action == "deletion_marker", MARKER),
-    }
-    known_keys = paired.withColumn("action", F.explode(actions)).select(
-        key, *(new.otherwise(F.col(name)).alias(name) for name, new in changes.items()), "action"
+        f"if({added}, turning_point, effective_from) AS effective_from",
+        f"""CASE WHEN {added} THEN TIMESTAMP_NTZ '{OPEN_END}'
+            WHEN action = 'kept' THEN effective_to
+            ELSE turning_point - INTERVAL 1 SECOND END AS effective_to""",
+        f"if(action = 'deletion_marker', '{MARKER}', deleted_flg) AS deleted_flg",
+        "action",
     )
     return known_keys.unionByName(_first_versions(history, staged, dimension))
 

@@ -106,13 +106,14 @@ def with_session_start(
 ) -> DataFrame:
     """Add ``session_start``, where a pause of more than ``gap`` seconds starts a new session.
 
-    The rows are stretches of time from ``first`` to ``last`` that do not overlap within a key:
-    single moments or, where a key may be hot, one aggregate per ``session_bucket``.
+    The rows are stretches of time from ``first`` to ``last``. Those of a key that may be hot must
+    be aggregated per ``session_bucket`` of their start beforehand.
     """
     in_order = Window.partitionBy(key).orderBy(first)
-    continues = F.col(first) <= F.lag(last).over(in_order) + seconds(gap)
+    reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    own_start = F.when(F.col(first) <= reach + seconds(gap), None).otherwise(F.col(first))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = stretches.withColumn("session_start", F.when(continues, None).otherwise(F.col(first)))
+    opened = stretches.withColumn("session_start", own_start)
     return opened.withColumn("session_start", F.max("session_start").over(so_far))
 
 

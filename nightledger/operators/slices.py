@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,17 +15,27 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import epoch_seconds, moment
 
+
+class Threshold(NamedTuple):
+    """The session setting that says from how many rows a key is hot, and its default."""
+
+    setting: str
+    default: int
+
+
+HOT_OPERATIONS = Threshold("spark.nightledger.hotKeyOperations", 20_000)
+HOT_VERSIONS = Threshold("spark.nightledger.hotKeyVersions", 500)
+
 SLICE = "_slice"
 WHOLE_KEY = 0
 
-# Session settings with their defaults: from how many rows a key counts as hot.
-HOT_OPERATIONS = ("spark.nightledger.hotKeyOperations", 20_000)
-HOT_VERSIONS = ("spark.nightledger.hotKeyVersions", 500)
-
-# Bounds the broadcast. A key beyond the heaviest 10,000 holds at most 0.01% of the rows and is
-# processed whole, like any ordinary key.
+# Bounds what is collected and broadcast. A key beyond the heaviest 10,000 holds at most 0.01% of
+# the rows and is processed whole, like any ordinary key.
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_PERCENTILE_STEPS = 20
+# How many times its planned size a slice may grow before its rows count as piled up.
+_TOLERATED_GROWTH = 30
 _CUT_COLUMNS = ("_hot_key", "_origin", "_width", "_last_slice")
 
 
@@ -34,41 +46,24 @@ class TimeSlices:
     A hot key with n rows gets about sqrt(n) slices of equal duration, numbered from 1 in time
     order. That keeps both a slice and the list of a key's slices small. Any other key is the
     single slice ``WHOLE_KEY``. The cuts come from a sample, but they only decide which task a
-    row goes to: every row is processed and results are the same for any cuts.
+    row goes to: every row is processed, and results are the same for any cuts.
 
-    ``piled_up`` tells that a single second of some key is hot, which no cut in time can spread.
+    ``piled_up`` tells that a key has a burst, or copies of one row, that such slices cannot spread.
     """
 
     cuts: DataFrame | None = None
     piled_up: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, time: str, setting: tuple[str, int]) -> TimeSlices:
-        """Find the keys with as many rows as the setting calls hot, and where to cut them."""
+    def measure(cls, rows: DataFrame, key: str, time: str, threshold: Threshold) -> TimeSlices:
+        """Find the hot keys and where to cut them."""
         spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(setting[0], str(setting[1])))
-        share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        per_second = (
-            rows.select(key, time)
-            .dropna()
-            .sample(share, seed=0)
-            .groupBy(F.col(key).alias("key"), epoch_seconds(time).alias("second"))
-            .agg((F.count("*") / share).alias("rows"))
-        )
-        per_key = per_second.groupBy("key").agg(
-            F.sum("rows").alias("rows"),
-            F.max("rows").alias("peak"),
-            F.percentile_approx("second", [0.05, 0.95], 100).alias("span"),
-        )
-        hot = per_key.where(F.col("rows") >= hot_rows)
-        found = hot.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS).collect()
-        if not found:
+        hot_rows = int(spark.conf.get(threshold.setting, str(threshold.default)))
+        hot_keys = _hot_keys(rows.select(key, time).toDF("key", "time").dropna(), hot_rows)
+        if not hot_keys:
             return cls()
-        cuts = [dict(zip(_CUT_COLUMNS, (row.key, *_cut(row.rows, *row.span)))) for row in found]
-        return cls(
-            spark.createDataFrame(pa.Table.from_pylist(cuts)),
-            any(row.peak >= hot_rows for row in found),
-        )
+        cuts = pa.Table.from_pylist([dict(zip(_CUT_COLUMNS, hot.cut())) for hot in hot_keys])
+        return cls(spark.createDataFrame(cuts), any(hot.piles_up(hot_rows) for hot in hot_keys))
 
     @property
     def any_hot(self) -> bool:
@@ -83,7 +78,7 @@ class TimeSlices:
     def assign_in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Like ``assign``, for rows sorted by a time and further columns, nulls last.
 
-        If rows pile up in one second, hot keys are cut along the whole order instead.
+        If rows pile up, hot keys are cut along that whole order instead, which costs a shuffle.
         """
         sliced = self.assign(rows, key, order[0])
         if not self.piled_up:
@@ -127,11 +122,52 @@ class TimeSlices:
         return rows.join(F.broadcast(self.cuts), F.col(key) == F.col("_hot_key"), "left")
 
 
-def _cut(rows: float, early: int, late: int) -> tuple[int, int, int]:
-    """Origin, width and number of slices that cover a span and as much again on either side."""
-    count = math.isqrt(int(rows)) + 1
-    width = (late - early) // count + 1
-    return early - count * width, width, 3 * count
+class _HotKey(NamedTuple):
+    """Estimates for one key: its rows, those of its busiest second, and percentiles of its time."""
+
+    key: str | int
+    rows: float
+    peak: float
+    percentiles: list[int]
+
+    @property
+    def slices(self) -> int:
+        return math.isqrt(int(self.rows)) + 1
+
+    @property
+    def width(self) -> int:
+        return (self.percentiles[-1] - self.percentiles[0]) // self.slices + 1
+
+    def cut(self) -> tuple:
+        """Slices over the bulk of the key's time, and as many again before and after it."""
+        return self.key, self.percentiles[0] - self.slices * self.width, self.width, 3 * self.slices
+
+    def piles_up(self, hot_rows: int) -> bool:
+        steps_in_one_slice = max(Counter(time // self.width for time in self.percentiles).values())
+        by_share = (steps_in_one_slice - 1) / _PERCENTILE_STEPS * self.rows
+        # A low peak is sampling noise, but a high one may last for a whole slice.
+        by_peak = self.peak * self.width if 10 * self.peak >= hot_rows else 0
+        return max(by_share, by_peak) >= max(hot_rows, _TOLERATED_GROWTH * self.slices)
+
+
+def _hot_keys(rows: DataFrame, hot_rows: int) -> list[_HotKey]:
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    ranks = ", ".join(str(step / _PERCENTILE_STEPS) for step in range(1, _PERCENTILE_STEPS))
+    heaviest = (
+        rows.sample(share, seed=0)
+        .groupBy("key", epoch_seconds("time").alias("second"))
+        .agg((F.count("*") / share).alias("rows"))
+        .groupBy("key")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("rows").alias("peak"),
+            F.expr(f"percentile_approx(second, array({ranks}), 100)").alias("percentiles"),
+        )
+        .where(F.col("rows") >= hot_rows)
+        .orderBy(F.desc("rows"))
+        .limit(_MOST_HOT_KEYS)
+    )
+    return [_HotKey(*row) for row in heaviest.collect()]
 
 
 def _slice_at(time: str) -> Column:

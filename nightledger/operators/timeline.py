@@ -44,7 +44,8 @@ class Timeline:
             precedence(dimension).alias("row"),
         )
         spans = spans.where(F.col(_KEY).isNotNull())
-        slices = TimeSlices.measure(spans, _KEY, _FROM, HOT_VERSIONS)
+        bounds = spans.selectExpr(_KEY, f"explode(array({_FROM}, {_UNTIL})) AS bound")
+        slices = TimeSlices.measure(bounds, _KEY, "bound", HOT_VERSIONS)
         spans = slices.spread(spans, _KEY, _FROM, _UNTIL)
         if slices.any_hot:
             # Copies, and all rows that span a whole slice, shrink to the one that prevails.
@@ -167,6 +168,6 @@ def _prevailing_periods(spans: DataFrame) -> DataFrame:
         spans.groupBy(_KEY, SLICE)
         .agg(by_precedence.alias("spans"))
         .withColumn("cuts", F.sort_array(F.array_distinct(bounds)))
-        .select("*", F.posexplode("cuts").alias("place", _FROM))
+        .select("*", F.posexplode_outer("cuts").alias("place", _FROM))
         .select(_KEY, SLICE, _FROM, F.inline(F.array(piece)))
     )

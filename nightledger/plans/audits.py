@@ -39,7 +39,7 @@ def source_change_audit(spark: SparkSession, location: Location) -> DataFrame:
         return F.struct(
             F.lit(name).alias("column_name"),
             transition.alias("transition"),
-            change_is_noticed(dimension, name, old, new).alias("detected"),
+            change_is_noticed(dimension, name, f"values.{name}", name).alias("detected"),
         )
 
     def differences(dimension: Dimension) -> DataFrame:

@@ -126,8 +126,7 @@ def _load(step: Step, backlog: _Backlog, night: date) -> None:
     changes = backlog.terminal_changes.where(F.col("effective_from") == moment(night))
     opened = changes.withColumn("effective_to", moment(OPEN_END))
     step.replace(TERMINALS.history, apply_changes(step.read(TERMINALS.history), opened, TERMINALS))
-    origin = ("file_name", "line_no", "file_date")
-    step.append("fact_transactions", backlog.transactions.where(tonight).drop(*origin))
-    step.append("fact_blacklist", backlog.listings.where(tonight).drop(*origin))
+    step.append("fact_transactions", backlog.transactions.where(tonight))
+    step.append("fact_blacklist", backlog.listings.where(tonight))
     step.append("quarantine", backlog.rejected.where(F.col("file_name").isin(names)))
     record_consumed(step, [night], *FILE_KINDS)

@@ -42,12 +42,13 @@ def nightly_restart(
             step.wait(ACCOUNTS.history)
             raise PlannedStop(step.name)
 
-    warehouse.before_write = stop_before_account_mark
+    doomed = warehouse.reopened()
+    doomed.before_write = stop_before_account_mark
     with suppress(PlannedStop):
-        nightly_run(spark, warehouse, file_date)
+        nightly_run(spark, doomed, file_date)
     for _ in range(2):
-        nightly_run(spark, warehouse.root, file_date)
-    return table_counts(spark, warehouse.root)
+        nightly_run(spark, warehouse.reopened(), file_date)
+    return table_counts(spark, warehouse.reopened())
 
 
 def inbox_consume_once(
@@ -67,8 +68,8 @@ def inbox_consume_once(
     on_time = due & (F.col("file_name") != late_file)
     early_inbox = {table: rows.where(on_time) for table, rows in inbox.items()}
     for run_no, seen in enumerate((early_inbox, inbox, inbox), start=1):
-        land_complete_nights(spark, warehouse.attach(**seen), run_no)
-    return warehouse.read("landing_ledger")
+        land_complete_nights(spark, warehouse.reopened().attach(**seen), run_no)
+    return warehouse.reopened().read("landing_ledger")
 
 
 def table_counts(spark: SparkSession, location: Location) -> DataFrame:

@@ -46,8 +46,7 @@ def append_report(
 
     def append(rule: Rule) -> None:
         if not step.warehouse.has_finished(_rule_step(rule, report_date)):
-            findings = rule(step, transactions)
-            step.append("fraud_report", findings.withColumn("report_dt", day(report_date)))
+            _append_findings(step, rule(step, transactions), report_date)
 
     concurrently(step.spark, *(partial(append, rule) for rule in rules))
 
@@ -110,7 +109,7 @@ def fraud_report_increment(spark: SparkSession, location: Location) -> DataFrame
         step.replace("fraud_report_increment", _added_findings(step, holders))
         if loaded := sheet_dates + file_dates:
             added = repeat_rows(step.read("fraud_report_increment"), "added_rows")
-            step.append("fraud_report", added.withColumn("report_dt", day(max(loaded))))
+            _append_findings(step, added, max(loaded))
     return warehouse.read("fraud_report_increment")
 
 
@@ -126,6 +125,11 @@ def fraud_city_hop_as_of(spark: SparkSession, location: Location) -> DataFrame:
     return city_hops.as_of_findings(warehouse, warehouse.read("fact_transactions"))
 
 
+def _append_findings(step: Step, findings: DataFrame, report_date: date) -> None:
+    dated = findings.withColumn("report_dt", day(report_date))
+    step.append("fraud_report", dated, days=[report_date])
+
+
 def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
     """The findings that the transactions and listings loaded in this step add."""
     findings = partial(documents.nightly_findings, terminals=step.read("terminals_hist"))
@@ -147,12 +151,11 @@ def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
 
 def _report_rule(warehouse: Warehouse, rule: Rule, report_date: date) -> DataFrame:
     """One rule's rows of a night's report, appended first if the report does not have them."""
-    event_types = NIGHTLY_RULES[rule]
     if not warehouse.has_finished(report_step(report_date)):
         facts = warehouse.read("fact_transactions")
         warehouse.run_once(_rule_step(rule, report_date), append_report, facts, report_date, [rule])
-    of_that_night = warehouse.read("fraud_report").where(F.col("report_dt") == day(report_date))
-    return of_that_night.where(F.col("event_type").isin(*event_types))
+    report = warehouse.read("fraud_report", [report_date])
+    return report.where(F.col("event_type").isin(*NIGHTLY_RULES[rule]))
 
 
 def _rule_step(rule: Rule, report_date: date) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.amounts import total
 from nightledger.functions.times import day, day_of
 from nightledger.model import TERMINALS, TRANSACTION_COLUMNS, TRANSACTION_VALUES
-from nightledger.operators.facts import first_deliveries, judge_transactions
+from nightledger.operators.facts import first_deliveries, judge_transactions, split_by_repeats
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import snapshot_steps
 from nightledger.session import materialize
@@ -173,14 +173,10 @@ def resent_transaction_conflicts(spark: SparkSession, location: Location) -> Dat
     """
     warehouse = Warehouse.open(spark, location)
     lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
-    pool = warehouse.read("fact_transactions").unionByName(lines.select(*TRANSACTION_COLUMNS))
-    # Most ids come once. Finding the others by id alone keeps whole rows out of the shuffle.
-    repeated = pool.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
-    variants = (
-        lookup(pool, materialize(repeated), "transaction_id", "left_semi")
-        .groupBy(*TRANSACTION_COLUMNS)
-        .count()
-    )
+    delivered = materialize(lines.select(*TRANSACTION_COLUMNS))
+    pool = warehouse.read("fact_transactions").unionByName(delivered)
+    _, repeated = split_by_repeats(pool.where(F.col("transaction_id").isNotNull()))
+    variants = repeated.groupBy(*TRANSACTION_COLUMNS).count()
     # Inside a struct, a null takes part in min and max like any other value.
     differing = [
         F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in TRANSACTION_VALUES

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.amounts import total
 from nightledger.functions.times import day, day_of
 from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_VALUES
-from nightledger.operators.facts import new_listings, new_transactions
+from nightledger.operators.facts import new_listings, new_transactions, split_by_repeats
 from nightledger.operators.joins import union_all
 from nightledger.session import concurrently, materialize
 from nightledger.sources.inbox import (
@@ -32,7 +32,7 @@ def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
     """Append the new passports of these dates' sheets and quarantine their bad rows."""
     entries = parse_blacklist(rows_of(step, BLACKLIST_FILES, dates))
     added = new_listings(entries.good, step.read("fact_blacklist"))
-    step.append("fact_blacklist", added.select("passport_num", "entry_dt"))
+    step.append("fact_blacklist", added)
     step.append("quarantine", entries.rejected)
 
 
@@ -41,7 +41,7 @@ def merge_transactions(step: Step, dates: Sequence[date]) -> None:
     lines = parse_transactions(rows_of(step, TRANSACTION_FILES, dates))
     step.append("quarantine", lines.rejected)
     added = new_transactions(lines.good, step.read("fact_transactions"))
-    step.append("fact_transactions", added.select(*TRANSACTION_COLUMNS))
+    step.append("fact_transactions", added)
 
 
 def merge_pending(step: Step, kind: FileKind) -> list[date]:
@@ -86,22 +86,21 @@ def upsert_transaction_corrections(spark: SparkSession, location: Location) -> D
     facts = warehouse.read("fact_transactions")
     has_id = F.col("transaction_id").isNotNull()
     values = F.struct(*TRANSACTION_VALUES)
-    delivery = F.struct("file_date", "line_no", values.alias("values"))
-    candidates = union_all(
-        [
-            facts.where(has_id).select("transaction_id", values.alias("stored")),
-            lines.good.select("transaction_id", delivery.alias("delivery")),
-        ]
-    )
-    stored, latest = F.col("stored"), F.col("latest")
-    outcome = (
-        F.when(stored.isNull(), "inserted").when(latest != stored, "updated").otherwise("kept")
+    # In this pool, stored rows are the ones without a file date.
+    single, repeated = split_by_repeats(union_all([facts.where(has_id), materialize(lines.good)]))
+    as_they_are = single.selectExpr(
+        *TRANSACTION_COLUMNS, "if(file_date IS NULL, 'kept', 'inserted') AS outcome"
     )
+    outcome = """CASE WHEN stored IS NULL THEN 'inserted'
+        WHEN latest.values <> stored THEN 'updated' ELSE 'kept' END AS outcome"""
     corrected = (
-        candidates.groupBy("transaction_id")
-        .agg(F.max("stored").alias("stored"), F.max("delivery").alias("delivery"))
-        .withColumn("latest", F.coalesce("delivery.values", stored))
-        .select("transaction_id", "latest.*", outcome.alias("outcome"))
+        repeated.groupBy("transaction_id")
+        .agg(
+            F.max(F.when(F.col("file_date").isNull(), values)).alias("stored"),
+            F.max(F.struct("file_date", "line_no", values.alias("values"))).alias("latest"),
+        )
+        .selectExpr("transaction_id", "latest.values.*", outcome)
+        .unionByName(as_they_are)
     )
     stored_without_id = facts.where(~has_id).select(
         F.lit("missing_id").alias("reason"), F.to_json(values).alias("content")

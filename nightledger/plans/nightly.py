@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nightledger.functions.times import day
 from nightledger.model import BANK_DIMENSIONS, TERMINALS
 from nightledger.plans.fraud import append_report, report_step
 from nightledger.plans.loads import merge_blacklist, merge_transactions
@@ -47,7 +45,7 @@ def nightly_run(
         transactions = warehouse.read("fact_transactions")
         warehouse.run_once(report_step(file_date), append_report, transactions, file_date)
         warehouse.run_once(last_step, record_consumed, [file_date], *pending)
-    return warehouse.read("fraud_report").where(F.col("report_dt") == day(file_date))
+    return warehouse.read("fraud_report", [file_date])
 
 
 def nightly_first_run(

@@ -18,6 +18,7 @@ from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nightledger.functions.times import day_of
 from nightledger.model import INPUT_TABLES, SCHEMAS, STORED_TABLES
@@ -107,6 +108,12 @@ class Warehouse(Tables):
             return cls(spark, path, entry)
         return cls(spark, scratch_folder(spark, "warehouse"), _first_entry(path, adopt=True))
 
+    def reopened(self) -> Warehouse:
+        """The warehouse as a new run would find it, knowing only what is stored."""
+        return Warehouse(self.spark, self.root, self.journal.latest() or self._entry).attach(
+            **self._attached
+        )
+
     def without_adopted_tables(self) -> Warehouse:
         """Start from nothing instead of the data folder's state, unless work has begun."""
         if self._entry["number"] == 0:
@@ -187,14 +194,18 @@ class Step(Tables):
     def append(
         self, table: str, rows: DataFrame, by_day: str | None = None, days: Iterable[date] = ()
     ) -> None:
-        """Add rows to a table, creating it if need be.
+        """Add rows to a table, in its own columns and types; a new table takes those of the rows.
 
         For reading by day later, either name the ``days`` that the rows fall on, or give a date or
         time column as ``by_day`` to get one folder per day, which ``replace_days`` needs.
         """
         if self.warehouse.before_write:
             self.warehouse.before_write(self, table)
-        self._tables.setdefault(table, _empty_table(rows.schema.toDDL()))
+        own_schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        state = self._tables.setdefault(table, _empty_table(own_schema))
+        if state["schema"] != own_schema:
+            schema = StructType.fromDDL(state["schema"])
+            rows = rows.select(schema.names).to(schema)
         write = inheritable_thread_target(self.spark)(self._write)
         started = self._pool.submit(write, table, rows, by_day, sorted(map(str, days)))
         self._writes.setdefault(table, []).append(started)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
-from nightledger.functions.times import MINUTE, day_of, hour_start, seconds
+from nightledger.functions.times import MINUTE, hour_start, moment, seconds
 from nightledger.model import SCHEMAS
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import session_bucket, with_session_start
 from nightledger.operators.slices import TimeSlices
 from nightledger.rules.operations import card_operations, card_slices, rejected, succeeded
-from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Step, Warehouse
 from nightledger.streaming.feeds import Feed, transaction_feed
 from nightledger.streaming.runner import days_in, recall, remember, run_stream
 
 SESSION_GAP = 30 * MINUTE
 
+_SESSION = (
+    "card_num string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "transactions bigint, rejects bigint"
+)
+
 
 def stream_terminal_hourly(
     spark: SparkSession, location: Location, feed: Feed | None = None
@@ -63,65 +70,86 @@ def stream_card_sessions(
 ) -> DataFrame:
     """Keep each card's bursts of activity current, and return them.
 
-    A pause of more than 30 minutes ends a session, and equal rows count once. A batch reopens the
-    sessions that its rows may extend or join and rebuilds those from the operations seen so far.
+    A pause of more than 30 minutes ends a session, and equal rows count once. Beside the sessions
+    lie their visits, one row per session and terminal. A batch merges its rows with the visits of
+    the sessions they reach, so even a session that never ends is not recounted.
     ``feed`` streams transactions.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.declare(
         session_operations=SCHEMAS["fact_transactions"],
-        card_sessions="card_num string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-        "transactions bigint, rejects bigint, terminals bigint",
+        session_visits=f"{_SESSION}, terminal string",
+        card_sessions=f"{_SESSION}, terminals bigint",
     )
-
-    def regroup(step: Step, batch: DataFrame) -> None:
-        arrivals, days = remember(step, "session_operations", card_operations(batch))
-        reach = arrivals.groupBy("card_num").agg(
-            (F.min("transaction_date") - seconds(SESSION_GAP)).alias("reach_from"),
-            (F.max("transaction_date") + seconds(SESSION_GAP)).alias("reach_to"),
-        )
-        reached = F.expr("ended_at >= reach_from AND started_at <= reach_to")
-        spans = materialize(
-            lookup(step.read("card_sessions"), reach, "card_num", "left_semi", reached)
-            .groupBy("card_num")
-            .agg(F.min("started_at").alias("span_from"), F.max("ended_at").alias("span_to"))
-        )
-        every_day = F.explode(F.sequence(day_of("span_from"), day_of("span_to"))).alias("day")
-        reopened_days = days_in(spans.select(every_day), "day")
-        earlier = recall(warehouse, "session_operations", reopened_days)
-        in_span = F.expr("transaction_date BETWEEN span_from AND span_to")
-        operations = lookup(earlier, spans, "card_num", "left_semi", in_span).unionByName(arrivals)
-        rebuilt = card_sessions(operations, card_slices(earlier.unionByName(arrivals)))
-
-        days |= reopened_days
-        others = lookup(step.read("card_sessions", days), reach, "card_num", "left_anti", reached)
-        step.replace_days("card_sessions", rebuilt.unionByName(others), "started_at", days)
-
-    run_stream(warehouse, "card_sessions", feed or transaction_feed(warehouse), regroup)
+    run_stream(warehouse, "card_sessions", feed or transaction_feed(warehouse), _merge_sessions)
     return warehouse.read("card_sessions")
 
 
-def card_sessions(operations: DataFrame, slices: TimeSlices) -> DataFrame:
-    """The sessions among card operations.
+def _merge_sessions(step: Step, batch: DataFrame) -> None:
+    arrivals, days = remember(step, "session_operations", card_operations(batch))
+    if not days:
+        return
+    fresh = arrivals.subtract(recall(step.warehouse, "session_operations", days)).select(
+        "card_num",
+        F.col("transaction_date").alias("started_at"),
+        F.col("transaction_date").alias("ended_at"),
+        F.lit(1).alias("transactions"),
+        F.when(rejected(), 1).otherwise(0).alias("rejects"),
+        "terminal",
+    )
+    reopened = _sessions_in_reach(step.read("card_sessions"), arrivals, min(days))
+    days |= days_in(reopened, "started_at")
+
+    session, stored = ["card_num", "started_at"], step.read("session_visits", days)
+    old_visits = lookup(stored.drop("ended_at"), reopened, session, "inner")
+    times = union_all([arrivals, stored.withColumnRenamed("started_at", "transaction_date")])
+    visits = _merged_visits(fresh.unionByName(old_visits), card_slices(times))
+    untouched = lookup(stored, reopened.select(session), session, "left_anti")
+    step.replace_days("session_visits", visits.unionByName(untouched), "started_at", days)
+
+    terminals = F.count("terminal").alias("terminals")
+    sessions = step.read("session_visits", days).groupBy(session).agg(*_tallies(), terminals)
+    step.replace_days("card_sessions", sessions, "started_at", days)
+
+
+def _sessions_in_reach(sessions: DataFrame, arrivals: DataFrame, first_day: date) -> DataFrame:
+    """The stored sessions that the arrivals of their card may extend or join."""
+    gap = seconds(SESSION_GAP)
+    reach = arrivals.groupBy("card_num").agg(
+        (F.min("transaction_date") - gap).alias("reach_from"),
+        (F.max("transaction_date") + gap).alias("reach_to"),
+    )
+    recent = sessions.where(F.col("ended_at") >= moment(first_day) - gap)
+    reached = F.expr("ended_at >= reach_from AND started_at <= reach_to")
+    return lookup(recent, reach, "card_num", "left_semi", reached).select(
+        "card_num", "started_at", "ended_at"
+    )
+
+
+def _merged_visits(visits: DataFrame, slices: TimeSlices) -> DataFrame:
+    """Regroup visits by the sessions that they form together.
 
-    Ordinary cards take one shuffle in all. Of a hot card only one summary per half hour is put in
-    order, and its rows then look up their session.
+    Of a hot card only one summary per half hour is put in order; its rows look their session up.
     """
-    time, bucket = "transaction_date", ["card_num", "bucket"]
-    ordinary, hot = slices.split(operations, "card_num")
-    ordinary = ordinary.repartition("card_num").distinct()
-    labelled = [with_session_start(ordinary, "card_num", time, time, SESSION_GAP)]
+    in_sessions = partial(
+        with_session_start, key="card_num", first="started_at", last="ended_at", gap=SESSION_GAP
+    )
+    ordinary, hot = slices.split(visits, "card_num")
+    labelled = [in_sessions(ordinary)]
     if hot is not None:
-        hot = hot.withColumn("bucket", session_bucket(time, SESSION_GAP))
-        buckets = hot.groupBy(bucket).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        starts = with_session_start(buckets, "card_num", "first", "last", SESSION_GAP)
-        labelled.append(lookup(hot.distinct(), starts, bucket))
-    return union_all(
-        rows.groupBy("card_num", F.col("session_start").alias("started_at")).agg(
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("transactions"),
-            F.count_if(rejected()).alias("rejects"),
-            F.count_distinct("terminal").alias("terminals"),
+        bucket = ["card_num", "bucket"]
+        hot = hot.withColumn("bucket", session_bucket("started_at", SESSION_GAP))
+        buckets = hot.groupBy(bucket).agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
         )
-        for rows in labelled
-    )
+        labelled.append(lookup(hot, in_sessions(buckets).select(*bucket, "session_start"), bucket))
+    visit = ["card_num", F.col("session_start").alias("started_at"), "terminal"]
+    return union_all(rows.groupBy(*visit).agg(*_tallies()) for rows in labelled)
+
+
+def _tallies() -> list[Column]:
+    return [
+        F.max("ended_at").alias("ended_at"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("rejects").alias("rejects"),
+    ]

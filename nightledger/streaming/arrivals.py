@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.functions.versions import with_printable_end
-from nightledger.model import SCHEMAS, TERMINALS, TRANSACTION_COLUMNS
+from nightledger.model import SCHEMAS, TERMINALS
 from nightledger.operators.facts import first_deliveries
 from nightledger.operators.sync import apply_changes, changes_from_snapshots
 from nightledger.session import materialize
@@ -32,8 +32,7 @@ def stream_load_transactions(
         step.append("quarantine", lines.rejected)
         unknown = first_deliveries(lines.good, step.read("fact_transactions"))
         step.append("streamed_transactions", unknown)
-        inserted = step.written("streamed_transactions")
-        step.append("fact_transactions", inserted.select(*TRANSACTION_COLUMNS))
+        step.append("fact_transactions", step.written("streamed_transactions"))
 
     feed = text_file_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_lines")
     run_stream(warehouse, "load_transactions", feed, insert)

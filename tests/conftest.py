@@ -42,7 +42,7 @@ def tangled_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="class")
 def everything_is_hot(spark):
     """Cut even small keys into slices, to take the paths that only huge keys take otherwise."""
-    with settings(spark, {HOT_OPERATIONS[0]: "20", HOT_VERSIONS[0]: "4"}):
+    with settings(spark, {HOT_OPERATIONS.setting: "20", HOT_VERSIONS.setting: "4"}):
         yield
 
 

@@ -19,9 +19,8 @@ from nightledger.operators.similarity import near_pairs
 from nightledger.operators.slices import HOT_OPERATIONS, HOT_VERSIONS, TimeSlices
 from nightledger.operators.timeline import Timeline
 from nightledger.plans.networks import similar_clients
-from tests.compare import rows_of
+from tests.compare import rows_of, run_sql
 from tests.tables import OPEN, at, frame, settings
-from tests.tangled_bank import tangled_bank
 
 
 def second(number: int):
@@ -53,7 +52,7 @@ def test_timeline_settles_nested_and_crossing_versions(spark, hot_versions):
         winner = max(covering, key=lambda row: (row[2], row), default=None)
         return winner[1] if winner and winner[4] == "N" else None
 
-    with settings(spark, {HOT_VERSIONS[0]: hot_versions}):
+    with settings(spark, {HOT_VERSIONS.setting: hot_versions}):
         timeline = Timeline.of(frame(spark, "cards_hist", history), CARDS, account="account")
     assert timeline.slices.any_hot == (hot_versions == "5")
     joined = timeline.join(frame(spark, "card string, time timestamp_ntz", probes), "card", "time")
@@ -74,7 +73,7 @@ def test_neighbours_are_found_across_sparse_and_crowded_slices(spark, piled_up):
             expected[*row, *(line.get(place + offset, [None])[-1] for offset in offsets)] += 1
 
     table = frame(spark, "key string, time timestamp_ntz, value bigint", rows)
-    with settings(spark, {HOT_OPERATIONS[0]: "10"}):
+    with settings(spark, {HOT_OPERATIONS.setting: "10"}):
         slices = TimeSlices.measure(table, "key", "time", HOT_OPERATIONS)
     assert slices.any_hot and slices.piled_up
     neighbours = {f"near_{abs(offset)}": ("value", offset) for offset in offsets}
@@ -110,13 +109,15 @@ def test_near_pairs_misses_nothing(spark):
     }
 
 
-def test_similar_clients_equals_comparing_everyone(spark, tangled_dir):
-    tables = tangled_bank(seed=1)
-    listed = {passport for passport, _ in tables["fact_blacklist"] if passport}
+@pytest.mark.parametrize("folder", ["tangled_dir", "sample_dir"])
+def test_similar_clients_equals_comparing_everyone(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    listed = {row[0] for row in rows_of(run_sql(data_dir, "FROM fact_blacklist")) if row[0]}
+    clients = rows_of(run_sql(data_dir, "FROM bank_clients"))
     people = [
         (key, born, " ".join(f"{last} {first} {middle or ''}".lower().split()), passport in listed)
-        for key, last, first, middle, born, passport, *_ in tables["bank_clients"]
-        if last and first and born
+        for key, last, first, middle, born, passport, *_ in clients
+        if None not in (last, first, born)
     ]
     expected = {
         (a[0], b[0], distance, a[3] != b[3]): 1
@@ -124,7 +125,7 @@ def test_similar_clients_equals_comparing_everyone(spark, tangled_dir):
         if a[1] == b[1] and (distance := edit_distance(a[2], b[2])) <= 2
     }
     assert {distance for _, _, distance, _ in expected} == {0, 1, 2}
-    assert rows_of(similar_clients(spark, tangled_dir)) == expected
+    assert rows_of(similar_clients(spark, data_dir)) == expected
 
 
 class TestGraphs:

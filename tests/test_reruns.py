@@ -14,9 +14,9 @@ from nightledger.plans.refreshes_sql import ADVANCED_MARKS
 from nightledger.sources.inbox import FILE_KINDS, MissingFilesError
 from nightledger.sources.parsing_sql import in_stages
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import OPEN, at, deliver, sheet, text_file, transaction, write_tables
+from tests.tables import OPEN, at, deliver, frame, sheet, text_file, transaction, write_tables
 
-NIGHT = date(2024, 3, 1)
+NIGHT, NEXT_NIGHT = date(2024, 3, 1), date(2024, 3, 2)
 
 REPEATABLE_JOBS = [
     loads.load_blacklist,
@@ -75,6 +75,37 @@ def test_a_restarted_night_leaves_every_table_as_an_undisturbed_one(spark, sampl
     assert quarantined and quarantined <= {name for name, _ in consumed}
 
 
+def test_marks_and_histories_carry_over_to_the_next_night(spark, tmp_path):
+    names = [[kind.file_name(night) for kind in FILE_KINDS] for night in (NIGHT, NEXT_NIGHT)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        inbox_lines=[line for name, *_ in names for line in text_file(name, "1;;;;;;")],
+        inbox_sheets=[row for _, *sheets in names for name in sheets for row in sheet(name)],
+    )
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), data_dir, adopt=False)
+    old, update, later = at("2020-01-01"), at("2024-03-01 10:00"), at("2024-03-02 10:00")
+    # The young account was created after the latest update, so the second night reads it again.
+    unchanged = [("idle", None, 1, old, None), ("young", None, 1, at("2024-03-01 11:00"), None)]
+    for night, moving in ((NIGHT, (1, old, update)), (NEXT_NIGHT, (2, old, later))):
+        accounts = frame(spark, "bank_accounts", [*unchanged, ("moving", None, *moving)])
+        nightly.nightly_run(spark, warehouse.attach(bank_accounts=accounts), night)
+
+    assert sorted(rows_of(warehouse.read("accounts_hist").drop("valid_to")).elements()) == [
+        ("idle", 1, old, at("2024-03-03 00:46:59"), "N"),
+        ("idle", 1, at("2024-03-03 00:47"), OPEN, "Y"),
+        ("moving", 1, old, at("2024-03-02 09:59:59"), "N"),
+        ("moving", 2, later, OPEN, "N"),
+        ("young", 1, at("2024-03-01 11:00"), OPEN, "N"),
+    ]
+    assert dict(warehouse.read("load_marks").drop("schema_name").collect()) == {
+        "ACCOUNTS": later,
+        "CARDS": at("1800-01-01"),
+        "CLIENTS": at("1800-01-01"),
+        "TERMINALS": at("2024-03-02"),
+    }
+    assert warehouse.read("fact_transactions").count() == 1
+
+
 def test_a_night_does_not_repeat_what_single_jobs_have_loaded(spark, sample_dir, tmp_path):
     root = Warehouse.create(spark, str(tmp_path), sample_dir).root
     blacklist, terminals = loads.load_blacklist(spark, root), syncs.sync_terminals(spark, root)

@@ -29,15 +29,18 @@ def by_file(rows):
     return [list(batch) for _, batch in groupby(sorted(rows, key=night), night)]
 
 
+PER_CARD_STREAMS = [
+    (alerts.stream_city_hop, alerts_sql.HOP_ALERTS, "fact_transactions", in_thirds),
+    (activity.stream_card_sessions, activity_sql.CARD_SESSIONS, "fact_transactions", in_thirds),
+]
 STREAMS = [
     (arrivals.stream_load_transactions, arrivals_sql.INSERTED_TRANSACTIONS, "inbox_lines", by_file),
     (arrivals.stream_terminal_history, arrivals_sql.TERMINAL_HISTORY, "inbox_sheets", by_file),
     (arrivals.stream_terminal_history, arrivals_sql.TERMINAL_HISTORY, "inbox_sheets", in_thirds),
     (alerts.stream_blacklist_rescreen, alerts_sql.NEWLY_LISTED_CLIENTS, "inbox_sheets", in_thirds),
     (alerts.stream_document_alerts, alerts_sql.DOCUMENT_ALERTS, "fact_transactions", in_thirds),
-    (alerts.stream_city_hop, alerts_sql.HOP_ALERTS, "fact_transactions", in_thirds),
     (activity.stream_terminal_hourly, activity_sql.TERMINAL_HOURS, "fact_transactions", in_thirds),
-    (activity.stream_card_sessions, activity_sql.CARD_SESSIONS, "fact_transactions", in_thirds),
+    *PER_CARD_STREAMS,
 ]
 
 
@@ -72,6 +75,14 @@ class TestBatchBoundaries:
         assert_matches_sql(result, data_dir, sql=case[1])
 
 
+@pytest.mark.usefixtures("everything_is_hot")
+class TestBatchBoundariesOfHotCards:
+    @pytest.mark.parametrize("case", PER_CARD_STREAMS, ids=lambda case: case[0].__name__)
+    def test_three_runs_leave_what_one_would(self, case, after_three_runs):
+        result, data_dir = after_three_runs[case].result()
+        assert_matches_sql(result, data_dir, sql=case[1])
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_batch_takes_effect_once_wherever_the_crash_comes(spark, tmp_path, after_commit):
     rows = [transaction("1", "2024-01-01")]

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nightledger import Warehouse
@@ -41,6 +42,16 @@ def test_writes_stay_hidden_until_the_step_ends(spark, warehouse):
     assert reopened.has_finished("first")
 
 
+def test_appended_rows_are_fitted_to_the_table_or_refused(spark, warehouse):
+    with warehouse.step() as step:
+        loose = spark.sql("SELECT 'extra' AS note, NULL AS entry_dt, 'new' AS passport_num")
+        step.append("fact_blacklist", loose)
+        with pytest.raises(AnalysisException, match="entry_dt"):
+            step.append("fact_blacklist", loose.drop("entry_dt"))
+    as_stored = spark.read.parquet(warehouse.folders("fact_blacklist")[-1])
+    assert as_stored.dtypes == [("passport_num", "string"), ("entry_dt", "date")]
+
+
 def test_one_failed_write_voids_the_whole_step(spark, warehouse):
     failing = spark.range(1).select(F.raise_error("out of order").cast("int").alias("value"))
     with pytest.raises(Exception, match="out of order"), warehouse.step("broken") as step:
