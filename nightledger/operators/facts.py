@@ -37,8 +37,7 @@ def new_listings(entries: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def judge_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Good lines with ``is_new``. They are written out first, so that they are parsed only once."""
-    lines = materialize(lines)
+    """Good lines with ``is_new``. Like all lines given to this module, they should be staged."""
     return with_is_new(lines, _recent(facts, lines), _ID)
 
 
@@ -49,13 +48,13 @@ def new_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
 
 def first_deliveries(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per transaction id that is not stored: its first line, with that ``file_date``."""
-    firsts = materialize(
+    return (
         lines.where(F.col(_ID).isNotNull())
         .groupBy(_ID)
         .agg(F.min(F.struct("file_date", "line_no", *TRANSACTION_VALUES)).alias("first"))
+        .join(_recent(facts, lines).select(_ID).distinct(), _ID, "left_anti")
         .select(_ID, *(f"first.{name}" for name in (*TRANSACTION_VALUES, "file_date")))
     )
-    return firsts.join(_recent(facts, firsts).select(_ID).distinct(), _ID, "left_anti")
 
 
 def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from nightledger.operators.joins import lookup, union_all
 from nightledger.session import concurrently, materialize
 
-_EDGES_PER_PART = 100_000
-_FEWEST_EDGES_PER_TASK = 25_000
-_MOST_EDGES_PER_TASK = 2_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``high``, ``low``), where high > low, with its
@@ -104,52 +100,3 @@ def _relaxed(labels: DataFrame, strides: DataFrame) -> DataFrame:
         .agg(best.alias("best"), (~best.eqNullSafe(F.min("held"))).alias("improved"))
         .select("node", "best.*", "improved")
     )
-
-
-def spread_scores(edges: DataFrame, passes: int, restart: float) -> tuple[DataFrame, DataFrame]:
-    """Average scores back and forth over a two-sided graph; return the left and right scores.
-
-    ``edges`` are distinct pairs of ``left`` and ``right``, with the left node's ``prior``. In each
-    pass a right node takes the mean of its neighbours; then a left node takes ``restart`` times
-    its prior and the rest from the mean of its neighbours.
-
-    The edges are laid out once for each direction and stay there: only scores are shuffled.
-    """
-    edges = materialize(edges)
-    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
-    partitions = max(count // _MOST_EDGES_PER_TASK, min(count // _FEWEST_EDGES_PER_TASK, cores), 1)
-    by_left = _laid_out(edges, "left", "right", partitions)
-    by_right = _laid_out(edges, "right", "left", partitions)
-    with_restart = restart * F.max("prior") + (1 - restart) * F.avg("score")
-    try:
-        right = _scored(edges, "right", F.avg("prior"))
-        for _ in range(passes - 1):
-            left = _scored(_with_scores(by_right, right, "right"), "left", with_restart)
-            right = _scored(_with_scores(by_left, left, "left"), "right", F.avg("score"))
-            right = materialize(right)
-        left = materialize(_scored(_with_scores(by_right, right, "right"), "left", with_restart))
-    finally:
-        by_left.unpersist()
-        by_right.unpersist()
-    return left.drop("parts"), right.drop("parts")
-
-
-def _parts() -> Column:
-    return F.ceil(F.count("*") / _EDGES_PER_PART).alias("parts")
-
-
-def _laid_out(edges: DataFrame, side: str, other: str, partitions: int) -> DataFrame:
-    """The edges partitioned by one side, with a node of very many edges split into parts."""
-    parts = edges.groupBy(side).agg(_parts())
-    split = lookup(edges, parts, side, "inner").withColumn("part", F.pmod(F.hash(other), "parts"))
-    placed = split.drop("parts").repartition(partitions, side, "part")
-    return placed.sortWithinPartitions(side, "part").persist()
-
-
-def _with_scores(edges: DataFrame, scores: DataFrame, side: str) -> DataFrame:
-    per_part = scores.selectExpr(side, "score", "explode(sequence(0, parts - 1)) AS part")
-    return edges.join(per_part.hint("merge"), [side, "part"])
-
-
-def _scored(edges: DataFrame, side: str, score: Column) -> DataFrame:
-    return edges.groupBy(side).agg(score.alias("score"), _parts())

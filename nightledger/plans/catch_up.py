@@ -30,7 +30,7 @@ from nightledger.sources.inbox import (
     record_consumed,
     rows_of,
 )
-from nightledger.sources.parsing import parse_blacklist, parse_terminals, parse_transactions
+from nightledger.sources.parsing import parse_blacklist, parse_terminals, stage_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
 
 
@@ -70,11 +70,12 @@ def nightly_catch_up(
         with warehouse.step(rescan_step) as step:
             _load(step, backlog, night)
             transactions = step.read("fact_transactions")
+            published = step.read("fraud_findings").drop("report_dt")
             if warehouse.has_finished(rescan_step):
                 # Earlier verdicts stand. The extra day supplies each card's last city.
                 since = moment(earliest_effects.get(night, OPEN_END)) - seconds(DAY)
                 transactions = transactions.where(F.col("transaction_date") >= since)
-            published = step.read("fraud_findings").drop("report_dt")
+                published = published.where(F.col("event_dt") >= since)
             found = all_findings(step, transactions, holders).select(published.columns)
             unpublished = found.subtract(published)
             step.append("fraud_findings", unpublished.withColumn("report_dt", day(night)))
@@ -87,7 +88,7 @@ def _sync_sources(step: Step, file_date: date) -> None:
 
 
 def _stage(warehouse: Warehouse, nights: Sequence[date]) -> _Backlog:
-    lines = parse_transactions(rows_of(warehouse, TRANSACTION_FILES, nights))
+    lines = stage_transactions(rows_of(warehouse, TRANSACTION_FILES, nights))
     entries = parse_blacklist(rows_of(warehouse, BLACKLIST_FILES, nights))
     snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, nights))
     planned = _Backlog(

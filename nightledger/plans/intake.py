@@ -11,7 +11,6 @@ from nightledger.model import TERMINALS, TRANSACTION_COLUMNS, TRANSACTION_VALUES
 from nightledger.operators.facts import first_deliveries, judge_transactions, split_by_repeats
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import snapshot_steps
-from nightledger.session import materialize
 from nightledger.sources.inbox import (
     FILE_KINDS,
     TERMINAL_FILES,
@@ -21,7 +20,7 @@ from nightledger.sources.inbox import (
     pending_rows,
     rows_of,
 )
-from nightledger.sources.parsing import parse_terminals, parse_transactions
+from nightledger.sources.parsing import parse_terminals, parse_transactions, stage_transactions
 from nightledger.sources.warehouse import Location, Warehouse
 
 
@@ -136,7 +135,7 @@ def load_control_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Account for every line of every pending transaction file: rejected, known or inserted."""
     warehouse = Warehouse.open(spark, location)
     lines = pending_rows(warehouse, TRANSACTION_FILES)
-    good = parse_transactions(lines).good
+    good = stage_transactions(lines).good
     judged = judge_transactions(good, warehouse.read("fact_transactions"))
     is_data = (F.col("line_no") > 1) & (F.col("line") != "")
     tallies = union_all(
@@ -157,7 +156,7 @@ def load_control_totals(spark: SparkSession, location: Location) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Count new transactions by file date and days of delay, to size how far reports look back."""
     warehouse = Warehouse.open(spark, location)
-    lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
+    lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
     lag_days = F.datediff("file_date", day_of("transaction_date"))
     return (
         first_deliveries(lines, warehouse.read("fact_transactions"))
@@ -172,9 +171,8 @@ def resent_transaction_conflicts(spark: SparkSession, location: Location) -> Dat
     The insert-only load drops such a row if the id is known and doubles it if it is not.
     """
     warehouse = Warehouse.open(spark, location)
-    lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
-    delivered = materialize(lines.select(*TRANSACTION_COLUMNS))
-    pool = warehouse.read("fact_transactions").unionByName(delivered)
+    lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
+    pool = warehouse.read("fact_transactions").unionByName(lines.select(*TRANSACTION_COLUMNS))
     _, repeated = split_by_repeats(pool.where(F.col("transaction_id").isNotNull()))
     variants = repeated.groupBy(*TRANSACTION_COLUMNS).count()
     # Inside a struct, a null takes part in min and max like any other value.

@@ -24,7 +24,7 @@ from nightledger.sources.inbox import (
     record_consumed,
     rows_of,
 )
-from nightledger.sources.parsing import parse_blacklist, parse_transactions
+from nightledger.sources.parsing import parse_blacklist, stage_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
 
 
@@ -38,7 +38,7 @@ def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
 
 def merge_transactions(step: Step, dates: Sequence[date]) -> None:
     """Append the new transactions of these dates' files and quarantine their bad lines."""
-    lines = parse_transactions(rows_of(step, TRANSACTION_FILES, dates))
+    lines = stage_transactions(rows_of(step, TRANSACTION_FILES, dates))
     step.append("quarantine", lines.rejected)
     added = new_transactions(lines.good, step.read("fact_transactions"))
     step.append("fact_transactions", added)
@@ -82,12 +82,12 @@ def upsert_transaction_corrections(spark: SparkSession, location: Location) -> D
     greatest stands. Bad lines and rows without an id are quarantined in ``correction_rejects``.
     """
     warehouse = Warehouse.open(spark, location)
-    lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES), require_id=True)
+    lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES), require_id=True)
     facts = warehouse.read("fact_transactions")
     has_id = F.col("transaction_id").isNotNull()
     values = F.struct(*TRANSACTION_VALUES)
     # In this pool, stored rows are the ones without a file date.
-    single, repeated = split_by_repeats(union_all([facts.where(has_id), materialize(lines.good)]))
+    single, repeated = split_by_repeats(union_all([facts.where(has_id), lines.good]))
     as_they_are = single.selectExpr(
         *TRANSACTION_COLUMNS, "if(file_date IS NULL, 'kept', 'inserted') AS outcome"
     )
@@ -124,7 +124,7 @@ def restate_daily_totals(spark: SparkSession, location: Location) -> DataFrame:
         step.replace("daily_totals", _daily_totals(_as_totals(facts, added=0)))
 
     def totals_per_file() -> DataFrame:
-        lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
+        lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
         arrivals = _as_totals(new_transactions(lines, facts), added=1)
         return materialize(_daily_totals(arrivals, "file_date"))
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import comparable_name, full_name
-from nightledger.operators.graph import connected_components, nearest_sources, spread_scores
+from nightledger.operators.graph import connected_components, nearest_sources
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.similarity import near_pairs
+from nightledger.operators.spreading import spread_scores
 from nightledger.rules.holders import cards_of, with_listed
 from nightledger.session import materialize
 from nightledger.sources.warehouse import Location, Warehouse
@@ -60,7 +61,7 @@ def card_terminal_risk_spread(
 ) -> DataFrame:
     """Spread risk from the cards of listed holders over their terminals to other cards.
 
-    Scores lie between 0 and 1; see ``operators.graph.spread_scores``.
+    Scores lie between 0 and 1; see ``operators.spreading``.
     """
     warehouse = Warehouse.open(spark, location)
     listed = with_listed(warehouse.read("bank_clients"), warehouse.read("fact_blacklist"))

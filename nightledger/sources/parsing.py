@@ -13,6 +13,7 @@ from nightledger.functions.text import cell
 from nightledger.functions.times import parse_date, parse_timestamp
 from nightledger.model import TERMINALS, TRANSACTION_COLUMNS
 from nightledger.operators.joins import lookup
+from nightledger.session import materialize
 
 FIELD_SEPARATOR = ";"
 
@@ -33,36 +34,12 @@ def parse_transactions(lines: DataFrame, require_id: bool = False) -> Parsed:
     Good rows keep ``file_name``, ``line_no`` and ``file_date``. A line is rejected for the first
     of ``field_count``, ``date``, ``amount`` and, with ``require_id``, ``missing_id``.
     """
-    width = len(TRANSACTION_COLUMNS)
-    texts = {name: cell("fields", place) for place, name in enumerate(TRANSACTION_COLUMNS)}
-    values = texts | {
-        "transaction_date": parse_timestamp(texts["transaction_date"]),
-        "amount": parse_amount(texts["amount"]),
-    }
+    return _sorted_out(_judged_lines(lines, require_id))
 
-    def unreadable(name: str) -> Column:
-        return texts[name].isNotNull() & F.col(name).isNull()
 
-    reason = (
-        F.when(F.size("fields") != width, "field_count")
-        .when(unreadable("transaction_date"), "date")
-        .when(unreadable("amount"), "amount")
-        .when(F.lit(require_id) & F.col("transaction_id").isNull(), "missing_id")
-    )
-    # Exploding one-element arrays keeps later filters from repeating the split and the casts.
-    typed = F.struct(*(value.alias(name) for name, value in values.items()))
-    judged = (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .withColumn("fields", F.explode(F.array(F.split("line", FIELD_SEPARATOR, width + 1))))
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("reason", reason)
-    )
-    good = judged.where(F.col("reason").isNull())
-    rejected = judged.where(F.col("reason").isNotNull())
-    return Parsed(
-        good.select("file_name", "line_no", "file_date", *TRANSACTION_COLUMNS),
-        rejected.selectExpr("file_name", "line_no AS row_no", "reason", "line AS content"),
-    )
+def stage_transactions(lines: DataFrame, require_id: bool = False) -> Parsed:
+    """Like ``parse_transactions``, but parsed once and written out, for reading several times."""
+    return _sorted_out(materialize(_judged_lines(lines, require_id)))
 
 
 def parse_blacklist(sheets: DataFrame) -> Parsed:
@@ -99,6 +76,43 @@ def stage_terminals(sheets: DataFrame) -> Parsed:
     return Parsed(latest.select(*columns).unionByName(without_id.select(*columns)), superseded)
 
 
+def _judged_lines(lines: DataFrame, require_id: bool) -> DataFrame:
+    width = len(TRANSACTION_COLUMNS)
+    texts = {name: cell("fields", place) for place, name in enumerate(TRANSACTION_COLUMNS)}
+    values = texts | {
+        "transaction_date": parse_timestamp(texts["transaction_date"]),
+        "amount": parse_amount(texts["amount"]),
+    }
+
+    def unreadable(name: str) -> Column:
+        return F.col(name).isNull() & texts[name].isNotNull()
+
+    reason = (
+        F.when(F.size("fields") != width, "field_count")
+        .when(unreadable("transaction_date"), "date")
+        .when(unreadable("amount"), "amount")
+        .when(F.lit(require_id) & F.col("transaction_id").isNull(), "missing_id")
+    )
+    # Exploding one-element arrays keeps later filters from repeating the split and the casts.
+    typed = F.struct(*(value.alias(name) for name, value in values.items()))
+    return (
+        lines.where("line_no > 1 AND line <> ''")
+        .withColumn("fields", F.explode(F.array(F.split("line", FIELD_SEPARATOR, width + 1))))
+        .select("*", F.inline(F.array(typed)))
+        .withColumn("reason", reason)
+        .withColumn("content", F.expr("if(reason IS NULL, NULL, line)"))
+        .drop("line", "fields")
+    )
+
+
+def _sorted_out(judged: DataFrame) -> Parsed:
+    good, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    return Parsed(
+        good.select("file_name", "line_no", "file_date", *TRANSACTION_COLUMNS),
+        rejected.selectExpr("file_name", "line_no AS row_no", "reason", "content"),
+    )
+
+
 def _terminal_rows(sheets: DataFrame, missing: Sequence[str]) -> DataFrame:
     values = {name: cell("cells", place, missing) for place, name in enumerate(TERMINALS.columns)}
     return sheets.where(F.col("row_no") > 1).withColumns(values)

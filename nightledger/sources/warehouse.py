@@ -48,9 +48,11 @@ class Tables:
         if table not in self._tables:
             raise LookupError(f"the warehouse has no table {table}")
         folders = self._tables[table]["folders"]
-        return self._scan(table, list(folders) if days is None else _folders_of(folders, days))
+        wanted = list(folders) if days is None else _folders_of(folders, days)
+        return self.read_folders(table, wanted)
 
     def folders(self, table: str) -> list[str]:
+        """The folders of a table, in the order in which they were added."""
         return list(self._tables[table]["folders"])
 
     def days(self, table: str) -> set[date]:
@@ -58,7 +60,8 @@ class Tables:
         folders = self._tables[table]["folders"] if table in self._tables else {}
         return {date.fromisoformat(day) for held in folders.values() for day in held}
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """Some of a table's ``folders``."""
         schema = self._tables[table]["schema"]
         if not folders:
             # The limit lets the optimizer see that the table is empty and drop joins with it.
@@ -110,9 +113,8 @@ class Warehouse(Tables):
 
     def reopened(self) -> Warehouse:
         """The warehouse as a new run would find it, knowing only what is stored."""
-        return Warehouse(self.spark, self.root, self.journal.latest() or self._entry).attach(
-            **self._attached
-        )
+        stored = Warehouse(self.spark, self.root, self.journal.latest() or self._entry)
+        return stored.attach(**self._attached)
 
     def without_adopted_tables(self) -> Warehouse:
         """Start from nothing instead of the data folder's state, unless work has begun."""
@@ -203,7 +205,7 @@ class Step(Tables):
             self.warehouse.before_write(self, table)
         own_schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         state = self._tables.setdefault(table, _empty_table(own_schema))
-        if state["schema"] != own_schema:
+        if state["schema"] not in (own_schema, own_schema.replace("`", "")):
             schema = StructType.fromDDL(state["schema"])
             rows = rows.select(schema.names).to(schema)
         write = inheritable_thread_target(self.spark)(self._write)
@@ -211,6 +213,7 @@ class Step(Tables):
         self._writes.setdefault(table, []).append(started)
 
     def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
+        """Make these rows, with their columns, the whole table."""
         self.wait(table)
         self._tables.pop(table, None)
         self._writes.pop(table, None)
@@ -235,7 +238,7 @@ class Step(Tables):
 
     def written(self, table: str) -> DataFrame:
         """Only the rows that this step has written to a table."""
-        return self._scan(table, self.wait(table))
+        return self.read_folders(table, self.wait(table))
 
     def wait(self, table: str | None = None) -> list[str]:
         """Let the writes of one table, or of all, finish, and return their folders."""
@@ -258,6 +261,10 @@ class Step(Tables):
         return folders
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def _empty_table(schema: str) -> dict:
     return {"schema": schema, "folders": {}}
 
@@ -265,7 +272,7 @@ def _empty_table(schema: str) -> dict:
 def _first_entry(data_dir: str, adopt: bool) -> dict:
     tables = {table: _empty_table(schema) for table, schema in SCHEMAS.items()}
     for table in INPUT_TABLES | STORED_TABLES if adopt else INPUT_TABLES:
-        tables[table]["folders"][f"{data_dir}/{table}.parquet"] = []
+        tables[table]["folders"][table_path(data_dir, table)] = []
     return {"number": 0, "data_dir": data_dir, "tables": tables, "steps": {}}
 
 

@@ -16,8 +16,8 @@ from nightledger.operators.sequences import session_bucket, with_session_start
 from nightledger.operators.slices import TimeSlices
 from nightledger.rules.operations import card_operations, card_slices, rejected, succeeded
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.feeds import Feed, transaction_feed
-from nightledger.streaming.runner import days_in, recall, remember, run_stream
+from nightledger.streaming.feeds import Feed
+from nightledger.streaming.runner import days_in, follow_transactions, recall, remember
 
 SESSION_GAP = 30 * MINUTE
 
@@ -61,7 +61,7 @@ def stream_terminal_hourly(
         )
         step.replace_days("terminal_hours", hours, "hour_start", days)
 
-    run_stream(warehouse, "terminal_hourly", feed or transaction_feed(warehouse), add)
+    follow_transactions(warehouse, "terminal_hourly", feed, add)
     return warehouse.read("terminal_hours")
 
 
@@ -81,7 +81,7 @@ def stream_card_sessions(
         session_visits=f"{_SESSION}, terminal string",
         card_sessions=f"{_SESSION}, terminals bigint",
     )
-    run_stream(warehouse, "card_sessions", feed or transaction_feed(warehouse), _merge_sessions)
+    follow_transactions(warehouse, "card_sessions", feed, _merge_sessions)
     return warehouse.read("card_sessions")
 
 

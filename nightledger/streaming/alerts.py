@@ -16,8 +16,15 @@ from nightledger.rules.operations import card_operations, card_slices
 from nightledger.session import materialize
 from nightledger.sources.inbox import BLACKLIST_FILES, dated_rows
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.feeds import Feed, table_feed, transaction_feed, workbook_feed
-from nightledger.streaming.runner import falls_on, recall, remember, run_stream, shifted
+from nightledger.streaming.feeds import Feed, table_feed, workbook_feed
+from nightledger.streaming.runner import (
+    falls_on,
+    follow_transactions,
+    recall,
+    remember,
+    run_stream,
+    shifted,
+)
 
 _ALERT = "transaction_id string, event_dt timestamp_ntz, card_num string"
 
@@ -50,7 +57,7 @@ def stream_document_alerts(
         )
         step.append("document_alerts", alerts)
 
-    run_stream(warehouse, "document_alerts", feed or transaction_feed(warehouse), alert)
+    follow_transactions(warehouse, "document_alerts", feed, alert)
     return warehouse.read("document_alerts")
 
 
@@ -85,7 +92,7 @@ def stream_city_hop(
         )
         step.replace_days("city_hop_alerts", alerts, "event_dt", revised)
 
-    run_stream(warehouse, "city_hop", feed or transaction_feed(warehouse), revise)
+    follow_transactions(warehouse, "city_hop", feed, revise)
     return warehouse.read("city_hop_alerts")
 
 

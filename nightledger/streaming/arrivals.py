@@ -10,7 +10,7 @@ from nightledger.operators.facts import first_deliveries
 from nightledger.operators.sync import apply_changes, changes_from_snapshots
 from nightledger.session import materialize
 from nightledger.sources.inbox import TERMINAL_FILES, TRANSACTION_FILES, dated_rows
-from nightledger.sources.parsing import parse_terminals, parse_transactions
+from nightledger.sources.parsing import parse_terminals, stage_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
 from nightledger.streaming.feeds import table_feed, text_file_feed, workbook_feed
 from nightledger.streaming.runner import days_in, run_stream
@@ -28,7 +28,7 @@ def stream_load_transactions(
     warehouse.declare(streamed_transactions=f"{SCHEMAS['fact_transactions']}, file_date date")
 
     def insert(step: Step, batch: DataFrame) -> None:
-        lines = parse_transactions(dated_rows(batch, TRANSACTION_FILES), require_id=True)
+        lines = stage_transactions(dated_rows(batch, TRANSACTION_FILES), require_id=True)
         step.append("quarantine", lines.rejected)
         unknown = first_deliveries(lines.good, step.read("fact_transactions"))
         step.append("streamed_transactions", unknown)

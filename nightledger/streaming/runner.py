@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_of
-from nightledger.sources.warehouse import Step, Warehouse
-from nightledger.streaming.feeds import Feed
+from nightledger.sources.warehouse import Step, Warehouse, table_path
+from nightledger.streaming.feeds import Feed, transaction_feed
 
 
 def run_stream(
@@ -42,6 +42,25 @@ def run_stream(
     )
 
 
+def follow_transactions(
+    warehouse: Warehouse, name: str, feed: Feed | None, apply: Callable[[Step, DataFrame], None]
+) -> None:
+    """Apply the batches of a feed or, without one, of the warehouse's own transactions.
+
+    Those are the files in its data folder and then, one batch each, the loads made since.
+    """
+    run_stream(warehouse, name, feed or transaction_feed(warehouse), apply)
+    if feed:
+        return
+    table, step_name = "fact_transactions", f"stream {name} of loads"
+    adopted = table_path(warehouse.data_dir, table)
+    loads = [folder for folder in warehouse.folders(table) if folder != adopted]
+    for number, folder in enumerate(loads):
+        if not warehouse.has_finished(step_name, number):
+            with warehouse.step(step_name, number) as step:
+                apply(step, warehouse.read_folders(table, [folder]))
+
+
 def remember(step: Step, table: str, batch: DataFrame) -> tuple[DataFrame, set[date]]:
     """Store a batch of transactions for later ones to look back on; return it and its days."""
     days = days_in(batch, "transaction_date")

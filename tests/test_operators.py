@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.model import CARDS
-from nightledger.operators import graph
+from nightledger.operators import graph, spreading
 from nightledger.operators.joins import repeat_rows
 from nightledger.operators.sequences import match_neighbours
 from nightledger.operators.similarity import near_pairs
@@ -169,9 +169,9 @@ class TestGraphs:
         assert len(written) < len(self.chain) / 3
 
     def test_splitting_busy_nodes_changes_no_score(self, spark, monkeypatch):
-        monkeypatch.setattr(graph, "_EDGES_PER_PART", 1)
+        monkeypatch.setattr(spreading, "_EDGES_PER_PART", 1)
         rows = [("a", "x", 1.0), ("b", "x", 0.0), ("b", "y", 0.0), ("c", "y", 0.0)]
         edges = frame(spark, "left string, right string, prior double", rows)
-        left, right = graph.spread_scores(edges, passes=2, restart=0.5)
+        left, right = spreading.spread_scores(edges, passes=2, restart=0.5)
         assert dict(right.collect()) == pytest.approx({"x": 7 / 16, "y": 1 / 16})
         assert dict(left.collect()) == pytest.approx({"a": 23 / 32, "b": 1 / 8, "c": 1 / 32})

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger import Warehouse
+from nightledger.plans.loads import load_transactions
 from nightledger.streaming import activity, activity_sql, alerts, alerts_sql, arrivals, arrivals_sql
 from nightledger.streaming.feeds import transaction_feed
 from nightledger.streaming.runner import run_stream
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import OPEN, at, deliver, transaction, write_tables
+from tests.tables import OPEN, at, deliver, text_file, transaction, write_tables
 from tests.tangled_bank import tangled_bank
 
 
@@ -107,6 +108,20 @@ def test_a_batch_takes_effect_once_wherever_the_crash_comes(spark, tmp_path, aft
     assert rows_of(copy(Warehouse.open(spark, root))) == {rows[0]: 1}
 
 
+def test_a_stream_takes_in_each_load_of_its_warehouse_once(spark, tmp_path):
+    _, root = start_warehouse(
+        spark,
+        tmp_path,
+        fact_transactions=[transaction("1", "2024-03-01 10:00")],
+        inbox_lines=text_file("transactions_01032024.txt", "2;2024-03-01 10:59:59;;;;REJECT;T1"),
+    )
+    activity.stream_terminal_hourly(spark, root)
+    load_transactions(spark, root)
+    for _ in range(2):
+        hours = activity.stream_terminal_hourly(spark, root)
+        assert rows_of(hours) == {("T1", at("2024-03-01 10:00"), 2, 1, 1): 1}
+
+
 def test_a_late_row_overturns_an_alert_of_the_next_day(spark, tmp_path):
     terminals = [(city, "ATM", city, None, at("2020-01-01"), OPEN, "N") for city in ("T1", "T2")]
     early = [
