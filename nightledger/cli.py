@@ -15,7 +15,7 @@ from nightledger import plans, streaming
 from nightledger.model import BANK_DIMENSIONS
 from nightledger.session import build_session
 from nightledger.sources.database import read_source_table
-from nightledger.sources.files import read_text_files, read_workbooks
+from nightledger.sources.files import attach_inbox
 from nightledger.sources.journal import ConcurrentRunError
 from nightledger.sources.warehouse import Warehouse
 
@@ -95,10 +95,7 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse.open(spark, options.location)
     if options.inbox and "inbox" not in passed_on:
-        warehouse.attach(
-            inbox_lines=read_text_files(spark, options.inbox),
-            inbox_sheets=read_workbooks(spark, options.inbox),
-        )
+        attach_inbox(warehouse, options.inbox)
     if options.jdbc_url:
         for dimension in BANK_DIMENSIONS:
             source = read_source_table(spark, options.jdbc_url, dimension)

@@ -1,7 +1,6 @@
 """A folder of delivered text files and workbooks, read as the two inbox tables.
 
-Pass the results to ``Warehouse.attach`` and every job reads the folder. Files are never moved:
-the ledger of consumed files is what keeps them from being loaded twice.
+Files are never moved: the ledger of consumed files is what keeps them from being read again.
 """
 
 from __future__ import annotations
@@ -21,7 +20,9 @@ from pyspark.sql import functions as F
 from nightledger.model import SCHEMAS
 from nightledger.operators.joins import lookup
 from nightledger.session import materialize
+from nightledger.sources.warehouse import Warehouse
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _ROWS_PER_BATCH = 10_000
 _SHEET_SCHEMA = pa.schema(
     [("file_name", pa.string()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string()))]
@@ -32,6 +33,22 @@ _DAY_ZERO = datetime(1899, 12, 30)
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 
 
+def attach_inbox(warehouse: Warehouse, folder: str) -> Warehouse:
+    """Let all batch jobs read the unconsumed files of a folder instead of the inbox tables."""
+    spark = warehouse.spark
+    files = spark.read.format("binaryFile").load(folder).select("path", "_metadata.file_name")
+    paths = paths_of(files.join(warehouse.read("consumed_files"), "file_name", "left_anti"))
+    for table, read in (("inbox_lines", read_text_files), ("inbox_sheets", read_workbooks)):
+        rows = read(spark, *paths) if paths else warehouse.read_folders(table, [])
+        warehouse.attach(**{table: rows})
+    return warehouse
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The ``path`` of each file, escaped so that Spark does not take it for a glob."""
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
+
+
 def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of ``.txt`` files, given by name or by their folder, as ``inbox_lines``.
 
@@ -56,7 +73,8 @@ def read_workbooks(spark: SparkSession, *paths: str) -> DataFrame:
     """The first sheets of ``.xlsx`` files, given by name or by their folder, as ``inbox_sheets``.
 
     One task reads one workbook, whose format limits a sheet to 1,048,576 rows. Every cell becomes
-    text; a date cell reads YYYY-MM-DD, followed by its time unless that is midnight.
+    text; a date cell reads YYYY-MM-DD, followed by its time unless that is midnight. A file that
+    is no complete workbook, such as an unfinished upload, has no rows and so counts as missing.
     """
     workbooks = spark.read.format("binaryFile").load(list(paths), pathGlobFilter="*.xlsx")
     named = workbooks.select("_metadata.file_name", "content")
@@ -68,6 +86,7 @@ def _sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         {"file_name": workbook["file_name"], "row_no": number, "cells": cells}
         for batch in batches
         for workbook in batch.to_pylist()
+        if zipfile.is_zipfile(io.BytesIO(workbook["content"]))
         for number, cells in enumerate(_sheet_rows(workbook["content"]), start=1)
     )
     while some := list(islice(rows, _ROWS_PER_BATCH)):

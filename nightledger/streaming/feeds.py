@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.model import SCHEMAS
-from nightledger.sources.files import read_text_files, read_workbooks
+from nightledger.sources.files import paths_of, read_text_files, read_workbooks
 from nightledger.sources.warehouse import Warehouse
 
 _TRANSACTION_BYTES_PER_BATCH = 256 * 2**30
 _DELIVERIES_PER_BATCH = 1000
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 class Feed(NamedTuple):
@@ -58,8 +56,4 @@ def _delivery_feed(
         .load(folder, pathGlobFilter=pattern, maxFilesPerTrigger=_DELIVERIES_PER_BATCH)
         .select("path")
     )
-
-    def fetch(batch: DataFrame) -> DataFrame:
-        return read(spark, *(_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()))
-
-    return Feed(paths, fetch)
+    return Feed(paths, lambda batch: read(spark, *paths_of(batch)))

@@ -11,7 +11,7 @@ import pytest
 from nightledger import Warehouse, cli
 from nightledger.model import CARDS
 from nightledger.sources.database import read_source_table
-from nightledger.sources.files import read_text_files, read_workbooks
+from nightledger.sources.files import attach_inbox, read_text_files, read_workbooks
 from nightledger.streaming import arrivals
 from tests.compare import rows_of
 from tests.tables import at, frame, settings, write_tables
@@ -106,6 +106,7 @@ def test_a_first_night_from_delivered_files(spark, tmp_path, capsys):
         "header\r\n1;2024-05-07 10:00:00;5,50;C1;PAYMENT;SUCCESS;T1\r\n"
     )
     write_workbook(inbox / "terminals_07052024.xlsx", texts("id"), texts("T1", "POS", "Омск"))
+    (inbox / "passport_blacklist_07052024.xlsx").write_bytes(b"PK, the rest is still on its way")
     cli.main(["create", root, data_dir, "--empty"])
     night = ["run", "nightly_run", root, "--file-date", "2024-05-07", "--inbox", str(inbox)]
     with pytest.raises(SystemExit):
@@ -118,6 +119,8 @@ def test_a_first_night_from_delivered_files(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output)) == {
         (at("2024-05-07 10:00"), "P1", "Зорин Ян Ильич", "+1", "1", date(2024, 5, 7)): 1
     }
+    afterwards = attach_inbox(Warehouse.open(spark, root), str(inbox))
+    assert afterwards.read("inbox_lines").isEmpty() and afterwards.read("inbox_sheets").isEmpty()
 
 
 def test_streams_follow_a_folder_of_delivered_files(spark, tmp_path):
