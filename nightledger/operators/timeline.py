@@ -59,6 +59,13 @@ class Timeline:
         )
         return cls(periods, slices)
 
+    @classmethod
+    def of_deletions(cls, history: DataFrame, dimension: Dimension) -> Timeline:
+        """Resolve only the keys that have a deletion marker, as needed for ``while_deleted``."""
+        keyed = history.withColumn(_KEY, _lookup_key(dimension))
+        marked = keyed.where(is_marker()).select(_KEY).distinct()
+        return cls.of(lookup(keyed, marked, _KEY, "left_semi"), dimension)
+
     def join(self, rows: DataFrame, key: str, time: str) -> DataFrame:
         """Add to each row the attributes in force for its key at its time."""
         return self._match(rows, key, time, F.col(_FLAG) != MARKER, "left")

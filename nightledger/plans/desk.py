@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
 from nightledger.functions.times import HOUR, day_of, moment
+from nightledger.model import TRANSACTION_COLUMNS
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import session_bucket, with_session_start
 from nightledger.rules import city_hops, documents
@@ -16,7 +17,7 @@ from nightledger.rules.findings import all_findings
 from nightledger.rules.holders import cards_of, cards_with_accounts, listings
 from nightledger.rules.operations import succeeded
 from nightledger.schedule import DEFAULT_FILE_DATE
-from nightledger.session import materialize
+from nightledger.session import concurrently, materialize
 from nightledger.sources.warehouse import Location, Warehouse
 
 CASE_GAP = 72 * HOUR
@@ -76,15 +77,18 @@ def fraud_rule_comparison(spark: SparkSession, location: Location) -> DataFrame:
     The nightly verdict on a transaction is the gravest of its report rows.
     """
     warehouse = Warehouse.open(spark, location)
-    judged = documents.judge_as_of(warehouse, warehouse.read("fact_transactions")).select(
-        "card_num", "transaction_date", "terminal", F.col("event_type").alias("as_of_type")
+    judged, stages = concurrently(
+        spark,
+        lambda: documents.judge_as_of(warehouse, warehouse.read("fact_transactions")),
+        lambda: materialize(_report_stages(warehouse)),
     )
+    judged = judged.selectExpr(*TRANSACTION_COLUMNS, "event_type AS as_of_type")
     time = F.col("transaction_date")
     # A transaction without a time is flagged by listings alone, like one before any expiry.
     in_stage = (F.col("after").isNull() | (time > F.col("after"))) & F.coalesce(
         time <= F.col("until"), F.lit(True)
     )
-    staged = lookup(judged, materialize(_report_stages(warehouse)), "card_num", "left", in_stage)
+    staged = lookup(judged, stages, "card_num", "left", in_stage)
     return (
         documents.with_terminal_rows(staged, warehouse.read("terminals_hist"))
         .groupBy(

@@ -123,7 +123,7 @@ def use_after_deletion(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
 
     def uses(entity: str, key: str, dimension: Dimension) -> DataFrame:
-        timeline = Timeline.of(warehouse.read(dimension.history), dimension)
+        timeline = Timeline.of_deletions(warehouse.read(dimension.history), dimension)
         rows = timeline.while_deleted(warehouse.read("fact_transactions"), key, "transaction_date")
         return rows.withColumns({"entity": F.lit(entity), "entity_key": F.col(key)})
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from nightledger.operators.joins import union_all
 from nightledger.operators.timeline import TimelineChain
 from nightledger.rules import city_hops, documents
-from nightledger.session import concurrently
+from nightledger.session import concurrently, materialize
 from nightledger.sources.warehouse import Tables
 
 
@@ -17,10 +15,11 @@ def all_findings(
     tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
 ) -> DataFrame:
     """The findings of all three types; a transaction that both rules flag gives two."""
+    shared = ("transaction_id", "event_dt", "card_num", "event_type", "amount")
+    # The few hops are written out while the other rule is still busy with the histories.
     per_rule = concurrently(
         tables.spark,
-        partial(documents.as_of_findings, tables, transactions, holders),
-        partial(city_hops.as_of_findings, tables, transactions),
+        lambda: documents.as_of_findings(tables, transactions, holders).select(*shared),
+        lambda: materialize(city_hops.as_of_findings(tables, transactions).select(*shared)),
     )
-    shared = ("transaction_id", "event_dt", "card_num", "event_type", "amount")
-    return union_all(findings.select(*shared) for findings in per_rule)
+    return union_all(per_rule)
