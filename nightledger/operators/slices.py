@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
+from statistics import median
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import epoch_seconds, moment
@@ -34,21 +35,26 @@ WHOLE_KEY = 0
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PERCENTILE_STEPS = 20
+_TAIL_MARGINS = (0.1, 1.0)
+_SEGMENTS = _PERCENTILE_STEPS + 2 * len(_TAIL_MARGINS)
 # How many times its planned size a slice may grow before its rows count as piled up.
 _TOLERATED_GROWTH = 30
-_CUT_COLUMNS = ("_hot_key", "_origin", "_width", "_last_slice")
+# Rows without a time count as earlier than any real second.
+_NO_TIME = -(10**11)
+_CUT_COLUMNS = ("_hot_key", "_knots", "_per_segment")
 
 
 @dataclass(frozen=True)
 class TimeSlices:
     """Where the hot keys of a table are cut.
 
-    A hot key with n rows gets about sqrt(n) slices of equal duration, numbered from 1 in time
-    order. That keeps both a slice and the list of a key's slices small. Any other key is the
-    single slice ``WHOLE_KEY``. The cuts come from a sample, but they only decide which task a
-    row goes to: every row is processed, and results are the same for any cuts.
+    A hot key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of a
+    key's slices small. Percentiles divide its time into segments, short where it is busy, and each
+    segment is cut evenly. Slices are numbered from 1 in time order; any other key is the single
+    slice ``WHOLE_KEY``. The cuts come from a sample, but they only decide which task a row goes
+    to: every row is processed, and results are the same for any cuts.
 
-    ``piled_up`` tells that a key has a burst, or copies of one row, that such slices cannot spread.
+    ``piled_up`` tells that single seconds of a key hold more rows than a slice should.
     """
 
     cuts: DataFrame | None = None
@@ -73,7 +79,7 @@ class TimeSlices:
         """Add the slice that each row falls in."""
         if not self.any_hot:
             return rows.withColumn(SLICE, F.lit(WHOLE_KEY))
-        return self._with_cuts(rows, key).withColumn(SLICE, _slice_at(time)).drop(*_CUT_COLUMNS)
+        return _with_slice_at(self._with_cuts(rows, key), time, SLICE).drop(*_CUT_COLUMNS)
 
     def assign_in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Like ``assign``, for rows sorted by a time and further columns, nulls last.
@@ -91,19 +97,15 @@ class TimeSlices:
         """Repeat each period in every slice it touches, without bounds that lie in other slices."""
         if not self.any_hot:
             return periods.withColumn(SLICE, F.lit(WHOLE_KEY))
-        first, last = _slice_at(start), _slice_at(end)
-        here = F.col(SLICE)
-        return (
-            self._with_cuts(periods, key)
-            .withColumn(SLICE, F.explode(F.sequence(first, last)))
-            .withColumns(
-                {
-                    start: F.when(here == first, F.col(start)).otherwise(moment(datetime.min)),
-                    end: F.when(here == last, F.col(end)).otherwise(moment(datetime.max)),
-                }
-            )
-            .drop(*_CUT_COLUMNS)
-        )
+        placed = _with_slice_at(self._with_cuts(periods, key), start, "_first")
+        placed = _with_slice_at(placed, end, "_last").drop(*_CUT_COLUMNS)
+        here, first, last = F.col(SLICE), F.col("_first"), F.col("_last")
+        bounds = {
+            start: F.when(here == first, F.col(start)).otherwise(moment(datetime.min)),
+            end: F.when(here == last, F.col(end)).otherwise(moment(datetime.max)),
+        }
+        repeated = placed.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        return repeated.withColumns(bounds).drop("_first", "_last")
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -131,28 +133,27 @@ class _HotKey(NamedTuple):
     percentiles: list[int]
 
     @property
-    def slices(self) -> int:
-        return math.isqrt(int(self.rows)) + 1
-
-    @property
-    def width(self) -> int:
-        return (self.percentiles[-1] - self.percentiles[0]) // self.slices + 1
+    def per_segment(self) -> int:
+        return math.isqrt(int(self.rows)) // _PERCENTILE_STEPS + 1
 
     def cut(self) -> tuple:
-        """Slices over the bulk of the key's time, and as many again before and after it."""
-        return self.key, self.percentiles[0] - self.slices * self.width, self.width, 3 * self.slices
+        """The bounds of the segments. Each tail gets more, since one absurd date stretches it."""
+        early, late = self.percentiles[1], self.percentiles[-2]
+        margins = [int(share * (late - early)) for share in _TAIL_MARGINS]
+        tails = [knot for margin in margins for knot in (early - margin, late + margin)]
+        return self.key, sorted(self.percentiles + tails), self.per_segment
 
     def piles_up(self, hot_rows: int) -> bool:
-        steps_in_one_slice = max(Counter(time // self.width for time in self.percentiles).values())
-        by_share = (steps_in_one_slice - 1) / _PERCENTILE_STEPS * self.rows
         # A low peak is sampling noise, but a high one may last for a whole slice.
-        by_peak = self.peak * self.width if 10 * self.peak >= hot_rows else 0
-        return max(by_share, by_peak) >= max(hot_rows, _TOLERATED_GROWTH * self.slices)
+        usual_length = median(later - earlier for earlier, later in pairwise(self.percentiles))
+        fullest_slice = self.peak * (usual_length // self.per_segment + 1)
+        tolerated = max(hot_rows, _TOLERATED_GROWTH * math.sqrt(self.rows))
+        return 10 * self.peak >= hot_rows and fullest_slice >= tolerated
 
 
 def _hot_keys(rows: DataFrame, hot_rows: int) -> list[_HotKey]:
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    ranks = ", ".join(str(step / _PERCENTILE_STEPS) for step in range(1, _PERCENTILE_STEPS))
+    ranks = ", ".join(str(step / _PERCENTILE_STEPS) for step in range(_PERCENTILE_STEPS + 1))
     heaviest = (
         rows.sample(share, seed=0)
         .groupBy("key", epoch_seconds("time").alias("second"))
@@ -170,7 +171,16 @@ def _hot_keys(rows: DataFrame, hot_rows: int) -> list[_HotKey]:
     return [_HotKey(*row) for row in heaviest.collect()]
 
 
-def _slice_at(time: str) -> Column:
-    number = F.floor((epoch_seconds(time) - F.col("_origin")) / F.col("_width"))
-    within_cuts = F.least(F.greatest(number, F.lit(1)), F.col("_last_slice"))
-    return F.when(F.col("_width").isNull(), WHOLE_KEY).otherwise(within_cuts).cast("int")
+def _with_slice_at(rows: DataFrame, time: str, name: str) -> DataFrame:
+    """Add the number of the slice that holds the time, to rows that carry their key's cuts."""
+    knots_passed = " + ".join(f"int(_second >= _knots[{knot}])" for knot in range(1, _SEGMENTS))
+    start, end = "_knots[_segment]", "_knots[_segment + 1]"
+    within = f"(_second - {start}) * _per_segment DIV greatest({end} - {start}, 1)"
+    number = f"1 + _segment * _per_segment + least(greatest({within}, 0), _per_segment - 1)"
+    second = F.when(F.col("_knots").isNotNull(), F.coalesce(epoch_seconds(time), F.lit(_NO_TIME)))
+    return (
+        rows.withColumn("_second", second)
+        .withColumn("_segment", F.expr(f"if(_second IS NULL, NULL, {knots_passed})"))
+        .withColumn(name, F.expr(f"int(coalesce({number}, {WHOLE_KEY}))"))
+        .drop("_second", "_segment")
+    )

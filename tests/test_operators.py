@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import timedelta
 from itertools import combinations, pairwise
 
@@ -62,7 +61,8 @@ def test_timeline_settles_nested_and_crossing_versions(spark, hot_versions):
 @pytest.mark.parametrize("piled_up", [False, True])
 def test_neighbours_are_found_across_sparse_and_crowded_slices(spark, piled_up):
     draw = random.Random(4)
-    times = [int(draw.paretovariate(0.6)) for _ in range(300)]
+    distinct_times = sorted({int(1000 * draw.paretovariate(0.6)) for _ in range(160)})
+    times = distinct_times * 2 + [7000] * 1500 * piled_up
     rows = [(draw.choice("aaaaaab"), second(time), value) for value, time in enumerate(times)]
     rows += [("cold", second(1), 1000), ("cold", second(2), 1001)]
     offsets = (-3, -1, 2)
@@ -73,11 +73,10 @@ def test_neighbours_are_found_across_sparse_and_crowded_slices(spark, piled_up):
             expected[*row, *(line.get(place + offset, [None])[-1] for offset in offsets)] += 1
 
     table = frame(spark, "key string, time timestamp_ntz, value bigint", rows)
-    with settings(spark, {HOT_OPERATIONS.setting: "10"}):
+    with settings(spark, {HOT_OPERATIONS.setting: "25"}):
         slices = TimeSlices.measure(table, "key", "time", HOT_OPERATIONS)
-    assert slices.any_hot and slices.piled_up
+    assert slices.any_hot and slices.piled_up == piled_up
     neighbours = {f"near_{abs(offset)}": ("value", offset) for offset in offsets}
-    slices = replace(slices, piled_up=piled_up)
     matched = match_neighbours(table, slices, "key", ["time", "value"], neighbours, F.lit(True))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(matched) == expected

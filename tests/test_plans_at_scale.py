@@ -63,11 +63,12 @@ def test_different_rows_of_one_second_are_cut_along_their_order(spark, skewed):
         assert sliced.groupBy("card_num", SLICE).count().agg(F.max("count")).first()[0] < 15_000
 
 
-def test_a_burst_in_a_long_quiet_life_counts_as_a_pile_up(skewed):
+def test_a_burst_in_a_long_quiet_life_is_spread_too(skewed):
     days_back = "if(minute(transaction_date) < 9, second(transaction_date) * 99, 0)"
     time = F.expr(f"transaction_date - make_dt_interval({days_back})")
     bursty = skewed.withColumn("transaction_date", time)
-    assert card_slices(bursty).piled_up
+    sliced = card_slices(bursty).assign(bursty, "card_num", "transaction_date")
+    assert sliced.groupBy("card_num", SLICE).count().agg(F.max("count")).first()[0] < 10_000
 
 
 def test_lookups_in_a_grouped_table_split_the_hot_partition(spark, skewed, plan_of):
