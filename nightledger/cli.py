@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -65,6 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--file-date", type=date.fromisoformat, help="the night, as YYYY-MM-DD")
     run.add_argument("--inbox", help="read the delivered .txt and .xlsx files from this folder")
     run.add_argument("--jdbc-url", help="read accounts, cards and clients from this database")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="another parameter of the job; separate the parts of a list by commas",
+    )
     run.add_argument("--output", help="write the result here as Parquet instead of showing its top")
     run.set_defaults(command=_run)
     return parser
@@ -91,6 +99,7 @@ def _run(options: argparse.Namespace) -> None:
         verb = "takes no" if options.file_date else "needs"
         raise argparse.ArgumentError(None, f"{options.job} {verb} --file-date")
     passed_on = {name: vars(options)[name] for name in ("file_date", "inbox") if name in parameters}
+    passed_on |= dict(_parameter(job, assignment) for assignment in options.set)
 
     spark = build_session()
     warehouse = Warehouse.open(spark, options.location)
@@ -105,3 +114,26 @@ def _run(options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+
+
+def _parameter(job: Callable, assignment: str) -> tuple[str, Any]:
+    """The name and value in ``NAME=VALUE``, typed like that parameter's default."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.default not in (parameter.empty, None)
+    }
+    name, _, text = assignment.partition("=")
+    if name not in defaults:
+        known = ", ".join(defaults) or "none"
+        raise argparse.ArgumentError(None, f"no parameter {name}; {job.__name__} has {known}")
+    try:
+        return name, _typed_like(defaults[name], text)
+    except ValueError as error:
+        raise argparse.ArgumentError(None, f"{name}: {error}") from error
+
+
+def _typed_like(example: Any, text: str) -> Any:
+    if isinstance(example, tuple):
+        return tuple(_typed_like(example[0], part) for part in text.split(","))
+    return example.fromisoformat(text) if isinstance(example, date) else type(example)(text)

@@ -112,9 +112,8 @@ def with_session_start(
     in_order = Window.partitionBy(key).orderBy(first)
     reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     own_start = F.when(F.col(first) <= reach + seconds(gap), None).otherwise(F.col(first))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = stretches.withColumn("session_start", own_start)
-    return opened.withColumn("session_start", F.max("session_start").over(so_far))
+    return opened.withColumn("session_start", F.max("session_start").over(in_order))
 
 
 def unite_periods(periods: DataFrame, slices: TimeSlices, keys: Sequence[str]) -> DataFrame:

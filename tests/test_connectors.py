@@ -152,7 +152,24 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_a_nightly_job_refuses_to_guess_its_night(capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["nightly_run"], "needs --file-date"),
+        (["fraud_cases", "--file-date", "2024-03-01"], "takes no --file-date"),
+        (["card_velocity_alerts", "--set", "limit=3"], "card_velocity_alerts has threshold"),
+        (["card_portfolio_as_of", "--set", "time=yesterday"], "time: Invalid isoformat"),
+    ],
+)
+def test_wrong_parameters_are_refused(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "nightly_run", "anywhere"])
-    assert "needs --file-date" in capsys.readouterr().err
+        cli.main(["run", *arguments, "anywhere"])
+    assert complaint in capsys.readouterr().err
+
+
+def test_parameters_reach_the_job_with_their_types(spark, tangled_dir, tmp_path):
+    chosen = ["--set", "learning_hours=2024-02-01,2024-02-15 06:00", "--set", "horizon=2"]
+    output = str(tmp_path / "forecast")
+    cli.main(["run", "hourly_volume_forecast", tangled_dir, *chosen, "--output", output])
+    hours = rows_of(spark.read.parquet(output).select("hour_start"))
+    assert hours == {(at("2024-02-15 06:00"),): 1, (at("2024-02-15 07:00"),): 1}
