@@ -43,26 +43,34 @@ class Step(NamedTuple):
 
 
 def count_repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once."""
+    """How many words lie in a three-word window that occurs more than once.
+
+    Each window becomes one number: its hash, rounded down to a multiple of the number of words,
+    plus its place. Sorting these brings equal windows together, and their words are then compared.
+    """
+    size = F.size(words)
 
     def window(at: Column) -> Column:
-        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at)
+        code = F.shiftrightunsigned(F.xxhash64(words[at], words[at + 1], words[at + 2]), 2)
+        return F.call_function("div", code, size) * size + at
 
     def covered(windows: Column) -> Column:
-        def phrase(nth: Column) -> Column:
-            return F.substring_index(windows[nth], " ", 3)
+        def place(nth: Column) -> Column:
+            return (windows[nth] % size).cast("int")
 
         def places(nth: Column) -> Column:
-            at = F.substring_index(windows[nth], " ", -1).cast("int")
-            return F.sequence(at, at + 2)
+            return F.sequence(place(nth), place(nth) + 2)
+
+        def repeats_previous(nth: Column) -> Column:
+            this, previous = (F.slice(words, place(one) + 1, 3) for one in (nth, nth - 1))
+            return (windows[nth] - windows[nth - 1] < size) & (this == previous)
 
-        later = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(later, lambda nth: phrase(nth) == phrase(nth - 1))
+        repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), repeats_previous)
         both = F.transform(repeats, lambda nth: F.concat(places(nth - 1), places(nth)))
         return F.size(F.array_distinct(F.flatten(both)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0).cast("long")
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), size - 3), window))
+    return F.when(size > 3, let(windows, covered)).otherwise(0).cast("long")
 
 
 def text_measures(text: Column) -> Column:

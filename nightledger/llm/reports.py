@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from nightledger.llm import quality
 from nightledger.llm.credentials import PARTS, find_credentials
+from nightledger.llm.decontamination import mark_contamination
 from nightledger.llm.expressions import text_or_empty
+from nightledger.llm.jaccard_join import similar_groups
+from nightledger.llm.licenses import KEY_PHRASES, scan_licenses
+from nightledger.llm.line_templates import drop_recurring_lines
 from nightledger.llm.mixing import SCHEDULE_COLUMNS, mix_sources
+from nightledger.llm.passages import remove_repeated_passages
 from nightledger.llm.personal_data import find_personal_data
 from nightledger.llm.personal_kinds import KINDS
 from nightledger.llm.tables import document_key, read_table
@@ -53,6 +58,61 @@ def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "source", *SCHEDULE_COLUMNS)
 
 
+def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose template recurs in ten documents or more."""
+    return drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words lie in 13-word windows of ``benchmark``, how many items
+    these come from, and a digest of their ids, comma-joined."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return mark_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group and its links at a Jaccard similarity of 0.85 on 4-word shingles."""
+    groups = similar_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+    return groups.select("document.doc_id", "n_shingles", "component_id", "n_links")
+
+
+def passage_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds too."""
+    return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the places at which a key phrase stands word for word (``n_base``, the
+    ``first_word`` and ``last_word`` at which one starts, ``base_labels``), the ``labels`` of all
+    matching templates, and the best containment as its ``score``, 0 without a match."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    base = F.filter(
+        "matches", lambda one: (one["template"] < len(KEY_PHRASES)) & (F.size(one["places"]) > 0)
+    )
+    places = F.flatten(base["places"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
 def url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its host and path, the site ``rule`` or else the ``pattern`` that decides it, and
     the verdict, which is allow where neither fits."""

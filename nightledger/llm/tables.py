@@ -7,16 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.session import materialize
+
 # Rows of a few numbers each, so some tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
 _WORKING_COLUMNS = ("doc_id", "text", "source")
 
+# Shuffle files go as soon as their step is written, and Python gets texts in small batches.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize`` the rows, sparing disk and memory by settings that hold for this step only.
+    Those that the session has made itself are left as they are."""
+    conf = rows.sparkSession.conf
+    borrowed = [key for key in _LEAN_SETTINGS if conf.get(key, None) is None]
+    for key in borrowed:
+        conf.set(key, _LEAN_SETTINGS[key])
+    try:
+        return materialize(rows)
+    finally:
+        for key in borrowed:
+            conf.unset(key)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A short list of settings as a table, built in the JVM. ``schema`` reads ``a: type, ...``."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
