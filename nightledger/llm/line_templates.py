@@ -51,8 +51,8 @@ def find_recurring_lines(
     wordings = lines.groupBy(*_WORDING).agg(F.count("*").alias("uses"), example)
     wordings = settle(wordings.select(*_WORDING, "uses", "example.*"))
     examples = broadcast_if_small(wordings, wordings.count())
-    spelled = _lines(docs).join(examples, ["document", "line_no"])
-    templates = _templates(settle(spelled.select(*_WORDING, "uses", "line")), similarity)
+    spelled = _lines(docs).join(examples, ["document", "line_no"]).select(*_WORDING, "uses", "line")
+    templates = _templates(settle(spelled.distinct()), similarity)
 
     parsed = settle(lookup(lines, templates, _WORDING, "inner").drop(*_WORDING))
     recurring = (
