@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
-from statistics import median
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import epoch_seconds, moment
+from nightledger.operators.joins import lookup
+from nightledger.session import materialize
 
 
 class Threshold(NamedTuple):
@@ -30,9 +28,8 @@ HOT_VERSIONS = Threshold("spark.nightledger.hotKeyVersions", 500)
 SLICE = "_slice"
 WHOLE_KEY = 0
 
-# Bounds what is collected and broadcast. A key beyond the heaviest 10,000 holds at most 0.01% of
-# the rows and is processed whole, like any ordinary key.
-_MOST_HOT_KEYS = 10_000
+# The cuts of up to this many keys, a few megabytes, are broadcast. More are joined by a shuffle.
+_BROADCAST_KEYS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PERCENTILE_STEPS = 20
 _TAIL_MARGINS = (0.1, 1.0)
@@ -41,7 +38,7 @@ _SEGMENTS = _PERCENTILE_STEPS + 2 * len(_TAIL_MARGINS)
 _TOLERATED_GROWTH = 30
 # Rows without a time count as earlier than any real second.
 _NO_TIME = -(10**11)
-_CUT_COLUMNS = ("_hot_key", "_knots", "_per_segment")
+_CUT_COLUMNS = ("_knots", "_per_segment")
 
 
 @dataclass(frozen=True)
@@ -65,11 +62,12 @@ class TimeSlices:
         """Find the hot keys and where to cut them."""
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(threshold.setting, str(threshold.default)))
-        hot_keys = _hot_keys(rows.select(key, time).toDF("key", "time").dropna(), hot_rows)
-        if not hot_keys:
+        cuts = materialize(_cuts(rows.select(key, time).toDF("_hot_key", "time").dropna(), hot_rows))
+        count, piled_up = cuts.coalesce(1).agg(F.count("*"), F.bool_or("piles_up")).first()
+        if not count:
             return cls()
-        cuts = pa.Table.from_pylist([dict(zip(_CUT_COLUMNS, hot.cut())) for hot in hot_keys])
-        return cls(spark.createDataFrame(cuts), any(hot.piles_up(hot_rows) for hot in hot_keys))
+        cuts = cuts.drop("piles_up")
+        return cls(F.broadcast(cuts) if count <= _BROADCAST_KEYS else cuts, piled_up)
 
     @property
     def any_hot(self) -> bool:
@@ -111,8 +109,12 @@ class TimeSlices:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self.any_hot:
             return rows, None
-        hot_keys = F.broadcast(self.cuts.select(F.col("_hot_key").alias(key)))
-        return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
+        hot_keys = self.hot_keys(key)
+        return lookup(rows, hot_keys, key, "left_anti"), lookup(rows, hot_keys, key, "left_semi")
+
+    def hot_keys(self, name: str) -> DataFrame:
+        """The hot keys, if ``any_hot``, as a column of this name."""
+        return self.cuts.select(F.col("_hot_key").alias(name))
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``. Merging equal rows costs a shuffle, so it is done only for a pile-up."""
@@ -121,54 +123,42 @@ class TimeSlices:
         return rows.withColumn("copies", F.lit(1))
 
     def _with_cuts(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), F.col(key) == F.col("_hot_key"), "left")
-
-
-class _HotKey(NamedTuple):
-    """Estimates for one key: its rows, those of its busiest second, and percentiles of its time."""
-
-    key: str | int
-    rows: float
-    peak: float
-    percentiles: list[int]
-
-    @property
-    def per_segment(self) -> int:
-        return math.isqrt(int(self.rows)) // _PERCENTILE_STEPS + 1
-
-    def cut(self) -> tuple:
-        """The bounds of the segments. Each tail gets more, since one absurd date stretches it."""
-        early, late = self.percentiles[1], self.percentiles[-2]
-        margins = [int(share * (late - early)) for share in _TAIL_MARGINS]
-        tails = [knot for margin in margins for knot in (early - margin, late + margin)]
-        return self.key, sorted(self.percentiles + tails), self.per_segment
-
-    def piles_up(self, hot_rows: int) -> bool:
-        # A low peak is sampling noise, but a high one may last for a whole slice.
-        usual_length = median(later - earlier for earlier, later in pairwise(self.percentiles))
-        fullest_slice = self.peak * (usual_length // self.per_segment + 1)
-        tolerated = max(hot_rows, _TOLERATED_GROWTH * math.sqrt(self.rows))
-        return 10 * self.peak >= hot_rows and fullest_slice >= tolerated
+        return lookup(rows, self.cuts.withColumnRenamed("_hot_key", key), key)
 
 
-def _hot_keys(rows: DataFrame, hot_rows: int) -> list[_HotKey]:
+def _cuts(rows: DataFrame, hot_rows: int) -> DataFrame:
+    """For every hot key: the bounds of its segments, their number of slices, and if it piles up."""
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    ranks = ", ".join(str(step / _PERCENTILE_STEPS) for step in range(_PERCENTILE_STEPS + 1))
-    heaviest = (
+    steps = range(_PERCENTILE_STEPS + 1)
+    ranks = ", ".join(str(step / _PERCENTILE_STEPS) for step in steps)
+    # Each tail gets more segments, since one absurd date stretches it.
+    early, late = "times[1]", f"times[{_PERCENTILE_STEPS - 1}]"
+    margins = (f"bigint({part} * ({late} - {early}))" for part in _TAIL_MARGINS)
+    tails = ", ".join(f"{early} - {margin}, {late} + {margin}" for margin in margins)
+    lengths = f"transform(sequence(1, {_PERCENTILE_STEPS}), step -> times[step] - times[step - 1])"
+    usual_length = f"sort_array({lengths})[{_PERCENTILE_STEPS // 2}]"
+    per_segment = f"(bigint(sqrt(rows)) DIV {_PERCENTILE_STEPS} + 1)"
+    # A low peak is sampling noise, but a high one may last for a whole slice.
+    fullest_slice = f"peak * ({usual_length} DIV {per_segment} + 1)"
+    tolerated = f"greatest({hot_rows}, {_TOLERATED_GROWTH} * sqrt(rows))"
+    return (
         rows.sample(share, seed=0)
-        .groupBy("key", epoch_seconds("time").alias("second"))
+        .groupBy("_hot_key", epoch_seconds("time").alias("second"))
         .agg((F.count("*") / share).alias("rows"))
-        .groupBy("key")
+        .groupBy("_hot_key")
         .agg(
             F.sum("rows").alias("rows"),
             F.max("rows").alias("peak"),
-            F.expr(f"percentile_approx(second, array({ranks}), 100)").alias("percentiles"),
+            F.expr(f"percentile_approx(second, array({ranks}), 100)").alias("times"),
         )
         .where(F.col("rows") >= hot_rows)
-        .orderBy(F.desc("rows"))
-        .limit(_MOST_HOT_KEYS)
+        .selectExpr(
+            "_hot_key",
+            f"sort_array(concat(times, array({tails}))) AS _knots",
+            f"{per_segment} AS _per_segment",
+            f"10 * peak >= {hot_rows} AND {fullest_slice} >= {tolerated} AS piles_up",
+        )
     )
-    return [_HotKey(*row) for row in heaviest.collect()]
 
 
 def _with_slice_at(rows: DataFrame, time: str, name: str) -> DataFrame:

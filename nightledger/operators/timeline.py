@@ -17,10 +17,11 @@ from nightledger.functions.times import moment, seconds
 from nightledger.functions.versions import MARKER, is_marker, precedence
 from nightledger.model import Dimension
 from nightledger.operators.joins import lookup
-from nightledger.operators.slices import HOT_VERSIONS, SLICE, TimeSlices
+from nightledger.operators.slices import HOT_VERSIONS, SLICE, WHOLE_KEY, TimeSlices
 from nightledger.session import materialize
 
 _KEY, _FROM, _UNTIL, _FLAG = "_key", "_from", "_until", "_flag"
+_UNRESOLVED = "_unresolved"
 _INSTANT = 1e-6
 
 
@@ -80,9 +81,18 @@ class Timeline:
         matched = lookup(self.slices.assign(rows, key, time), periods, [key, SLICE], how, covers)
         return matched.drop(SLICE, _FROM, _UNTIL)
 
+    @property
+    def _attributes(self) -> list[str]:
+        return self.periods.drop(_KEY, SLICE, _FROM, _UNTIL, _FLAG).columns
+
     def _followed_by(self, link: str, target: Timeline) -> Timeline:
-        """This timeline, cut wherever the entity that its ``link`` attribute names changes."""
-        targets = target.periods.drop(SLICE, _FLAG).withColumnsRenamed(
+        """This timeline, cut wherever the entity that its ``link`` attribute names changes.
+
+        A key with very many versions would pass all its cuts on to everything that refers to it.
+        Periods that name such a key are marked as unresolved instead.
+        """
+        ordinary = target.periods.where(F.col(SLICE) == WHOLE_KEY)
+        targets = ordinary.drop(SLICE, _FLAG).withColumnsRenamed(
             {_KEY: link, _FROM: "_target_from", _UNTIL: "_target_until"}
         )
         overlap = (F.col("_target_from") < F.col(_UNTIL)) & (F.col(_FROM) < F.col("_target_until"))
@@ -90,55 +100,74 @@ class Timeline:
             _FROM: F.greatest(_FROM, "_target_from"),
             _UNTIL: F.least(_UNTIL, "_target_until"),
         }
+        if target.slices.any_hot:
+            hot = target.slices.hot_keys(link).withColumn("_target_is_hot", F.lit(True))
+            targets = targets.unionByName(hot, allowMissingColumns=True)
+            overlap |= F.col("_target_is_hot")
+            common[_UNRESOLVED] = F.coalesce(_UNRESOLVED, "_target_is_hot")
         periods = lookup(self.periods, targets, link, "left", overlap).withColumns(common)
-        return replace(self, periods=periods.drop("_target_from", "_target_until"))
+        return replace(self, periods=periods.drop("_target_from", "_target_until", "_target_is_hot"))
 
 
 @dataclass(frozen=True)
 class TimelineChain:
-    """Timelines to follow one after another, each paired with the column that holds its key."""
+    """Timelines that lead from one to the next, ``merged`` so that the facts are joined only once.
+
+    Just the rows whose chain leads to a key with very many versions go on through the ``later``
+    timelines one by one. Each is paired with the column that holds its key.
+    """
 
-    links: tuple[tuple[str, Timeline], ...]
+    key: str
+    merged: Timeline
+    later: tuple[tuple[str, Timeline], ...]
 
     @classmethod
     def of(cls, **links: Timeline) -> TimelineChain:
-        """Chain timelines; each key column but the first is an attribute of an earlier one.
-
-        The timelines are merged into one, so that the much larger facts are joined only once.
-        A key with very many versions would pass all its cuts on to everything that refers to it,
-        so if there is such a key, the facts are joined with each timeline in turn instead.
-        """
-        if any(timeline.slices.any_hot for timeline in links.values()):
-            return cls(tuple(links.items()))
-        (key, merged), *others = links.items()
-        for link, target in others:
+        """Chain timelines; each key column but the first is an attribute of an earlier one."""
+        (key, first), *later = links.items()
+        unmarked = first.periods.withColumn(_UNRESOLVED, F.lit(None).cast("boolean"))
+        merged = replace(first, periods=unmarked)
+        for link, target in later:
             merged = merged._followed_by(link, target)
-        return cls(((key, merged),))
+        return cls(key, merged, tuple(later))
 
     def with_details(self, details: DataFrame, on: str) -> TimelineChain:
         """Add the columns of a table that is keyed by an attribute of the last timeline."""
-        *earlier, (key, last) = self.links
-        detailed = replace(last, periods=lookup(last.periods, details, on))
-        return TimelineChain((*earlier, (key, detailed)))
+
+        def detailed(timeline: Timeline) -> Timeline:
+            return replace(timeline, periods=lookup(timeline.periods, details, on))
+
+        *middle, (link, last) = self.later
+        return TimelineChain(self.key, detailed(self.merged), (*middle, (link, detailed(last))))
 
     def materialized(self, needed: Column | None = None) -> TimelineChain:
-        """Write a merged chain out, so that Spark knows its size before it shuffles any facts.
+        """Write the merged timeline out, so that Spark knows its size before it shuffles any facts.
 
         Periods whose attributes are not ``needed`` may be left out; rows then get nulls for them.
         """
-        if len(self.links) > 1:
-            return self
-        ((key, merged),) = self.links
-        periods = merged.periods.where(F.col(_FLAG) != MARKER)
+        periods = self.merged.periods.where(F.col(_FLAG) != MARKER)
         if needed is not None:
-            periods = periods.where(needed)
-        return TimelineChain(((key, replace(merged, periods=materialize(periods))),))
+            periods = periods.where(needed | F.col(_UNRESOLVED))
+        return replace(self, merged=replace(self.merged, periods=materialize(periods)))
 
     def join(self, rows: DataFrame, time: str) -> DataFrame:
         """Add to each row the attributes of all timelines as in force at its time."""
-        for key, timeline in self.links:
-            rows = timeline.join(rows, key, time)
-        return rows
+        joined, unresolved = self.merged.join(rows, self.key, time), self._unresolved()
+        if unresolved is None:
+            return joined.drop(_UNRESOLVED)
+        # Exploding the mark keeps this an outer join like the first, with which it shares its
+        # shuffle of the rows if the few unresolved periods cannot be broadcast.
+        marked = F.explode(F.array_compact(F.array(_UNRESOLVED)))
+        detour = unresolved.join(rows, self.key, time).withColumn(_UNRESOLVED, marked)
+        for link, timeline in self.later:
+            detour = timeline.join(detour.drop(*timeline._attributes), link, time)
+        return joined.where(F.col(_UNRESOLVED).isNull()).unionByName(detour).drop(_UNRESOLVED)
+
+    def _unresolved(self) -> Timeline | None:
+        if not any(timeline.slices.any_hot for _, timeline in self.later):
+            return None
+        periods = materialize(self.merged.periods.where(_UNRESOLVED))
+        return None if periods.isEmpty() else replace(self.merged, periods=periods)
 
 
 def versions_at(history: DataFrame, dimension: Dimension, time: datetime) -> DataFrame:
