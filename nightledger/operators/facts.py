@@ -10,6 +10,8 @@ from nightledger.operators.joins import lookup, union_all
 from nightledger.session import materialize
 
 _ID = "transaction_id"
+# The hashes of this many ids make a broadcast of a few megabytes.
+_SINGLY_MATCHED_IDS = 250_000
 
 
 def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -38,7 +40,7 @@ def new_listings(entries: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def judge_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Good lines with ``is_new``. Like all lines given to this module, they should be staged."""
-    return with_is_new(lines, _recent(facts, lines), _ID)
+    return with_is_new(lines, possible_matches(facts, lines), _ID)
 
 
 def new_transactions(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def first_deliveries(lines: DataFrame, facts: DataFrame) -> DataFrame:
         lines.where(F.col(_ID).isNotNull())
         .groupBy(_ID)
         .agg(F.min(F.struct("file_date", "line_no", *TRANSACTION_VALUES)).alias("first"))
-        .join(_recent(facts, lines).select(_ID).distinct(), _ID, "left_anti")
+        .join(possible_matches(facts, lines).distinct(), _ID, "left_anti")
         .select(_ID, *(f"first.{name}" for name in (*TRANSACTION_VALUES, "file_date")))
     )
 
@@ -68,9 +70,21 @@ def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return single.drop("_id_hash"), others.drop("_id_hash")
 
 
-def _recent(facts: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored transactions that could match: those from the smallest incoming id on.
+def possible_matches(facts: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored ids that may be among the incoming ones, picked without a shuffle.
 
-    Ids grow with time, so the scan skips nearly all row groups of a table that spans years.
+    Ids mostly grow with time, so the bulk of a delivery is a narrow range, for which the scan skips
+    nearly all row groups. Resent rows trail far behind and would stretch that range over the whole
+    table. The least incoming ids are therefore matched one by one, and the range covers the rest.
     """
-    return facts.where(F.col(_ID) >= incoming.agg(F.min(_ID)).scalar())
+    stored, ids, own = facts.select(_ID), incoming.select(_ID).dropna(), F.col(_ID)
+    trailing = ids.orderBy(_ID).limit(_SINGLY_MATCHED_IDS)
+    least, greatest = ids.agg(F.min(_ID)).scalar(), ids.agg(F.max(_ID)).scalar()
+    border = trailing.agg(F.max(_ID)).scalar()
+    hashes = F.broadcast(trailing.select(F.xxhash64(_ID).alias("id_hash")).distinct())
+    return (
+        stored.where((own >= least) & (own <= greatest))
+        .join(hashes, F.xxhash64(own) == F.col("id_hash"), "left")
+        .where(F.col("id_hash").isNotNull() | (own > border))
+        .select(_ID)
+    )

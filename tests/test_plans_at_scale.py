@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger import Warehouse
 from nightledger.model import TERMINALS
+from nightledger.operators import facts
 from nightledger.operators.joins import lookup
 from nightledger.operators.marks import changed_since
 from nightledger.operators.refresh import refresh_history
-from nightledger.operators.slices import SLICE
-from nightledger.plans import audits, desk, fraud, networks
+from nightledger.operators.slices import HOT_OPERATIONS, SLICE, WHOLE_KEY
+from nightledger.plans import audits, desk, fraud, fraud_sql, networks
 from nightledger.rules.operations import card_slices
-from tests.tables import at, settings
+from tests.compare import assert_matches_sql
+from tests.small_bank import LONG_AGO, SMALL_BANK
+from tests.tables import OPEN, at, settings, write_tables
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -121,3 +125,37 @@ def test_hops_scan_the_facts_once_and_skip_unused_columns(spark, tangled_dir, pl
 
 def test_the_ranking_is_cut_before_its_shuffle(spark, tangled_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(desk.terminal_fraud_ranking(spark, tangled_dir))
+
+
+def test_every_hot_key_is_cut_however_many_there_are(spark, plan_of):
+    rows = spark.range(75_000).selectExpr(
+        "string(id % 25000) AS card_num",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS transaction_date",
+    )
+    with settings(spark, {HOT_OPERATIONS.setting: "3", **NOTHING_FITS_IN_MEMORY}):
+        sliced = card_slices(rows).assign(rows, "card_num", "transaction_date")
+        assert "Broadcast" not in plan_of(sliced)
+        assert sliced.where(F.col(SLICE) == WHOLE_KEY).isEmpty()
+
+
+@pytest.mark.parametrize(("client", "joins"), [(9, 1), (1, 4)], ids=["without_card", "with_card"])
+def test_only_the_facts_of_a_long_history_are_joined_step_by_step(
+    spark, tmp_path, plan_of, client, joins
+):
+    values = SMALL_BANK["clients_hist"][0][1:8]
+    versions = [(client, *values, LONG_AGO + timedelta(days=n), OPEN, "N") for n in range(400)]
+    tables = SMALL_BANK | {"clients_hist": SMALL_BANK["clients_hist"] + versions}
+    data_dir = write_tables(tmp_path, **tables)
+    with settings(spark, NOTHING_FITS_IN_MEMORY):
+        findings = fraud.fraud_documents_as_of(spark, data_dir)
+        assert len(re.findall("Join condition: .*transaction_date", plan_of(findings))) == joins
+        assert_matches_sql(findings, data_dir, fraud_sql.DOCUMENT_FINDINGS)
+
+
+@pytest.mark.parametrize("singly", [10, 1000])
+def test_a_resent_old_id_brings_no_other_stored_id_into_the_merge(spark, monkeypatch, singly):
+    monkeypatch.setattr(facts, "_SINGLY_MATCHED_IDS", singly)
+    ids = spark.range(10_000, 20_100).selectExpr("string(id) AS transaction_id", "id")
+    stored, incoming = ids.where("id < 20000"), ids.where("id = 10007 OR id >= 19980")
+    matches = {int(row[0]) for row in facts.possible_matches(stored, incoming).collect()}
+    assert matches == {10_007, *range(19_980, 20_000)}
