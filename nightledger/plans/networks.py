@@ -83,17 +83,16 @@ def similar_clients(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     person = ["date_of_birth", "name"]
-    named = (
-        warehouse.read("bank_clients")
+    clients = materialize(
+        with_listed(warehouse.read("bank_clients"), warehouse.read("fact_blacklist"))
         .dropna(subset=["last_name", "first_name", "date_of_birth"])
-        .withColumn("name", comparable_name(full_name()))
+        .select("client_id", "listed", "date_of_birth", comparable_name(full_name()).alias("name"))
     )
-    names = named.groupBy(person).count()
+    names = clients.groupBy(person).count()
     namesakes = names.where("count > 1").selectExpr(
         "date_of_birth", "name AS text_a", "name AS text_b", "0 AS distance"
     )
     pairs = near_pairs(names.select(person), *person).unionByName(namesakes)
-    clients = with_listed(named, warehouse.read("fact_blacklist"))
     for side in "ab":
         bearers = clients.selectExpr(
             "date_of_birth", f"name AS text_{side}", f"struct(client_id, listed) AS {side}"

@@ -174,13 +174,16 @@ def common_points_of_use(spark: SparkSession, location: Location, days: int = 7)
     """Score terminals by the cards that began to hop between cities soon after using them.
 
     A copied card hops, and the copy was made somewhere. A card is ``exposed`` at a terminal if it
-    was used there in the ``days`` before its first hop. ``excess`` tells by how many standard
-    deviations a terminal's exposed cards exceed what its number of cards would lead one to expect.
+    was used there in the ``days`` before its first hop began. The two operations that make the hop
+    do not count, or a terminal would score just for standing far from its customers. ``excess``
+    tells by how many standard deviations a terminal's exposed cards exceed what its number of
+    cards would lead one to expect.
     """
     warehouse = Warehouse.open(spark, location)
     operations = card_operations(warehouse.read("fact_transactions"))
     hops = city_hops.as_of_findings(warehouse, operations)
-    first_hops = materialize(hops.groupBy("card_num").agg(F.min("event_dt").alias("first_hop")))
+    began = F.col("event_dt") - F.col("seconds_since") * seconds(1)
+    first_hops = materialize(hops.groupBy("card_num").agg(F.min(began).alias("first_hop")))
     time, first_hop = F.col("transaction_date"), F.col("first_hop")
     shortly_before = (time < first_hop) & (time >= first_hop - seconds(days * DAY))
     terminals = materialize(

@@ -65,8 +65,8 @@ WITH terminals AS (
         count(DISTINCT card_num) FILTER (
             date_diff('second', transaction_date, first_hop) BETWEEN 1 AND 7 * 86400) AS exposed
     FROM {DISTINCT_OPERATIONS}
-    LEFT JOIN (SELECT card_num, min(event_dt) AS first_hop FROM ({HOP_FINDINGS}) GROUP BY 1)
-        USING (card_num)
+    LEFT JOIN (SELECT card_num, min(event_dt - to_seconds(seconds_since)) AS first_hop
+        FROM ({HOP_FINDINGS}) GROUP BY 1) USING (card_num)
     WHERE terminal IS NOT NULL GROUP BY terminal)
 SELECT terminal, cards, exposed,
     (exposed - cards * usual) / nullif(sqrt(cards * usual * (1 - usual)), 0) AS excess
