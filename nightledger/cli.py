@@ -20,6 +20,12 @@ from nightledger.sources.files import attach_inbox
 from nightledger.sources.journal import ConcurrentRunError
 from nightledger.sources.warehouse import Warehouse
 
+# These jobs also need files that a load has consumed; they skip only those in another ledger.
+_OWN_LEDGERS = {
+    "upsert_transaction_corrections": "corrected_files",
+    "back_out_transaction_file": "withdrawn_files",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``plans`` and ``streaming`` that takes ``(spark, location)``, by name."""
@@ -104,7 +110,7 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse.open(spark, options.location)
     if options.inbox and "inbox" not in passed_on:
-        attach_inbox(warehouse, options.inbox)
+        attach_inbox(warehouse, options.inbox, _OWN_LEDGERS.get(options.job, "consumed_files"))
     if options.jdbc_url:
         for dimension in BANK_DIMENSIONS:
             source = read_source_table(spark, options.jdbc_url, dimension)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 _SOURCE_STAMPS = "create_dt timestamp_ntz, update_dt timestamp_ntz"
 _VALIDITY = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
+_FILE = "file_name string, file_date date"
 _ACCOUNT = "account string, valid_to timestamp_ntz, client bigint"
 _CARD = "card_num string, account string"
 _CLIENT = (
@@ -23,6 +24,10 @@ INPUT_TABLES = {
     "bank_accounts": f"{_ACCOUNT}, {_SOURCE_STAMPS}",
     "bank_cards": f"{_CARD}, {_SOURCE_STAMPS}",
     "bank_clients": f"{_CLIENT}, {_SOURCE_STAMPS}",
+    # The same three one night later. Only the jobs that span two nights need them.
+    "bank_accounts_next": f"{_ACCOUNT}, {_SOURCE_STAMPS}",
+    "bank_cards_next": f"{_CARD}, {_SOURCE_STAMPS}",
+    "bank_clients_next": f"{_CLIENT}, {_SOURCE_STAMPS}",
 }
 
 # Tables that carry the state of the warehouse from one night to the next.
@@ -41,7 +46,9 @@ STORED_TABLES = {
 
 # Tables that jobs add to or merge into. They read as empty until they are first written.
 MAINTAINED_TABLES = {
-    "consumed_files": "file_name string, file_date date",
+    "consumed_files": _FILE,
+    "corrected_files": _FILE,
+    "withdrawn_files": _FILE,
     "quarantine": "file_name string, row_no bigint, reason string, content string",
     "fraud_report": (
         "event_dt timestamp_ntz, passport string, fio string, phone string, "
@@ -91,6 +98,10 @@ class Dimension:
     def source(self) -> str:
         return f"bank_{self.name}"
 
+    @property
+    def next_source(self) -> str:
+        return f"{self.source}_next"
+
     @property
     def source_table(self) -> str:
         """The name under which the source appears in ``load_marks`` and in audits."""

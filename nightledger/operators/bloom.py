@@ -1,7 +1,8 @@
 """A Bloom filter kept as a table, so that it can outgrow any one machine and is never broadcast.
 
 It is the split-block layout of Putze et al. (2007): a key picks one block of eight 64-bit words
-and sets one bit in each. At 16 bits per key, about one absent key in a thousand passes.
+and sets one bit in each. A filter starts with room to grow by two thirds. When it is full, about
+four absent keys in a thousand pass.
 """
 
 from __future__ import annotations
@@ -12,21 +13,27 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import lookup, union_all
 
 _WORDS = [f"word_{place}" for place in range(8)]
-_KEYS_PER_BLOCK = 32
+_KEYS_PER_NEW_BLOCK = 24
+_KEYS_PER_FULL_BLOCK = 40
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """One row per used block: its number, its words and the number of ``blocks`` in all."""
-    blocks = F.lit(rows.count() // _KEYS_PER_BLOCK + 1).cast("long")
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(_block(key, blocks).alias("block"))
-        .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits(key).items()))
-        .withColumn("blocks", blocks)
-    )
+    """One row per used block: its number and words, and the ``blocks`` and ``keys`` in all."""
+    keys = rows.count()
+    blocks = keys // _KEYS_PER_NEW_BLOCK + 1
+    return _merged(_entries(rows, key, blocks), blocks, keys)
+
+
+def extend_filter(bloom: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
+    """The filter with these keys added, or None if it has no room for them."""
+    blocks, held = bloom.select("blocks", "keys").first() or (1, 0)
+    keys = held + rows.count()
+    if keys > blocks * _KEYS_PER_FULL_BLOCK:
+        return None
+    return _merged(union_all([bloom, _entries(rows, key, blocks)]), blocks, keys)
 
 
 def with_membership(rows: DataFrame, key: str, bloom: DataFrame, name: str) -> DataFrame:
@@ -37,6 +44,17 @@ def with_membership(rows: DataFrame, key: str, bloom: DataFrame, name: str) -> D
     return matched.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
 
 
+def _entries(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    bits = (bit.alias(word) for word, bit in _bits(key).items())
+    return rows.dropna(subset=key).select(_block(key, F.lit(blocks)).alias("block"), *bits)
+
+
+def _merged(entries: DataFrame, blocks: int, keys: int) -> DataFrame:
+    sizes = {"blocks": F.lit(blocks).cast("long"), "keys": F.lit(keys).cast("long")}
+    words = (F.bit_or(word).alias(word) for word in _WORDS)
+    return entries.groupBy("block").agg(*words).withColumns(sizes)
+
+
 def _block(key: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), key), blocks)
 

@@ -26,6 +26,13 @@ def read_marks(marks: DataFrame) -> dict[Dimension, datetime]:
     return {dimension: stored.get(source, NEVER_READ) for source, dimension in sources.items()}
 
 
+def stored_mark(marks: DataFrame, dimension: Dimension) -> Column:
+    """A source's mark as it is stored, null if it has none."""
+    schema, table = map(F.col, _MARK_KEY)
+    own = marks.where((schema == dimension.source_schema) & (table == dimension.source_table))
+    return own.agg(F.max("max_update_dt")).scalar()
+
+
 def changed_since(mark: datetime) -> Column:
     """``changed_at() > mark``, spelled on bare columns so that it reaches Parquet and databases."""
     updated, created = F.col("update_dt"), F.col("create_dt")

@@ -29,6 +29,23 @@ from nightledger.model import Dimension
 from nightledger.operators.joins import lookup
 
 
+class RepeatedKeyError(ValueError):
+    """A source delivered a key twice, which would multiply that key's history rows."""
+
+    def __init__(self, dimension: Dimension, example: str | int, repeated_keys: int):
+        super().__init__(
+            f"{dimension.source_table} staged {repeated_keys} keys more than once, "
+            f"such as {example!r}"
+        )
+        self.repeated_keys = repeated_keys
+
+
+def require_unique_keys(staged: DataFrame, dimension: Dimension) -> None:
+    repeated = staged.groupBy(dimension.key).count().where("count > 1").dropna()
+    if examples := repeated.orderBy(dimension.key).take(1):
+        raise RepeatedKeyError(dimension, examples[0][dimension.key], repeated.count())
+
+
 def refresh_history(
     history: DataFrame, staged: DataFrame, dimension: Dimension, run_time: datetime
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def changes_from_snapshots(
     ``snapshots`` has one row per ``file_date`` and key. ``dates`` lists all snapshots, empty ones
     too, oldest first. A key's window holds at most its head and one row per snapshot.
     """
-    midnights = F.array(*map(moment, dates))
+    midnights = F.array(*map(moment, dates)).cast("array<timestamp_ntz>")
     place_of_file = F.array_position(midnights, F.col("file_date").cast("timestamp_ntz"))
     live_heads = heads(history, dimension).where(is_version())
     sightings = snapshots.select(

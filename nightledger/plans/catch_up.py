@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -17,22 +17,26 @@ from nightledger.operators.facts import new_listings, new_transactions
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import apply_changes, changes_from_snapshots
 from nightledger.plans.syncs import merge_source
-from nightledger.rules.documents import holders_over_time
+from nightledger.rules.documents import holder_combinations, holders_over_time
 from nightledger.rules.findings import all_findings
 from nightledger.schedule import DEFAULT_FILE_DATE
 from nightledger.session import concurrently, materialize
 from nightledger.sources.inbox import (
     BLACKLIST_FILES,
-    FILE_KINDS,
     TERMINAL_FILES,
     TRANSACTION_FILES,
-    pending_dates,
+    FileKind,
+    complete_nights,
     record_consumed,
     rows_of,
 )
 from nightledger.sources.parsing import parse_blacklist, parse_terminals, stage_transactions
+from nightledger.sources.snapshots import refuse_late_snapshots, timely_snapshots
 from nightledger.sources.warehouse import Location, Step, Warehouse
 
+# This step carries the version of the warehouse up to which all findings are published.
+_ALL_JUDGED = "all transactions judged"
+
 
 class _Backlog(NamedTuple):
     """What the pending nights add, worked out in one pass over the stored tables."""
@@ -50,11 +54,14 @@ def nightly_catch_up(
 
     The source tables are synced once, at the run time of ``file_date``. Then each night loads its
     files and publishes the point-in-time findings that are not published yet, all in one step.
+    Files that other jobs have loaded are not loaded again, but their night is still judged.
     Incomplete nights stay pending, and a stopped run resumes at the first unfinished night.
     """
     warehouse = Warehouse.open(spark, location)
     sync = partial(warehouse.run_once, f"{file_date} sources synced", _sync_sources, file_date)
-    _, nights = concurrently(spark, sync, partial(pending_dates, warehouse, *FILE_KINDS))
+    _, complete = concurrently(spark, sync, partial(complete_nights, warehouse))
+    finished = warehouse.days("fraud_findings")
+    nights = {night: kinds for night, kinds in complete.items() if night not in finished}
     if not nights:
         return warehouse.read("fraud_findings")
 
@@ -63,22 +70,21 @@ def nightly_catch_up(
         partial(_stage, warehouse, nights),
         lambda: holders_over_time(warehouse).materialized(),
     )
-    earliest_effects = _earliest_effects(warehouse, backlog)
-    # Synced sources can change the verdict on any transaction, so the next night judges them all.
-    rescan_step = f"{file_date} all transactions judged"
-    for night in nights:
-        with warehouse.step(rescan_step) as step:
-            _load(step, backlog, night)
+    effects = materialize(_affected_cards(warehouse, backlog))
+    for night, kinds in nights.items():
+        # Whatever else has changed the warehouse, such as the sync, may change any verdict.
+        verdicts_stand = warehouse.has_finished(_ALL_JUDGED, warehouse.version)
+        with warehouse.step(_ALL_JUDGED, warehouse.version + 1) as step:
+            _load(step, backlog, night, kinds)
             transactions = step.read("fact_transactions")
             published = step.read("fraud_findings").drop("report_dt")
-            if warehouse.has_finished(rescan_step):
-                # Earlier verdicts stand. The extra day supplies each card's last city.
-                since = moment(earliest_effects.get(night, OPEN_END)) - seconds(DAY)
-                transactions = transactions.where(F.col("transaction_date") >= since)
-                published = published.where(F.col("event_dt") >= since)
+            if verdicts_stand:
+                cards = effects.where(F.col("file_date") == day(night)).drop("file_date")
+                transactions = materialize(_of_cards(transactions, "transaction_date", cards))
+                published = _of_cards(published, "event_dt", cards)
             found = all_findings(step, transactions, holders).select(published.columns)
-            unpublished = found.subtract(published)
-            step.append("fraud_findings", unpublished.withColumn("report_dt", day(night)))
+            unpublished = found.subtract(published).withColumn("report_dt", day(night))
+            step.append("fraud_findings", unpublished, days=[night])
     return warehouse.read("fraud_findings")
 
 
@@ -87,22 +93,41 @@ def _sync_sources(step: Step, file_date: date) -> None:
     concurrently(step.spark, *syncs)
 
 
-def _stage(warehouse: Warehouse, nights: Sequence[date]) -> _Backlog:
-    lines = stage_transactions(rows_of(warehouse, TRANSACTION_FILES, nights))
-    entries = parse_blacklist(rows_of(warehouse, BLACKLIST_FILES, nights))
-    snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, nights))
+def _stage(warehouse: Warehouse, nights: Mapping[date, Sequence[FileKind]]) -> _Backlog:
+    def pending(kind: FileKind) -> list[date]:
+        return [night for night, kinds in nights.items() if kind in kinds]
+
+    dates = timely_snapshots(warehouse, pending(TERMINAL_FILES))
+    lines = stage_transactions(rows_of(warehouse, TRANSACTION_FILES, pending(TRANSACTION_FILES)))
+    entries = parse_blacklist(rows_of(warehouse, BLACKLIST_FILES, pending(BLACKLIST_FILES)))
+    snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, dates))
     planned = _Backlog(
         new_transactions(lines.good, warehouse.read("fact_transactions")),
         new_listings(entries.good, warehouse.read("fact_blacklist")),
-        changes_from_snapshots(warehouse.read("terminals_hist"), snapshots.good, TERMINALS, nights),
+        changes_from_snapshots(warehouse.read("terminals_hist"), snapshots.good, TERMINALS, dates),
         union_all(parsed.rejected for parsed in (lines, entries, snapshots)),
     )
     writes = (partial(materialize, rows) for rows in planned)
     return _Backlog(*concurrently(warehouse.spark, *writes))
 
 
-def _earliest_effects(warehouse: Warehouse, backlog: _Backlog) -> dict[date, datetime]:
-    """Per night that changes anything, the earliest moment whose verdicts it can change."""
+def _affected_cards(warehouse: Warehouse, backlog: _Backlog) -> DataFrame:
+    """Per night, the cards whose verdicts it can change, and ``since`` when their operations must
+    be read for that. One more day supplies each card's last city."""
+    holders = holder_combinations(warehouse).select("card_num", "passport_num")
+    listed = lookup(holders, backlog.listings, "passport_num", "inner")
+    effects = union_all(
+        [
+            backlog.transactions,
+            listed.withColumn("transaction_date", F.col("entry_dt").cast("timestamp_ntz")),
+            _uses_of_changed_terminals(warehouse, backlog),
+        ]
+    )
+    since = F.min("transaction_date") - seconds(DAY)
+    return effects.groupBy("file_date", "card_num").agg(since.alias("since")).dropna()
+
+
+def _uses_of_changed_terminals(warehouse: Warehouse, backlog: _Backlog) -> DataFrame:
     changes = backlog.terminal_changes.selectExpr(
         "terminal_id", "date(effective_from) AS file_date", "effective_from AS time"
     )
@@ -110,24 +135,33 @@ def _earliest_effects(warehouse: Warehouse, backlog: _Backlog) -> dict[date, dat
     closed_rows = warehouse.read(TERMINALS.history).where(~is_open())
     ends_later = F.col("effective_to") >= F.col("time") - seconds(1)
     rivals = lookup(closed_rows, changes, "terminal_id", "inner", ends_later)
-    effects = union_all(
-        [
-            changes,
-            rivals.selectExpr("file_date", "effective_from AS time"),
-            backlog.transactions.selectExpr("file_date", "transaction_date AS time"),
-            backlog.listings.selectExpr("file_date", "CAST(entry_dt AS TIMESTAMP_NTZ) AS time"),
-        ]
+    terminals = materialize(
+        changes.unionByName(rivals.selectExpr("terminal_id", "file_date", "effective_from AS time"))
+        .groupBy(F.col("terminal_id").alias("terminal"), "file_date")
+        .agg(F.min("time").alias("since"))
     )
-    return dict(effects.groupBy("file_date").agg(F.min("time")).dropna().collect())
+    uses = union_all([warehouse.read("fact_transactions"), backlog.transactions.drop("file_date")])
+    time = F.col("transaction_date")
+    recent = uses.where(time >= terminals.agg(F.min("since")).scalar())
+    return lookup(recent, terminals, "terminal", "inner", time >= F.col("since"))
+
+
+def _of_cards(rows: DataFrame, time: str, cards: DataFrame) -> DataFrame:
+    recent = rows.where(F.col(time) >= cards.agg(F.min("since")).scalar())
+    return lookup(recent, cards, "card_num", "left_semi", F.col(time) >= F.col("since"))
 
 
-def _load(step: Step, backlog: _Backlog, night: date) -> None:
+def _load(step: Step, backlog: _Backlog, night: date, kinds: Sequence[FileKind]) -> None:
     tonight = F.col("file_date") == day(night)
-    names = [kind.file_name(night) for kind in FILE_KINDS]
-    changes = backlog.terminal_changes.where(F.col("effective_from") == moment(night))
-    opened = changes.withColumn("effective_to", moment(OPEN_END))
-    step.replace(TERMINALS.history, apply_changes(step.read(TERMINALS.history), opened, TERMINALS))
-    step.append("fact_transactions", backlog.transactions.where(tonight))
-    step.append("fact_blacklist", backlog.listings.where(tonight))
+    if TERMINAL_FILES in kinds and refuse_late_snapshots(step, [night]):
+        changes = backlog.terminal_changes.where(F.col("effective_from") == moment(night))
+        opened = changes.withColumn("effective_to", moment(OPEN_END))
+        history = apply_changes(step.read(TERMINALS.history), opened, TERMINALS)
+        step.replace(TERMINALS.history, history, days=[night])
+    if TRANSACTION_FILES in kinds:
+        step.append("fact_transactions", backlog.transactions.where(tonight), days=[night])
+    if BLACKLIST_FILES in kinds:
+        step.append("fact_blacklist", backlog.listings.where(tonight))
+    names = [kind.file_name(night) for kind in kinds]
     step.append("quarantine", backlog.rejected.where(F.col("file_name").isin(names)))
-    record_consumed(step, [night], *FILE_KINDS)
+    record_consumed(step, [night], *kinds)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import AMOUNT
 from nightledger.functions.times import day_of
-from nightledger.operators.bloom import build_filter, with_membership
+from nightledger.operators.bloom import build_filter, extend_filter, with_membership
 from nightledger.rules.operations import card_operations
 from nightledger.sources.inbox import TRANSACTION_FILES, pending_rows
 from nightledger.sources.parsing import parse_transactions
+from nightledger.sources.summaries import keep_summary
 from nightledger.sources.warehouse import Location, Warehouse
 
 TRAILING_DAYS = (1, 7, 30)
@@ -30,16 +31,20 @@ _MERGE_GROUPS = 256
 def approx_active_cards(spark: SparkSession, location: Location) -> DataFrame:
     """Estimate the distinct cards used on each day and in the 7 and 30 days up to it.
 
-    One HyperLogLog sketch per day is stored; the periods are answered from those alone.
+    One HyperLogLog sketch per day is stored; the periods are answered from those alone. Each call
+    folds in only the transactions that were loaded since the last.
     """
-    warehouse = Warehouse.open(spark, location)
-    # The sketch would skip an empty card number; it does not skip its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("card_num"), _HLL_PRECISION).alias("sketch")
-    operations = card_operations(warehouse.read("fact_transactions"))
-    daily = warehouse.publish(
-        "daily_card_sketches",
-        operations.groupBy(day_of("transaction_date").alias("txn_day")).agg(sketch),
-    )
+
+    def fold(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+        # The sketch would skip an empty card number; it does not skip its hash.
+        sketch = F.hll_sketch_agg(F.xxhash64("card_num"), _HLL_PRECISION).alias("sketch")
+        txn_day = day_of("transaction_date").alias("txn_day")
+        more = card_operations(loaded).groupBy(txn_day).agg(sketch)
+        if stored is None:
+            return more
+        return stored.union(more).groupBy("txn_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    daily = keep_summary(Warehouse.open(spark, location), "daily_card_sketches", fold)
 
     def cards_in(days: int) -> Column:
         union = F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")))
@@ -111,12 +116,17 @@ def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.
 def approx_known_id_screen(spark: SparkSession, location: Location) -> DataFrame:
     """Screen pending transaction ids against a stored Bloom filter of the loaded ones.
 
-    An id that is not ``maybe_known`` is certainly new and needs no lookup in the fact table.
+    An id that is not ``maybe_known`` is certainly new and needs no lookup in the fact table. New
+    loads are added to the filter, which is built anew only when it has grown too full.
     """
     warehouse = Warehouse.open(spark, location)
     key = "transaction_id"
-    facts = warehouse.read("fact_transactions")
-    bloom = warehouse.publish("known_id_filter", build_filter(facts, key))
+
+    def fold(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+        extended = None if stored is None else extend_filter(stored, loaded, key)
+        return extended or build_filter(warehouse.read("fact_transactions"), key)
+
+    bloom = keep_summary(warehouse, "known_id_filter", fold)
     lines = parse_transactions(pending_rows(warehouse, TRANSACTION_FILES), require_id=True).good
     incoming = lines.groupBy(key).agg(F.count("*").alias("good_lines"))
     return with_membership(incoming, key, bloom, "maybe_known")

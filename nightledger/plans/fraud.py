@@ -51,8 +51,24 @@ def append_report(
     concurrently(step.spark, *(partial(append, rule) for rule in rules))
 
 
-def report_step(report_date: date) -> str:
-    return f"{report_date} report"
+def append_nightly_report(step: Step, report_date: date) -> None:
+    """Append both rules' findings on the tables as a night has loaded them.
+
+    Findings that were reported for the date ahead of its load stay in the table. Only the night's
+    own rows are filed under its day, so reading the report by day gives just those.
+    """
+    transactions = step.read("fact_transactions")
+
+    def append(rule: Rule) -> None:
+        _append_findings(step, rule(step, transactions), report_date, days=[report_date])
+
+    concurrently(step.spark, *(partial(append, rule) for rule in NIGHTLY_RULES))
+
+
+def ensure_report(warehouse: Warehouse, transactions: DataFrame, report_date: date) -> None:
+    """Append the report of a date, unless the table has it."""
+    if report_date not in warehouse.days("fraud_report"):
+        warehouse.run_once(_report_step(report_date), append_report, transactions, report_date)
 
 
 def fraud_document_expiry(
@@ -88,7 +104,7 @@ def fraud_report_append(
     for night in sorted(nights):
         known_then = F.col("transaction_date") < moment(night + timedelta(days=1))
         seen = facts if night == max(nights) else facts.where(known_then)
-        warehouse.run_once(report_step(night), append_report, seen, night)
+        ensure_report(warehouse, seen, night)
     return warehouse.read("fraud_report")
 
 
@@ -125,9 +141,10 @@ def fraud_city_hop_as_of(spark: SparkSession, location: Location) -> DataFrame:
     return city_hops.as_of_findings(warehouse, warehouse.read("fact_transactions"))
 
 
-def _append_findings(step: Step, findings: DataFrame, report_date: date) -> None:
-    dated = findings.withColumn("report_dt", day(report_date))
-    step.append("fraud_report", dated, days=[report_date])
+def _append_findings(
+    step: Step, findings: DataFrame, report_date: date, days: Iterable[date] = ()
+) -> None:
+    step.append("fraud_report", findings.withColumn("report_dt", day(report_date)), days=days)
 
 
 def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
@@ -150,13 +167,19 @@ def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
 
 
 def _report_rule(warehouse: Warehouse, rule: Rule, report_date: date) -> DataFrame:
-    """One rule's rows of a night's report, appended first if the report does not have them."""
-    if not warehouse.has_finished(report_step(report_date)):
+    """One rule's rows of a date's report, appended first if the report does not have them."""
+    is_loaded = report_date in warehouse.days("fraud_report")
+    if not is_loaded and not warehouse.has_finished(_report_step(report_date)):
         facts = warehouse.read("fact_transactions")
         warehouse.run_once(_rule_step(rule, report_date), append_report, facts, report_date, [rule])
-    report = warehouse.read("fraud_report", [report_date])
-    return report.where(F.col("event_type").isin(*NIGHTLY_RULES[rule]))
+    report = warehouse.read("fraud_report", [report_date] if is_loaded else None)
+    of_rule = F.col("event_type").isin(*NIGHTLY_RULES[rule])
+    return report.where(of_rule & (F.col("report_dt") == day(report_date)))
+
+
+def _report_step(report_date: date) -> str:
+    return f"{report_date} report"
 
 
 def _rule_step(rule: Rule, report_date: date) -> str:
-    return f"{report_step(report_date)} of types {', '.join(NIGHTLY_RULES[rule])}"
+    return f"{_report_step(report_date)} of types {', '.join(NIGHTLY_RULES[rule])}"

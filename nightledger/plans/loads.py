@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
 from nightledger.functions.times import day, day_of
-from nightledger.model import TRANSACTION_COLUMNS, TRANSACTION_VALUES
+from nightledger.model import SCHEMAS, TRANSACTION_COLUMNS, TRANSACTION_VALUES
 from nightledger.operators.facts import new_listings, new_transactions, split_by_repeats
 from nightledger.operators.joins import union_all
 from nightledger.session import concurrently, materialize
@@ -25,7 +25,8 @@ from nightledger.sources.inbox import (
     rows_of,
 )
 from nightledger.sources.parsing import parse_blacklist, stage_transactions
-from nightledger.sources.warehouse import Location, Step, Warehouse
+from nightledger.sources.summaries import keep_summary
+from nightledger.sources.warehouse import Location, Step, Warehouse, table_path
 
 
 def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
@@ -37,11 +38,14 @@ def merge_blacklist(step: Step, dates: Sequence[date]) -> None:
 
 
 def merge_transactions(step: Step, dates: Sequence[date]) -> None:
-    """Append the new transactions of these dates' files and quarantine their bad lines."""
+    """Append the new transactions of these dates' files and quarantine their bad lines.
+
+    Each file's rows get folders of their own, so that the file can be withdrawn.
+    """
     lines = stage_transactions(rows_of(step, TRANSACTION_FILES, dates))
     step.append("quarantine", lines.rejected)
     added = new_transactions(lines.good, step.read("fact_transactions"))
-    step.append("fact_transactions", added)
+    step.append("fact_transactions", added, "file_date" if len(dates) > 1 else None, dates)
 
 
 def merge_pending(step: Step, kind: FileKind) -> list[date]:
@@ -80,72 +84,84 @@ def upsert_transaction_corrections(spark: SparkSession, location: Location) -> D
 
     ``outcome`` is ``inserted``, ``updated`` or ``kept``. Of several stored rows with one id, the
     greatest stands. Bad lines and rows without an id are quarantined in ``correction_rejects``.
+    The job reads each file once, whether or not a load has consumed it, and keeps its lines.
     """
     warehouse = Warehouse.open(spark, location)
-    lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES), require_id=True)
-    facts = warehouse.read("fact_transactions")
-    has_id = F.col("transaction_id").isNotNull()
-    values = F.struct(*TRANSACTION_VALUES)
-    # In this pool, stored rows are the ones without a file date.
-    single, repeated = split_by_repeats(union_all([facts.where(has_id), lines.good]))
-    as_they_are = single.selectExpr(
-        *TRANSACTION_COLUMNS, "if(file_date IS NULL, 'kept', 'inserted') AS outcome"
-    )
-    outcome = """CASE WHEN stored IS NULL THEN 'inserted'
-        WHEN latest.values <> stored THEN 'updated' ELSE 'kept' END AS outcome"""
-    corrected = (
-        repeated.groupBy("transaction_id")
-        .agg(
-            F.max(F.when(F.col("file_date").isNull(), values)).alias("stored"),
-            F.max(F.struct("file_date", "line_no", values.alias("values"))).alias("latest"),
-        )
-        .selectExpr("transaction_id", "latest.values.*", outcome)
-        .unionByName(as_they_are)
-    )
+    warehouse.declare(correction_rejects=SCHEMAS["quarantine"])
+    dates = pending_dates(warehouse, TRANSACTION_FILES, ledger="corrected_files")
+    lines = stage_transactions(rows_of(warehouse, TRANSACTION_FILES, dates), require_id=True)
+    facts, has_id = warehouse.read("fact_transactions"), F.col("transaction_id").isNotNull()
     stored_without_id = facts.where(~has_id).select(
-        F.lit("missing_id").alias("reason"), F.to_json(values).alias("content")
+        F.lit("missing_id").alias("reason"),
+        F.to_json(F.struct(*TRANSACTION_VALUES)).alias("content"),
     )
+    earlier_rejects = warehouse.read("correction_rejects").where("file_name IS NOT NULL")
     with warehouse.step() as step:
-        step.replace("corrected_transactions", corrected)
-        step.replace("correction_rejects", union_all([lines.rejected, stored_without_id]))
+        rejects = union_all([earlier_rejects, lines.rejected, stored_without_id])
+        step.replace("correction_rejects", rejects)
+        record_consumed(step, dates, TRANSACTION_FILES, ledger="corrected_files")
+        step.append("correction_lines", lines.good)
+        withdrawn = F.col("file_date").isin(list(step.days("withdrawn_files")))
+        delivered = step.read("correction_lines").where(~withdrawn)
+        step.replace("corrected_transactions", _corrected(facts.where(has_id), delivered))
     return warehouse.read("corrected_transactions")
 
 
 def restate_daily_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Keep totals per day and operation type current, restating days that get late rows.
 
-    The table is built from the stored transactions once. After that each pending file adds its
-    new rows exactly once, oldest first, so run this job before the files are loaded.
+    Each loaded row is totalled once, in ``loaded_daily_totals``. The new rows of the files that are
+    still pending come on top, oldest file first, so the job may run before or after their load.
     """
     warehouse = Warehouse.open(spark, location)
-    facts = warehouse.read("fact_transactions")
+    facts, pending = warehouse.read("fact_transactions"), pending_rows(warehouse, TRANSACTION_FILES)
 
-    def build(step: Step) -> None:
-        step.replace("daily_totals", _daily_totals(_as_totals(facts, added=0)))
+    def fold(totals: DataFrame | None, loaded: DataFrame) -> DataFrame:
+        is_adopted = F.input_file_name().contains(table_path("", "fact_transactions"))
+        more = _daily_totals(_as_totals(loaded, added=(~is_adopted).cast("int")))
+        return more if totals is None else _daily_totals(totals.unionByName(more))
 
     def totals_per_file() -> DataFrame:
-        lines = stage_transactions(pending_rows(warehouse, TRANSACTION_FILES)).good
-        arrivals = _as_totals(new_transactions(lines, facts), added=1)
-        return materialize(_daily_totals(arrivals, "file_date"))
-
-    def merge(step: Step, file_date: date) -> None:
-        addition = additions.where(F.col("file_date") == day(file_date)).drop("file_date")
-        step.replace("daily_totals", _daily_totals(step.read("daily_totals").unionByName(addition)))
+        arrivals = new_transactions(stage_transactions(pending).good, facts)
+        return materialize(_daily_totals(_as_totals(arrivals, added=F.lit(1)), "file_date"))
 
-    _, additions, dates = concurrently(
+    totals, additions, dates = concurrently(
         spark,
-        partial(warehouse.run_once, "daily totals", build),
+        partial(keep_summary, warehouse, "loaded_daily_totals", fold),
         totals_per_file,
         partial(pending_dates, warehouse, TRANSACTION_FILES),
     )
-    for file_date in dates:
-        warehouse.run_once(f"{file_date} daily totals", merge, file_date)
+    with warehouse.step() as step:
+        step.replace("daily_totals", totals)
+        for file_date in dates:
+            more = additions.where(F.col("file_date") == day(file_date)).drop("file_date")
+            step.replace("daily_totals", _daily_totals(step.read("daily_totals").unionByName(more)))
     return warehouse.read("daily_totals")
 
 
-def _as_totals(transactions: DataFrame, added: int) -> DataFrame:
+def _corrected(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    values = F.struct(*TRANSACTION_VALUES)
+    # In this pool, stored rows are the ones without a file date.
+    single, repeated = split_by_repeats(union_all([facts, lines]))
+    as_they_are = single.selectExpr(
+        *TRANSACTION_COLUMNS, "if(file_date IS NULL, 'kept', 'inserted') AS outcome"
+    )
+    outcome = """CASE WHEN stored IS NULL THEN 'inserted'
+        WHEN latest.values <> stored THEN 'updated' ELSE 'kept' END AS outcome"""
+    return (
+        repeated.groupBy("transaction_id")
+        .agg(
+            F.max(F.when(F.col("file_date").isNull(), values)).alias("stored"),
+            F.max(F.struct("file_date", "line_no", values.alias("values"))).alias("latest"),
+        )
+        .selectExpr("transaction_id", "latest.values.*", outcome)
+        .unionByName(as_they_are)
+    )
+
+
+def _as_totals(transactions: DataFrame, added: Column) -> DataFrame:
     return transactions.where(F.col("transaction_date").isNotNull()).withColumns(
-        {"txn_day": day_of("transaction_date"), "transactions": F.lit(1), "added": F.lit(added)}
+        {"txn_day": day_of("transaction_date"), "transactions": F.lit(1), "added": added}
     )
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.model import BANK_DIMENSIONS, TERMINALS
-from nightledger.plans.fraud import append_report, report_step
+from nightledger.plans.fraud import append_nightly_report
 from nightledger.plans.loads import merge_blacklist, merge_transactions
-from nightledger.plans.refreshes import refresh_dimension
+from nightledger.plans.refreshes import next_sources, refresh_dimension
 from nightledger.schedule import DEFAULT_FILE_DATE
 from nightledger.sources.inbox import (
     BLACKLIST_FILES,
@@ -42,8 +43,7 @@ def nightly_run(
             warehouse.run_once(f"{file_date} transactions", merge_transactions, [file_date])
         for dimension in BANK_DIMENSIONS:
             refresh_dimension(warehouse, dimension, file_date)
-        transactions = warehouse.read("fact_transactions")
-        warehouse.run_once(report_step(file_date), append_report, transactions, file_date)
+        warehouse.run_once(f"{file_date} nightly report", append_nightly_report, file_date)
         warehouse.run_once(last_step, record_consumed, [file_date], *pending)
     return warehouse.read("fraud_report", [file_date])
 
@@ -56,3 +56,19 @@ def nightly_first_run(
     Facts, histories and marks that lie beside the inputs are ignored. Returns the first report.
     """
     return nightly_run(spark, Warehouse.open(spark, location).without_adopted_tables(), file_date)
+
+
+def nightly_second_run(
+    spark: SparkSession, location: Location, file_date: date = DEFAULT_FILE_DATE
+) -> DataFrame:
+    """Run a night and the one after it, and return each distinct report row with its ``copies``.
+
+    The second night reads the ``_next`` source tables. It starts from the tables and marks that
+    the first has written, so it stages never-updated rows again and doubles the deletion markers.
+    """
+    warehouse = Warehouse.open(spark, location)
+    nightly_run(spark, warehouse, file_date)
+    with warehouse.reading(**next_sources(warehouse)):
+        nightly_run(spark, warehouse, file_date + timedelta(days=1))
+    report = warehouse.read("fraud_report")
+    return report.groupBy(report.columns).agg(F.count("*").alias("copies"))

@@ -5,7 +5,10 @@ from nightledger.plans.fraud_sql import full_report
 from nightledger.plans.loads_sql import blacklist_after, transactions_after
 from nightledger.plans.refreshes_sql import (
     FILE_DATE,
+    NEXT_FILE_DATE,
+    NEXT_RUN_TIME,
     mark_of,
+    next_stage,
     refreshed,
     snapshot_stage,
     source_stage,
@@ -37,6 +40,30 @@ def tables_after_night(from_nothing: bool = False) -> dict[str, str]:
     }
 
 
+def _tables_after_next_night() -> dict[str, str]:
+    """The same one night later, named ``later_<table>``."""
+    tonight = f"file_date = {NEXT_FILE_DATE}"
+    stages = {dimension: next_stage(dimension) for dimension in BANK_DIMENSIONS}
+    stages[TERMINALS] = snapshot_stage(NEXT_FILE_DATE)
+    return {
+        "later_fact_blacklist": blacklist_after("new_fact_blacklist", tonight),
+        "later_fact_transactions": transactions_after("new_fact_transactions", tonight),
+        **{
+            f"later_{dimension.history}": refreshed(
+                dimension, f"new_{dimension.history}", stage, NEXT_RUN_TIME
+            )
+            for dimension, stage in stages.items()
+        },
+        "later_fraud_report": full_report("later_fact_transactions", NEXT_FILE_DATE, "later_"),
+    }
+
+
 NIGHTLY_REPORT = in_stages(tables_after_night(), "SELECT * FROM new_fraud_report")
 
 FIRST_REPORT = in_stages(tables_after_night(from_nothing=True), "SELECT * FROM new_fraud_report")
+
+CONSECUTIVE_REPORTS = in_stages(
+    tables_after_night() | _tables_after_next_night(),
+    """SELECT *, count(*) AS copies
+    FROM (FROM new_fraud_report UNION ALL FROM later_fraud_report) GROUP BY ALL""",
+)

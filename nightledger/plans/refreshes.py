@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,22 @@ from nightledger.operators.marks import (
     mark_of_file,
     mark_of_rows,
     read_marks,
+    stored_mark,
     upsert_marks,
 )
-from nightledger.operators.refresh import refresh_history
+from nightledger.operators.refresh import RepeatedKeyError, refresh_history, require_unique_keys
 from nightledger.schedule import DEFAULT_FILE_DATE, run_time_for
 from nightledger.sources.inbox import TERMINAL_FILES, pending_dates, require_files, rows_of
 from nightledger.sources.parsing import stage_terminals
+from nightledger.sources.snapshots import refuse_late_snapshots
 from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
 
 def refresh_dimension(warehouse: Warehouse, dimension: Dimension, file_date: date) -> None:
-    """Refresh one history for a night, at most once. History and load mark change together."""
+    """Refresh one history for a night, at most once. History and load mark change together.
+
+    A source that stages a key twice raises ``RepeatedKeyError`` before either is written.
+    """
     work = _refresh_from_snapshot if dimension is TERMINALS else _refresh_from_source
     warehouse.run_once(refresh_step(dimension, file_date), work, dimension, file_date)
 
@@ -36,6 +42,46 @@ def refresh_step(dimension: Dimension, file_date: date) -> str:
     return f"{file_date} {dimension.name}"
 
 
+def next_sources(tables: Tables) -> dict[str, DataFrame]:
+    """The source tables of the following night, under the names by which a load reads them."""
+    return {dimension.source: tables.read(dimension.next_source) for dimension in BANK_DIMENSIONS}
+
+
+def refresh_from_exports(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    exports: Iterable[DataFrame],
+    file_date: date = DEFAULT_FILE_DATE,
+) -> DataFrame:
+    """Refresh a history from the first of these exports of its source that stages no key twice.
+
+    Returns a row per attempt made, with the size of the history and its load mark afterwards.
+    """
+    attempts = []
+    for number, export in enumerate(exports, start=1):
+        staged = export.where(changed_since(read_marks(warehouse.read("load_marks"))[dimension]))
+        try:
+            with warehouse.reading(**{dimension.source: export}):
+                refresh_dimension(warehouse, dimension, file_date)
+            repeated_keys = 0
+        except RepeatedKeyError as refusal:
+            repeated_keys = refusal.repeated_keys
+        attempts.append(
+            staged.agg(F.count("*").alias("staged_rows")).select(
+                F.lit(dimension.source_table).alias("source_table"),
+                F.lit(number).alias("attempt"),
+                F.lit(repeated_keys > 0).alias("refused"),
+                "staged_rows",
+                F.lit(repeated_keys).cast("long").alias("repeated_keys"),
+                warehouse.read(dimension.history).agg(F.count("*")).scalar().alias("history_rows"),
+                stored_mark(warehouse.read("load_marks"), dimension).alias("load_mark"),
+            )
+        )
+        if not repeated_keys:
+            break
+    return union_all(attempts)
+
+
 def refresh_accounts(
     spark: SparkSession, location: Location, file_date: date = DEFAULT_FILE_DATE
 ) -> DataFrame:
@@ -102,6 +148,7 @@ def replay_terminal_snapshots(spark: SparkSession, location: Location) -> DataFr
     """Apply a backlog of terminal snapshots night by night and return the terminal history.
 
     Each night is a step of its own, so a stopped replay resumes at the first one not applied.
+    A snapshot that is older than one already applied is quarantined.
     """
     warehouse = Warehouse.open(spark, location)
     for file_date in pending_dates(warehouse, TERMINAL_FILES):
@@ -162,10 +209,13 @@ def _refresh_from_source(step: Step, dimension: Dimension, file_date: date) -> N
     # Staging first means that history and mark see the same rows even if the source moves on.
     step.replace(_staging_table(dimension), _delta(step, dimension, mark))
     staged = step.read(_staging_table(dimension))
+    require_unique_keys(staged, dimension)
     _apply(step, dimension, _source_stage(staged), mark_of_rows(staged, dimension), file_date)
 
 
 def _refresh_from_snapshot(step: Step, dimension: Dimension, file_date: date) -> None:
+    if not refuse_late_snapshots(step, [file_date]):
+        return
     snapshot = stage_terminals(rows_of(step, TERMINAL_FILES, [file_date]))
     step.replace(_staging_table(dimension), snapshot.good)
     step.append("quarantine", snapshot.rejected)
@@ -178,7 +228,7 @@ def _apply(
 ) -> None:
     history = step.read(dimension.history)
     refreshed = refresh_history(history, staged, dimension, run_time_for(file_date))
-    step.replace(dimension.history, refreshed.drop("action"))
+    step.replace(dimension.history, refreshed.drop("action"), days=[file_date])
     step.replace("load_marks", upsert_marks(step.read("load_marks"), mark))
 
 

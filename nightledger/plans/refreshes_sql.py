@@ -12,6 +12,8 @@ from nightledger.sources.parsing_sql import (
 OPEN_END = "TIMESTAMP '9999-12-31'"
 FILE_DATE = "DATE '2024-03-01'"
 RUN_TIME = "TIMESTAMP '2024-03-02 00:47:00'"
+NEXT_FILE_DATE = "DATE '2024-03-02'"
+NEXT_RUN_TIME = "TIMESTAMP '2024-03-03 00:47:00'"
 
 # The attributes whose loss the nightly change test notices; of the others it notices the gain.
 NOTICED_WHEN_CLEARED = ("valid_to", "account", "last_name", "terminal_type")
@@ -26,9 +28,14 @@ def mark_of(dimension: Dimension) -> str:
         WHERE (schema_name, table_name) = ('BANK', '{dimension.source_table}'))"""
 
 
-def source_stage(dimension: Dimension, mark: str) -> str:
+def source_stage(dimension: Dimension, mark: str, source: str | None = None) -> str:
     return f"""SELECT *, create_dt AS created_at, coalesce(update_dt, create_dt) AS changed_at
-    FROM {dimension.source} WHERE changed_at > {mark}"""
+    FROM {source or dimension.source} WHERE changed_at > {mark}"""
+
+
+def next_stage(dimension: Dimension) -> str:
+    mark = f"greatest({mark_of(dimension)}, (SELECT max(update_dt) FROM {dimension.source}))"
+    return source_stage(dimension, mark, dimension.next_source)
 
 
 def snapshot_stage(night: str) -> str:

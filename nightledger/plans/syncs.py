@@ -24,7 +24,7 @@ def merge_source(step: Step, dimension: Dimension, file_date: date) -> None:
     """Bring a history in line with the whole of its source table."""
     history, source = step.read(dimension.history), step.read(dimension.source)
     changes = changes_from_source(history, source, dimension, run_time_for(file_date))
-    _apply(step, dimension, changes)
+    _apply(step, dimension, changes, file_date)
 
 
 def sync_accounts(
@@ -49,16 +49,20 @@ def sync_clients(
 
 
 def sync_terminals(spark: SparkSession, location: Location) -> DataFrame:
-    """Record what all pending terminal snapshots really change; return the terminal history."""
+    """Record what all pending terminal snapshots really change; return the terminal history.
+
+    A snapshot that is older than one already applied is quarantined.
+    """
     warehouse = Warehouse.open(spark, location)
-    if dates := pending_dates(warehouse, TERMINAL_FILES):
-        snapshots = parse_terminals(rows_of(warehouse, TERMINAL_FILES, dates))
-        history = warehouse.read(TERMINALS.history)
-        changes = changes_from_snapshots(history, snapshots.good, TERMINALS, dates)
+    if pending := pending_dates(warehouse, TERMINAL_FILES):
         with warehouse.step() as step:
-            step.append("quarantine", snapshots.rejected)
-            _apply(step, TERMINALS, changes)
-            record_consumed(step, dates, TERMINAL_FILES)
+            if dates := refuse_late_snapshots(step, pending):
+                snapshots = parse_terminals(rows_of(step, TERMINAL_FILES, dates))
+                step.append("quarantine", snapshots.rejected)
+                history = step.read(TERMINALS.history)
+                changes = changes_from_snapshots(history, snapshots.good, TERMINALS, dates)
+                _apply(step, TERMINALS, changes, dates[-1])
+            record_consumed(step, pending, TERMINAL_FILES)
     return with_printable_end(warehouse.read(TERMINALS.history))
 
 
@@ -101,7 +105,7 @@ def _synced(warehouse: Warehouse, dimension: Dimension, file_date: date) -> Data
     return with_printable_end(warehouse.read(dimension.history))
 
 
-def _apply(step: Step, dimension: Dimension, changes: DataFrame) -> None:
+def _apply(step: Step, dimension: Dimension, changes: DataFrame, file_date: date) -> None:
     # Changes are few and needed twice. Once written, the history need not be shuffled to meet them.
     history = apply_changes(step.read(dimension.history), materialize(changes), dimension)
-    step.replace(dimension.history, history)
+    step.replace(dimension.history, history, days=[file_date])

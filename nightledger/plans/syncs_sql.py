@@ -41,10 +41,35 @@ def _synced(dimension: Dimension, history: str, source: str, start: str, deleted
     UNION ALL FROM added"""
 
 
-def synced_with_source(dimension: Dimension) -> str:
+def synced_with(dimension: Dimension, history: str, source: str, run_time: str) -> str:
     stamp = f"if(h.{dimension.key} IS NULL, create_dt, coalesce(update_dt, create_dt))"
-    start = f"if({stamp} IS NULL OR {stamp} <= h.effective_from, {RUN_TIME}, {stamp})"
-    return _synced(dimension, dimension.history, f"FROM {dimension.source}", start, RUN_TIME)
+    start = f"if({stamp} IS NULL OR {stamp} <= h.effective_from, {run_time}, {stamp})"
+    return _synced(dimension, history, f"FROM {source}", start, run_time)
+
+
+def synced_with_source(dimension: Dimension) -> str:
+    return synced_with(dimension, dimension.history, dimension.source, RUN_TIME)
+
+
+def compacted(dimension: Dimension, history: str) -> str:
+    repeats_previous = " AND ".join(
+        f"{name} IS NOT DISTINCT FROM lag({name}) OVER in_order"
+        for name in (*dimension.attributes, "deleted_flg")
+    )
+    in_order = f"(PARTITION BY {dimension.key} ORDER BY effective_from)"
+    return f"""
+    WITH one_per_start AS (
+        FROM (SELECT * REPLACE (coalesce(effective_from, TIMESTAMP '1800-01-01') AS effective_from)
+            FROM {history}) h
+        QUALIFY row_number() OVER (
+            PARTITION BY {dimension.key}, effective_from {prevailing_first(dimension)}) = 1),
+    changes AS (
+        FROM one_per_start WINDOW in_order AS {in_order}
+        QUALIFY NOT ({repeats_previous})
+            AND NOT (deleted_flg = 'Y' AND lag(deleted_flg, 1, 'N') OVER in_order = 'Y'))
+    SELECT * REPLACE (coalesce(lead(effective_from) OVER {in_order} - INTERVAL 1 SECOND, {OPEN_END})
+        AS effective_to)
+    FROM changes"""
 
 
 def synced_with_snapshot(history: str, night: str) -> str:
@@ -70,23 +95,4 @@ SYNCED_TERMINALS = in_stages(
     printable(f"FROM after_{LONGEST_BACKLOG}"),
 )
 
-_REPEATS_PREVIOUS = " AND ".join(
-    f"{name} IS NOT DISTINCT FROM lag({name}) OVER line"
-    for name in (*CLIENTS.attributes, "deleted_flg")
-)
-
-COMPACTED_CLIENTS = printable(f"""
-WITH one_per_start AS (
-    FROM (SELECT * REPLACE (coalesce(effective_from, TIMESTAMP '1800-01-01') AS effective_from)
-        FROM clients_hist) h
-    QUALIFY row_number() OVER (
-        PARTITION BY client_id, effective_from {prevailing_first(CLIENTS)}) = 1),
-changes AS (
-    FROM one_per_start WINDOW line AS (PARTITION BY client_id ORDER BY effective_from)
-    QUALIFY NOT ({_REPEATS_PREVIOUS})
-        AND NOT (deleted_flg = 'Y' AND lag(deleted_flg, 1, 'N') OVER line = 'Y'))
-SELECT * REPLACE (coalesce(
-    lead(effective_from) OVER (PARTITION BY client_id ORDER BY effective_from) - INTERVAL 1 SECOND,
-    {OPEN_END}) AS effective_to)
-FROM changes
-""")
+COMPACTED_CLIENTS = printable(compacted(CLIENTS, CLIENTS.history))

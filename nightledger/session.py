@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,11 +40,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/nightledger/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> str:
+    """Where a single-machine session without that setting keeps its scratch folders."""
+    return Path(tempfile.mkdtemp(prefix="nightledger-")).as_uri()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -10,6 +10,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -33,11 +34,11 @@ _DAY_ZERO = datetime(1899, 12, 30)
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 
 
-def attach_inbox(warehouse: Warehouse, folder: str) -> Warehouse:
-    """Let all batch jobs read the unconsumed files of a folder instead of the inbox tables."""
+def attach_inbox(warehouse: Warehouse, folder: str, ledger: str = "consumed_files") -> Warehouse:
+    """Let batch jobs read a folder's files that the ledger lacks, instead of the inbox tables."""
     spark = warehouse.spark
     files = spark.read.format("binaryFile").load(folder).select("path", "_metadata.file_name")
-    paths = paths_of(files.join(warehouse.read("consumed_files"), "file_name", "left_anti"))
+    paths = paths_of(files.join(warehouse.read(ledger), "file_name", "left_anti"))
     for table, read in (("inbox_lines", read_text_files), ("inbox_sheets", read_workbooks)):
         rows = read(spark, *paths) if paths else warehouse.read_folders(table, [])
         warehouse.attach(**{table: rows})
@@ -45,8 +46,13 @@ def attach_inbox(warehouse: Warehouse, folder: str) -> Warehouse:
 
 
 def paths_of(files: DataFrame) -> list[str]:
-    """The ``path`` of each file, escaped so that Spark does not take it for a glob."""
-    return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
+    """The ``path`` of each file, ready to be read."""
+    return [without_globs(row.path) for row in files.collect()]
+
+
+def without_globs(path: str) -> str:
+    """The path, escaped so that Spark does not take it for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -69,24 +75,32 @@ def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def read_workbooks(spark: SparkSession, *paths: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, *paths: str, strict: bool = False) -> DataFrame:
     """The first sheets of ``.xlsx`` files, given by name or by their folder, as ``inbox_sheets``.
 
     One task reads one workbook, whose format limits a sheet to 1,048,576 rows. Every cell becomes
     text; a date cell reads YYYY-MM-DD, followed by its time unless that is midnight. A file that
-    is no complete workbook, such as an unfinished upload, has no rows and so counts as missing.
+    is no complete workbook, such as an unfinished upload, has no rows and so counts as missing;
+    with ``strict``, it is an error.
     """
     workbooks = spark.read.format("binaryFile").load(list(paths), pathGlobFilter="*.xlsx")
     named = workbooks.select("_metadata.file_name", "content")
-    return materialize(named.mapInArrow(_sheet_batches, SCHEMAS["inbox_sheets"]))
+    decode = partial(_sheet_batches, strict=strict)
+    return materialize(named.mapInArrow(decode, SCHEMAS["inbox_sheets"]))
+
 
+def _sheet_batches(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+    def is_complete(workbook: dict) -> bool:
+        complete = zipfile.is_zipfile(io.BytesIO(workbook["content"]))
+        if strict and not complete:
+            raise zipfile.BadZipFile(f"{workbook['file_name']} is not a complete workbook")
+        return complete
 
-def _sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {"file_name": workbook["file_name"], "row_no": number, "cells": cells}
         for batch in batches
         for workbook in batch.to_pylist()
-        if zipfile.is_zipfile(io.BytesIO(workbook["content"]))
+        if is_complete(workbook)
         for number, cells in enumerate(_sheet_rows(workbook["content"]), start=1)
     )
     while some := list(islice(rows, _ROWS_PER_BATCH)):

@@ -80,6 +80,21 @@ def pending_dates(tables: Tables, *kinds: FileKind, ledger: str = "consumed_file
     return sorted(night for night, count in files_per_date.items() if count == len(kinds))
 
 
+def complete_nights(tables: Tables) -> dict[date, list[FileKind]]:
+    """The dates of which all three files have come, oldest first, with the kinds not yet consumed."""
+    consumed = dict(tables.read("consumed_files").collect())
+    delivered = union_all(
+        dated_rows(tables.read(kind.table).select("file_name").distinct(), kind)
+        for kind in FILE_KINDS
+    )
+    known = consumed | dict(delivered.collect())
+    return {
+        night: [kind for kind in FILE_KINDS if kind.file_name(night) not in consumed]
+        for night in sorted(set(known.values()))
+        if all(kind.file_name(night) in known for kind in FILE_KINDS)
+    }
+
+
 def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> list[FileKind]:
     """Raise unless each kind's file of the date has come; return the kinds not yet consumed."""
     expected = {kind.file_name(file_date): kind for kind in kinds}
@@ -95,9 +110,11 @@ def require_files(tables: Tables, file_date: date, *kinds: FileKind) -> list[Fil
     return [kind for name, kind in expected.items() if not consumed[name]]
 
 
-def record_consumed(step: Step, dates: Sequence[date], *kinds: FileKind) -> None:
+def record_consumed(
+    step: Step, dates: Sequence[date], *kinds: FileKind, ledger: str = "consumed_files"
+) -> None:
     """Enter files in the ledger, which keeps later runs from loading them again."""
     entries = [f"('{kind.file_name(night)}', DATE '{night}')" for night in dates for kind in kinds]
     if entries:
-        ledger = step.spark.sql(f"VALUES {', '.join(entries)} AS consumed (file_name, file_date)")
-        step.append("consumed_files", ledger)
+        rows = step.spark.sql(f"VALUES {', '.join(entries)} AS consumed (file_name, file_date)")
+        step.append(ledger, rows, days=dates)

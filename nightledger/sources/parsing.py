@@ -51,7 +51,7 @@ def parse_blacklist(sheets: DataFrame) -> Parsed:
     readable = entry_text.isNull() | F.col("entry_dt").isNotNull()
     return Parsed(
         rows.where(readable).select("file_date", "passport_num", "entry_dt"),
-        _rejected_cells(rows.where(~readable), "date"),
+        rejected_cells(rows.where(~readable), "date"),
     )
 
 
@@ -63,7 +63,7 @@ def parse_terminals(sheets: DataFrame) -> Parsed:
     """
     rows = _terminal_rows(sheets, MISSING_CELL_TEXTS)
     latest, superseded = _latest_per_terminal(rows)
-    without_id = _rejected_cells(rows.where(F.col("terminal_id").isNull()), "missing_id")
+    without_id = rejected_cells(rows.where(F.col("terminal_id").isNull()), "missing_id")
     return Parsed(latest, superseded.unionByName(without_id))
 
 
@@ -132,11 +132,11 @@ def _latest_per_terminal(rows: DataFrame) -> Parsed:
     superseded = lookup(identified, repeated, key, "inner", F.col("row_no") < F.col("last_row"))
     return Parsed(
         terminals.select(*key, "latest.*", "copies", "conflicting"),
-        _rejected_cells(superseded, "superseded"),
+        rejected_cells(superseded, "superseded"),
     )
 
 
-def _rejected_cells(rows: DataFrame, reason: str) -> DataFrame:
+def rejected_cells(rows: DataFrame, reason: str) -> DataFrame:
     return rows.select(
         "file_name", "row_no", F.lit(reason).alias("reason"), F.to_json("cells").alias("content")
     )

@@ -89,7 +89,9 @@ LONGEST_BACKLOG = 6
 
 def nth_date(dated_rows: str, place: int) -> str:
     """The file date at a zero-based place in date order, null if there are fewer."""
-    return f"(SELECT DISTINCT file_date FROM {dated_rows} ORDER BY 1 LIMIT 1 OFFSET {place})"
+    return f"""(SELECT if(count(DISTINCT file_date) > {LONGEST_BACKLOG},
+        error('the backlog is longer than this SQL spells out'),
+        list_sort(list(DISTINCT file_date))[{place + 1}]) FROM {dated_rows})"""
 
 
 def in_stages(stages: dict[str, str], result: str) -> str:

@@ -47,13 +47,12 @@ class Tables:
             return self._attached[table]
         if table not in self._tables:
             raise LookupError(f"the warehouse has no table {table}")
-        folders = self._tables[table]["folders"]
-        wanted = list(folders) if days is None else _folders_of(folders, days)
-        return self.read_folders(table, wanted)
+        return self.read_folders(table, self.folders(table, days))
 
-    def folders(self, table: str) -> list[str]:
-        """The folders of a table, in the order in which they were added."""
-        return list(self._tables[table]["folders"])
+    def folders(self, table: str, days: Iterable[date] | None = None) -> list[str]:
+        """The folders of a table or of some of its days, in the order in which they were added."""
+        folders = self._tables[table]["folders"]
+        return list(folders) if days is None else _folders_of(folders, days)
 
     def days(self, table: str) -> set[date]:
         """The days that were named when the table was written; none if it never was."""
@@ -111,6 +110,11 @@ class Warehouse(Tables):
             return cls(spark, path, entry)
         return cls(spark, scratch_folder(spark, "warehouse"), _first_entry(path, adopt=True))
 
+    @property
+    def version(self) -> int:
+        """How many steps have changed the warehouse."""
+        return self._entry["number"]
+
     def reopened(self) -> Warehouse:
         """The warehouse as a new run would find it, knowing only what is stored."""
         stored = Warehouse(self.spark, self.root, self.journal.latest() or self._entry)
@@ -130,6 +134,15 @@ class Warehouse(Tables):
         self._attached.update(inputs)
         return self
 
+    @contextmanager
+    def reading(self, **inputs: DataFrame) -> Iterator[Warehouse]:
+        """``attach`` inputs until the block ends."""
+        before = dict(self._attached)
+        try:
+            yield self.attach(**inputs)
+        finally:
+            self._attached = before
+
     def declare(self, **schemas: str) -> None:
         """Let tables that have not been written yet read as empty, with these columns."""
         for table, schema in schemas.items():
@@ -199,25 +212,30 @@ class Step(Tables):
         """Add rows to a table, in its own columns and types; a new table takes those of the rows.
 
         For reading by day later, either name the ``days`` that the rows fall on, or give a date or
-        time column as ``by_day`` to get one folder per day, which ``replace_days`` needs.
+        time column as ``by_day`` to get one folder per day, which ``replace_days`` needs. The table
+        need not have that column itself.
         """
         if self.warehouse.before_write:
             self.warehouse.before_write(self, table)
         own_schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         state = self._tables.setdefault(table, _empty_table(own_schema))
+        if by_day:
+            rows = rows.withColumn(_DAY, day_of(by_day))
         if state["schema"] not in (own_schema, own_schema.replace("`", "")):
-            schema = StructType.fromDDL(state["schema"])
+            schema = StructType.fromDDL(state["schema"] + (f", {_DAY} date" if by_day else ""))
             rows = rows.select(schema.names).to(schema)
         write = inheritable_thread_target(self.spark)(self._write)
         started = self._pool.submit(write, table, rows, by_day, sorted(map(str, days)))
         self._writes.setdefault(table, []).append(started)
 
-    def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, by_day: str | None = None, days: Iterable[date] = ()
+    ) -> None:
         """Make these rows, with their columns, the whole table."""
         self.wait(table)
         self._tables.pop(table, None)
         self._writes.pop(table, None)
-        self.append(table, rows, by_day)
+        self.append(table, rows, by_day, days)
 
     def replace_days(self, table: str, rows: DataFrame, by_day: str, days: Iterable[date]) -> None:
         """Swap some days of a table for ``rows`` and leave the other days' files alone."""
@@ -250,8 +268,7 @@ class Step(Tables):
         folder = self.warehouse.new_folder(table)
         if by_day:
             # Rebalancing gathers a day into few files, yet splits one too large for a task.
-            dated = rows.withColumn(_DAY, day_of(by_day)).hint("rebalance", _DAY)
-            dated.write.partitionBy(_DAY).parquet(folder)
+            rows.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(folder)
             names = [name for name in self.warehouse.journal.children(folder) if "=" in name]
             folders = {f"{folder}/{name}": [name.removeprefix(f"{_DAY}=")] for name in names}
         else:

@@ -16,7 +16,7 @@ from nightledger.rules.operations import card_operations, card_slices
 from nightledger.session import materialize
 from nightledger.sources.inbox import BLACKLIST_FILES, dated_rows
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.feeds import Feed, table_feed, workbook_feed
+from nightledger.streaming.feeds import Feed, sheet_feed
 from nightledger.streaming.runner import (
     falls_on,
     follow_transactions,
@@ -139,6 +139,6 @@ def stream_blacklist_rescreen(
         )
         step.replace("newly_listed_clients", merged)
 
-    feed = workbook_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_sheets")
+    feed = sheet_feed(warehouse, BLACKLIST_FILES, inbox)
     run_stream(warehouse, "blacklist_rescreen", feed, rescreen)
     return warehouse.read("newly_listed_clients")

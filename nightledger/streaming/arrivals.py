@@ -12,7 +12,7 @@ from nightledger.session import materialize
 from nightledger.sources.inbox import TERMINAL_FILES, TRANSACTION_FILES, dated_rows
 from nightledger.sources.parsing import parse_terminals, stage_transactions
 from nightledger.sources.warehouse import Location, Step, Warehouse
-from nightledger.streaming.feeds import table_feed, text_file_feed, workbook_feed
+from nightledger.streaming.feeds import sheet_feed, table_feed, text_file_feed
 from nightledger.streaming.runner import days_in, run_stream
 
 
@@ -28,11 +28,12 @@ def stream_load_transactions(
     warehouse.declare(streamed_transactions=f"{SCHEMAS['fact_transactions']}, file_date date")
 
     def insert(step: Step, batch: DataFrame) -> None:
-        lines = stage_transactions(dated_rows(batch, TRANSACTION_FILES), require_id=True)
+        wanted = batch.join(step.read("withdrawn_files"), "file_name", "left_anti")
+        lines = stage_transactions(dated_rows(wanted, TRANSACTION_FILES), require_id=True)
         step.append("quarantine", lines.rejected)
         unknown = first_deliveries(lines.good, step.read("fact_transactions"))
         step.append("streamed_transactions", unknown)
-        step.append("fact_transactions", step.written("streamed_transactions"))
+        step.append("fact_transactions", step.written("streamed_transactions"), by_day="file_date")
 
     feed = text_file_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_lines")
     run_stream(warehouse, "load_transactions", feed, insert)
@@ -64,6 +65,6 @@ def stream_terminal_history(
         changes = materialize(changes_from_snapshots(history, snapshots, TERMINALS, sorted(dates)))
         step.replace("streamed_terminals_hist", apply_changes(history, changes, TERMINALS))
 
-    feed = workbook_feed(spark, inbox) if inbox else table_feed(warehouse, "inbox_sheets")
+    feed = sheet_feed(warehouse, TERMINAL_FILES, inbox)
     run_stream(warehouse, "terminal_history", feed, merge)
     return with_printable_end(warehouse.read("streamed_terminals_hist"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.model import SCHEMAS
 from nightledger.sources.files import paths_of, read_text_files, read_workbooks
+from nightledger.sources.inbox import FileKind
 from nightledger.sources.warehouse import Warehouse
 
 _TRANSACTION_BYTES_PER_BATCH = 256 * 2**30
@@ -41,9 +43,21 @@ def text_file_feed(spark: SparkSession, folder: str) -> Feed:
     return _delivery_feed(spark, folder, "*.txt", read_text_files)
 
 
-def workbook_feed(spark: SparkSession, folder: str) -> Feed:
-    """The workbooks that land in a folder, each one whole, as rows of ``inbox_sheets``."""
-    return _delivery_feed(spark, folder, "*.xlsx", read_workbooks)
+def workbook_feed(spark: SparkSession, folder: str, kind: FileKind) -> Feed:
+    """The workbooks of one kind that land in a folder, each one whole, as rows of ``inbox_sheets``.
+
+    A stream is offered a path only once. So an unfinished upload fails its batch, and the next run
+    takes that batch up again.
+    """
+    pattern = f"{kind.name}_{'[0-9]' * 8}.{kind.extension}"
+    return _delivery_feed(spark, folder, pattern, partial(read_workbooks, strict=True))
+
+
+def sheet_feed(warehouse: Warehouse, kind: FileKind, inbox: str | None) -> Feed:
+    """The workbooks in the folder ``inbox`` or, without one, the table ``inbox_sheets``."""
+    if inbox:
+        return workbook_feed(warehouse.spark, inbox, kind)
+    return table_feed(warehouse, "inbox_sheets")
 
 
 def _delivery_feed(

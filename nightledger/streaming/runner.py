@@ -63,14 +63,14 @@ def follow_transactions(
 
 def remember(step: Step, table: str, batch: DataFrame) -> tuple[DataFrame, set[date]]:
     """Store a batch of transactions for later ones to look back on; return it and its days."""
-    days = days_in(batch, "transaction_date")
-    step.append(table, batch, days=days)
-    return step.written(table), days
+    step.append(table, batch, by_day="transaction_date")
+    stored = step.written(table)
+    return stored, days_in(stored, "transaction_date")
 
 
 def recall(warehouse: Warehouse, table: str, days: set[date]) -> DataFrame:
-    """The transactions of these days that earlier batches have remembered."""
-    return warehouse.read(table, days).where(falls_on("transaction_date", days))
+    """The transactions of these days that earlier batches have remembered; no others are read."""
+    return warehouse.read(table, days)
 
 
 def falls_on(time: str, days: Iterable[date]) -> Column:

@@ -62,6 +62,9 @@ class _Bank(random.Random):
             ],
             "inbox_lines": self.text_files(),
             "inbox_sheets": self.sheets(terminals),
+            "bank_clients_next": self.source(_CLIENTS, clients, self.client, days_later=9),
+            "bank_accounts_next": self.source(_ACCOUNTS, accounts, self.account, days_later=9),
+            "bank_cards_next": self.source(stored_cards, cards, self.card, days_later=9),
         }
 
     def maybe(self, value, nulls=0.12):
@@ -118,12 +121,12 @@ class _Bank(random.Random):
                 values = self.changed(values, make)
         return rows
 
-    def source(self, keys, history, make) -> list[tuple]:
-        latest = {row[0]: row[1:-3] for row in history}
+    def source(self, keys, history, make, days_later=0) -> list[tuple]:
+        latest, delay = {row[0]: row[1:-3] for row in history}, timedelta(days=days_later)
         return [
             (key, *self.changed(latest.get(key, make()), make), *stamps)
             for key in keys
-            for stamps in [(self.maybe(self.time()), self.maybe(self.time(), 0.4))]
+            for stamps in [(self.maybe(self.time()), self.maybe(self.time() + delay, 0.4))]
             if self.random() < 0.85
         ]
 

@@ -7,6 +7,7 @@ from datetime import date
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from nightledger import Warehouse, cli
 from nightledger.model import CARDS
@@ -173,3 +174,16 @@ def test_parameters_reach_the_job_with_their_types(spark, tangled_dir, tmp_path)
     cli.main(["run", "hourly_volume_forecast", tangled_dir, *chosen, "--output", output])
     hours = rows_of(spark.read.parquet(output).select("hour_start"))
     assert hours == {(at("2024-02-15 06:00"),): 1, (at("2024-02-15 07:00"),): 1}
+
+
+def test_a_workbook_first_seen_half_uploaded_is_loaded_once_it_is_complete(spark, tmp_path):
+    root = Warehouse.create(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "data")).root
+    workbook = tmp_path / "inbox" / "terminals_01032024.xlsx"
+    workbook.parent.mkdir()
+    write_workbook(workbook, texts("id"), texts("T1", "ATM"))
+    whole = workbook.read_bytes()
+    workbook.write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(StreamingQueryException, match="not a complete workbook"):
+        arrivals.stream_terminal_history(spark, root, inbox=str(workbook.parent))
+    workbook.write_bytes(whole)
+    assert arrivals.stream_terminal_history(spark, root, inbox=str(workbook.parent)).count() == 1

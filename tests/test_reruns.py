@@ -109,11 +109,9 @@ def test_marks_and_histories_carry_over_to_the_next_night(spark, tmp_path):
 def test_a_night_does_not_repeat_what_single_jobs_have_loaded(spark, sample_dir, tmp_path):
     root = Warehouse.create(spark, str(tmp_path), sample_dir).root
     blacklist, terminals = loads.load_blacklist(spark, root), syncs.sync_terminals(spark, root)
-    hops = fraud.fraud_city_hop(spark, root)
-    report = nightly.nightly_run(spark, root)
+    nightly.nightly_run(spark, root)
     assert_same_rows(Warehouse.open(spark, root).read("fact_blacklist"), blacklist)
     assert_same_rows(refreshes.refresh_terminals(spark, root), terminals)
-    assert_same_rows(report.where("event_type = '3'"), hops)
 
 
 def test_catching_up_resumes_and_rejudges_what_a_later_night_changes(spark, tmp_path):

@@ -29,6 +29,8 @@ from nightledger.plans import (
     point_in_time_sql,
     refreshes,
     refreshes_sql,
+    repairs,
+    repairs_sql,
     syncs,
     syncs_sql,
 )
@@ -45,6 +47,10 @@ from tests.compare import assert_matches_sql
 JOBS = {
     nightly.nightly_run: nightly_sql.NIGHTLY_REPORT,
     nightly.nightly_first_run: nightly_sql.FIRST_REPORT,
+    nightly.nightly_second_run: nightly_sql.CONSECUTIVE_REPORTS,
+    repairs.repair_false_deletions: repairs_sql.REPAIRED_HISTORIES,
+    repairs.back_out_transaction_file: repairs_sql.WITHDRAWAL_CHANGES,
+    repairs.erase_departed_clients: repairs_sql.ERASED_REPORT,
     catch_up.nightly_catch_up: catch_up_sql.PUBLISHED_FINDINGS,
     drills.nightly_restart: drills_sql.COUNTS_AFTER_NIGHT,
     drills.inbox_consume_once: drills_sql.LANDING_LEDGER,
