@@ -53,8 +53,8 @@ def _tree_levels(
         least = np.minimum.reduceat(priorities[: edges[-1] + 1], edges)[::2]
         centre = ((least * _UNSHUFFLE) & _LOW_HALF).view(np.int64)
         yield text, low, centre, end
-        text = np.repeat(text, 2)
-        low, end = np.column_stack([low, centre + 1]).ravel(), np.column_stack([centre, end]).ravel()
+        children = ((text, text), (low, centre + 1), (centre, end))
+        text, low, end = (np.column_stack(left_and_right).ravel() for left_and_right in children)
 
 
 def similar_stretches(

@@ -212,7 +212,8 @@ def _families(sets: DataFrame) -> DataFrame:
 
 def _tiles(sets: DataFrame, families: DataFrame, holders: DataFrame) -> DataFrame:
     """The pairs of blocks (left, right) to compare; right is null for a block with itself."""
-    sizes = families.groupBy("family").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("n_blocks"))
+    n_blocks = F.least(F.ceil(F.sum("load") / BLOCK_SHINGLES), F.count("*"))
+    sizes = families.groupBy("family").agg(n_blocks.alias("n_blocks"))
     blocks = settle(
         lookup(sets.select("*", _family()), sizes, "family")
         .groupBy("family", "clique", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
@@ -247,4 +248,6 @@ def _clique_links(families: DataFrame) -> DataFrame:
     cliques = members.groupBy("clique").agg(
         F.sum("copies").alias("size"), F.min("doc_id").alias("root")
     )
-    return lookup(members, cliques, "clique").selectExpr("doc_id", "size - copies AS n_links", "root")
+    return lookup(members, cliques, "clique").selectExpr(
+        "doc_id", "size - copies AS n_links", "root"
+    )

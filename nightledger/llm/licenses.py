@@ -7,7 +7,7 @@ whole corpus, and a block is verified against a template only if
 
 - it holds one of the template's rarest tokens, of which it cannot lack all (prefix filter),
 - it has as many tokens as are needed (length filter), and
-- enough tokens follow the shared one in both (positional filter).
+- enough of them follow the shared one (positional filter).
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Blocks are
 twice as long as the longest template and overlap by half, so every notice lies whole in one.
@@ -186,7 +186,7 @@ def _contained(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     index = templates.select("*", F.posexplode(prefix).alias("wanted_before", "rank"))
     probes = blocks.select("*", F.posexplode("held").alias("held_before", "rank"))
     long_enough = F.expr("size(held) >= needed")
-    enough_follow = F.expr("least(size(held) - held_before, size(wanted) - wanted_before) >= needed")
+    enough_follow = F.expr("size(held) - held_before >= needed")
     return (
         lookup(probes, index, "rank", "inner", long_enough & enough_follow)
         .withColumn("shared", F.array_intersect("wanted", "held"))

@@ -238,7 +238,8 @@ def _verified(stretches: DataFrame, sequences: DataFrame, likeness: Likeness) ->
     def compare(own: pa.Array, other: pa.Array) -> pa.Array:
         pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(own, other))
         span = pa.struct({"low": pa.int32(), "high": pa.int32(), "verbatim": pa.bool_()})
-        return pa.array([similar_stretches(*two, width, threshold) for two in pairs], pa.list_(span))
+        found = [similar_stretches(*pair, width, threshold) for pair in pairs]
+        return pa.array(found, pa.list_(span))
 
     inside = stretches.withColumn("first", F.greatest("first", -F.col("shift")))
     return (

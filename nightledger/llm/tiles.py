@@ -47,7 +47,7 @@ def list_pairs(tiles: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator
 
 def _links(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
     """For each tile with links: both blocks, the places of the linked sets in them, and the sizes
-    of their intersections and unions. A tile without a right block compares the left with itself."""
+    of their intersections and unions. Without a right block, the left is compared with itself."""
     for left, other in zip(_blocks(batch["left"]), _blocks(batch["right"])):
         right = other or left
         shared = _intersection_sizes(left, right)
@@ -71,7 +71,7 @@ def _blocks(column: pa.ListArray) -> Iterator[Block | None]:
 
 
 def _intersection_sizes(left: Block, right: Block) -> np.ndarray:
-    """The product of the blocks' incidence matrices, taken a bounded number of columns at a time."""
+    """The product of the blocks' incidence matrices, a bounded number of columns at a time."""
     distinct, columns = np.unique(np.append(left.elements, right.elements), return_inverse=True)
     sides = list(zip((left, right), np.split(columns, [len(left.elements)])))
     width = min(len(distinct), _MATRIX_CELLS // max(len(left.ids), len(right.ids)))
@@ -90,7 +90,7 @@ def _intersection_sizes(left: Block, right: Block) -> np.ndarray:
 
 
 def _roots(nodes: np.ndarray, neighbours: np.ndarray, count: int) -> np.ndarray:
-    """The least node that each of ``count`` nodes is connected to, given edges in both directions."""
+    """The least node that each of ``count`` nodes is connected to, given edges both ways."""
     roots = np.arange(count)
     while (roots[nodes] != roots[neighbours]).any():
         np.minimum.at(roots, nodes, roots[neighbours])

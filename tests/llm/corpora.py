@@ -31,8 +31,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def prose(seed: int, n_words: int) -> list[str]:
-    draw = random.Random(seed)
-    return ["".join(draw.choices("ghijklmnopqrstuvwé", k=draw.randint(3, 11))) for _ in range(n_words)]
+    draw, letters = random.Random(seed), "ghijklmnopqrstuvwé"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 11))) for _ in range(n_words)]
 
 
 def text_of(seed: int, n_words: int) -> str:
@@ -74,8 +74,8 @@ def keeps_clashing_columns(rows: list) -> bool:
 
 def write_corpus(folder: Path, rows: Iterable[tuple], items: Iterable[tuple] = ()) -> str:
     pq.write_table(document_table(rows), folder / "documents.parquet")
-    benchmark = pa.Table.from_pylist([dict(zip(BENCHMARK.names, item)) for item in items], BENCHMARK)
-    pq.write_table(benchmark, folder / "benchmark.parquet")
+    named = [dict(zip(BENCHMARK.names, item)) for item in items]
+    pq.write_table(pa.Table.from_pylist(named, BENCHMARK), folder / "benchmark.parquet")
     return str(folder)
 
 

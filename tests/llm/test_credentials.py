@@ -27,11 +27,13 @@ def sure_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def test_sure_spans_equal_a_plain_scan(spark, sample_dir, tmp_path):
-    pieces = ["Token", "API_KEY", "paſſword", "=", " : ", '"', "abc", "0f" * 7, "AKIA", "X1" * 5, "😀", "\n"]
+    pieces = ["Token", "API_KEY", "paſſword", "=", " : ", '"']
+    pieces += ["abc", "0f" * 7, "AKIA", "X1" * 5, "😀", "\n"]
     draw = random.Random(1)
     rows = [(-n, "".join(draw.choices(pieces, k=40))) for n in range(10, 300)]
     rows += [(-1, None), (-2, ""), (None, "token=abcdef"), (None, ACCESS), (-3, "f" * 300_000)]
-    rows += [(-4, "secret: 123456")] * 2 + [(-4, "x secret: 123456"), (-5, "é token=abcdefg" * 5000)]
+    rows += [(-4, "secret: 123456")] * 2 + [(-4, "x secret: 123456")]
+    rows += [(-5, "é token=abcdefg" * 5000)]
     rows += read_rows(sample_dir, "documents", "doc_id", "text")
     expected = []
     for doc_id, text in rows:

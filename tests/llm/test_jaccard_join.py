@@ -92,7 +92,7 @@ def test_pairs_between_classes_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     one, other = text_of(1, 200), text_of(2, 200)
-    staying = [(1, one), (3, other), (3, "another text"), (None, one), (5, None), (6, None), (7, "")]
+    staying = [(1, one), (3, other), (3, "other text"), (None, one), (5, None), (6, None), (7, "")]
     going = [(2, one + " more"), (3, other), (4, other)]
     kept = jaccard_join.drop_near_duplicates(documents(spark, staying + going)).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(staying)

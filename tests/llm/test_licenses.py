@@ -24,7 +24,8 @@ def plain_phrases(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_key_phrases_equal_a_plain_search(spark, sample_dir, tmp_path):
-    pieces = ["Under the", "MIT", "license,", "CC-BY", "nc", "cc", "apache license", "version 2.0", "é"]
+    pieces = ["Under the", "MIT", "license,", "CC-BY", "nc", "cc"]
+    pieces += ["apache license", "version 2.0", "é"]
     draw = random.Random(6)
     rows = [(-n, " ".join(draw.choices(pieces, k=n))) for n in range(10, 200)]
     rows += [(-1, None), (-2, ""), (-3, "cc by"), (-4, "nc"), *[(None, "cc by nc")] * 2]

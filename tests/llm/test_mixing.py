@@ -12,7 +12,8 @@ from tests.llm.corpora import documents, keeps_clashing_columns, text_of
 SIZES = {"large": 400, "middle": 60, None: 8}
 SOURCES = [source for source, size in SIZES.items() for _ in range(size)]
 ROWS = [(n, text_of(n, 5 + n % 31), source) for n, source in enumerate(SOURCES)]
-ROWS += [(None, "no id", "middle"), *[(900, "twice", "middle")] * 2, (901, None, "x"), (902, "", "x")]
+ROWS += [(None, "no id", "middle"), *[(900, "twice", "middle")] * 2]
+ROWS += [(901, None, "x"), (902, "", "x")]
 TOKENS = Counter(source for _, text, source in ROWS for _ in (text or "").split())
 
 

@@ -101,8 +101,9 @@ def test_reliabilities_are_recovered_and_beat_a_majority_on_held_out_votes():
     seen, unseen, ones = votes[:15_000], votes[15_000:], np.ones(15_000)
     estimated = label_model.estimate_reliabilities(seen, ones, np.full(5, 0.7))
     assert estimated == pytest.approx(real, abs=0.03)
-    weights = label_model.fit_logistic(seen, label_model.beliefs(seen, estimated), ones, np.zeros(5))
-    learnt, majority = (np.mean((unseen @ w > 0) == (truth[15_000:] > 0)) for w in (weights, ones[:5]))
+    soft_labels, answers = label_model.beliefs(seen, estimated), truth[15_000:] > 0
+    weights = label_model.fit_logistic(seen, soft_labels, ones, np.zeros(5))
+    learnt, majority = (np.mean((unseen @ w > 0) == answers) for w in (weights, np.ones(5)))
     assert learnt > 0.92 > majority
 
 

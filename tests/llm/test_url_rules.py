@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 
 from nightledger.llm.reports import url_report
 from nightledger.llm.tables import literal_table
-from nightledger.llm.url_rules import PATTERN_RULES, RULE_SCHEMA, SITE_RULES, index_rules, judge_urls
+from nightledger.llm.url_rules import (
+    PATTERN_RULES,
+    RULE_SCHEMA,
+    SITE_RULES,
+    index_rules,
+    judge_urls,
+)
 from tests.llm.corpora import lower, read_rows
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "token": pa.string()})
@@ -38,10 +44,12 @@ def try_every_rule(page_id: int | None, url: str | None) -> tuple:
 
 def test_the_index_decides_as_trying_every_rule_does(spark, sample_dir, tmp_path):
     draw = random.Random(4)
-    hosts = ["EXAMPLE.net", "a.example.com", "notexample.net", "net", "org", "x.org:80", "é.xxx", ""]
-    ends = ["/", "/en", "/EN", "/de", "/fr", "/Login", "s", "?page=2", "&ref=", "#", "/docs", ".exe"]
-    urls = [f"http://{draw.choice(hosts)}{''.join(draw.choices(ends, k=n % 6))}" for n in range(2000)]
-    urls += [None, "", "example.net/en/", "a://b://net/", "http://a.com/" + "tag/" * 20_000 + "cart"]
+    hosts = [*"EXAMPLE.net a.example.com notexample.net net org x.org:80 é.xxx".split(), ""]
+    ends = "/ /en /EN /de /fr /Login s ?page=2 &ref= # /docs .exe".split()
+    parts = ([draw.choice(hosts), *draw.choices(ends, k=n % 6)] for n in range(2000))
+    urls = ["http://" + "".join(some) for some in parts]
+    urls += [None, "", "example.net/en/", "a://b://net/"]
+    urls += ["http://a.com/" + "tag/" * 20_000 + "cart"]
     rows = [*enumerate(urls), *[(None, "http://net/")] * 2, (1, "http://org/fr/")]
     rows += read_rows(sample_dir, "pages", "page_id", "url")
     report = url_report(spark, write_pages(tmp_path, rows)).collect()
@@ -49,7 +57,7 @@ def test_the_index_decides_as_trying_every_rule_does(spark, sample_dir, tmp_path
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark, tmp_path):
-    urls = ["http://a.com/shop/1", "http://a.com/shop/2", "http://a.com/shop/ad/", "http://b.org/bet"]
+    urls = [*(f"http://a.com/shop/{end}" for end in ("1", "2", "ad/")), "http://b.org/bet"]
     pages = spark.read.parquet(f"{write_pages(tmp_path, enumerate(urls))}/pages.parquet")
     listed = [("pattern", rule, "block") for rule in ("/shop/ad/", "be*t", "", None)]
     rules = literal_table(spark, [*listed, ("site", "B.com", "allow")], RULE_SCHEMA)
