@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. No step gathers the neighbours of a node in one task.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at most
-the pass that was running.
+the pass that was running. A pass is deleted as soon as the next is written.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import lookup, union_all
-from nightledger.session import concurrently, materialize
+from nightledger.session import concurrently, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shrink a chain
     of n nodes to a star in about log n passes without adding edges.
     """
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            members = F.explode(F.array("high", "low")).alias("node")
-            return edges.select(members, F.col("low").alias("component")).distinct()
+    stars = materialize(_small_star(_large_star(edges)))
+    while not stars.where("moved").isEmpty():
+        finished, stars = stars, materialize(_small_star(_large_star(stars)))
+        release(finished)
+    members = F.explode(F.array("high", "low")).alias("node")
+    return stars.select(members, F.col("low").alias("component")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -56,19 +57,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     exactly two neighbours, doubling the stride, so a chain of n nodes takes about log n passes.
     """
     strides = [_both_ways(edges.withColumn("length", F.lit(1)))]
-    labels = sources.withColumns({"distance": F.lit(0), "improved": F.lit(True)})
+    labels = materialize(sources.withColumns({"distance": F.lit(0), "improved": F.lit(True)}))
     longest = strides[0]
     while not labels.where("improved").isEmpty():
-        relax = partial(materialize, _relaxed(labels, union_all(strides)))
+        finished, relax = labels, partial(materialize, _relaxed(labels, union_all(strides)))
         if longest is None:
             labels = relax()
-            continue
-        bridge = partial(materialize, _bridged(longest))
-        labels, longest = concurrently(edges.sparkSession, relax, bridge)
-        strides.append(longest)
-        # Strides keep doubling around a cycle; beyond 2**30 no distance can need them.
-        if len(strides) > 30 or longest.isEmpty():
-            longest = None
+        else:
+            bridge = partial(materialize, _bridged(longest))
+            labels, longest = concurrently(edges.sparkSession, relax, bridge)
+            strides.append(longest)
+            # Strides keep doubling around a cycle; beyond 2**30 no distance can need them.
+            if len(strides) > 30 or longest.isEmpty():
+                longest = None
+        release(finished)
     return labels.drop("improved")
 
 

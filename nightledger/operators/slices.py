@@ -62,7 +62,8 @@ class TimeSlices:
         """Find the hot keys and where to cut them."""
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(threshold.setting, str(threshold.default)))
-        cuts = materialize(_cuts(rows.select(key, time).toDF("_hot_key", "time").dropna(), hot_rows))
+        timed = rows.select(key, time).toDF("_hot_key", "time").dropna()
+        cuts = materialize(_cuts(timed, hot_rows))
         count, piled_up = cuts.coalesce(1).agg(F.count("*"), F.bool_or("piles_up")).first()
         if not count:
             return cls()

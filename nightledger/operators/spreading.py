@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import lookup
-from nightledger.session import concurrently, materialize
+from nightledger.session import concurrently, materialize, release
 
 _SIDES = ("left", "right")
 _EDGES_PER_PART = 100_000
@@ -41,9 +41,10 @@ def spread_scores(edges: DataFrame, passes: int, restart: float) -> list[DataFra
     to_left = partial(_passed_on, by_right, "right", "left", with_restart)
     to_right = partial(_passed_on, by_left, "left", "right", F.avg("score"))
     try:
-        right = _scored(edges, "right", F.avg("prior"))
+        right = materialize(_scored(edges, "right", F.avg("prior")))
         for _ in range(passes - 1):
-            right = materialize(to_right(to_left(right)))
+            finished, right = right, materialize(to_right(to_left(right)))
+            release(finished)
         left = materialize(to_left(right))
     finally:
         by_left.unpersist()

@@ -106,7 +106,8 @@ class Timeline:
             overlap |= F.col("_target_is_hot")
             common[_UNRESOLVED] = F.coalesce(_UNRESOLVED, "_target_is_hot")
         periods = lookup(self.periods, targets, link, "left", overlap).withColumns(common)
-        return replace(self, periods=periods.drop("_target_from", "_target_until", "_target_is_hot"))
+        periods = periods.drop("_target_from", "_target_until", "_target_is_hot")
+        return replace(self, periods=periods)
 
 
 @dataclass(frozen=True)

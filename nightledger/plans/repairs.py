@@ -168,7 +168,7 @@ def erase_departed_clients(
 
 
 def _blocked_lines(tables: Tables, file_date: date, removed: DataFrame) -> DataFrame:
-    """For each id of the removed rows, its good lines in the oldest file loaded with or after them."""
+    """For each removed id, its good lines in the oldest file that was loaded with or after it."""
     entries = tables.folders("consumed_files")
     since = entries[entries.index(tables.folders("consumed_files", [file_date])[0]) :]
     loaded = tables.read_folders("consumed_files", since).collect()
@@ -179,5 +179,5 @@ def _blocked_lines(tables: Tables, file_date: date, removed: DataFrame) -> DataF
         names = ", ".join(map(TRANSACTION_FILES.file_name, sorted(missing)))
         raise MissingFilesError(f"needed again but missing from the inbox: {names}")
     freed = materialize(removed.select("transaction_id").distinct())
-    resent = materialize(lookup(parse_transactions(lines).good, freed, "transaction_id", "left_semi"))
-    return with_is_new(resent, freed.limit(0), "transaction_id").where("is_new")
+    resent = lookup(parse_transactions(lines).good, freed, "transaction_id", "left_semi")
+    return with_is_new(materialize(resent), freed.limit(0), "transaction_id").where("is_new")

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; speed does."""
@@ -58,7 +61,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[written] = folder
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Delete the folder that ``materialize`` made for these rows, once nothing will read them."""
+    spark = written.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop(written))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:

@@ -81,7 +81,7 @@ def pending_dates(tables: Tables, *kinds: FileKind, ledger: str = "consumed_file
 
 
 def complete_nights(tables: Tables) -> dict[date, list[FileKind]]:
-    """The dates of which all three files have come, oldest first, with the kinds not yet consumed."""
+    """The dates of which all three files have come, oldest first, with their unconsumed kinds."""
     consumed = dict(tables.read("consumed_files").collect())
     delivered = union_all(
         dated_rows(tables.read(kind.table).select("file_name").distinct(), kind)

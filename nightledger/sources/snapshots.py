@@ -31,7 +31,7 @@ def refuse_late_snapshots(step: Step, dates: Sequence[date]) -> list[date]:
     timely = timely_snapshots(step, dates)
     if late := sorted(set(dates) - set(timely) - step.days(TERMINALS.history)):
         names = ", ".join(map(TERMINAL_FILES.file_name, late))
-        warnings.warn(f"older than the terminal history: {names}", LateSnapshotWarning, stacklevel=2)
+        warnings.warn(f"quarantined as late: {names}", LateSnapshotWarning, stacklevel=2)
         rows = rows_of(step, TERMINAL_FILES, late)
         step.append("quarantine", rejected_cells(rows, "late_snapshot"))
     return timely

@@ -177,7 +177,8 @@ def test_parameters_reach_the_job_with_their_types(spark, tangled_dir, tmp_path)
 
 
 def test_a_workbook_first_seen_half_uploaded_is_loaded_once_it_is_complete(spark, tmp_path):
-    root = Warehouse.create(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "data")).root
+    data_dir = write_tables(tmp_path / "data")
+    root = Warehouse.create(spark, str(tmp_path / "warehouse"), data_dir).root
     workbook = tmp_path / "inbox" / "terminals_01032024.xlsx"
     workbook.parent.mkdir()
     write_workbook(workbook, texts("id"), texts("T1", "ATM"))

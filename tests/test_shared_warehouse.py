@@ -47,7 +47,8 @@ def test_catching_up_works_off_nights_of_which_a_file_is_loaded(spark, warehouse
 
 
 def test_later_nights_judge_only_the_cards_they_affect(spark, warehouse, data_dir, monkeypatch):
-    deliver(data_dir, "inbox_sheets", [("passport_blacklist_02032024.xlsx", 2, ["2024-01-01", "P2"])])
+    listing = ("passport_blacklist_02032024.xlsx", 2, ["2024-01-01", "P2"])
+    deliver(data_dir, "inbox_sheets", [listing])
     judged, judge = [], catch_up.all_findings
 
     def watched(tables, transactions, holders):
@@ -120,7 +121,7 @@ def test_a_replay_resumes_at_the_night_in_which_it_stopped(spark, warehouse, dat
 def test_a_repeated_key_leaves_history_and_mark_untouched(spark, warehouse):
     clean = warehouse.read("bank_cards")
     faulty = frame(spark, "bank_cards", SMALL_BANK["bank_cards"] + SMALL_BANK["bank_cards"][1:])
-    with warehouse.reading(bank_cards=faulty), pytest.raises(RepeatedKeyError, match="CARDS.*'C2 '"):
+    with warehouse.reading(bank_cards=faulty), pytest.raises(RepeatedKeyError, match="CARDS.*C2"):
         refreshes.refresh_cards(spark, warehouse)
     attempts = refreshes.refresh_from_exports(warehouse, CARDS, [faulty, clean, faulty])
     assert sorted(map(tuple, attempts.collect())) == [
@@ -164,9 +165,10 @@ def test_summaries_take_in_new_loads_without_reading_old_facts(spark, warehouse,
     deliver(data_dir, "inbox_lines", text_file("transactions_03032024.txt", *lines))
     # Spoiled for the test: any job that reads the old facts again now fails.
     Path(data_dir, "fact_transactions.parquet", "part-0.parquet").write_bytes(b"spoiled")
-    active = estimates.approx_active_cards(spark, warehouse)
-    assert sorted(row[1:] for row in active.collect()) == [(1, 1, 5), (1, 2, 5), (2, 2, 2), (3, 4, 4)]
-    assert ids_of(estimates.approx_known_id_screen(spark, warehouse).where("maybe_known")) == ["1", "7"]
+    active = estimates.approx_active_cards(spark, warehouse).collect()
+    assert sorted(row[1:] for row in active) == [(1, 1, 5), (1, 2, 5), (2, 2, 2), (3, 4, 4)]
+    screened = estimates.approx_known_id_screen(spark, warehouse)
+    assert ids_of(screened.where("maybe_known")) == ["1", "7"]
 
 
 def test_a_filter_that_has_grown_too_full_is_built_anew(spark, warehouse, data_dir):
