@@ -38,8 +38,10 @@ def colliding_keys(
                 yield pa.record_batch([keys.view(np.int64), ids, *narrow, weights], names)
 
     same_key = Window.partitionBy("key", F.when(F.col("weight") == 0, F.col("doc_id")))
+    # Sorting makes a task that is run again, after an executor is lost, send each row the same way.
     return (
-        rows.mapInArrow(weigh, ", ".join(map(" ".join, zip(names, types))))
+        rows.sortWithinPartitions(*rows.columns)
+        .mapInArrow(weigh, ", ".join(map(" ".join, zip(names, types))))
         .withColumn("holders", F.sum("weight").over(same_key))
         .where("holders != 1")
         .drop("weight", "holders")
