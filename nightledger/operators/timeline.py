@@ -156,8 +156,8 @@ class TimelineChain:
         joined, unresolved = self.merged.join(rows, self.key, time), self._unresolved()
         if unresolved is None:
             return joined.drop(_UNRESOLVED)
-        # Exploding the mark keeps this an outer join like the first, with which it shares its
-        # shuffle of the rows if the few unresolved periods cannot be broadcast.
+        # Exploding the mark, unlike a filter, leaves this join of the same kind as the first. The
+        # two then share one shuffle of the rows if the unresolved periods cannot be broadcast.
         marked = F.explode(F.array_compact(F.array(_UNRESOLVED)))
         detour = unresolved.join(rows, self.key, time).withColumn(_UNRESOLVED, marked)
         for link, timeline in self.later:

@@ -16,6 +16,7 @@ from nightledger.model import BANK_DIMENSIONS, TERMINALS
 from nightledger.operators.facts import new_listings, new_transactions
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sync import apply_changes, changes_from_snapshots
+from nightledger.operators.timeline import TimelineChain
 from nightledger.plans.syncs import merge_source
 from nightledger.rules.documents import holder_combinations, holders_over_time
 from nightledger.rules.findings import all_findings
@@ -76,15 +77,14 @@ def nightly_catch_up(
         verdicts_stand = warehouse.has_finished(_ALL_JUDGED, warehouse.version)
         with warehouse.step(_ALL_JUDGED, warehouse.version + 1) as step:
             _load(step, backlog, night, kinds)
-            transactions = step.read("fact_transactions")
-            published = step.read("fraud_findings").drop("report_dt")
-            if verdicts_stand:
+            if not verdicts_stand:
+                found = _unpublished(step, holders)
+            elif kinds:
                 cards = effects.where(F.col("file_date") == day(night)).drop("file_date")
-                transactions = materialize(_of_cards(transactions, "transaction_date", cards))
-                published = _of_cards(published, "event_dt", cards)
-            found = all_findings(step, transactions, holders).select(published.columns)
-            unpublished = found.subtract(published).withColumn("report_dt", day(night))
-            step.append("fraud_findings", unpublished, days=[night])
+                found = _unpublished(step, holders, cards)
+            else:
+                found = step.read("fraud_findings").limit(0)
+            step.append("fraud_findings", found.withColumn("report_dt", day(night)), days=[night])
     return warehouse.read("fraud_findings")
 
 
@@ -146,6 +146,16 @@ def _uses_of_changed_terminals(warehouse: Warehouse, backlog: _Backlog) -> DataF
     return lookup(recent, terminals, "terminal", "inner", time >= F.col("since"))
 
 
+def _unpublished(step: Step, holders: TimelineChain, cards: DataFrame | None = None) -> DataFrame:
+    """The findings that the report lacks, in all transactions or the recent ones of ``cards``."""
+    transactions = step.read("fact_transactions")
+    published = step.read("fraud_findings").drop("report_dt")
+    if cards is not None:
+        transactions = materialize(_of_cards(transactions, "transaction_date", cards))
+        published = _of_cards(published, "event_dt", cards)
+    return all_findings(step, transactions, holders).select(published.columns).subtract(published)
+
+
 def _of_cards(rows: DataFrame, time: str, cards: DataFrame) -> DataFrame:
     recent = rows.where(F.col(time) >= cards.agg(F.min("since")).scalar())
     return lookup(recent, cards, "card_num", "left_semi", F.col(time) >= F.col("since"))

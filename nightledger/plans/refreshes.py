@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from nightledger.operators.marks import (
 )
 from nightledger.operators.refresh import RepeatedKeyError, refresh_history, require_unique_keys
 from nightledger.schedule import DEFAULT_FILE_DATE, run_time_for
+from nightledger.session import concurrently
 from nightledger.sources.inbox import TERMINAL_FILES, pending_dates, require_files, rows_of
 from nightledger.sources.parsing import stage_terminals
 from nightledger.sources.snapshots import refuse_late_snapshots
@@ -132,8 +134,7 @@ def refresh_preview(
     }
 
     def actions(dimension: Dimension) -> DataFrame:
-        history = warehouse.read(dimension.history)
-        refreshed = refresh_history(history, stages[dimension], dimension, run_time_for(file_date))
+        refreshed = _next_history(warehouse, dimension, stages[dimension], file_date)
         return refreshed.where("action <> 'kept'").select(
             F.lit(dimension.history).alias("history"),
             F.col(dimension.key).cast("string").alias("entity_key"),
@@ -209,8 +210,13 @@ def _refresh_from_source(step: Step, dimension: Dimension, file_date: date) -> N
     # Staging first means that history and mark see the same rows even if the source moves on.
     step.replace(_staging_table(dimension), _delta(step, dimension, mark))
     staged = step.read(_staging_table(dimension))
-    require_unique_keys(staged, dimension)
-    _apply(step, dimension, _source_stage(staged), mark_of_rows(staged, dimension), file_date)
+    # The refresh is planned while the keys are counted.
+    _, history = concurrently(
+        step.spark,
+        partial(require_unique_keys, staged, dimension),
+        partial(_next_history, step, dimension, _source_stage(staged), file_date),
+    )
+    _store(step, dimension, history, mark_of_rows(staged, dimension), file_date)
 
 
 def _refresh_from_snapshot(step: Step, dimension: Dimension, file_date: date) -> None:
@@ -219,16 +225,22 @@ def _refresh_from_snapshot(step: Step, dimension: Dimension, file_date: date) ->
     snapshot = stage_terminals(rows_of(step, TERMINAL_FILES, [file_date]))
     step.replace(_staging_table(dimension), snapshot.good)
     step.append("quarantine", snapshot.rejected)
-    mark = mark_of_file(step.spark, dimension, file_date)
-    _apply(step, dimension, _snapshot_stage(step.read(_staging_table(dimension))), mark, file_date)
+    staged = _snapshot_stage(step.read(_staging_table(dimension)))
+    history = _next_history(step, dimension, staged, file_date)
+    _store(step, dimension, history, mark_of_file(step.spark, dimension, file_date), file_date)
 
 
-def _apply(
-    step: Step, dimension: Dimension, staged: DataFrame, mark: DataFrame, file_date: date
+def _next_history(
+    tables: Tables, dimension: Dimension, staged: DataFrame, file_date: date
+) -> DataFrame:
+    history = tables.read(dimension.history)
+    return refresh_history(history, staged, dimension, run_time_for(file_date))
+
+
+def _store(
+    step: Step, dimension: Dimension, history: DataFrame, mark: DataFrame, file_date: date
 ) -> None:
-    history = step.read(dimension.history)
-    refreshed = refresh_history(history, staged, dimension, run_time_for(file_date))
-    step.replace(dimension.history, refreshed.drop("action"), days=[file_date])
+    step.replace(dimension.history, history.drop("action"), days=[file_date])
     step.replace("load_marks", upsert_marks(step.read("load_marks"), mark))
 
 

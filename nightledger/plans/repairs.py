@@ -101,7 +101,8 @@ def back_out_transaction_file(
 
     Its rows go, and the lines of later files that its ids had kept out come in. No other stored
     row is rewritten. Returns each distinct row whose number changed, with ``rows_before`` and
-    ``rows_after``: none if there is no such file or it has been withdrawn before.
+    ``rows_after``: none if there is no such file or it has been withdrawn before. Corrections,
+    totals and summaries follow at their next run; published findings and streamed tables stand.
     """
     warehouse = Warehouse.open(spark, location)
     load_transactions(spark, warehouse)

@@ -52,13 +52,12 @@ def follow_transactions(
     run_stream(warehouse, name, feed or transaction_feed(warehouse), apply)
     if feed:
         return
-    table, step_name = "fact_transactions", f"stream {name} of loads"
+    table = "fact_transactions"
     adopted = table_path(warehouse.data_dir, table)
-    loads = [folder for folder in warehouse.folders(table) if folder != adopted]
-    for number, folder in enumerate(loads):
-        if not warehouse.has_finished(step_name, number):
-            with warehouse.step(step_name, number) as step:
-                apply(step, warehouse.read_folders(table, [folder]))
+    for folder in warehouse.folders(table):
+        step_name = f"stream {name} of {folder.rpartition(f'/{table}/')[2]}"
+        if folder != adopted and not warehouse.has_finished(step_name):
+            warehouse.run_once(step_name, apply, warehouse.read_folders(table, [folder]))
 
 
 def remember(step: Step, table: str, batch: DataFrame) -> tuple[DataFrame, set[date]]:

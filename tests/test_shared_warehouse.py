@@ -20,6 +20,14 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.small_bank import SMALL_BANK
 from tests.tables import deliver, frame, sheet, text_file, write_tables
 
+SCENARIOS = []
+
+
+def scenario(steps):
+    """Register a test that runs side by side with the others, on a warehouse of its own."""
+    SCENARIOS.append(steps)
+    return steps
+
 
 @pytest.fixture
 def data_dir(tmp_path) -> str:
@@ -35,33 +43,25 @@ def ids_of(rows) -> list:
     return sorted((row.transaction_id for row in rows.collect()), key=str)
 
 
-@pytest.mark.parametrize(
-    "earlier", [loads.load_blacklist, loads.load_transactions, syncs.sync_terminals]
-)
-def test_catching_up_works_off_nights_of_which_a_file_is_loaded(spark, warehouse, earlier):
-    earlier(spark, warehouse)
+@scenario
+def catching_up_works_off_nights_of_which_a_file_is_loaded(spark, warehouse, data_dir):
+    loads.load_blacklist(spark, warehouse)
     for _ in range(2):
         assert ids_of(catch_up.nightly_catch_up(spark, warehouse)) == ["2", "2", "4", "6"]
     assert ids_of(warehouse.read("fact_transactions")) == list("1234567")
     assert warehouse.read("consumed_files").count() == 6
 
 
-def test_later_nights_judge_only_the_cards_they_affect(spark, warehouse, data_dir, monkeypatch):
-    listing = ("passport_blacklist_02032024.xlsx", 2, ["2024-01-01", "P2"])
-    deliver(data_dir, "inbox_sheets", [listing])
-    judged, judge = [], catch_up.all_findings
-
-    def watched(tables, transactions, holders):
-        judged.append(ids_of(transactions))
-        return judge(tables, transactions, holders)
-
-    monkeypatch.setattr(catch_up, "all_findings", watched)
-    findings = catch_up.nightly_catch_up(spark, warehouse)
-    assert judged == [list("123456"), ["3", "7"]]
-    assert ids_of(findings.where("report_dt = DATE '2024-03-02'")) == ["3"]
+@scenario
+def catching_up_judges_nights_of_which_all_files_are_loaded(spark, warehouse, data_dir):
+    for job in (loads.load_blacklist, loads.load_transactions, syncs.sync_terminals):
+        job(spark, warehouse)
+    assert ids_of(catch_up.nightly_catch_up(spark, warehouse)) == ["2", "2", "4", "6"]
+    assert ids_of(warehouse.read("fact_transactions")) == list("1234567")
 
 
-def test_corrections_outlast_the_load_of_their_files(spark, warehouse, data_dir):
+@scenario
+def corrections_outlast_the_load_of_their_files(spark, warehouse, data_dir):
     before = loads.upsert_transaction_corrections(spark, warehouse).drop("outcome").toArrow()
     loads.load_transactions(spark, warehouse)
     assert_same_rows(loads.upsert_transaction_corrections(spark, warehouse).drop("outcome"), before)
@@ -73,7 +73,8 @@ def test_corrections_outlast_the_load_of_their_files(spark, warehouse, data_dir)
     assert warehouse.read("correction_rejects").count() == 1
 
 
-def test_totals_equal_the_facts_whether_files_are_loaded_first_or_not(spark, warehouse, data_dir):
+@scenario
+def totals_equal_the_facts_whether_files_are_loaded_first_or_not(spark, warehouse, data_dir):
     before = loads.restate_daily_totals(spark, warehouse).toArrow()
     loads.load_transactions(spark, warehouse)
     assert_same_rows(loads.restate_daily_totals(spark, warehouse), before)
@@ -85,7 +86,8 @@ def test_totals_equal_the_facts_whether_files_are_loaded_first_or_not(spark, war
     assert restated == {(date(2024, 2, 10), "WITHDRAW", 2, 11, 1): 1}
 
 
-def test_a_night_reports_on_its_own_load_whatever_was_reported_before(spark, warehouse, data_dir):
+@scenario
+def a_night_reports_on_its_own_load_whatever_was_reported_before(spark, warehouse, data_dir):
     early = fraud.fraud_document_expiry(spark, warehouse).count()
     fraud.fraud_city_hop(spark, warehouse)
     report = nightly.nightly_run(spark, warehouse)
@@ -94,19 +96,8 @@ def test_a_night_reports_on_its_own_load_whatever_was_reported_before(spark, war
     assert warehouse.read("fraud_report").count() == early + report.count()
 
 
-@pytest.mark.parametrize("job", [syncs.sync_terminals, refreshes.replay_terminal_snapshots])
-def test_a_late_snapshot_is_quarantined_and_holds_nothing_up(spark, warehouse, data_dir, job):
-    job(spark, warehouse)
-    deliver(data_dir, "inbox_sheets", sheet("terminals_29022024.xlsx", ["T2", "POS", "old"]))
-    deliver(data_dir, "inbox_sheets", sheet("terminals_03032024.xlsx", ["T2", "POS", "new"]))
-    with pytest.warns(LateSnapshotWarning, match="terminals_29022024.xlsx"):
-        cities = {row.terminal_city for row in job(spark, warehouse).collect()}
-    assert "new" in cities and "old" not in cities
-    assert warehouse.read("terminals_hist").where("effective_to < effective_from").isEmpty()
-    assert warehouse.read("quarantine").where("reason = 'late_snapshot'").count() == 2
-
-
-def test_a_replay_resumes_at_the_night_in_which_it_stopped(spark, warehouse, data_dir):
+@scenario
+def a_replay_resumes_at_the_night_in_which_it_stopped(spark, warehouse, data_dir):
     def stop_in_second_night(step, table):
         if step.name.startswith("2024-03-02") and table == "load_marks":
             raise PlannedStop
@@ -118,7 +109,8 @@ def test_a_replay_resumes_at_the_night_in_which_it_stopped(spark, warehouse, dat
     assert_matches_sql(resumed, data_dir, REPLAYED_TERMINALS)
 
 
-def test_a_repeated_key_leaves_history_and_mark_untouched(spark, warehouse):
+@scenario
+def a_repeated_key_leaves_history_and_mark_untouched(spark, warehouse, data_dir):
     clean = warehouse.read("bank_cards")
     faulty = frame(spark, "bank_cards", SMALL_BANK["bank_cards"] + SMALL_BANK["bank_cards"][1:])
     with warehouse.reading(bank_cards=faulty), pytest.raises(RepeatedKeyError, match="CARDS.*C2"):
@@ -130,7 +122,8 @@ def test_a_repeated_key_leaves_history_and_mark_untouched(spark, warehouse):
     ]
 
 
-def test_a_withdrawn_file_admits_what_it_blocked_and_stays_out(spark, warehouse, data_dir):
+@scenario
+def a_withdrawn_file_admits_what_it_blocked_and_stays_out(spark, warehouse, data_dir):
     loads.load_transactions(spark, warehouse)
     loads.restate_daily_totals(spark, warehouse)
     deliver(data_dir, "inbox_lines", text_file("transactions_29022024.txt", "6;;9;;;;"))
@@ -145,7 +138,8 @@ def test_a_withdrawn_file_admits_what_it_blocked_and_stays_out(spark, warehouse,
     assert loads.restate_daily_totals(spark, warehouse).where("txn_day = '2024-03-01'").isEmpty()
 
 
-def test_erasure_reaches_the_history_and_every_report_and_can_be_repeated(spark, warehouse):
+@scenario
+def erasure_reaches_history_and_every_report_and_can_be_repeated(spark, warehouse, data_dir):
     fraud.fraud_document_expiry(spark, warehouse)
     nightly.nightly_run(spark, warehouse)
     rows = warehouse.read("fraud_report").count()
@@ -157,7 +151,8 @@ def test_erasure_reaches_the_history_and_every_report_and_can_be_repeated(spark,
     assert_same_rows(repairs.erase_departed_clients(spark, warehouse), report)
 
 
-def test_summaries_take_in_new_loads_without_reading_old_facts(spark, warehouse, data_dir):
+@scenario
+def summaries_take_in_new_loads_without_reading_old_facts(spark, warehouse, data_dir):
     estimates.approx_active_cards(spark, warehouse)
     estimates.approx_known_id_screen(spark, warehouse)
     loads.load_transactions(spark, warehouse)
@@ -171,7 +166,8 @@ def test_summaries_take_in_new_loads_without_reading_old_facts(spark, warehouse,
     assert ids_of(screened.where("maybe_known")) == ["1", "7"]
 
 
-def test_a_filter_that_has_grown_too_full_is_built_anew(spark, warehouse, data_dir):
+@scenario
+def a_filter_that_has_grown_too_full_is_built_anew(spark, warehouse, data_dir):
     estimates.approx_known_id_screen(spark, warehouse)
     lines = [f"{number};;;;;;" for number in range(100, 200)]
     deliver(data_dir, "inbox_lines", text_file("transactions_03032024.txt", *lines))
@@ -180,8 +176,54 @@ def test_a_filter_that_has_grown_too_full_is_built_anew(spark, warehouse, data_d
     assert tuple(warehouse.read("known_id_filter").select("blocks", "keys").first()) == (5, 107)
 
 
-def test_a_stream_recalls_a_day_without_reading_the_others(spark, warehouse):
+@scenario
+def a_stream_recalls_a_day_without_reading_the_others(spark, warehouse, data_dir):
     alerts.stream_city_hop(spark, warehouse)
     recalled = recall(warehouse, "city_hop_operations", {date(2024, 2, 10)})
     assert ids_of(recalled) == ["1", "3"]
     assert all("2024-02-10" in path for path in recalled.inputFiles())
+
+
+@pytest.fixture(scope="class")
+def outcomes(spark, side_by_side, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("shared")
+
+    def run(steps):
+        data_dir = write_tables(folder / steps.__name__ / "data", **SMALL_BANK)
+        root = str(folder / steps.__name__ / "ware house")
+        steps(spark, Warehouse.create(spark, root, data_dir), data_dir)
+
+    return side_by_side(run)
+
+
+class TestScenarios:
+    @pytest.mark.parametrize("case", SCENARIOS, ids=lambda steps: steps.__name__)
+    def test_holds(self, case, outcomes):
+        outcomes[case].result()
+
+
+def test_later_nights_judge_only_the_cards_they_affect(spark, warehouse, data_dir, monkeypatch):
+    listing = ("passport_blacklist_02032024.xlsx", 2, ["2024-01-01", "P2"])
+    deliver(data_dir, "inbox_sheets", [listing])
+    judged, judge = [], catch_up.all_findings
+
+    def watched(tables, transactions, holders):
+        judged.append(ids_of(transactions))
+        return judge(tables, transactions, holders)
+
+    monkeypatch.setattr(catch_up, "all_findings", watched)
+    findings = catch_up.nightly_catch_up(spark, warehouse)
+    assert judged == [list("123456"), ["3", "7"]]
+    assert ids_of(findings.where("report_dt = DATE '2024-03-02'")) == ["3"]
+
+
+@pytest.mark.parametrize("job", [syncs.sync_terminals, refreshes.replay_terminal_snapshots])
+def test_a_late_snapshot_is_quarantined_and_holds_nothing_up(spark, warehouse, data_dir, job):
+    job(spark, warehouse)
+    deliver(data_dir, "inbox_sheets", sheet("terminals_29022024.xlsx", ["T2", "POS", "old"]))
+    deliver(data_dir, "inbox_sheets", sheet("terminals_03032024.xlsx", ["T2", "POS", "new"]))
+    with pytest.warns(LateSnapshotWarning, match="terminals_29022024.xlsx"):
+        cities = {row.terminal_city for row in job(spark, warehouse).collect()}
+    assert "new" in cities and "old" not in cities
+    assert warehouse.read("terminals_hist").where("effective_to < effective_from").isEmpty()
+    assert warehouse.read("quarantine").where("reason = 'late_snapshot'").count() == 2

@@ -19,7 +19,7 @@ from nightledger.plans import (
     refreshes,
     repairs,
 )
-from tests.small_bank import ALWAYS, SMALL_BANK
+from tests.small_bank import ALWAYS, LONG_AGO, SMALL_BANK
 from tests.tables import transaction, write_tables
 
 # One line per row. A dash is null; zero seconds, midnight and outer blanks are left out.
@@ -232,3 +232,20 @@ def test_a_copying_terminal_ranks_first_and_a_busy_online_one_does_not_score(spa
     scores = patterns.common_points_of_use(spark, data_dir).collect()
     assert [row.terminal for row in scores if row.excess > 2] == ["copier"]
     assert "online" not in {row.terminal for row in scores}
+
+
+def test_the_repair_keeps_real_deletions_and_adds_what_the_mark_hid(spark, tmp_path):
+    # A1 moves to client 2 without a new stamp, A2 is idle, A3 left before and A5 after one night.
+    later = [("A1", None, 2, LONG_AGO, None), SMALL_BANK["bank_accounts"][1]]
+    data_dir = write_tables(tmp_path, **SMALL_BANK, bank_accounts_next=later)
+    repaired = repairs.repair_false_deletions(spark, data_dir).where("history = 'accounts_hist'")
+    rows = repaired.select("account", "client", "effective_from", "effective_to", "deleted_flg")
+    assert sorted(" | ".join(map(printed, row)) for row in rows.collect()) == [
+        "A1 | 1 | 2023-01-01 | 2024-03-03 00:46:59 | N",
+        "A1 | 2 | 2024-03-03 00:47 | 9999-12-31 00:00:00 | N",
+        "A2 | 2 | 2023-01-01 | 9999-12-31 00:00:00 | N",
+        "A3 | 3 | 2023-01-01 | 2024-03-02 00:46:59 | N",
+        "A3 | 3 | 2024-03-02 00:47 | 9999-12-31 00:00:00 | Y",
+        "A5 | 2 | 2024-03-01 11:00 | 2024-03-03 00:46:59 | N",
+        "A5 | 2 | 2024-03-03 00:47 | 9999-12-31 00:00:00 | Y",
+    ]
