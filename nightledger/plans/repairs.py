@@ -107,7 +107,9 @@ def back_out_transaction_file(
     warehouse = Warehouse.open(spark, location)
     load_transactions(spark, warehouse)
     removed, admitted = warehouse.read(_FACTS, [file_date]), warehouse.read(_FACTS, [])
-    if file_date in warehouse.days("consumed_files") - warehouse.days("withdrawn_files"):
+    is_named = F.col("file_name") == TRANSACTION_FILES.file_name(file_date)
+    is_loaded = not warehouse.read("consumed_files", [file_date]).where(is_named).isEmpty()
+    if is_loaded and file_date not in warehouse.days("withdrawn_files"):
         with warehouse.step() as step:
             blocked = _blocked_lines(step, file_date, removed)
             step.replace_days(_FACTS, blocked, "file_date", [file_date])

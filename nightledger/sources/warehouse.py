@@ -81,6 +81,7 @@ class Warehouse(Tables):
         self.journal = Journal(spark, root)
         self.before_write: Callable[[Step, str], None] | None = None
         self._entry = entry
+        self.declare(**MAINTAINED_TABLES)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, data_dir: str, adopt: bool = True) -> Warehouse:
