@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightledger.functions.times import day_of
-from nightledger.model import INPUT_TABLES, SCHEMAS, STORED_TABLES
+from nightledger.model import INPUT_TABLES, MAINTAINED_TABLES, SCHEMAS, STORED_TABLES
 from nightledger.session import scratch_folder
 from nightledger.sources.journal import Journal, qualified
 
