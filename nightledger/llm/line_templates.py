@@ -56,11 +56,10 @@ def find_recurring_lines(
 
     parsed = settle(lookup(lines, templates, _WORDING, "inner").drop(*_WORDING))
     recurring = (
-        parsed.groupBy("template")
-        .agg(
-            F.count_distinct("document").alias("n_documents"),
-            F.min("document").alias("first_document"),
-        )
+        parsed.select("template", "document")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count("*").alias("n_documents"), F.min("document").alias("first_document"))
         .where(F.col("n_documents") >= min_documents)
     )
     return lookup(parsed, recurring, "template", "inner")
@@ -105,26 +104,42 @@ def _masked(token: Column) -> Column:
 def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
     """The template of each distinct line. A line that would keep no word, such as a row of
     figures, stands for itself: it is boilerplate only if it recurs as it is."""
-    tokens = wordings.select(
-        *_WORDING, "uses", F.posexplode(split_words(F.col("line"))).alias("place", "word")
-    ).withColumn("token", _masked(F.col("word")))
-    slot = ["leaf", "place", "token"]
-    supports = tokens.groupBy(*slot).agg(F.sum("uses").alias("support"))
-    fields = F.sort_array(F.collect_list(F.struct("place", "word", "token", "support")))
-    constants = F.ceil(F.round(F.size("fields") * similarity, 6)).cast("int")
-    level = F.sort_array("fields.support", asc=False)[F.greatest(constants, F.lit(1)) - 1]
-
-    def generalised(least: Column) -> Column:
-        def kept(field: Column) -> Column:
-            return F.when(field["support"] >= least, field["token"]).otherwise(VARIABLE)
-
-        return F.array_join(F.transform("fields", kept), " ")
-
-    template = F.when(F.col("general").rlike(r"\p{L}"), F.col("general"))
-    return (
-        lookup(tokens, supports, slot, "inner")
+    words = F.posexplode(split_words(F.col("line"))).alias("place", "word")
+    slot = F.xxhash64("leaf", "place", _masked(F.col("word")))
+    tokens = wordings.select(*_WORDING, "uses", words).withColumn("slot", slot)
+    # A token that no other wording has in its place has the least support, and needs no lookup.
+    shared = (
+        tokens.groupBy("slot")
+        .agg(F.sum("uses").alias("support"), F.count("*").alias("wordings"))
+        .where("wordings > 1")
+    )
+    supported = (
+        lookup(tokens, settle(shared), "slot", "inner")
         .groupBy(*_WORDING)
-        .agg(fields.alias("fields"))
-        .withColumn("general", let(level, generalised))
-        .select(*_WORDING, template.otherwise(F.array_join("fields.word", " ")).alias("template"))
+        .agg(F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("shared"))
+    )
+    template = let(split_words(F.col("line")), lambda own: _generalised(own, similarity))
+    return wordings.join(supported, _WORDING, "left").select(*_WORDING, template.alias("template"))
+
+
+def _generalised(words: Column, similarity: float) -> Column:
+    """The template of a line, given its ``shared`` tokens by falling support."""
+
+    def best_supported(least: Column) -> Column:
+        places = F.filter("shared", lambda token: token["support"] >= least)["place"]
+        return F.when(least.isNull(), everywhere).otherwise(places)
+
+    def field(place: Column, token: Column) -> Column:
+        return F.struct(place.alias("place"), token.alias("token"))
+
+    needed = F.greatest(F.ceil(F.round(F.size(words) * similarity, 6)), F.lit(1)).cast("int")
+    everywhere = F.sequence(F.lit(0), F.size(words) - 1)
+    constant = let(F.get("shared.support", needed - 1), best_supported)
+    fields = F.concat(
+        F.transform(constant, lambda at: field(at, _masked(words[at]))),
+        F.transform(F.array_except(everywhere, constant), lambda at: field(at, F.lit(VARIABLE))),
+    )
+    return let(
+        F.array_join(F.sort_array(fields)["token"], " "),
+        lambda text: F.when(text.rlike(r"\p{L}"), text).otherwise(F.array_join(words, " ")),
     )
