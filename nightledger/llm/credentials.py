@@ -71,7 +71,7 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Null and empty texts have no parts, and texts of any length are scanned whole. Identical rows
     give their parts once, a null id is an id like any other, and other columns are ignored. Parts
-    of different kinds may overlap.
+    of different kinds may overlap or start together; all are reported. An empty table has none.
     """
     if reach < 1:
         raise ValueError("reach must be positive")

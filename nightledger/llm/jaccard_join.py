@@ -12,6 +12,7 @@ Words are runs between white space, with A-Z lower-cased. A text of fewer words
 one shingle. Texts of any length are taken whole. Null and empty texts, and rows without an id, are
 linked with nothing. Repeated rows are copies of each other. Different texts under one id are one
 node of the graph, linked by either text. Other columns are ignored, and an empty table is fine.
+A pair exactly at the threshold is linked.
 """
 
 from __future__ import annotations

@@ -92,7 +92,8 @@ def scan_licenses(
 
     Null and empty texts have no words, and texts of any length are scanned whole. Repeated rows
     stay repeated, a null id is an id like any other, other columns are ignored, and an empty table
-    is fine. A template of fewer than two words raises ValueError.
+    is fine. Templates that match alike are all listed. One of fewer than two words raises
+    ValueError.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("there must be a template, and the threshold must lie in (0, 1]")

@@ -3,7 +3,8 @@
 Lines are parsed as log parsers do it (He et al., 2017), with a tree of fixed depth: first by their
 number of tokens, then by each leading token. Tokens with a digit, e-mail addresses and URLs are
 variable from the start. Within a leaf, a line keeps those of its tokens that most of the leaf's
-lines have in the same place, as many as the similarity demands, and the rest become ``<*>``.
+lines have in the same place, as many as the similarity demands and any that tie with those. The
+rest become ``<*>``.
 
 That takes counts only, where a sequential parser compares each line with the groups so far. The
 templates therefore do not depend on the order of the rows, and a leaf may be of any size.

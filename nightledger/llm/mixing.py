@@ -58,8 +58,8 @@ def mix_sources(
 
     Texts without tokens, null ones too, are left out; an empty corpus gives an empty mix. Texts
     are never cut. Null is a source and an id like any other, and repeated rows are separate
-    documents. The result depends on the seed but not on partitioning. A budget beyond
-    ``max_epochs`` times the corpus raises ValueError.
+    documents. Sources of equal size weigh the same, and the order depends on the seed but not on
+    partitioning. A budget beyond ``max_epochs`` times the corpus raises ValueError.
     """
     rows = set_aside(docs).withColumns(
         {

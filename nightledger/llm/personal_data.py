@@ -38,8 +38,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     unless a sure span contains them.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Identical rows
-    give their spans once, a null id is an id like any other, and other columns are ignored. With
-    few candidates or none, the labelers keep their assumed reliabilities.
+    give their spans once, a null id is an id like any other, and other columns are ignored. Sure
+    spans of different kinds may overlap or start together. With few candidates the labelers keep
+    their assumed reliabilities, and an empty table has no spans.
     """
     candidates = materialize(label_candidates(docs))
     models = train_span_models(candidates)

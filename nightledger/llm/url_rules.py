@@ -68,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     before allow. The host follows the first ``://`` and is lower-cased. A URL that is null or has
     no ``://`` has an empty host and path. URLs of any length are matched whole, repeated rows stay
     repeated, a null id is an id like any other, and other columns are ignored. So are rules that
-    are empty or have a null field.
+    are empty or have a null field. Either table may be empty.
     """
     kind, rule, verdict = F.col("kind"), F.col("rule"), F.col("verdict")
     fit = F.when(

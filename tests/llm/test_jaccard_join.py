@@ -90,6 +90,7 @@ def test_pairs_between_classes_equal_brute_force(spark):
     assert dict(classes.collect()) == {n: firsts.get(one, n) for n, one in sets.items()}
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_one_row_of_each_group_stays(spark):
     one, other = text_of(1, 200), text_of(2, 200)
     staying = [(1, one), (3, other), (3, "other text"), (None, one), (5, None), (6, None), (7, "")]

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from nightledger.llm.line_templates import drop_recurring_lines, find_recurring_lines
 from nightledger.llm.reports import line_dedup_report
 from tests.llm import corpora
@@ -28,6 +30,7 @@ def test_variable_fields_are_generalised_and_other_lines_of_the_leaf_are_not(spa
     }
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_recurring_lines_go_from_all_but_their_first_document(spark):
     long_text = "\n".join(f"{word} stays\nAccept all cookies" for word in prose(0, 10_000))
     pages = [(n, "\n".join(page(n))) for n in (1, 2, 3, 3)]

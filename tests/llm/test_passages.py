@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from nightledger.llm.compact_windows import compact_windows, similar_stretches
 from nightledger.llm.passages import remove_repeated_passages
@@ -44,6 +45,7 @@ def test_verification_bridges_single_edits_and_trims_to_what_is_shared():
     assert spans(same[:30] + [-1] * 4 + same[35:70] + [-1], same) == [(0, 69, False)]
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_repeats_go_from_all_but_their_earliest_document(spark):
     passage, other, long_text = prose(100, 55), prose(101, 120), prose(102, 60_000)
 
