@@ -75,6 +75,8 @@ def similar_stretches(
 
     needed = math.ceil(2 * width * threshold / (1 + threshold))
     paired, partners = _pair_up(own, other, equal, width - needed)
+    if len(paired) < needed:
+        return []
     enters = np.maximum(np.maximum(paired, partners) - width + 1, 0)
     leaves = np.minimum(paired, partners) + 1
     change = np.bincount(enters, minlength=length + 1) - np.bincount(leaves, minlength=length + 1)
@@ -93,14 +95,17 @@ def _pair_up(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pair equal tokens one to one, the nearest first, at most ``slack`` places apart."""
     partners, taken = np.where(equal, np.arange(len(own)), -1), equal.copy()
-    for drift in sorted(range(-slack, slack + 1), key=abs)[1:]:
-        free = np.flatnonzero(partners < 0)
-        free = free[(free + drift >= 0) & (free + drift < len(own))]
-        free = free[(own[free] == other[free + drift]) & ~taken[free + drift]]
-        partners[free], taken[free + drift] = free + drift, True
+    free = np.flatnonzero(~equal)
+    wanted = free + np.array(sorted(range(-slack, slack + 1), key=abs))[:, None]
+    places = wanted % len(own)
+    fits = (places == wanted) & (other[places] == own[free])
+    for drift in np.flatnonzero(fits.any(axis=1)):
+        new = fits[drift] & (partners[free] < 0) & ~taken[places[drift]]
+        partners[free[new]], taken[places[drift, new]] = places[drift, new], True
     paired = np.flatnonzero(partners >= 0)
     return paired, partners[paired]
 
 
 def _runs(flags: np.ndarray) -> list[list[int]]:
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()

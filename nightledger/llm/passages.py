@@ -157,9 +157,11 @@ def _fingerprint_windows(
     width = likeness.width
 
     def windows(batch: pa.RecordBatch) -> Iterator[Keys]:
-        for doc_id, first, tokens in zip(*batch.columns):
-            keys = words.run_hashes(tokens.values.to_numpy().astype(np.uint64), width)
-            yield keys, np.full(len(keys), doc_id.as_py()), first.as_py() + np.arange(len(keys))
+        lengths = batch["piece"].value_lengths().to_numpy()
+        piece, nth = words.enumerate_groups(np.maximum(lengths - width + 1, 0))
+        runs = words.run_hashes(batch["piece"].flatten().to_numpy().view(np.uint32), width)
+        keys = runs[(np.cumsum(lengths) - lengths)[piece] + nth]
+        yield keys, batch["doc_id"].to_numpy()[piece], batch["first"].to_numpy()[piece] + nth
 
     pieces = stretches.join(sequences, "doc_id").select("doc_id", "first", _piece(width))
     centre = F.col("centre")

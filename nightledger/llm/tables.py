@@ -17,7 +17,7 @@ _WORKING_COLUMNS = ("doc_id", "text", "source")
 # Shuffle files go as soon as their step is written, and Python gets texts in small batches.
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

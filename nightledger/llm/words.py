@@ -65,9 +65,12 @@ def split_in_chunks(texts: pa.Array, alphabet: bytes) -> Iterator[Words]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The bijective 64-bit finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
