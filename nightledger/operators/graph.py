@@ -1,19 +1,22 @@
 """Graph algorithms as repeated joins. No step gathers the neighbours of a node in one task.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at most
-the pass that was running. A pass is deleted as soon as the next is written.
+the pass that was running. A pass is deleted as soon as no later one needs it.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import lookup, union_all
 from nightledger.session import concurrently, materialize, release
 
+# The labels of this many passes are merged into one table, which keeps later plans short.
+_UNMERGED_PASSES = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``high``, ``low``), where high > low, with its
@@ -53,25 +56,28 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each reachable ``node`` its nearest ``source``, the least on ties, and the ``distance``.
 
     ``edges`` (``a``, ``b``) are undirected and distinct; ``sources`` has ``node`` and ``source``.
-    Only labels that have just improved travel on. Each pass also bridges the nodes that have
-    exactly two neighbours, doubling the stride, so a chain of n nodes takes about log n passes.
+    A pass writes only the labels that it improves, and only those travel on. Spark knows their
+    size, so it does not shuffle the edges for a few of them. Each pass also bridges the nodes that
+    have exactly two neighbours, doubling the stride, so a chain of n takes about log n passes.
     """
     strides = [_both_ways(edges.withColumn("length", F.lit(1)))]
-    labels = materialize(sources.withColumns({"distance": F.lit(0), "improved": F.lit(True)}))
-    longest = strides[0]
-    while not labels.where("improved").isEmpty():
-        finished, relax = labels, partial(materialize, _relaxed(labels, union_all(strides)))
+    improved = materialize(sources.selectExpr("node", "0L AS distance", "source"))
+    labels, longest = [improved], strides[0]
+    while not improved.isEmpty():
+        relax = partial(materialize, _improvements(improved, union_all(labels), union_all(strides)))
         if longest is None:
-            labels = relax()
+            improved = relax()
         else:
             bridge = partial(materialize, _bridged(longest))
-            labels, longest = concurrently(edges.sparkSession, relax, bridge)
+            improved, longest = concurrently(edges.sparkSession, relax, bridge)
             strides.append(longest)
             # Strides keep doubling around a cycle; beyond 2**30 no distance can need them.
             if len(strides) > 30 or longest.isEmpty():
                 longest = None
-        release(finished)
-    return labels.drop("improved")
+        if len(labels) == _UNMERGED_PASSES:
+            labels = [_merged(labels)]
+        labels.append(improved)
+    return _nearest(union_all(labels))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -88,17 +94,23 @@ def _bridged(strides: DataFrame) -> DataFrame:
     return _both_ways(ends.where("degree = 2").select("a", "b", "length").distinct())
 
 
-def _relaxed(labels: DataFrame, strides: DataFrame) -> DataFrame:
-    def label(distance: Column) -> Column:
-        return F.struct(distance.cast("long").alias("distance"), "source")
-
-    offers = lookup(strides, labels.where("improved"), "node", "inner").select(
-        F.col("neighbour").alias("node"), label(F.col("distance") + F.col("length")).alias("offer")
-    )
-    best = F.min(F.coalesce("held", "offer"))
-    return (
-        union_all([labels.select("node", label(F.col("distance")).alias("held")), offers])
-        .groupBy("node")
-        .agg(best.alias("best"), (~best.eqNullSafe(F.min("held"))).alias("improved"))
-        .select("node", "best.*", "improved")
+def _improvements(improved: DataFrame, labels: DataFrame, strides: DataFrame) -> DataFrame:
+    """What the ``improved`` nodes offer their neighbours, where it beats all ``labels`` so far."""
+    offers = lookup(strides, improved, "node", "inner").selectExpr(
+        "neighbour AS node", "distance + length AS distance", "source"
     )
+    held = labels.selectExpr("node", "struct(distance, source) AS held")
+    no_better = F.expr("held <= struct(distance, source)")
+    return lookup(_nearest(offers), held, "node", "left_anti", no_better)
+
+
+def _nearest(labels: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "source")).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _merged(passes: list[DataFrame]) -> DataFrame:
+    merged = materialize(_nearest(union_all(passes)))
+    for finished in passes:
+        release(finished)
+    return merged

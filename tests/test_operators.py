@@ -167,6 +167,27 @@ class TestGraphs:
         assert rows_of(labels) == {(node, *min(found)): 1 for node, found in offers.items()}
         assert len(written) < len(self.chain) / 3
 
+    def test_a_pass_writes_only_the_labels_that_it_improves(self, spark, monkeypatch):
+        # Every node of the spine has a leaf, so none can be bridged and each hop takes a pass.
+        comb = [(n, n + 1) for n in range(4)] + [(n, 100 + n) for n in range(1, 4)]
+        sizes, write = [], graph.materialize
+
+        def counted(rows):
+            written = write(rows)
+            if "distance" in written.columns:
+                sizes.append(written.count())
+            return written
+
+        monkeypatch.setattr(graph, "materialize", counted)
+        monkeypatch.setattr(graph, "_UNMERGED_PASSES", 4)
+        labels = graph.nearest_sources(
+            frame(spark, "a bigint, b bigint", comb),
+            frame(spark, "node bigint, source bigint", [(0, 0)]),
+        )
+        expected = [(n, n, 0) for n in range(5)] + [(100 + n, n + 1, 0) for n in range(1, 4)]
+        assert sorted(rows_of(labels).elements()) == expected
+        assert sizes == [1, 1, 2, 2, 2, 1 + 1 + 2 + 2, 0]
+
     def test_splitting_busy_nodes_changes_no_score(self, spark, monkeypatch):
         monkeypatch.setattr(spreading, "_EDGES_PER_PART", 1)
         rows = [("a", "x", 1.0), ("b", "x", 0.0), ("b", "y", 0.0), ("c", "y", 0.0)]
