@@ -12,6 +12,7 @@ from nightledger.session import materialize
 _ID = "transaction_id"
 # The hashes of this many ids make a broadcast of a few megabytes.
 _SINGLY_MATCHED_IDS = 250_000
+_SAMPLED_IDS = 1_000
 
 
 def with_is_new(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -77,14 +78,27 @@ def possible_matches(facts: DataFrame, incoming: DataFrame) -> DataFrame:
     nearly all row groups. Resent rows trail far behind and would stretch that range over the whole
     table. The least incoming ids are therefore matched one by one, and the range covers the rest.
     """
-    stored, ids, own = facts.select(_ID), incoming.select(_ID).dropna(), F.col(_ID)
-    trailing = ids.orderBy(_ID).limit(_SINGLY_MATCHED_IDS)
-    least, greatest = ids.agg(F.min(_ID)).scalar(), ids.agg(F.max(_ID)).scalar()
-    border = trailing.agg(F.max(_ID)).scalar()
-    hashes = F.broadcast(trailing.select(F.xxhash64(_ID).alias("id_hash")).distinct())
-    return (
-        stored.where((own >= least) & (own <= greatest))
-        .join(hashes, F.xxhash64(own) == F.col("id_hash"), "left")
-        .where(F.col("id_hash").isNotNull() | (own > border))
-        .select(_ID)
-    )
+    ids, own = incoming.select(_ID).dropna(), F.col(_ID)
+    count, least, greatest = ids.agg(F.count("*"), F.min(_ID), F.max(_ID)).first()
+    trailing, border = ids, greatest
+    if count > _SINGLY_MATCHED_IDS:
+        trailing = _least_ids(ids, least)
+        border = trailing.agg(F.max(_ID)).first()[0]
+    hashes = F.broadcast(trailing.select(F.xxhash64(_ID).alias("id_hash")))
+    # An id beyond the border is looked up as the border itself, which always matches.
+    probe = F.xxhash64(F.least(own, F.lit(border)))
+    in_range = facts.select(_ID).where(own.between(least, greatest))
+    return in_range.join(hashes, probe == F.col("id_hash"), "left_semi")
+
+
+def _least_ids(ids: DataFrame, least: str) -> DataFrame:
+    """All distinct ids up to some border, and no more than can be matched singly.
+
+    A sample tells roughly where that border lies, so the one task that merges the least ids of all
+    partitions gets about as many as it keeps, however large the delivery is.
+    """
+    share = min(1.0, _SAMPLED_IDS / _SINGLY_MATCHED_IDS)
+    sampled = ids.sample(share, seed=0).orderBy(_ID).limit(_SAMPLED_IDS)
+    rough_border = sampled.agg(F.max(_ID)).first()[0] or least
+    early = ids.where(F.col(_ID) <= rough_border).distinct()
+    return materialize(early.orderBy(_ID).limit(_SINGLY_MATCHED_IDS))

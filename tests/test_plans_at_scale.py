@@ -159,3 +159,19 @@ def test_a_resent_old_id_brings_no_other_stored_id_into_the_merge(spark, monkeyp
     stored, incoming = ids.where("id < 20000"), ids.where("id = 10007 OR id >= 19980")
     matches = {int(row[0]) for row in facts.possible_matches(stored, incoming).collect()}
     assert matches == {10_007, *range(19_980, 20_000)}
+
+
+@pytest.mark.parametrize("sampled", [0, 5])
+def test_no_stored_id_is_missed_wherever_the_sample_puts_the_border(spark, monkeypatch, sampled):
+    monkeypatch.setattr(facts, "_SINGLY_MATCHED_IDS", 50)
+    monkeypatch.setattr(facts, "_SAMPLED_IDS", sampled)
+    stored = spark.range(10_000, 20_000).selectExpr("string(id) AS transaction_id", "id")
+    resent_twice = stored.union(stored).where("id % 100 = 0")
+    matches = [int(row[0]) for row in facts.possible_matches(stored, resent_twice).collect()]
+    assert len(matches) == len(set(matches))
+    assert set(matches) >= set(range(10_000, 20_000, 100))
+
+
+def test_a_delivery_without_ids_matches_no_stored_id(spark):
+    stored = spark.range(3).selectExpr("nullif(string(id), '0') AS transaction_id")
+    assert facts.possible_matches(stored, stored.where("transaction_id IS NULL")).isEmpty()
