@@ -15,27 +15,33 @@ from nightledger.plans.loads import merge_pending
 from nightledger.rules import city_hops, documents
 from nightledger.rules.documents import FINDING_COLUMNS
 from nightledger.rules.holders import with_listed
-from nightledger.schedule import DEFAULT_FILE_DATE
+from nightledger.schedule import DEFAULT_FILE_DATE, run_time_for
 from nightledger.session import concurrently, materialize
 from nightledger.sources.inbox import BLACKLIST_FILES, TRANSACTION_FILES
 from nightledger.sources.warehouse import Location, Step, Tables, Warehouse
 
-Rule = Callable[[Tables, DataFrame], DataFrame]
+Rule = Callable[[Tables, DataFrame, date], DataFrame]
 
 DEFAULT_REPORT_NIGHTS = (date(2024, 2, 28), date(2024, 2, 29))
 
 
-def document_rule(tables: Tables, transactions: DataFrame) -> DataFrame:
+def document_rule(tables: Tables, transactions: DataFrame, report_date: date) -> DataFrame:
     """The nightly rows of types 1 and 2: one per flagged combination of history rows."""
-    holders = documents.listed_holder_combinations(tables)
-    findings = documents.nightly_findings(transactions, holders, tables.read("terminals_hist"))
-    return repeat_rows(findings.select(*FINDING_COLUMNS, "copies"), "copies")
+    holders, terminals = documents.listed_holder_combinations(tables), tables.read("terminals_hist")
+    found = documents.nightly_findings(transactions, holders, terminals, run_time_for(report_date))
+    findings = repeat_rows(found.select(*FINDING_COLUMNS, "copies"), "copies")
+    return _reported_on(findings, report_date)
+
+
+def city_hop_rule(tables: Tables, transactions: DataFrame, report_date: date) -> DataFrame:
+    """The nightly rows of type 3."""
+    return _reported_on(city_hops.nightly_findings(tables, transactions), report_date)
 
 
 # The rules of the nightly report with the event types that each one yields.
 NIGHTLY_RULES = {
     document_rule: (documents.BAD_PASSPORT, documents.EXPIRED_ACCOUNT),
-    city_hops.nightly_findings: (city_hops.CITY_HOP,),
+    city_hop_rule: (city_hops.CITY_HOP,),
 }
 
 
@@ -46,7 +52,7 @@ def append_report(
 
     def append(rule: Rule) -> None:
         if not step.warehouse.has_finished(_rule_step(rule, report_date)):
-            _append_findings(step, rule(step, transactions), report_date)
+            step.append("fraud_report", rule(step, transactions, report_date))
 
     concurrently(step.spark, *(partial(append, rule) for rule in rules))
 
@@ -60,7 +66,7 @@ def append_nightly_report(step: Step, report_date: date) -> None:
     transactions = step.read("fact_transactions")
 
     def append(rule: Rule) -> None:
-        _append_findings(step, rule(step, transactions), report_date, days=[report_date])
+        step.append("fraud_report", rule(step, transactions, report_date), days=[report_date])
 
     concurrently(step.spark, *(partial(append, rule) for rule in NIGHTLY_RULES))
 
@@ -89,7 +95,7 @@ def fraud_city_hop(
 
     Returns the rows appended to the report.
     """
-    return _report_rule(Warehouse.open(spark, location), city_hops.nightly_findings, file_date)
+    return _report_rule(Warehouse.open(spark, location), city_hop_rule, file_date)
 
 
 def fraud_report_append(
@@ -122,10 +128,12 @@ def fraud_report_increment(spark: SparkSession, location: Location) -> DataFrame
             partial(merge_pending, step, TRANSACTION_FILES),
             partial(materialize, documents.holder_combinations(warehouse)),
         )
-        step.replace("fraud_report_increment", _added_findings(step, holders))
-        if loaded := sheet_dates + file_dates:
+        loaded = sheet_dates + file_dates
+        report_date = max(loaded, default=DEFAULT_FILE_DATE)
+        step.replace("fraud_report_increment", _added_findings(step, holders, report_date))
+        if loaded:
             added = repeat_rows(step.read("fraud_report_increment"), "added_rows")
-            _append_findings(step, added, max(loaded))
+            step.append("fraud_report", _reported_on(added, report_date))
     return warehouse.read("fraud_report_increment")
 
 
@@ -141,15 +149,14 @@ def fraud_city_hop_as_of(spark: SparkSession, location: Location) -> DataFrame:
     return city_hops.as_of_findings(warehouse, warehouse.read("fact_transactions"))
 
 
-def _append_findings(
-    step: Step, findings: DataFrame, report_date: date, days: Iterable[date] = ()
-) -> None:
-    step.append("fraud_report", findings.withColumn("report_dt", day(report_date)), days=days)
+def _reported_on(findings: DataFrame, report_date: date) -> DataFrame:
+    return findings.withColumn("report_dt", day(report_date))
 
 
-def _added_findings(step: Step, holders: DataFrame) -> DataFrame:
+def _added_findings(step: Step, holders: DataFrame, report_date: date) -> DataFrame:
     """The findings that the transactions and listings loaded in this step add."""
-    findings = partial(documents.nightly_findings, terminals=step.read("terminals_hist"))
+    terminals, run_time = step.read("terminals_hist"), run_time_for(report_date)
+    findings = partial(documents.nightly_findings, terminals=terminals, run_time=run_time)
     all_holders = with_listed(holders, step.read("fact_blacklist"))
     newly_listed = with_listed(holders, step.written("fact_blacklist")).where("listed")
     of_new_transactions, of_new_listings = concurrently(

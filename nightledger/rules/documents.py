@@ -7,13 +7,14 @@ and flags. The point-in-time form judges it once, by what was in force when it h
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import NAME_PARTS, bare_card, full_name
-from nightledger.functions.times import DAY, seconds
+from nightledger.functions.times import DAY, moment, seconds
 from nightledger.model import ACCOUNTS, CARDS, CLIENTS, Dimension
 from nightledger.operators.joins import lookup
 from nightledger.operators.timeline import Timeline, TimelineChain
@@ -89,15 +90,34 @@ def with_terminal_rows(rows: DataFrame, terminals: DataFrame) -> DataFrame:
 
 
 def nightly_findings(
-    transactions: DataFrame, holders: DataFrame, terminals: DataFrame
+    transactions: DataFrame, holders: DataFrame, terminals: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Findings with their ``copies``. ``holders`` are combinations that know if they are listed."""
-    event_type = nightly_event_type(F.col("transaction_date"))
-    suspects = materialize(holders.where(can_be_flagged(nightly_event_type, transactions)))
-    flagged = lookup(transactions, suspects, "card_num", "inner", event_type.isNotNull())
+    """Findings with their ``copies``. ``holders`` are combinations that know if they are listed.
+
+    Transactions meet only the holders that are invalid by ``run_time``. Any that are dated later,
+    which a pushed-down filter finds, get a join of their own, so that one absurd date cannot widen
+    the join of all the others. The findings are the same for any ``run_time``.
+    """
+    time, horizon = F.col("transaction_date"), moment(run_time)
+    event_type = nightly_event_type(time)
+    timely = transactions.where(time.isNull() | (time <= horizon))
+    postdated = transactions.where(time > horizon)
+
+    def judge(some: DataFrame, is_suspect: Column) -> DataFrame:
+        suspects = materialize(holders.where(is_suspect))
+        return lookup(some, suspects, "card_num", "inner", event_type.isNotNull())
+
+    flagged, n_postdated = concurrently(
+        transactions.sparkSession,
+        partial(judge, timely, nightly_event_type(horizon).isNotNull()),
+        postdated.count,
+    )
+    if n_postdated:
+        more = judge(postdated, can_be_flagged(nightly_event_type, postdated))
+        flagged = flagged.unionByName(more)
     return with_terminal_rows(flagged, terminals).withColumns(
         {
-            "event_dt": F.col("transaction_date"),
+            "event_dt": time,
             "passport": F.col("passport_num"),
             "event_type": event_type,
             "copies": F.col("copies") * F.col("terminal_rows"),

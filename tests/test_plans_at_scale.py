@@ -16,10 +16,11 @@ from nightledger.operators.marks import changed_since
 from nightledger.operators.refresh import refresh_history
 from nightledger.operators.slices import HOT_OPERATIONS, SLICE, WHOLE_KEY
 from nightledger.plans import audits, desk, fraud, fraud_sql, networks
+from nightledger.rules import documents
 from nightledger.rules.operations import card_slices
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.small_bank import LONG_AGO, SMALL_BANK
-from tests.tables import OPEN, at, settings, write_tables
+from tests.tables import OPEN, at, frame, settings, write_tables
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -175,3 +176,22 @@ def test_no_stored_id_is_missed_wherever_the_sample_puts_the_border(spark, monke
 def test_a_delivery_without_ids_matches_no_stored_id(spark):
     stored = spark.range(3).selectExpr("nullif(string(id), '0') AS transaction_id")
     assert facts.possible_matches(stored, stored.where("transaction_id IS NULL")).isEmpty()
+
+
+def test_a_postdated_transaction_widens_only_its_own_join(spark, monkeypatch):
+    accounts = [("expired", at("2020-01-01")), ("valid", at("2030-01-01"))]
+    passport = ("'1' AS passport_num", "valid_to AS passport_valid_to", "false AS listed")
+    holders = frame(spark, "card_num string, valid_to timestamp_ntz", accounts)
+    holders = holders.selectExpr("*", *passport, "1 AS copies")
+    run_time, absurd = at("2024-03-02"), at("2099-01-01")
+    uses = [(card, time, "T1") for card, _ in accounts for time in (None, run_time, absurd)]
+    columns = "card_num string, transaction_date timestamp_ntz, terminal string"
+    suspects, write = [], documents.materialize
+    monkeypatch.setattr(documents, "materialize", lambda rows: suspects.append(rows) or write(rows))
+
+    found = documents.nightly_findings(
+        frame(spark, columns, uses), holders, frame(spark, "terminals_hist", []), run_time
+    )
+    flagged = sorted(rows_of(found.select("card_num", "event_dt")).elements())
+    assert flagged == [("expired", run_time), ("expired", absurd), ("valid", absurd)]
+    assert [rows.count() for rows in suspects] == [1, 2]
