@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WORKING_FOLDERS: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -63,13 +65,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _MATERIALIZED[written] = folder
+    _WORKING_FOLDERS.get([]).append(folder)
     return written
 
 
 def release(written: DataFrame) -> None:
     """Delete the folder that ``materialize`` made for these rows, once nothing will read them."""
-    spark = written.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop(written))
+    _delete(written.sparkSession, _MATERIALIZED.pop(written))
+
+
+def keep_only_result(work: Callable[[], DataFrame]) -> DataFrame:
+    """Call ``work``, which returns a materialized table, and then delete all the other tables that
+    it has materialized in this thread."""
+    folders: list[str] = []
+    outer = _WORKING_FOLDERS.set(folders)
+    try:
+        result = work()
+    finally:
+        _WORKING_FOLDERS.reset(outer)
+    for folder in set(folders) - {_MATERIALIZED[result]}:
+        _delete(result.sparkSession, folder)
+    return result
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
