@@ -7,6 +7,8 @@ empty table gives an empty table at every stage, and texts of any length are tak
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from nightledger.llm.line_templates import drop_recurring_lines
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.quality import keep_good_documents
 from nightledger.llm.tables import read_table, settle
+from nightledger.session import keep_only_result, release
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,8 +71,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in the folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents`` in the folder.
+
+    Once a stage is written, its working tables and the output of the stage before are deleted, so
+    the shared folder holds the corpus twice at most, besides the working tables of one stage.
+    """
+    docs = given = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        previous, docs = docs, _written(stage, docs, sf_dir)
+        if previous is not given:
+            release(previous)
     return docs
+
+
+def _written(stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return keep_only_result(lambda: settle(stage(docs.sparkSession, docs, sf_dir)))

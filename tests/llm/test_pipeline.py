@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import uuid
+
 import corpus_pipeline
+from nightledger import session
 from nightledger.llm.tables import settle
 from tests.llm.corpora import documents, text_of, write_corpus
 
@@ -36,3 +39,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(session, "scratch_folder", lambda *_: str(shared / uuid.uuid4().hex))
+    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, CLEAN[2:]))
+    assert sorted(row.doc_id for row in mixed.collect()) == list(range(2, 12))
+    assert len(list(shared.iterdir())) == 1
+    assert (tmp_path / "documents.parquet").exists()
