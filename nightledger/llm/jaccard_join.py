@@ -7,6 +7,8 @@
    compared tile by tile. A pair meets once, however many signatures it shares.
 4. In a crowd of near copies, all that lie within half the allowed distance of the crowd's centre
    are linked with one another by the triangle inequality, and are counted without being compared.
+5. Where only the groups are wanted, that circle is twice as wide: all sets that are linked with the
+   crowd's most central member are in one group, whether or not they are linked with one another.
 
 Words are runs between white space, with A-Z lower-cased. A text of fewer words than a shingle has
 one shingle. Texts of any length are taken whole. Null and empty texts, and rows without an id, are
@@ -57,26 +59,19 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     similarity with it is at least the threshold)."""
     exact = _as_fraction(threshold)
     found = _find_candidates(docs, shingle_words, exact)
-    sets = _with_cliques(found.sets, exact)
-    families = _families(sets)
-    compared = _tiles(sets, families, found.holders).mapInArrow(
-        partial(tiles.count_links, threshold=exact), tiles.LINK_COUNTS
-    )
-    links = settle(compared.unionByName(_clique_links(families)))
+    return _groups(found, _with_circles(found.sets, _centres(found.sets), (1 + exact) / 2), exact)
 
-    edges = links.where("doc_id > root").selectExpr("doc_id AS high", "root AS low")
-    components = connected_components(edges).withColumnRenamed("node", "doc_id")
-    classes = (
-        union_all([links, components])
-        .groupBy(F.col("doc_id").alias("class_id"))
-        .agg(F.sum("n_links").alias("n_links"), F.min("component").alias("component"))
-    )
-    return lookup(found.members, classes, "class_id").selectExpr(
-        "document",
-        "n_shingles",
-        "coalesce(component, class_id, document.doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
-    )
+
+def connected_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``similar_groups``, with ``is_linked`` in the place of ``n_links``.
+
+    The groups are the same, but the near copies of one text are compared with that text alone.
+    Counting their links would take a comparison for most pairs of them.
+    """
+    exact = _as_fraction(threshold)
+    found = _find_candidates(docs, shingle_words, exact)
+    groups = _groups(found, _with_circles(found.sets, _hubs(found.sets), exact), exact)
+    return groups.withColumn("is_linked", F.col("n_links") > 0).drop("n_links")
 
 
 def similar_pairs(
@@ -87,7 +82,7 @@ def similar_pairs(
     without them."""
     exact = _as_fraction(threshold)
     found = _find_candidates(docs, shingle_words, exact)
-    sets = found.sets.withColumn("clique", F.lit(None).cast("long"))
+    sets = found.sets.withColumn("circle", F.lit(None).cast("long"))
     pairs = _tiles(sets, _families(sets), found.holders).mapInArrow(
         partial(tiles.list_pairs, threshold=exact), tiles.PAIRS
     )
@@ -101,8 +96,8 @@ def drop_near_duplicates(
     """Keep of each group of linked rows the one with the least id, once, with all its columns."""
     is_first = (F.col("document.doc_id") == F.col("component_id")).alias("is_first")
     surplus = settle(
-        similar_groups(docs, shingle_words, threshold)
-        .where("n_links > 0")
+        connected_groups(docs, shingle_words, threshold)
+        .where("is_linked")
         .groupBy("document", is_first)
         .count()
         .where("count > 1 OR NOT is_first")
@@ -179,14 +174,36 @@ def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction) -
     )
 
 
-def _with_cliques(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add ``clique``: a hash of the crowd's centre for sets close enough to it, else null.
+def _groups(found: _Candidates, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each row's component and links, where all sets of a circle count as linked."""
+    families = _families(sets)
+    compared = _tiles(sets, families, found.holders).mapInArrow(
+        partial(tiles.count_links, threshold=threshold), tiles.LINK_COUNTS
+    )
+    links = settle(compared.unionByName(_circle_links(families)))
 
-    The centre is the shingles that most voters hold. Any centre would give exact results; a good
-    one saves comparisons.
+    edges = links.where("doc_id > root").selectExpr("doc_id AS high", "root AS low")
+    components = connected_components(edges).withColumnRenamed("node", "doc_id")
+    classes = (
+        union_all([links, components])
+        .groupBy(F.col("doc_id").alias("class_id"))
+        .agg(F.sum("n_links").alias("n_links"), F.min("component").alias("component"))
+    )
+    return lookup(found.members, classes, "class_id").selectExpr(
+        "document",
+        "n_shingles",
+        "coalesce(component, class_id, document.doc_id) AS component_id",
+        "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
+    )
+
+
+def _centres(sets: DataFrame) -> DataFrame:
+    """Per anchor of a crowd, its ``centre``: the shingles that most voters hold.
+
+    Any centre would give exact results; a good one saves comparisons.
     """
     voters = sets.where(f"crowd >= {CROWD} AND pmod(xxhash64(doc_id), crowd) < {CROWD}")
-    centres = settle(
+    return settle(
         voters.withColumn("voters", F.count("*").over(Window.partitionBy("anchor")))
         .select("anchor", "voters", F.explode("shingles").alias("shingle"))
         .groupBy("anchor", "voters", "shingle")
@@ -195,20 +212,40 @@ def _with_cliques(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("anchor")
         .agg(F.sort_array(F.collect_list("shingle")).alias("centre"))
     )
-    shared = F.array_size(F.array_intersect("shingles", "centre")).cast("long")
-    both = (F.array_size("shingles") + F.array_size("centre")).cast("long")
-    least, whole = ((1 + threshold) / 2).as_integer_ratio()
-    clique = F.when(shared * (whole + least) >= both * least, F.xxhash64("centre"))
-    return lookup(sets, centres, "anchor").withColumn("clique", clique).drop("centre")
+
+
+def _hubs(sets: DataFrame) -> DataFrame:
+    """Like ``_centres``, but each centre gives way to the nearest set that the corpus holds."""
+    centres = _centres(sets).withColumn("centre_hash", F.xxhash64("centre"))
+    shared, both = _overlap_with_centre()
+    nearest = (
+        lookup(sets.where(F.col("crowd") >= CROWD), centres, "anchor", "inner")
+        .groupBy("centre_hash")
+        .agg(F.min_by("shingles", F.struct(-shared / both, "doc_id")).alias("centre"))
+    )
+    return settle(centres.drop("centre").join(nearest, "centre_hash").drop("centre_hash"))
+
+
+def _with_circles(sets: DataFrame, centres: DataFrame, similarity: Fraction) -> DataFrame:
+    """Add ``circle``: a hash of the crowd's centre for sets that similar to it, else null."""
+    (shared, both), (least, whole) = _overlap_with_centre(), similarity.as_integer_ratio()
+    circle = F.when(shared * (whole + least) >= both * least, F.xxhash64("centre"))
+    return lookup(sets, centres, "anchor").withColumn("circle", circle).drop("centre")
+
+
+def _overlap_with_centre() -> tuple[Column, Column]:
+    """The shingles that a set shares with its centre, and the sum of their sizes."""
+    shared = F.array_size(F.array_intersect("shingles", "centre"))
+    return shared.cast("long"), (F.array_size("shingles") + F.array_size("centre")).cast("long")
 
 
 def _family() -> Column:
-    return F.xxhash64("anchor", "clique").alias("family")
+    return F.xxhash64("anchor", "circle").alias("family")
 
 
 def _families(sets: DataFrame) -> DataFrame:
     load = (F.size("shingles") + _SHINGLES_PER_SET).alias("load")
-    return settle(sets.select("doc_id", "copies", "clique", _family(), load))
+    return settle(sets.select("doc_id", "copies", "circle", _family(), load))
 
 
 def _tiles(sets: DataFrame, families: DataFrame, holders: DataFrame) -> DataFrame:
@@ -217,14 +254,14 @@ def _tiles(sets: DataFrame, families: DataFrame, holders: DataFrame) -> DataFram
     sizes = families.groupBy("family").agg(n_blocks.alias("n_blocks"))
     blocks = settle(
         lookup(sets.select("*", _family()), sizes, "family")
-        .groupBy("family", "clique", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
+        .groupBy("family", "circle", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
         .agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("sets"))
     )
-    present = holders.join(families, "doc_id").select("key", "family", "clique").distinct()
+    present = holders.join(families, "doc_id").select("key", "family", "circle").distinct()
     neighbours = (
         present.alias("a")
         .join(present.alias("b"), "key")
-        .where("a.family <= b.family AND NOT coalesce(a.clique = b.clique, false)")
+        .where("a.family <= b.family AND NOT coalesce(a.circle = b.circle, false)")
         .selectExpr("a.family", "b.family AS other")
         .distinct()
     )
@@ -240,15 +277,15 @@ def _tiles(sets: DataFrame, families: DataFrame, holders: DataFrame) -> DataFram
             ["other", "other_block"],
         )
     )
-    within = blocks.where("clique IS NULL AND size(sets) > 1").selectExpr("sets AS left")
+    within = blocks.where("circle IS NULL AND size(sets) > 1").selectExpr("sets AS left")
     return union_all([between.select("left", "right"), within])
 
 
-def _clique_links(families: DataFrame) -> DataFrame:
-    members = families.where("clique IS NOT NULL")
-    cliques = members.groupBy("clique").agg(
+def _circle_links(families: DataFrame) -> DataFrame:
+    members = families.where("circle IS NOT NULL")
+    circles = members.groupBy("circle").agg(
         F.sum("copies").alias("size"), F.min("doc_id").alias("root")
     )
-    return lookup(members, cliques, "clique").selectExpr(
+    return lookup(members, circles, "circle").selectExpr(
         "doc_id", "size - copies AS n_links", "root"
     )

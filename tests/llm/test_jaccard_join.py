@@ -80,6 +80,30 @@ def test_groups_and_link_counts_equal_brute_force(spark, sample_dir, tmp_path, m
     assert sorted(map(tuple, report)) == sorted(plain_groups(rows))
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """Cut crowds and blocks small, and tell how many pairs of sets the latest join compared."""
+    made, make = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4000)
+    monkeypatch.setattr(jaccard_join, "CROWD", 12)
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *args: made.append(make(*args)) or made[-1])
+    per_tile = "array_size(left) * coalesce(array_size(right), (array_size(left) - 1) / 2)"
+    return lambda: made[-1].selectExpr(f"coalesce(sum({per_tile}), 0)").first()[0]
+
+
+def test_groups_alone_are_exact_without_comparing_a_loose_crowd_pairwise(spark, compared_pairs):
+    draw, base = random.Random(6), prose(4, 170)
+    loose = [edited(base, *draw.sample(range(170), 3), mark=str(n)) for n in range(1500)]
+    beyond = edited(loose[0], 20, 90, 160)
+    crowd = list(enumerate(" ".join(words) for words in (*loose, beyond, base)))
+    expected = [(*row[:3], row[3] > 0) for row in plain_groups(awkward_rows())]
+    expected += [(doc_id, 167, 0, True) for doc_id, _ in crowd]
+
+    groups = jaccard_join.connected_groups(documents(spark, awkward_rows() + crowd), 4, 0.85)
+    assert sorted((row.document.doc_id, *row[1:]) for row in groups.collect()) == sorted(expected)
+    assert compared_pairs() < 50 * len(crowd)
+
+
 def test_pairs_between_classes_equal_brute_force(spark):
     rows = awkward_rows()
     sets = {doc_id: shingles(text, 5) for doc_id, text in sorted(rows, reverse=True)}
