@@ -57,7 +57,7 @@ PARTS = {
 }
 
 # A scope ends at an empty line or before the [header] of a configuration section.
-_SCOPE_BREAK = Search(r"\n[\x20\t\r]*+(?=\n|\[[^\[\]\n]++\][\x20\t\r]*+\n)")
+_SCOPE_BREAK = Search(r"\n[\x20\t\r]*+(?=\n|\[[^\[\]\n]++\][\x20\t\r]*+\n)", auxiliary=True)
 
 
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:

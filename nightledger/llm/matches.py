@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.llm.expressions import let
 from nightledger.llm.tables import document_key
 
 
 class Search(NamedTuple):
-    """A pattern, and a much cheaper one that is found in every text in which the first is."""
+    """A pattern, and a much cheaper one that is found in every text in which the first is.
+
+    An ``auxiliary`` pattern is of interest only in texts in which an ordinary one matches too.
+    """
 
     pattern: str
     hint: str | None = None
+    auxiliary: bool = False
 
 
 def find_matches(docs: DataFrame, searches: Mapping[str, Search], context: int = 0) -> DataFrame:
@@ -32,7 +37,7 @@ def find_matches(docs: DataFrame, searches: Mapping[str, Search], context: int =
     hints = list(dict.fromkeys(search.hint for search in searches.values()))
     hinted = [F.col("text").rlike(hint) if hint else F.lit(True) for hint in hints]
     found, gaps = [], []
-    for kind, (pattern, hint) in searches.items():
+    for kind, (pattern, hint, _) in searches.items():
         matches = F.regexp_extract_all("text", F.lit(pattern), 0)
         if_hinted = F.when(F.col("hinted")[hints.index(hint)], matches)
         found.append(F.struct(F.lit(kind).alias("kind"), if_hinted.alias("match")))
@@ -41,7 +46,7 @@ def find_matches(docs: DataFrame, searches: Mapping[str, Search], context: int =
     in_order = Window.partitionBy("document", "kind").orderBy("nth")
     return (
         docs.select("doc_id", "text", F.array(*hinted).alias("hinted"))
-        .select("doc_id", "text", F.inline(F.array(*found)))
+        .select("doc_id", "text", F.inline(_unless_only_auxiliary(F.array(*found), searches)))
         .where(F.size("match") > 0)
         .select(document_key(), "kind", "match", F.coalesce(*gaps).alias("gap"))
         .select("document", "kind", F.posexplode(pieces).alias("nth", "piece"))
@@ -60,3 +65,14 @@ def find_matches(docs: DataFrame, searches: Mapping[str, Search], context: int =
         .withColumn("start", F.col("end") - F.length("match"))
         .select("document", "kind", "match", "start", "end", "before", "after")
     )
+
+
+def _unless_only_auxiliary(found: Column, searches: Mapping[str, Search]) -> Column:
+    auxiliary = [kind for kind, search in searches.items() if search.auxiliary]
+    if not auxiliary:
+        return found
+
+    def is_of_interest(one: Column) -> Column:
+        return ~one["kind"].isin(auxiliary) & (F.size(one["match"]) > 0)
+
+    return let(found, lambda all_: F.when(F.exists(all_, is_of_interest), all_))

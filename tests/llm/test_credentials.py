@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 from nightledger.llm.credentials import find_credentials
+from nightledger.llm.matches import Search, find_matches
 from nightledger.llm.reports import secret_report
 from tests.llm.corpora import documents, read_rows, write_corpus
 
@@ -68,5 +69,13 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert (opaque.start, opaque.end, opaque.sure, opaque.linked_to) == (21, 63, False, [0])
 
 
+def test_paragraph_breaks_leave_only_the_texts_that_hold_a_part(spark):
+    searches = {"pin": Search("pin=[0-9]+", hint="="), "break": Search(r"\n\n", auxiliary=True)}
+    rows = [(1, "plain\n\n" * 1000), (2, "a = b\n\nc"), (3, "one\n\npin=12"), (4, None)]
+    found = find_matches(documents(spark, rows), searches).collect()
+    places = sorted((row.document.doc_id, row.kind, row.start) for row in found)
+    assert places == [(3, "break", 3), (3, "pin", 5)]
+
+
 def test_an_empty_table_has_no_credentials(spark, tmp_path):
     assert secret_report(spark, write_corpus(tmp_path, [])).isEmpty()
