@@ -2,7 +2,8 @@
 
 Every rule is filed under one whole token that each matching URL must contain: the one that is
 rarest among the URLs at hand. A URL fetches the rules filed under its own tokens, and only their
-regular expressions are run.
+regular expressions are run. Tokens without rules are dropped before any shuffle, and the URLs of a
+common token are dealt into shares, each with a copy of its rules.
 
 A rule table has the columns ``kind``, ``rule`` and ``verdict`` (allow or block):
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.expressions import ascii_lower
 from nightledger.llm.tables import literal_table
-from nightledger.operators.joins import lookup, repeat_rows
+from nightledger.operators.joins import lookup, repeat_rows, union_all
 from nightledger.session import materialize
 
 RULE_SCHEMA = "kind: string, rule: string, verdict: string"
@@ -52,6 +53,9 @@ PATTERN_RULES = {
 
 # Every URL has this token, under which the rules without a whole literal token are filed.
 _ANY_URL = ""
+URLS_PER_SHARE = 1_000_000
+# Tokens are hashed into this many slots, which bounds the broadcast whatever the number of rules.
+_SLOTS = 1 << 20
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
@@ -71,14 +75,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     are empty or have a null field. Either table may be empty.
     """
     kind, rule, verdict = F.col("kind"), F.col("rule"), F.col("verdict")
-    fit = F.when(
-        F.regexp_like("address", "regex"),
-        F.struct((kind == "site").alias("site"), F.length(rule).alias("size"), verdict, rule, kind),
-    )
+    rank = ((kind == "site").alias("site"), F.length(rule).alias("size"))
+    fit = F.struct(*rank, verdict, rule, kind).alias("fit")
+    fetched = fetch_rules(pages, materialize(index_rules(pages, rules)))
+    fitting = fetched.where(F.regexp_like("address", "regex")).select("page_id", "url", fit)
     judged = (
-        lookup(_url_tokens(pages), materialize(index_rules(pages, rules)), "token")
+        union_all([pages.select("page_id", "url"), fitting])
         .groupBy("page_id", "url")
-        .agg(F.max(fit).alias("best"), F.count("is_counted").alias("copies"))
+        .agg(F.max("fit").alias("best"), F.count_if(F.isnull("fit")).alias("copies"))
     )
     return repeat_rows(judged, "copies").select(
         "page_id",
@@ -92,29 +96,39 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
 
 def index_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule with its ``regex`` and the ``token`` it is filed under.
+    """Each rule with its ``regex``, the ``token`` it is filed under and how many ``urls`` hold it.
 
-    One more row, which ``is_counted``, has no rule and meets every URL exactly once.
+    A rule with a token that no URL holds cannot fit and is left out, so even a list of millions
+    shrinks to the rules that concern these pages.
     """
     columns = ["kind", "rule", "verdict"]
     usable = rules.select(*columns).dropna().where("rule != ''")
-    options = usable.withColumn("token", F.explode_outer(_whole_tokens()))
-    frequencies = (
-        lookup(_url_tokens(pages), options.select("token").distinct(), "token", "left_semi")
-        .groupBy("token")
-        .agg(F.count("*").alias("urls"))
-    )
-    rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
-    filed = (
+    options = usable.withColumn("token", F.explode_outer(_whole_tokens())).fillna(_ANY_URL)
+    frequencies = _url_tokens(pages).groupBy("token").agg(F.count("*").alias("urls"))
+    rarity = F.struct("urls", (-F.length("token")).alias("brevity"), "token")
+    return (
         lookup(options, frequencies, "token")
+        .fillna({"urls": 0})
         .groupBy(*columns)
-        .agg(F.coalesce(F.min_by("token", rarity), F.lit(_ANY_URL)).alias("token"))
-        .withColumn("regex", _regex())
+        .agg(F.min(rarity).alias("rarest"))
+        .select(*columns, "rarest.token", "rarest.urls", _regex().alias("regex"))
+        .where("urls > 0")
     )
-    counter = literal_table(
-        pages.sparkSession, [(_ANY_URL, True)], "token: string, is_counted: boolean"
-    )
-    return filed.unionByName(counter, allowMissingColumns=True)
+
+
+def fetch_rules(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """Each URL beside each rule of the index that is filed under one of its tokens. They meet by
+    ``token`` and ``share``, and a share has about ``URLS_PER_SHARE`` different URLs at most."""
+    slot = F.pmod(F.xxhash64("token"), _SLOTS).alias("slot")
+    slots = index.groupBy(slot).agg(F.ceil(F.max("urls") / URLS_PER_SHARE).alias("shares"))
+
+    def with_share(rows: DataFrame, share: Column) -> DataFrame:
+        slotted = rows.select("*", slot).join(F.broadcast(slots), "slot")
+        return slotted.select(*rows.columns, share.alias("share"))
+
+    urls = with_share(_url_tokens(pages), F.pmod(F.xxhash64("page_id", "url"), "shares"))
+    copies = materialize(with_share(index, F.explode(F.expr("sequence(0, shares - 1)"))))
+    return lookup(urls, copies, ["token", "share"], "inner")
 
 
 def _url_part(group: int) -> Column:

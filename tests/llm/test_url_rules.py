@@ -6,13 +6,17 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from nightledger.llm import url_rules
 from nightledger.llm.reports import url_report
 from nightledger.llm.tables import literal_table
 from nightledger.llm.url_rules import (
     PATTERN_RULES,
     RULE_SCHEMA,
     SITE_RULES,
+    default_rules,
+    fetch_rules,
     index_rules,
     judge_urls,
 )
@@ -67,5 +71,28 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark, tmp_path):
     assert [row.verdict for row in verdicts] == ["allow", "allow", "block", "block"]
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_a_common_token_is_dealt_into_shares_and_idle_rules_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(url_rules, "URLS_PER_SHARE", 100)
+    hosts = ("a.net", "b.com", "example.net/en")
+    rows = [(n, f"http://{hosts[n % 3]}/{n}") for n in range(3000)]
+    folder = write_pages(tmp_path, rows)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    index = index_rules(pages, default_rules(spark))
+    assert dict(index.select("rule", "urls").collect()) == {"net/": 2000, "example.net/en/": 1000}
+
+    met = Counter((row.token, row.share) for row in fetch_rules(pages, index).collect())
+    assert met.total() == 3000 and max(met.values()) < 150
+    report = url_report(spark, folder).collect()
+    assert Counter(map(tuple, report)) == Counter(try_every_rule(*row) for row in rows)
+
+
+def test_without_rules_every_page_gets_the_default_verdict(spark, tmp_path):
+    rows = [(1, "http://net/"), (1, "http://net/"), (None, None)]
+    pages = spark.read.parquet(f"{write_pages(tmp_path, rows)}/pages.parquet")
+    judged = judge_urls(pages, default_rules(spark).where("false"), otherwise="block")
+    assert [(row.rule, row.verdict) for row in judged.collect()] == [(None, "block")] * 3
+
+
 def test_an_empty_table_has_no_verdicts(spark, tmp_path):
     assert url_report(spark, write_pages(tmp_path, [])).isEmpty()
