@@ -9,15 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightledger.model import INPUT_TABLES, STORED_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES | STORED_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
