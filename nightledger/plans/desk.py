@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.amounts import total
@@ -77,18 +77,23 @@ def fraud_rule_comparison(spark: SparkSession, location: Location) -> DataFrame:
     The nightly verdict on a transaction is the gravest of its report rows.
     """
     warehouse = Warehouse.open(spark, location)
-    judged, stages = concurrently(
-        spark,
-        lambda: documents.judge_as_of(warehouse, warehouse.read("fact_transactions")),
-        lambda: materialize(_report_stages(warehouse)),
-    )
-    judged = judged.selectExpr(*TRANSACTION_COLUMNS, "event_type AS as_of_type")
+    holders = documents.listed_holders_over_time(warehouse)
     time = F.col("transaction_date")
     # A transaction without a time is flagged by listings alone, like one before any expiry.
     in_stage = (F.col("after").isNull() | (time > F.col("after"))) & F.coalesce(
         time <= F.col("until"), F.lit(True)
     )
-    staged = lookup(judged, stages, "card_num", "left", in_stage)
+
+    def judge_both_ways(some: DataFrame, latest: Column) -> DataFrame:
+        judged, stages = concurrently(
+            spark,
+            lambda: documents.judge_until(holders, some, latest),
+            lambda: materialize(_report_stages(warehouse, latest)),
+        )
+        judged = judged.selectExpr(*TRANSACTION_COLUMNS, "event_type AS as_of_type")
+        return lookup(judged, stages, "card_num", "left", in_stage)
+
+    staged = documents.with_postdated_apart(warehouse.read("fact_transactions"), judge_both_ways)
     return (
         documents.with_terminal_rows(staged, warehouse.read("terminals_hist"))
         .groupBy(
@@ -222,7 +227,7 @@ def _findings(warehouse: Warehouse) -> DataFrame:
     return all_findings(warehouse, warehouse.read("fact_transactions"))
 
 
-def _report_stages(warehouse: Warehouse) -> DataFrame:
+def _report_stages(warehouse: Warehouse, latest: Column) -> DataFrame:
     """Per card, the stretches of time over which the nightly rule flags the same combinations.
 
     A stage runs from ``after``, excluded, to ``until``, included; either is null if unbounded.
@@ -230,10 +235,9 @@ def _report_stages(warehouse: Warehouse) -> DataFrame:
     """
     listed = F.col("listed")
     first_expiry = F.least("passport_valid_to", "valid_to")
-    facts = warehouse.read("fact_transactions")
     stages = (
         documents.listed_holder_combinations(warehouse)
-        .where(documents.can_be_flagged(documents.nightly_event_type, facts))
+        .where(documents.nightly_event_type(latest).isNotNull())
         .groupBy("card_num", F.when(~listed, first_expiry).alias("after"))
         .agg(
             F.sum("copies").alias("copies"),

@@ -7,7 +7,7 @@ and flags. The point-in-time form judges it once, by what was in force when it h
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -45,12 +45,31 @@ def as_of_event_type(time: Column) -> Column:
     )
 
 
-def can_be_flagged(event_type: Callable[[Column], Column], transactions: DataFrame) -> Column:
-    """Whether a holder would be flagged at the time of the latest transaction.
+def with_postdated_apart(
+    transactions: DataFrame,
+    judge: Callable[[DataFrame, Column], DataFrame],
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """The rows of ``judge(some, latest)`` over all transactions; none of ``some`` is after that.
 
-    Documents only get worse with time, so all other holders can stay out of the join.
+    Documents only get worse with time, so a judge can leave out of its join all holders that are
+    still valid at ``latest``. Transactions dated after ``run_time``, or without one after tomorrow,
+    are found by a pushed-down filter and judged apart, so that one absurd date cannot widen the
+    join of all the others. Where that line is drawn changes no finding.
     """
-    return event_type(transactions.agg(F.max("transaction_date")).scalar()).isNotNull()
+    time, horizon = F.col("transaction_date"), moment(run_time or datetime.now() + timedelta(1))
+    timely = transactions.where(time.isNull() | (time <= horizon))
+    postdated = transactions.where(time > horizon)
+
+    def latest(some: DataFrame) -> Column:
+        return some.agg(F.max(time)).scalar()
+
+    judged, n_postdated = concurrently(
+        transactions.sparkSession,
+        partial(judge, timely, horizon if run_time else latest(timely)),
+        postdated.count,
+    )
+    return judged.unionByName(judge(postdated, latest(postdated))) if n_postdated else judged
 
 
 def holder_combinations(tables: Tables) -> DataFrame:
@@ -94,27 +113,16 @@ def nightly_findings(
 ) -> DataFrame:
     """Findings with their ``copies``. ``holders`` are combinations that know if they are listed.
 
-    Transactions meet only the holders that are invalid by ``run_time``. Any that are dated later,
-    which a pushed-down filter finds, get a join of their own, so that one absurd date cannot widen
-    the join of all the others. The findings are the same for any ``run_time``.
+    All but postdated transactions meet only the holders that are invalid by ``run_time``.
     """
-    time, horizon = F.col("transaction_date"), moment(run_time)
+    time = F.col("transaction_date")
     event_type = nightly_event_type(time)
-    timely = transactions.where(time.isNull() | (time <= horizon))
-    postdated = transactions.where(time > horizon)
 
-    def judge(some: DataFrame, is_suspect: Column) -> DataFrame:
-        suspects = materialize(holders.where(is_suspect))
+    def judge(some: DataFrame, latest: Column) -> DataFrame:
+        suspects = materialize(holders.where(nightly_event_type(latest).isNotNull()))
         return lookup(some, suspects, "card_num", "inner", event_type.isNotNull())
 
-    flagged, n_postdated = concurrently(
-        transactions.sparkSession,
-        partial(judge, timely, nightly_event_type(horizon).isNotNull()),
-        postdated.count,
-    )
-    if n_postdated:
-        more = judge(postdated, can_be_flagged(nightly_event_type, postdated))
-        flagged = flagged.unionByName(more)
+    flagged = with_postdated_apart(transactions, judge, run_time)
     return with_terminal_rows(flagged, terminals).withColumns(
         {
             "event_dt": time,
@@ -144,19 +152,28 @@ def holders_over_time(tables: Tables) -> TimelineChain:
     return TimelineChain.of(card_num=cards, account=accounts, client_id=clients)
 
 
-def judge_as_of(
-    tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
-) -> DataFrame:
-    """Every transaction with an ``event_type``, null if all is well, and its holder if not."""
+def listed_holders_over_time(tables: Tables, holders: TimelineChain | None = None) -> TimelineChain:
+    blacklist = listings(tables.read("fact_blacklist"))
+    return (holders or holders_over_time(tables)).with_details(blacklist, "passport_num")
+
+
+def judge_until(holders: TimelineChain, transactions: DataFrame, latest: Column) -> DataFrame:
+    """``judge_as_of`` by ``listed_holders_over_time``, for transactions up to ``latest``."""
     return (
-        (holders or holders_over_time(tables))
-        .with_details(listings(tables.read("fact_blacklist")), "passport_num")
-        .materialized(needed=can_be_flagged(as_of_event_type, transactions))
+        holders.materialized(needed=as_of_event_type(latest).isNotNull())
         .join(transactions, "transaction_date")
         .withColumn("event_type", as_of_event_type(F.col("transaction_date")))
     )
 
 
+def judge_as_of(
+    tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
+) -> DataFrame:
+    """Every transaction with an ``event_type``, null if all is well, and its holder if not."""
+    judge = partial(judge_until, listed_holders_over_time(tables, holders))
+    return with_postdated_apart(transactions, judge)
+
+
 def as_of_findings(
     tables: Tables, transactions: DataFrame, holders: TimelineChain | None = None
 ) -> DataFrame:

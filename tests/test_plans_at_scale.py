@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from nightledger import Warehouse
 from nightledger.model import TERMINALS
-from nightledger.operators import facts
+from nightledger.operators import facts, timeline
 from nightledger.operators.joins import lookup
 from nightledger.operators.marks import changed_since
 from nightledger.operators.refresh import refresh_history
 from nightledger.operators.slices import HOT_OPERATIONS, SLICE, WHOLE_KEY
-from nightledger.plans import audits, desk, fraud, fraud_sql, networks
+from nightledger.plans import audits, desk, desk_sql, fraud, fraud_sql, networks
 from nightledger.rules import documents
 from nightledger.rules.operations import card_slices
 from tests.compare import assert_matches_sql, rows_of
 from tests.small_bank import LONG_AGO, SMALL_BANK
-from tests.tables import OPEN, at, frame, settings, write_tables
+from tests.tables import OPEN, at, frame, settings, transaction, write_tables
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -195,3 +195,23 @@ def test_a_postdated_transaction_widens_only_its_own_join(spark, monkeypatch):
     flagged = sorted(rows_of(found.select("card_num", "event_dt")).elements())
     assert flagged == [("expired", run_time), ("expired", absurd), ("valid", absurd)]
     assert [rows.count() for rows in suspects] == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (fraud.fraud_documents_as_of, fraud_sql.DOCUMENT_FINDINGS),
+        (desk.fraud_rule_comparison, desk_sql.RULE_COMPARISON),
+    ],
+    ids=["findings", "comparison"],
+)
+def test_an_absurd_date_widens_only_its_own_as_of_join(spark, tmp_path, monkeypatch, job, sql):
+    absurd = transaction("9", "9000-01-01 00:00", "1.00")
+    tables = {"fact_blacklist": [], "fact_transactions": [*SMALL_BANK["fact_transactions"], absurd]}
+    data_dir = write_tables(tmp_path, **SMALL_BANK | tables)
+    joined, write = [], timeline.materialize
+    monkeypatch.setattr(timeline, "materialize", lambda rows: joined.append(rows) or write(rows))
+
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+    accounts = [{row.account for row in periods.select("account").collect()} for periods in joined]
+    assert accounts == [{"A2", "A3"}, {"A1", "A2", "A3"}]
