@@ -22,6 +22,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 # one word repeated a million times, and can be undone.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
+_WINDOWS_AT_ONCE = 4096
 
 
 def compact_windows(
@@ -73,7 +74,7 @@ def similar_stretches(
     if length < width or equal.all():
         return [(0, length, True)] if length >= width else []
 
-    needed = math.ceil(2 * width * threshold / (1 + threshold))
+    needed = _pairs_needed(width, threshold)
     paired, partners = _pair_up(own, other, equal, width - needed)
     if len(paired) < needed:
         return []
@@ -90,6 +91,46 @@ def similar_stretches(
     return [span for span in distinct.values() if span[1] - span[0] >= width]
 
 
+def rarest_tokens(
+    places: np.ndarray, counts: np.ndarray, width: int, threshold: Fraction
+) -> list[tuple[int, int, int]]:
+    """The tokens by which all partners of a text's windows can be found: a prefix filter.
+
+    Only the tokens at ``places`` occur in possible partners, ``counts`` times each. If a window
+    has k of them and needs n pairs, every partner holds one of its k - n + 1 rarest. Returns for
+    each such token its index in ``places``, and the first and last place that its windows can pair.
+    """
+    needed = _pairs_needed(width, threshold)
+    if len(places) < needed:
+        return []
+    cost = np.bincount(places, counts, minlength=places.max() + width)
+    known = np.flatnonzero(cost)
+    before = np.concatenate([[0], np.cumsum(cost > 0)])
+    spare = before[width:] - before[:-width] - needed
+    for start, end in merge_spans([(first, end - 1 + width) for first, end in _runs(spare >= 0)]):
+        if known[before[end] - 1] - known[before[start]] + 1 < width:
+            spare[start:end] = -1
+
+    by_rarity = known[np.argsort(cost[known], kind="stable")]
+    rank = np.full(len(cost), len(known), np.int32)
+    rank[by_rarity] = np.arange(len(known))
+    ranks = np.lib.stride_tricks.sliding_window_view(rank, width)
+    low, high = np.full(len(cost), len(cost)), np.full(len(cost), -1)
+    possible = np.flatnonzero(spare >= 0)
+    for at in range(0, len(possible), _WINDOWS_AT_ONCE):
+        starts = possible[at : at + _WINDOWS_AT_ONCE]
+        window, nth = enumerate_groups(spare[starts] + 1)
+        rarest = by_rarity[np.sort(ranks[starts])[window, nth]]
+        np.minimum.at(low, rarest, known[before[starts]][window])
+        np.maximum.at(high, rarest, known[before[starts + width] - 1][window])
+    chosen = np.flatnonzero(high[places] >= 0)
+    return list(zip(chosen.tolist(), low[places[chosen]].tolist(), high[places[chosen]].tolist()))
+
+
+def _pairs_needed(width: int, threshold: Fraction) -> int:
+    return math.ceil(2 * width * threshold / (1 + threshold))
+
+
 def _pair_up(
     own: np.ndarray, other: np.ndarray, equal: np.ndarray, slack: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,11 @@
 4. A min-hash may first occur in a document that holds just a part of the passage, and hide the
    true partner. Wherever all min-hashes of a subsequence occur elsewhere but no verbatim partner
    has been verified, the subsequence's own fingerprint is therefore looked up too. So no verbatim
-   repeat is ever missed; near repeats are found with high probability.
+   repeat is ever missed.
+5. A near repeat can be hidden in the same way, or by a looser variant. So wherever enough
+   min-hashes occur elsewhere and words are left uncut, the other earlier holders are verified too,
+   until the words are cut or no holder is left. No third document can hide a partner; it is missed
+   only if too few of its min-hashes agree.
 
 Words are runs between white space, with A-Z lower-cased, and earlier means of a lesser id. Texts of
 any length are taken whole. Null texts, texts shorter than a passage and rows without an id take no
@@ -30,14 +34,18 @@ from pyspark.sql import functions as F
 
 from nightledger.llm import words
 from nightledger.llm.collisions import Keys, colliding_keys
-from nightledger.llm.compact_windows import compact_windows, similar_stretches
+from nightledger.llm.compact_windows import compact_windows, rarest_tokens, similar_stretches
 from nightledger.llm.tables import broadcast_if_small, document_key, set_aside, settle, with_results
 from nightledger.operators.joins import lookup, union_all
 
 # A stretch is the subsequences that start from ``first`` to ``last`` in a document. Those of one
 # diagonal are compared with the ones that start ``shift`` places later in document ``origin_id``.
 _DIAGONAL = ["doc_id", "origin_id", "shift"]
+_TEXT = ["doc_id", "text_hash"]
 _TO_THE_END = 1 << 30
+# About so many holders of a shingle are tried first, and each further pass so many times more.
+_FIRST_HOLDERS = 8
+_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -74,14 +82,17 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     )
     copies = settle(_whole_copies(texts))
     repeats = broadcast_if_small(copies.select("document"), copies.count())
-    windows = _min_hash_windows(texts.join(repeats, "document", "left_anti"), likeness)
+    originals = texts.join(repeats, "document", "left_anti")
+    windows = _min_hash_windows(originals, likeness)
 
     matched = _with_origins(settle(windows)).repartition("doc_id")
     voted = _overlaps(matched.where("origin_id < doc_id"), _DIAGONAL, likeness.min_votes)
     unanimous = _overlaps(matched, ["doc_id"], likeness.n_hashes)
-    stretches = settle(union_all([voted, unanimous, copies.drop("document")]))
+    shared = _overlaps(matched, ["doc_id"], likeness.min_votes).withColumn("shared", F.lit(True))
+    every = settle(union_all([voted, unanimous, shared, copies.drop("document")]))
+    stretches, shared = every.where("shared IS NULL").drop("shared"), every.where("shared")
 
-    sequences = settle(_sequences(texts, stretches, likeness))
+    sequences = settle(_sequences(texts, every, likeness))
     found = settle(_verified(stretches.where("origin_id IS NOT NULL"), sequences, likeness))
     explained = found.where("verbatim").selectExpr(
         "document.doc_id", "start AS first", f"end - {likeness.min_words} AS last", "-1 AS votes"
@@ -90,7 +101,10 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     unexplained = _overlaps(union_all([suspect, explained]), ["doc_id"], 1)
     twins = _with_origins(settle(_fingerprint_windows(unexplained, sequences, likeness)))
     hidden = settle(_overlaps(twins.where("origin_id < doc_id"), _DIAGONAL, 1))
-    return found.unionByName(settle(_verified(hidden, sequences, likeness)))
+    found = found.unionByName(settle(_verified(hidden, sequences, likeness)))
+
+    shingles = settle(_shingles(originals, shared, likeness))
+    return _with_other_partners(found, shingles, sequences, likeness)
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -189,6 +203,114 @@ def _with_origins(windows: DataFrame) -> DataFrame:
     )
 
 
+def _shingles(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shingles (key, doc_id, text_hash, place) that the stretches cover, at 64 bits each."""
+    shingle_words, width = likeness.shingle_words, likeness.width
+
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = iter(batch.drop_columns("text").to_pylist())
+            for chunk in words.split_in_chunks(batch["text"], words.UNSPACED):
+                parts = []
+                for keys, row in zip(words.shingle_sequences(chunk, shingle_words), rows):
+                    inside = np.zeros(len(keys), bool)
+                    for stretch in row["stretches"]:
+                        inside[stretch["first"] : stretch["last"] + width] = True
+                    places = np.flatnonzero(inside).astype(np.int32)
+                    document = (np.full(len(places), row[name]) for name in _TEXT)
+                    parts.append((keys[places].view(np.int64), *document, places))
+                columns = [np.concatenate(column) for column in zip(*parts)]
+                yield pa.record_batch(columns, ["key", *_TEXT, "place"])
+
+    listed = F.collect_list(F.struct("first", "last")).alias("stretches")
+    named = settle(stretches.groupBy("doc_id").agg(listed))
+    return (
+        texts.join(broadcast_if_small(named, stretches.count()), "doc_id")
+        .select("doc_id", "document.text_hash", "text", "stretches")
+        .mapInArrow(covered, "key long, doc_id long, text_hash long, place int")
+    )
+
+
+def _with_other_partners(
+    found: DataFrame, shingles: DataFrame, sequences: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """``found``, and the passages whose partner is not the earliest holder of their min-hashes.
+
+    The holders of a shingle take turns, the earliest first and the others by a hash of their id.
+    Each pass tries more of them, but only for words that are still uncut, so most members of a
+    crowd of near copies meet just a few others. The last pass leaves no holder out.
+    """
+    probes = settle(_uncut(_probes(shingles, likeness), found, likeness))
+    if probes.isEmpty():
+        return found
+    wanted = probes.select("key", "earliest_id", "holders").distinct()
+    share = f"pmod(xxhash64(doc_id), {1 << 30}) / {1 << 30}"
+    holders = settle(
+        lookup(shingles, settle(wanted), "key", "inner").selectExpr(
+            "key",
+            "doc_id AS origin_id",
+            "place AS origin_place",
+            f"if(doc_id = earliest_id, 0, floor({share} * holders)) AS turn",
+        )
+    )
+    tried, limit = 0, _FIRST_HOLDERS
+    while not probes.isEmpty():
+        due = holders.where(F.col("turn").between(tried, limit - 1))
+        pairs = lookup(probes, due, "key", "inner", F.expr("origin_id < doc_id")).selectExpr(
+            "doc_id",
+            "origin_id",
+            "origin_place - place AS shift",
+            f"greatest(low - {likeness.width}, 0) AS first",
+            "high + 1 AS last",
+            "1 AS votes",
+        )
+        candidates = settle(_overlaps(pairs.repartition(*_DIAGONAL), _DIAGONAL, 1))
+        found = found.unionByName(settle(_verified(candidates, sequences, likeness)))
+        probes = settle(_uncut(probes.where(F.col("holders") > limit), found, likeness))
+        tried, limit = limit, limit * _GROWTH
+    return found
+
+
+def _probes(shingles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``rarest_tokens`` of each document, with the places ``low`` to ``high`` that a partner
+    found by them could explain. A subsequence with too many shingles that no earlier document
+    holds has none, so a common line or the edge of a common passage brings no comparisons."""
+    width, threshold = likeness.width, Fraction(likeness.threshold).limit_denominator(10**6)
+
+    @F.arrow_udf("array<struct<nth: int, low: int, high: int>>")
+    def rarest(places: pa.Array, counts: pa.Array) -> pa.Array:
+        each = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(places, counts))
+        probe = pa.struct({"nth": pa.int32(), "low": pa.int32(), "high": pa.int32()})
+        return pa.array([rarest_tokens(*one, width, threshold) for one in each], pa.list_(probe))
+
+    repeated = (
+        shingles.groupBy("key")
+        .agg(F.min("doc_id").alias("earliest_id"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    return (
+        lookup(shingles, repeated, "key", "inner", F.expr("earliest_id < doc_id"))
+        .groupBy(*_TEXT)
+        .agg(F.collect_list(F.struct("key", "place", "earliest_id", "holders")).alias("known"))
+        .withColumn("rarest", rarest("known.place", "known.holders"))
+        .selectExpr(*_TEXT, "inline(transform(rarest, r -> struct(known[r.nth] AS shingle, r)))")
+        .select(*_TEXT, "shingle.*", "r.low", "r.high")
+    )
+
+
+def _uncut(probes: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
+    """The probes with a word that none of the passages covers."""
+    passages = found.selectExpr(
+        "bigint(document.doc_id) AS doc_id",
+        "document.text_hash",
+        "start AS first",
+        "end - 1 AS last",
+        "1 AS votes",
+    )
+    covers = F.expr(f"first <= low AND high + {likeness.shingle_words - 1} <= last")
+    return lookup(probes, _overlaps(passages, _TEXT, 1), _TEXT, "left_anti", covers)
+
+
 def _overlaps(intervals: DataFrame, group: list[str], at_least: int) -> DataFrame:
     """The longest intervals (first, last) of each group that ``at_least`` votes cover throughout.
 

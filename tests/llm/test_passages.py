@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -79,6 +80,40 @@ def test_repeats_go_from_all_but_their_earliest_document(spark):
     assert corpora.keeps_clashing_columns(cleaned)
 
 
+def removed_words(spark, texts: list[list[str]]) -> list[set[int]]:
+    rows = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    spans = {row.doc_id: row.removed_spans for row in rows}
+    return [{at for span in spans[n] for at in range(*span)} for n in range(len(texts))]
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_earlier_fragments_do_not_hide_a_near_repeat(spark):
+    passage = prose(100, 55)
+    middles = [passage[:49], passage[6:], passage, edited(passage, 27)]
+    texts = [prose(n, 20) + middle + prose(50 + n, 20) for n, middle in enumerate(middles)]
+    assert removed_words(spark, texts) == [set(), set(), set(), set(range(20, 75))]
+
+
+def test_a_family_of_edited_passages_loses_what_comparing_all_pairs_finds(spark):
+    # The edits are made up for the test, and some recur, so the best partner is seldom the first.
+    draw, passage = random.Random(0), prose(200, 110)
+    middles = [edited(passage, *draw.sample(range(3, 110, 6), 4)) for _ in range(80)]
+    texts = [prose(n, 20) + middle + prose(300 + n, 20) for n, middle in enumerate(middles)]
+    shingles = [np.array([hash(tuple(text[at : at + 5])) for at in range(146)]) for text in texts]
+    expected = [
+        {
+            at
+            for other in shingles[:n]
+            for start, end, _ in similar_stretches(own, other, 46, Fraction(4, 5))
+            for at in range(start, end + 4)
+        }
+        for n, own in enumerate(shingles)
+    ]
+    removed = removed_words(spark, texts)
+    assert sum(map(len, removed)) == sum(map(len, expected)) > 0
+    assert removed == expected
+
+
 def test_every_verbatim_repeat_of_the_sample_goes_and_nothing_new_does(spark, sample_dir):
     report = {row.doc_id: row for row in passage_dedup_report(spark, sample_dir).collect()}
     passages, shingles = set(), set()
