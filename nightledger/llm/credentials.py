@@ -64,9 +64,10 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """One row per reported part of a credential in ``docs`` (doc_id, text).
 
     A secret complements an identifier or an endpoint, and the other way round, if both lie in one
-    scope with at most ``reach`` characters between them. Returns ``document`` (see
-    ``document_key``), ``kind``, ``role``, ``start``, ``end`` (code points, end exclusive),
-    ``sure`` (the part counts by itself) and ``linked_to``, the sorted starts of its complements.
+    scope, however far apart. Returns ``document`` (see ``document_key``), ``kind``, ``role``,
+    ``start``, ``end`` (code points, end exclusive), ``sure`` (the part counts by itself) and
+    ``linked_to``, the sorted starts of its closest complements: all within ``reach`` characters,
+    or else the nearest on either side. Which parts are reported does not depend on ``reach``.
     A part that is not sure is reported only with a complement. Secrets are never returned.
 
     Null and empty texts have no parts, and texts of any length are scanned whole. Identical rows
@@ -75,7 +76,7 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """
     if reach < 1:
         raise ValueError("reach must be positive")
-    parts = materialize(_parts_in_scopes(docs))
+    parts = materialize(_parts_in_scopes(docs).withColumn("nearest", _nearest_complements()))
     own = parts.withColumn("bin", _bins(F.col("start") - reach, F.col("end") + reach, reach))
     other = parts.withColumn("bin", _bins(F.col("start"), F.col("end"), reach))
     complements = F.expr(
@@ -87,7 +88,9 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
         own.alias("own")
         .join(other.alias("other"), complements, "left")
         .groupBy("own.document", "own.kind", "own.role", "own.start", "own.end", "own.sure")
-        .agg(F.sort_array(F.collect_set("other.start")).alias("linked_to"))
+        .agg(F.collect_set("other.start").alias("close"), F.first("own.nearest").alias("nearest"))
+        .withColumn("linked_to", F.expr("sort_array(if(size(close) > 0, close, nearest))"))
+        .drop("close", "nearest")
         .where("sure OR size(linked_to) > 0")
     )
 
@@ -109,6 +112,21 @@ def _parts_in_scopes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_complements() -> Column:
+    """The starts of the complements just before and just after a part in its scope. Running
+    extremes find them without pairing any parts."""
+    scope, start = Window.partitionBy("document", "scope"), F.col("start")
+    is_secret = F.col("role") == "secret"
+
+    def nearest(among: Column) -> Column:
+        before = F.max(F.when(among, start)).over(scope.orderBy(start))
+        after = F.min(F.when(among, start)).over(scope.orderBy(start.desc()))
+        return F.array(before, after)
+
+    either_side = F.when(is_secret, nearest(~is_secret)).otherwise(nearest(is_secret))
+    return F.array_distinct(F.array_compact(either_side))
+
+
 def _bins(low: Column, high: Column, width: int) -> Column:
     """The stretches of text that an interval touches. They make the interval join an equi-join
     in which a part meets only its few neighbours, however many parts its document has."""

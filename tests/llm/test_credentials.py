@@ -54,7 +54,7 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
         f"pwd=x1 and {OPAQUE}": set(),
         "user=ann\n\npwd=x1": set(),
         "[one]\nuser=ann\n[two]\npwd=x1\n": set(),
-        "user=ann" + " " * 201 + "pwd=x1": set(),
+        "user=ann" + " " * 201 + "pwd=x1": {"account", "passcode"},
         "user=ann" + " " * 200 + "pwd=x1": {"account", "passcode"},
         "login: ann\npassword: abc": {"account", "assign"},
         ACCESS: {"access"},
@@ -69,6 +69,15 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert (opaque.start, opaque.end, opaque.sure, opaque.linked_to) == (21, 63, False, [0])
 
 
+def test_parts_are_linked_across_their_whole_scope_and_no_further(spark):
+    comments = "# a remark\n" * 500
+    text = f"[one]\nuser=ann\n{comments}pwd=x1\n{comments}host=db.example.com\n[two]\nuser=bob\n"
+    user, secret, host = map(text.index, ("user=ann", "pwd=", "host="))
+    found = find_credentials(documents(spark, [(1, text)])).collect()
+    links = {row.start: row.linked_to for row in found}
+    assert links == {user: [secret], secret: [user, host], host: [secret]}
+
+
 def test_paragraph_breaks_leave_only_the_texts_that_hold_a_part(spark):
     searches = {"pin": Search("pin=[0-9]+", hint="="), "break": Search(r"\n\n", auxiliary=True)}
     rows = [(1, "plain\n\n" * 1000), (2, "a = b\n\nc"), (3, "one\n\npin=12"), (4, None)]
