@@ -74,7 +74,7 @@ def similar_stretches(
     if length < width or equal.all():
         return [(0, length, True)] if length >= width else []
 
-    needed = _pairs_needed(width, threshold)
+    needed = pairs_needed(width, threshold)
     paired, partners = _pair_up(own, other, equal, width - needed)
     if len(paired) < needed:
         return []
@@ -100,7 +100,7 @@ def rarest_tokens(
     has k of them and needs n pairs, every partner holds one of its k - n + 1 rarest. Returns for
     each such token its index in ``places``, and the first and last place that its windows can pair.
     """
-    needed = _pairs_needed(width, threshold)
+    needed = pairs_needed(width, threshold)
     if len(places) < needed:
         return []
     cost = np.bincount(places, counts, minlength=places.max() + width)
@@ -127,10 +127,68 @@ def rarest_tokens(
     return list(zip(chosen.tolist(), low[places[chosen]].tolist(), high[places[chosen]].tolist()))
 
 
-def _pairs_needed(width: int, threshold: Fraction) -> int:
+def echoes(tokens: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """Which tokens, given in the order of their places, also stand at most ``reach`` before."""
+    order = np.argsort(tokens, kind="stable")
+    echo = np.zeros(len(tokens), bool)
+    echo[order[1:]] = (np.diff(tokens[order]) == 0) & (np.diff(places[order]) <= reach)
+    return echo
+
+
+def promising_shifts(
+    own: np.ndarray,
+    other: np.ndarray,
+    shifts: np.ndarray,
+    wanted: np.ndarray,
+    width: int,
+    threshold: Fraction,
+) -> list[int]:
+    """The distinct ``shifts`` into ``other`` at which ``similar_stretches`` might cover a
+    ``wanted`` token of ``own``. Any token with an equal one close enough counts as paired, which
+    overrates every shift, but judges them all at once."""
+    needed, reach = pairs_needed(width, threshold), pair_reach(width, threshold)
+    if len(own) < width:
+        return []
+
+    def enough(paired: np.ndarray) -> np.ndarray:
+        return _sums_around(paired, 0, width - 1) >= needed
+
+    def helps(paired: np.ndarray, alike: np.ndarray) -> np.ndarray:
+        spanned = paired & (_sums_around(alike, width - 1 + reach, reach) > 0)
+        start, end = spanned.argmax(axis=0), len(own) - spanned[::-1].argmax(axis=0)
+        before = np.concatenate([[0], np.cumsum(wanted)])
+        return alike.any(axis=0) & (end - start >= width) & (before[end] > before[start])
+
+    equal = own[:, None] == other
+    anywhere = equal.any(axis=1)
+    if not helps(anywhere, enough(anywhere)):
+        return []
+    shifts, here = np.unique(shifts), np.arange(len(own))[:, None]
+    there = np.clip(here + shifts, 0, len(other) - 1)
+    inside = there == here + shifts
+    paired = inside & (_sums_around(equal.T, width - needed, width - needed)[there, here] > 0)
+    partners = inside & (_sums_around(equal, width - needed, width - needed)[here, there] > 0)
+    return shifts[helps(paired, enough(paired) & enough(partners))].tolist()
+
+
+def pairs_needed(width: int, threshold: Fraction) -> int:
     return math.ceil(2 * width * threshold / (1 + threshold))
 
 
+def pair_reach(width: int, threshold: Fraction) -> int:
+    """How far apart two successive pairs of a passage can lie in either text: two windows may
+    each leave their slack unpaired between them, and both pairs may drift by as much."""
+    return 4 * (width - pairs_needed(width, threshold)) + 1
+
+
+def _sums_around(flags: np.ndarray, back: int, ahead: int) -> np.ndarray:
+    """For each row, the sum of the rows from ``back`` before it to ``ahead`` after it."""
+    totals = np.zeros((back + 1 + len(flags) + ahead, *flags.shape[1:]), np.int32)
+    totals[back + 1 : back + 1 + len(flags)] = flags
+    np.cumsum(totals, axis=0, out=totals)
+    return totals[back + 1 + ahead :] - totals[: len(flags)]
+
+
 def _pair_up(
     own: np.ndarray, other: np.ndarray, equal: np.ndarray, slack: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,9 @@
    min-hashes occur elsewhere and words are left uncut, the other earlier holders are verified too,
    until the words are cut or no holder is left. No third document can hide a partner; it is missed
    only if too few of its min-hashes agree.
+6. In a run of one word or phrase, every place would meet every place of every other such run. The
+   places of a run therefore travel as one bunch, and two bunches are verified only at the shifts
+   at which they could cut another word.
 
 Words are runs between white space, with A-Z lower-cased, and earlier means of a lesser id. Texts of
 any length are taken whole. Null texts, texts shorter than a passage and rows without an id take no
@@ -22,7 +25,7 @@ table is fine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import islice
@@ -34,7 +37,15 @@ from pyspark.sql import functions as F
 
 from nightledger.llm import words
 from nightledger.llm.collisions import Keys, colliding_keys
-from nightledger.llm.compact_windows import compact_windows, rarest_tokens, similar_stretches
+from nightledger.llm.compact_windows import (
+    compact_windows,
+    echoes,
+    pair_reach,
+    pairs_needed,
+    promising_shifts,
+    rarest_tokens,
+    similar_stretches,
+)
 from nightledger.llm.tables import broadcast_if_small, document_key, set_aside, settle, with_results
 from nightledger.operators.joins import lookup, union_all
 
@@ -42,10 +53,13 @@ from nightledger.operators.joins import lookup, union_all
 # diagonal are compared with the ones that start ``shift`` places later in document ``origin_id``.
 _DIAGONAL = ["doc_id", "origin_id", "shift"]
 _TEXT = ["doc_id", "text_hash"]
+_TEXT_OF_DOCUMENT = ["bigint(document.doc_id) AS doc_id", "document.text_hash"]
 _TO_THE_END = 1 << 30
 # About so many holders of a shingle are tried first, and each further pass so many times more.
 _FIRST_HOLDERS = 8
 _GROWTH = 32
+# A longer run makes several bunches.
+_BUNCH_PLACES = 256
 
 
 @dataclass(frozen=True)
@@ -68,6 +82,10 @@ class Likeness:
     def width(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The passages of ``docs`` (doc_id, text) that an earlier document holds too.
@@ -204,8 +222,10 @@ def _with_origins(windows: DataFrame) -> DataFrame:
 
 
 def _shingles(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The shingles (key, doc_id, text_hash, place) that the stretches cover, at 64 bits each."""
+    """The shingles (key, doc_id, text_hash, place) that the stretches cover, at 64 bits each. An
+    ``echo`` is one that also stands shortly before."""
     shingle_words, width = likeness.shingle_words, likeness.width
+    reach = pair_reach(width, likeness.ratio)
 
     def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,16 +238,17 @@ def _shingles(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> Dat
                         inside[stretch["first"] : stretch["last"] + width] = True
                     places = np.flatnonzero(inside).astype(np.int32)
                     document = (np.full(len(places), row[name]) for name in _TEXT)
-                    parts.append((keys[places].view(np.int64), *document, places))
+                    held = keys[places].view(np.int64)
+                    parts.append((held, *document, places, echoes(held, places, reach)))
                 columns = [np.concatenate(column) for column in zip(*parts)]
-                yield pa.record_batch(columns, ["key", *_TEXT, "place"])
+                yield pa.record_batch(columns, ["key", *_TEXT, "place", "echo"])
 
     listed = F.collect_list(F.struct("first", "last")).alias("stretches")
     named = settle(stretches.groupBy("doc_id").agg(listed))
     return (
         texts.join(broadcast_if_small(named, stretches.count()), "doc_id")
         .select("doc_id", "document.text_hash", "text", "stretches")
-        .mapInArrow(covered, "key long, doc_id long, text_hash long, place int")
+        .mapInArrow(covered, "key long, doc_id long, text_hash long, place int, echo boolean")
     )
 
 
@@ -240,42 +261,139 @@ def _with_other_partners(
     Each pass tries more of them, but only for words that are still uncut, so most members of a
     crowd of near copies meet just a few others. The last pass leaves no holder out.
     """
-    probes = settle(_uncut(_probes(shingles, likeness), found, likeness))
+    cuts = settle(_cuts(found))
+    probes = settle(_uncut(_probes(shingles, cuts, likeness), cuts, likeness))
     if probes.isEmpty():
         return found
-    wanted = probes.select("key", "earliest_id", "holders").distinct()
+    wanted = settle(probes.select("key", "earliest_id", "turns", "recurs").distinct())
     share = f"pmod(xxhash64(doc_id), {1 << 30}) / {1 << 30}"
-    holders = settle(
-        lookup(shingles, settle(wanted), "key", "inner").selectExpr(
-            "key",
-            "doc_id AS origin_id",
-            "place AS origin_place",
-            f"if(doc_id = earliest_id, 0, floor({share} * holders)) AS turn",
-        )
-    )
+    turn = f"if(doc_id = earliest_id, 0, floor({share} * turns)) AS turn"
+    holders = lookup(shingles, broadcast_if_small(wanted, wanted.count()), "key", "inner")
+    holders = settle(holders.selectExpr("key", *_TEXT, "place", "recurs", turn))
+    named = settle(holders.select("doc_id").distinct())
+    sequences = settle(sequences.join(broadcast_if_small(named, named.count()), "doc_id", "semi"))
+    holders = settle(_bunched(holders, sequences, likeness, turn=F.min))
+    probes = _bunched(probes, sequences, likeness, turns=F.min, low=F.min, high=F.max)
+
     tried, limit = 0, _FIRST_HOLDERS
-    while not probes.isEmpty():
+    while not (probes := settle(_uncut(probes, cuts, likeness))).isEmpty():
         due = holders.where(F.col("turn").between(tried, limit - 1))
-        pairs = lookup(probes, due, "key", "inner", F.expr("origin_id < doc_id")).selectExpr(
-            "doc_id",
-            "origin_id",
-            "origin_place - place AS shift",
+        pairs = _alignments(probes, due, likeness).selectExpr(
+            *_DIAGONAL,
             f"greatest(low - {likeness.width}, 0) AS first",
             "high + 1 AS last",
             "1 AS votes",
         )
         candidates = settle(_overlaps(pairs.repartition(*_DIAGONAL), _DIAGONAL, 1))
         found = found.unionByName(settle(_verified(candidates, sequences, likeness)))
-        probes = settle(_uncut(probes.where(F.col("holders") > limit), found, likeness))
+        probes, cuts = probes.where(F.col("turns") > limit), _cuts(found)
         tried, limit = limit, limit * _GROWTH
     return found
 
 
-def _probes(shingles: DataFrame, likeness: Likeness) -> DataFrame:
+def _bunched(
+    shingles: DataFrame, sequences: DataFrame, likeness: Likeness, **merged: Callable[[str], Column]
+) -> DataFrame:
+    """The shingles, with one row for the nearby places of each that ``recurs``. The keywords name
+    the columns that such a bunch keeps, and how their values are merged.
+
+    A bunch has the ``piece`` of its text that starts at ``offset``, and its ``places`` in that
+    piece. There the shingle stands from ``run_first`` to ``run_last``, with other tokens ``beside``
+    it, and ``fills`` tells if it stands there often enough to make two windows alike on its own.
+    """
+    width, reach = likeness.width, pair_reach(likeness.width, likeness.ratio)
+    needed = pairs_needed(width, likeness.ratio)
+    margin = width - 1 + reach + (width - needed)
+    group = ["key", *_TEXT, "recurs"]
+    bunches = (
+        shingles.where("recurs")
+        .groupBy(*group, F.expr(f"place DIV {_BUNCH_PLACES}"))
+        .agg(
+            F.collect_set("place").alias("places"),
+            *(merge(name).alias(name) for name, merge in merged.items()),
+        )
+        .join(sequences.selectExpr(*_TEXT_OF_DOCUMENT, "tokens"), _TEXT)
+        .selectExpr(
+            *group,
+            *merged,
+            f"greatest(array_min(places) - {margin}, 0) AS offset",
+            f"slice(tokens, offset + 1, array_max(places) + {margin + 1} - offset) AS piece",
+            "tokens[places[0]] AS token",
+            "int(array_position(piece, token)) - 1 AS head",
+            "size(piece) - int(array_position(reverse(piece), token)) AS tail",
+            f"greatest(head - {reach}, 0) AS near",
+            "places",
+        )
+        .selectExpr(
+            *group,
+            *merged,
+            "offset",
+            "piece",
+            "transform(places, place -> place - offset) AS places",
+            "offset + head AS run_first",
+            "offset + tail AS run_last",
+            f"""array_except(slice(piece, near + 1, tail + {reach + 1} - near), array(token))
+            AS beside""",
+            f"size(piece) - size(array_remove(piece, token)) >= {needed} AS fills",
+        )
+    )
+    return union_all([shingles.where("NOT recurs"), bunches])
+
+
+def _alignments(probes: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
+    """The diagonals on which probes meet earlier holders, with each probe's ``low`` and ``high``.
+
+    Two bunches with no token beside them in common can only pair their own shingle. So they meet
+    only if that alone makes a passage, and one that is not cut yet.
+    """
+    width, threshold, overhang = likeness.width, likeness.ratio, likeness.shingle_words - 1
+
+    @F.arrow_udf("array<int>")
+    def promising(*columns: pa.Array) -> pa.Array:
+        found = []
+        for row in zip(*columns):
+            own, other, places, origin_places, *cuts = (one.values.to_numpy() for one in row)
+            wanted = np.ones(len(own), bool)
+            for first, last in zip(*cuts):
+                wanted[max(first, 0) : max(last + 1 - overhang, 0)] = False
+            shifts = origin_places[:, None] - places
+            found.append(promising_shifts(own, other, shifts, wanted, width, threshold))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    details = ("place", "offset", "piece", "places", "beside", "fills")
+    origins = holders.selectExpr(
+        "key", "recurs", "doc_id AS origin_id", *(f"{name} AS origin_{name}" for name in details)
+    )
+
+    def meeting(kind: str, condition: str) -> DataFrame:
+        own = probes.where(kind).withColumn(
+            "suffices",
+            F.expr(f"fills AND run_last - run_first + 1 >= {width}")
+            & ~_is_cut("run_first", "run_last", likeness),
+        )
+        return lookup(own, origins.where(kind).drop("recurs"), "key", "inner", F.expr(condition))
+
+    single = meeting("NOT recurs", "origin_id < doc_id")
+    related = "(suffices AND origin_fills) OR arrays_overlap(beside, origin_beside)"
+    bunched = meeting("recurs", f"origin_id < doc_id AND ({related})")
+    cuts = (F.expr(f"transform(cuts, cut -> cut.{end} - offset)") for end in ("first", "last"))
+    shifts = promising("piece", "origin_piece", "places", "origin_places", *cuts)
+    shared = ("doc_id", "origin_id", "low", "high")
+    return single.selectExpr(*shared, "origin_place - place AS shift").unionByName(
+        bunched.withColumn("within", F.explode(shifts)).selectExpr(
+            *shared, "origin_offset - offset + within AS shift"
+        )
+    )
+
+
+def _probes(shingles: DataFrame, cuts: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``rarest_tokens`` of each document, with the places ``low`` to ``high`` that a partner
     found by them could explain. A subsequence with too many shingles that no earlier document
-    holds has none, so a common line or the edge of a common passage brings no comparisons."""
-    width, threshold = likeness.width, Fraction(likeness.threshold).limit_denominator(10**6)
+    holds has none, so a common line or the edge of a common passage brings no comparisons.
+
+    A shingle ``recurs`` if it has an echo in any text. Its other places take ``turns``.
+    """
+    width, threshold = likeness.width, likeness.ratio
 
     @F.arrow_udf("array<struct<nth: int, low: int, high: int>>")
     def rarest(places: pa.Array, counts: pa.Array) -> pa.Array:
@@ -283,32 +401,53 @@ def _probes(shingles: DataFrame, likeness: Likeness) -> DataFrame:
         probe = pa.struct({"nth": pa.int32(), "low": pa.int32(), "high": pa.int32()})
         return pa.array([rarest_tokens(*one, width, threshold) for one in each], pa.list_(probe))
 
-    repeated = (
+    repeated = settle(
         shingles.groupBy("key")
-        .agg(F.min("doc_id").alias("earliest_id"), F.count("*").alias("holders"))
-        .where("holders > 1")
+        .agg(
+            F.min("doc_id").alias("earliest_id"),
+            F.count("*").alias("holders"),
+            F.count_if(~F.col("echo")).alias("turns"),
+        )
+        .where("turns > 1")
     )
+    shingle = F.struct("key", "place", "earliest_id", "holders", "turns")
+    # No window of a shingle this deep inside a cut overlaps a window with an uncut word.
+    margin = 2 * likeness.min_words
+    deep = F.expr(f"place BETWEEN if(first = 0, 0, first + {margin}) AND last - {margin}")
+    exposed = lookup(shingles, broadcast_if_small(cuts, cuts.count()), _TEXT, "left_anti", deep)
     return (
-        lookup(shingles, repeated, "key", "inner", F.expr("earliest_id < doc_id"))
+        lookup(exposed, repeated, "key", "inner", F.expr("earliest_id < doc_id"))
         .groupBy(*_TEXT)
-        .agg(F.collect_list(F.struct("key", "place", "earliest_id", "holders")).alias("known"))
+        .agg(F.collect_list(shingle).alias("known"))
         .withColumn("rarest", rarest("known.place", "known.holders"))
         .selectExpr(*_TEXT, "inline(transform(rarest, r -> struct(known[r.nth] AS shingle, r)))")
         .select(*_TEXT, "shingle.*", "r.low", "r.high")
+        .withColumn("recurs", F.expr("turns < holders"))
     )
 
 
-def _uncut(probes: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
-    """The probes with a word that none of the passages covers."""
-    passages = found.selectExpr(
-        "bigint(document.doc_id) AS doc_id",
-        "document.text_hash",
-        "start AS first",
-        "end - 1 AS last",
-        "1 AS votes",
+def _cuts(found: DataFrame) -> DataFrame:
+    """The disjoint intervals of words (first, last) that the passages cover in each text."""
+    spans = found.selectExpr(*_TEXT_OF_DOCUMENT, "start AS first", "end - 1 AS last", "1 AS votes")
+    return _overlaps(spans, _TEXT, 1)
+
+
+def _uncut(probes: DataFrame, cuts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The probes with a word that is not cut, each with a list of the ``cuts`` around it."""
+    per_text = cuts.groupBy(*_TEXT).agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    margin = 2 * likeness.min_words
+    around = f"filter(cuts, cut -> cut.last >= low - {margin} AND cut.first <= high + {margin})"
+    return (
+        lookup(probes.drop("cuts"), per_text, _TEXT)
+        .withColumn("cuts", F.coalesce(F.expr(around), F.array()))
+        .where(~_is_cut("low", "high", likeness))
     )
-    covers = F.expr(f"first <= low AND high + {likeness.shingle_words - 1} <= last")
-    return lookup(probes, _overlaps(passages, _TEXT, 1), _TEXT, "left_anti", covers)
+
+
+def _is_cut(first: str, last: str, likeness: Likeness) -> Column:
+    """Whether one of the ``cuts`` has all words of the shingles from ``first`` to ``last``."""
+    last_word = f"{last} + {likeness.shingle_words - 1}"
+    return F.expr(f"exists(cuts, cut -> cut.first <= {first} AND {last_word} <= cut.last)")
 
 
 def _overlaps(intervals: DataFrame, group: list[str], at_least: int) -> DataFrame:
@@ -356,7 +495,7 @@ def _piece(width: int, shift: Column | int = 0) -> Column:
 def _verified(stretches: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
     """The passages within the stretches. Each side is cut to its stretch as soon as it is joined,
     so a long document is not shuffled again for every document that quotes it."""
-    width, threshold = likeness.width, Fraction(likeness.threshold).limit_denominator(10**6)
+    width, threshold = likeness.width, likeness.ratio
 
     @F.arrow_udf("array<struct<low: int, high: int, verbatim: boolean>>")
     def compare(own: pa.Array, other: pa.Array) -> pa.Array:

@@ -7,7 +7,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from nightledger.llm.compact_windows import compact_windows, similar_stretches
+from nightledger.llm import passages as passage_search
+from nightledger.llm.compact_windows import compact_windows, promising_shifts, similar_stretches
 from nightledger.llm.passages import remove_repeated_passages
 from nightledger.llm.reports import passage_dedup_report
 from nightledger.llm.words import scramble
@@ -114,6 +115,70 @@ def test_a_family_of_edited_passages_loses_what_comparing_all_pairs_finds(spark)
     assert removed == expected
 
 
+def runs_of_words(*runs: tuple[str, int]) -> list[str]:
+    return [word for word, length in runs for _ in range(length)]
+
+
+def shingles_of(text: list[str]) -> np.ndarray:
+    return np.array([hash(tuple(text[at : at + 5])) for at in range(len(text) - 4)])
+
+
+def spans_at(own: np.ndarray, other: np.ndarray, shift: int) -> list[tuple[int, int]]:
+    skipped = max(-shift, 0)
+    spans = similar_stretches(own[skipped:], other[skipped + shift :], 46, Fraction(4, 5))
+    return [(skipped + start, skipped + end) for start, end, _ in spans]
+
+
+def test_no_shift_that_covers_a_wanted_token_is_ruled_out():
+    # The stuttering texts are made up for the test.
+    draw, n_useful = random.Random(1), 0
+    for _ in range(60):
+        runs = [(draw.choice("abc"), draw.randint(1, 50)) for _ in range(10)]
+        own, other = (shingles_of(runs_of_words(*some)) for some in (runs[:5], runs[5:]))
+        wanted = np.arange(len(own)) // 8 == draw.randrange(len(own) // 8)
+        shifts = np.arange(1 - len(own), len(other))
+        useful = {
+            shift
+            for shift in shifts.tolist()
+            if any(wanted[start:end].any() for start, end in spans_at(own, other, shift))
+        }
+        assert useful <= set(promising_shifts(own, other, shifts, wanted, 46, Fraction(4, 5)))
+        n_useful += len(useful)
+    assert n_useful > 50
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_runs_of_one_word_are_cut_without_verifying_every_shift(spark, monkeypatch):
+    # The stuttering texts are made up for the test. No run is a passage by itself.
+    middles = [[("la", 46 + n % 4), (f"hum{n % 16}", 30 + n // 16)] for n in range(20)]
+    middles = [[(f"hum{n}", 45)] for n in range(16)] + middles
+    middles += [[("ho", 30), (slip, 1), ("hey", 30)] for slip in ("oh", "ah")]
+    texts = [
+        prose(n, 20) + runs_of_words(*runs) + prose(300 + n, 20) for n, runs in enumerate(middles)
+    ]
+    verified, n_stretches = passage_search._verified, []
+
+    def counting(stretches, *others):
+        n_stretches.append(stretches.count())
+        return verified(stretches, *others)
+
+    monkeypatch.setattr(passage_search, "_verified", counting)
+    shingles = list(map(shingles_of, texts))
+    expected = [
+        {
+            at
+            for other in shingles[:n]
+            for shift in set(np.diff(np.argwhere(own[:, None] == other)).ravel().tolist())
+            for start, end in spans_at(own, other, shift)
+            for at in range(start, end + 4)
+        }
+        for n, own in enumerate(shingles)
+    ]
+    assert removed_words(spark, texts) == expected
+    assert expected[-1] == set(range(20, 81))
+    assert sum(n_stretches) < 10 * len(texts)
+
+
 def test_every_verbatim_repeat_of_the_sample_goes_and_nothing_new_does(spark, sample_dir):
     report = {row.doc_id: row for row in passage_dedup_report(spark, sample_dir).collect()}
     passages, shingles = set(), set()
