@@ -217,6 +217,28 @@ def test_later_nights_judge_only_the_cards_they_affect(spark, warehouse, data_di
     assert ids_of(findings.where("report_dt = DATE '2024-03-02'")) == ["3"]
 
 
+def test_later_nights_share_one_pass_over_the_facts(spark, warehouse, data_dir, monkeypatch):
+    line = "9;2024-03-03 10:00:00;9,00;C2;PAYMENT;SUCCESS;T2"
+    deliver(data_dir, "inbox_lines", text_file("transactions_03032024.txt", line))
+    sheets = [
+        ("passport_blacklist_02032024.xlsx", 2, ["2024-01-01", "P2"]),
+        *sheet("passport_blacklist_03032024.xlsx"),
+        *sheet("terminals_03032024.xlsx", ["T2", "POS", "Уфа", "b"]),
+    ]
+    deliver(data_dir, "inbox_sheets", sheets)
+    tables_read, read = [], catch_up.Step.read
+
+    def watched(step, table, days=None):
+        tables_read.append(table)
+        return read(step, table, days)
+
+    monkeypatch.setattr(catch_up.Step, "read", watched)
+    findings = catch_up.nightly_catch_up(spark, warehouse)
+    assert ids_of(findings.where("report_dt = DATE '2024-03-02'")) == ["3"]
+    assert ids_of(findings.where("report_dt = DATE '2024-03-03'")) == ["9"]
+    assert tables_read.count("fact_transactions") == 1
+
+
 @pytest.mark.parametrize("job", [syncs.sync_terminals, refreshes.replay_terminal_snapshots])
 def test_a_late_snapshot_is_quarantined_and_holds_nothing_up(spark, warehouse, data_dir, job):
     job(spark, warehouse)
