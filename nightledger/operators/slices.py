@@ -34,6 +34,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PERCENTILE_STEPS = 20
 _TAIL_MARGINS = (0.1, 1.0)
 _SEGMENTS = _PERCENTILE_STEPS + 2 * len(_TAIL_MARGINS)
+# A divisor of the number of segments.
+_STRIDE = 4
 # How many times its planned size a slice may grow before its rows count as piled up.
 _TOLERATED_GROWTH = 30
 # Rows without a time count as earlier than any real second.
@@ -164,14 +166,19 @@ def _cuts(rows: DataFrame, hot_rows: int) -> DataFrame:
 
 def _with_slice_at(rows: DataFrame, time: str, name: str) -> DataFrame:
     """Add the number of the slice that holds the time, to rows that carry their key's cuts."""
-    knots_passed = " + ".join(f"int(_second >= _knots[{knot}])" for knot in range(1, _SEGMENTS))
     start, end = "_knots[_segment]", "_knots[_segment + 1]"
     within = f"(_second - {start}) * _per_segment DIV greatest({end} - {start}, 1)"
     number = f"1 + _segment * _per_segment + least(greatest({within}, 0), _per_segment - 1)"
     second = F.when(F.col("_knots").isNotNull(), F.coalesce(epoch_seconds(time), F.lit(_NO_TIME)))
+    # Whole strides of knots are counted first, which spares most comparisons.
+    strides = " + ".join(
+        f"int(_second >= _knots[{knot}])" for knot in range(_STRIDE, _SEGMENTS, _STRIDE)
+    )
+    rest = " + ".join(f"int(_second >= _knots[_segment + {knot}])" for knot in range(1, _STRIDE))
     return (
         rows.withColumn("_second", second)
-        .withColumn("_segment", F.expr(f"if(_second IS NULL, NULL, {knots_passed})"))
+        .withColumn("_segment", F.expr(f"if(_second IS NULL, NULL, {_STRIDE} * ({strides}))"))
+        .withColumn("_segment", F.expr(f"_segment + {rest}"))
         .withColumn(name, F.expr(f"int(coalesce({number}, {WHOLE_KEY}))"))
         .drop("_second", "_segment")
     )

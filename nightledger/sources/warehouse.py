@@ -28,6 +28,8 @@ from nightledger.sources.journal import Journal, qualified
 _DAY = "_day"
 _CONCURRENT_WRITES = 8
 _OWN_FOLDER = re.compile("/[0-9a-f]{32}$")
+# Spark deals files to tasks by their bytes, and the report's repeated rows take next to none.
+_WRITE_OPTIONS = {"fraud_report": {"maxRecordsPerFile": "250000"}}
 
 # The folders of a table, each with the days that it is known to hold.
 Folders = dict[str, list[str]]
@@ -266,14 +268,14 @@ class Step(Tables):
         return [folder for write in writes for folder in write.result()]
 
     def _write(self, table: str, rows: DataFrame, by_day: str | None, days: list[str]) -> Folders:
-        folder = self.warehouse.new_folder(table)
+        folder, options = self.warehouse.new_folder(table), _WRITE_OPTIONS.get(table, {})
         if by_day:
             # Rebalancing gathers a day into few files, yet splits one too large for a task.
-            rows.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(folder)
+            rows.hint("rebalance", _DAY).write.options(**options).partitionBy(_DAY).parquet(folder)
             names = [name for name in self.warehouse.journal.children(folder) if "=" in name]
             folders = {f"{folder}/{name}": [name.removeprefix(f"{_DAY}=")] for name in names}
         else:
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
             folders = {folder: days}
         self._tables[table]["folders"].update(folders)
         return folders

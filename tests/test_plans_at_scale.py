@@ -53,6 +53,17 @@ def test_a_hot_card_is_cut_into_many_small_slices(skewed):
     assert sizes.where("card_num = 'fleet'").count() < 1000
 
 
+def test_the_repeated_rows_of_a_report_are_read_by_many_tasks(spark, tmp_path):
+    warehouse = Warehouse.open(spark, write_tables(tmp_path))
+    finding = (LONG_AGO, "P1", "Зорин Ян Ильич", "+1", "1", LONG_AGO.date())
+    once = F.broadcast(frame(spark, "fraud_report", [finding]))
+    with warehouse.step() as step:
+        step.append("fraud_report", spark.range(1_000_000, numPartitions=1).crossJoin(once))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        tasks = warehouse.read("fraud_report").groupBy(F.spark_partition_id()).count()
+        assert [task["count"] for task in tasks.collect()] == [250_000] * 4
+
+
 def test_copies_of_one_row_are_merged_before_they_are_sorted(skewed):
     time = F.expr("if(card_num = 'fleet', TIMESTAMP_NTZ '2024-01-01', transaction_date)")
     copies = skewed.withColumn("transaction_date", time)
