@@ -16,6 +16,9 @@
 6. In a run of one word or phrase, every place would meet every place of every other such run. The
    places of a run therefore travel as one bunch, and two bunches are verified only at the shifts
    at which they could cut another word.
+7. In a crowd that shares a passage, every text with uncut words would meet all the others. Beyond
+   the first few hundred holders, two texts therefore meet only if they share the shingles that it
+   takes to reach an uncut word of either.
 
 Words are runs between white space, with A-Z lower-cased, and earlier means of a lesser id. Texts of
 any length are taken whole. Null texts, texts shorter than a passage and rows without an id take no
@@ -25,7 +28,7 @@ table is fine.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import islice
@@ -40,14 +43,17 @@ from nightledger.llm.collisions import Keys, colliding_keys
 from nightledger.llm.compact_windows import (
     compact_windows,
     echoes,
+    hopeful_pairs,
     pair_reach,
     pairs_needed,
     promising_shifts,
     rarest_tokens,
     similar_stretches,
+    useful_partners,
 )
 from nightledger.llm.tables import broadcast_if_small, document_key, set_aside, settle, with_results
 from nightledger.operators.joins import lookup, union_all
+from nightledger.session import release
 
 # A stretch is the subsequences that start from ``first`` to ``last`` in a document. Those of one
 # diagonal are compared with the ones that start ``shift`` places later in document ``origin_id``.
@@ -58,6 +64,8 @@ _TO_THE_END = 1 << 30
 # About so many holders of a shingle are tried first, and each further pass so many times more.
 _FIRST_HOLDERS = 8
 _GROWTH = 32
+# A crowd is screened in blocks of about so many tokens.
+_BLOCK_TOKENS = 1 << 20
 # A longer run makes several bunches.
 _BUNCH_PLACES = 256
 
@@ -101,28 +109,16 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     copies = settle(_whole_copies(texts))
     repeats = broadcast_if_small(copies.select("document"), copies.count())
     originals = texts.join(repeats, "document", "left_anti")
-    windows = _min_hash_windows(originals, likeness)
 
-    matched = _with_origins(settle(windows)).repartition("doc_id")
-    voted = _overlaps(matched.where("origin_id < doc_id"), _DIAGONAL, likeness.min_votes)
-    unanimous = _overlaps(matched, ["doc_id"], likeness.n_hashes)
-    shared = _overlaps(matched, ["doc_id"], likeness.min_votes).withColumn("shared", F.lit(True))
-    every = settle(union_all([voted, unanimous, shared, copies.drop("document")]))
-    stretches, shared = every.where("shared IS NULL").drop("shared"), every.where("shared")
-
-    sequences = settle(_sequences(texts, every, likeness))
-    found = settle(_verified(stretches.where("origin_id IS NOT NULL"), sequences, likeness))
-    explained = found.where("verbatim").selectExpr(
-        "document.doc_id", "start AS first", f"end - {likeness.min_words} AS last", "-1 AS votes"
-    )
-    suspect = stretches.where("origin_id IS NULL").withColumn("votes", F.lit(1))
-    unexplained = _overlaps(union_all([suspect, explained]), ["doc_id"], 1)
-    twins = _with_origins(settle(_fingerprint_windows(unexplained, sequences, likeness)))
-    hidden = settle(_overlaps(twins.where("origin_id < doc_id"), _DIAGONAL, 1))
-    found = found.unionByName(settle(_verified(hidden, sequences, likeness)))
-
-    shingles = settle(_shingles(originals, shared, likeness))
-    return _with_other_partners(found, shingles, sequences, likeness)
+    windows = settle(_min_hash_windows(originals, likeness))
+    whole = copies.drop("document").withColumn("shared", F.lit(False))
+    every = settle(_voted(_with_origins(windows), likeness).unionByName(whole))
+    release(windows)
+    found = _with_earliest_partners(texts, every.where("NOT shared").drop("shared"), likeness)
+    shingles = settle(_shingles(originals, every.where("shared"), likeness))
+    found = _with_other_partners(found, shingles, texts, likeness)
+    release(shingles)
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -132,10 +128,9 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     the passages that stay because this document is their earliest."""
     sides = find_repeated_passages(docs, likeness).selectExpr(
         """stack(3, document, true, start, end - 1, document, false, start, end - 1,
-        origin, false, start + shift, end + shift - 1) AS (document, is_cut, first, last)""",
-        "1 AS votes",
+        origin, false, start + shift, end + shift - 1) AS (document, is_cut, first, last)"""
     )
-    spans = settle(_overlaps(sides, ["document", "is_cut"], 1))
+    spans = settle(_covered_words(sides, ["document", "is_cut"], likeness))
     span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
     per_document = spans.groupBy("document").agg(
         F.sort_array(F.collect_list(F.when(F.col("is_cut"), span))).alias("spans"),
@@ -159,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
 
 def _whole_copies(texts: DataFrame) -> DataFrame:
     """A stretch over all of each text that an earlier document equals. These need no windows."""
-    digests = texts.select("doc_id", "document", F.md5("text").alias("digest"))
+    digests = settle(texts.select("doc_id", "document", F.md5("text").alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("origin_id"))
     return (
         lookup(digests, firsts, "digest", "inner", F.expr("origin_id < doc_id"))
@@ -182,20 +177,19 @@ def _min_hash_windows(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return colliding_keys(texts.select("doc_id", "text"), windows, "centre", "first", "last")
 
 
-def _fingerprint_windows(
-    stretches: DataFrame, sequences: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """A window for each single subsequence of the stretches, keyed by all its tokens."""
+def _fingerprint_windows(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A window for each single subsequence of the excerpts, keyed by all its tokens."""
     width = likeness.width
 
     def windows(batch: pa.RecordBatch) -> Iterator[Keys]:
-        lengths = batch["piece"].value_lengths().to_numpy()
+        each = _tokens(batch["piece"])
+        lengths = np.array([len(tokens) for tokens in each])
         piece, nth = words.enumerate_groups(np.maximum(lengths - width + 1, 0))
-        runs = words.run_hashes(batch["piece"].flatten().to_numpy().view(np.uint32), width)
+        runs = words.run_hashes(np.concatenate(each).view(np.uint32), width)
         keys = runs[(np.cumsum(lengths) - lengths)[piece] + nth]
         yield keys, batch["doc_id"].to_numpy()[piece], batch["first"].to_numpy()[piece] + nth
 
-    pieces = stretches.join(sequences, "doc_id").select("doc_id", "first", _piece(width))
+    pieces = excerpts.selectExpr("doc_id", "excerpt_first AS first", "tokens AS piece")
     centre = F.col("centre")
     return colliding_keys(pieces, windows, "centre").withColumns({"first": centre, "last": centre})
 
@@ -221,78 +215,191 @@ def _with_origins(windows: DataFrame) -> DataFrame:
     )
 
 
+def _voted(votes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Three kinds of stretches, from one sweep: those with enough votes on one diagonal, and,
+    without an origin, those with all votes and the ``shared`` ones with enough on any diagonals."""
+    counted_twice = (
+        votes.repartition("doc_id")
+        .selectExpr(
+            "doc_id",
+            "stack(2, origin_id, shift, NULL, NULL) AS (origin_id, shift)",
+            "first",
+            "last",
+            "votes",
+        )
+        .where("origin_id IS NULL OR origin_id < doc_id")
+    )
+    kinds = F.expr("explode(if(origin_id IS NULL, array(false, true), array(false)))")
+    needed = f"if(origin_id IS NULL AND NOT shared, {likeness.n_hashes}, {likeness.min_votes})"
+    levels = _levels(counted_twice, _DIAGONAL).withColumn("shared", kinds)
+    return _reaching(levels, [*_DIAGONAL, "shared"], needed)
+
+
+def _with_earliest_partners(
+    texts: DataFrame, stretches: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The passages in the stretches that have an origin, and the verbatim ones in the others."""
+    voted = stretches.where("origin_id IS NOT NULL")
+    suspect = stretches.where("origin_id IS NULL").withColumn("votes", F.lit(1))
+    excerpts = settle(_excerpts(texts, union_all([_both_sides(voted), suspect]), likeness))
+    found = settle(_verified(voted, excerpts, likeness))
+
+    explained = found.where("verbatim").selectExpr(
+        "document.doc_id", "start AS first", f"end - {likeness.min_words} AS last", "-1 AS votes"
+    )
+    unexplained = _overlaps(union_all([suspect, explained]), ["doc_id"], 1)
+    rest = settle(
+        _with_pieces(unexplained, excerpts, likeness).selectExpr(
+            "doc_id",
+            "document",
+            "first AS excerpt_first",
+            "last AS excerpt_last",
+            "piece AS tokens",
+        )
+    )
+    release(excerpts)
+    twins = _with_origins(settle(_fingerprint_windows(rest, likeness)))
+    hidden = settle(_overlaps(twins.where("origin_id < doc_id"), _DIAGONAL, 1))
+    found = found.unionByName(settle(_verified(hidden, rest, likeness)))
+    release(rest)
+    return found
+
+
 def _shingles(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
     """The shingles (key, doc_id, text_hash, place) that the stretches cover, at 64 bits each. An
     ``echo`` is one that also stands shortly before."""
-    shingle_words, width = likeness.shingle_words, likeness.width
-    reach = pair_reach(width, likeness.ratio)
+    reach = pair_reach(likeness.width, likeness.ratio)
 
     def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = iter(batch.drop_columns("text").to_pylist())
-            for chunk in words.split_in_chunks(batch["text"], words.UNSPACED):
-                parts = []
-                for keys, row in zip(words.shingle_sequences(chunk, shingle_words), rows):
-                    inside = np.zeros(len(keys), bool)
-                    for stretch in row["stretches"]:
-                        inside[stretch["first"] : stretch["last"] + width] = True
-                    places = np.flatnonzero(inside).astype(np.int32)
-                    document = (np.full(len(places), row[name]) for name in _TEXT)
-                    held = keys[places].view(np.int64)
-                    parts.append((held, *document, places, echoes(held, places, reach)))
-                columns = [np.concatenate(column) for column in zip(*parts)]
+            for row, start, _, each in _span_shingles(batch, likeness):
+                span, nth = words.enumerate_groups(np.array([len(keys) for keys in each]))
+                keys, places = np.concatenate(each).view(np.int64), start[span] + nth
+                document = (batch[name].to_numpy()[row[span]] for name in _TEXT)
+                echo = echoes(keys, row[span] << 32 | places, reach)
+                columns = [keys, *document, places.astype(np.int32), echo]
                 yield pa.record_batch(columns, ["key", *_TEXT, "place", "echo"])
 
-    listed = F.collect_list(F.struct("first", "last")).alias("stretches")
-    named = settle(stretches.groupBy("doc_id").agg(listed))
     return (
-        texts.join(broadcast_if_small(named, stretches.count()), "doc_id")
-        .select("doc_id", "document.text_hash", "text", "stretches")
+        _with_spans(texts, stretches, likeness)
+        .select("doc_id", "document.text_hash", "text", "spans.start", "spans.end")
         .mapInArrow(covered, "key long, doc_id long, text_hash long, place int, echo boolean")
     )
 
 
 def _with_other_partners(
-    found: DataFrame, shingles: DataFrame, sequences: DataFrame, likeness: Likeness
+    found: DataFrame, shingles: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """``found``, and the passages whose partner is not the earliest holder of their min-hashes.
 
     The holders of a shingle take turns, the earliest first and the others by a hash of their id.
     Each pass tries more of them, but only for words that are still uncut, so most members of a
-    crowd of near copies meet just a few others. The last pass leaves no holder out.
+    crowd of near copies meet just a few others. From the third pass on, the rest meet only those
+    holders with which they could share an uncut word. The last pass leaves no holder out.
     """
-    cuts = settle(_cuts(found))
-    probes = settle(_uncut(_probes(shingles, cuts, likeness), cuts, likeness))
+    cuts = covered = settle(_cuts(_words_of(found), likeness))
+    probes = settle(_probes(shingles, cuts, likeness))
     if probes.isEmpty():
         return found
     wanted = settle(probes.select("key", "earliest_id", "turns", "recurs").distinct())
     share = f"pmod(xxhash64(doc_id), {1 << 30}) / {1 << 30}"
     turn = f"if(doc_id = earliest_id, 0, floor({share} * turns)) AS turn"
-    holders = lookup(shingles, broadcast_if_small(wanted, wanted.count()), "key", "inner")
-    holders = settle(holders.selectExpr("key", *_TEXT, "place", "recurs", turn))
-    named = settle(holders.select("doc_id").distinct())
-    sequences = settle(sequences.join(broadcast_if_small(named, named.count()), "doc_id", "semi"))
-    holders = settle(_bunched(holders, sequences, likeness, turn=F.min))
-    probes = _bunched(probes, sequences, likeness, turns=F.min, low=F.min, high=F.max)
+    holders = shingles.join(broadcast_if_small(wanted, wanted.count()), "key")
+    around = _stretch_of_holder(likeness)
+    holders = settle(holders.selectExpr("key", *_TEXT, "place", "recurs", turn, *around))
+    excerpts = settle(_excerpts(texts, holders, likeness))
+    holders = settle(_bunched(holders, excerpts, likeness, turn=F.min, first=F.min, last=F.max))
+    probes = _bunched(probes, excerpts, likeness, turns=F.min, low=F.min, high=F.max)
 
     tried, limit = 0, _FIRST_HOLDERS
     while not (probes := settle(_uncut(probes, cuts, likeness))).isEmpty():
         due = holders.where(F.col("turn").between(tried, limit - 1))
-        pairs = _alignments(probes, due, likeness).selectExpr(
-            *_DIAGONAL,
-            f"greatest(low - {likeness.width}, 0) AS first",
-            "high + 1 AS last",
-            "1 AS votes",
-        )
+        if tried <= _FIRST_HOLDERS:
+            pairs = _alignments(probes, due, ["key"], likeness)
+        else:
+            useful = settle(_useful_meetings(probes, due, excerpts, cuts, likeness))
+            addressed = probes.join(broadcast_if_small(useful, useful.count()), ["key", "doc_id"])
+            pairs = _alignments(addressed, due, ["key", "origin_id"], likeness)
+        pairs = pairs.selectExpr(*_DIAGONAL, *_stretch_of_probe(likeness), "1 AS votes")
         candidates = settle(_overlaps(pairs.repartition(*_DIAGONAL), _DIAGONAL, 1))
-        found = found.unionByName(settle(_verified(candidates, sequences, likeness)))
-        probes, cuts = probes.where(F.col("turns") > limit), _cuts(found)
+        named = candidates.select(F.explode(F.array("doc_id", "origin_id")).alias("doc_id"))
+        named = broadcast_if_small(named, 2 * candidates.count())
+        more = settle(_verified(candidates, excerpts.join(named, "doc_id", "semi"), likeness))
+        found, covered = found.unionByName(more), covered.unionByName(_words_of(more))
+        probes, cuts = probes.where(F.col("turns") > limit), _cuts(covered, likeness)
         tried, limit = limit, limit * _GROWTH
     return found
 
 
+def _stretch_of_probe(likeness: Likeness) -> tuple[str, str]:
+    return f"greatest(low - {likeness.width}, 0) AS first", "high + 1 AS last"
+
+
+def _stretch_of_holder(likeness: Likeness) -> tuple[str, str]:
+    """All that the stretch of a probe, or the piece of a bunch, can take in around a place."""
+    width = likeness.width
+    bunch = f"if(recurs, {_BUNCH_PLACES + pair_reach(width, likeness.ratio)}, 0)"
+    return (
+        f"greatest(place - {2 * width} - {bunch}, 0) AS first",
+        f"place + {width} + {bunch} AS last",
+    )
+
+
+def _useful_meetings(
+    probes: DataFrame, holders: DataFrame, excerpts: DataFrame, cuts: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The probes and earlier holders of a shingle (key, doc_id, origin_id) that could share a
+    passage over an uncut word of either.
+
+    Both sides are dealt into blocks. Where two blocks meet, each text is judged once against all
+    the tokens of the other block and looks its partners up there, so no other pair is formed.
+    """
+    width, threshold = likeness.width, likeness.ratio
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches))
+        keys, ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        pieces = _tokens(rows["piece"])
+        edges = zip(pieces, rows["cut_first"].to_pylist(), rows["cut_last"].to_pylist())
+        wanted = [_uncut_tokens(len(piece), zip(*ends), likeness) for piece, *ends in edges]
+        is_probe = rows["is_probe"].to_numpy(zero_copy_only=False)
+        asking, asked = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        for side, opposite in ((asking, asked), (asked, asking)):
+            own, flags = [pieces[at] for at in side], [wanted[at] for at in side]
+            others = [pieces[at] for at in opposite]
+            for nth, partners in useful_partners(own, flags, others, width, threshold):
+                pair = np.full(len(partners), side[nth]), opposite[partners]
+                probe, holder = pair if side is asking else reversed(pair)
+                if (earlier := ids[holder] < ids[probe]).any():
+                    columns = [keys[probe], ids[probe], ids[holder]]
+                    yield pa.record_batch(columns, ["key", "doc_id", "origin_id"]).filter(earlier)
+
+    sides = probes.selectExpr("key", *_TEXT, *_stretch_of_probe(likeness), "true AS is_probe")
+    sides = sides.union(holders.select("key", *_TEXT, "first", "last", F.lit(False)))
+    n_blocks = (
+        F.expr(f"ceil(sum(if({side}, last - first + {width}, 0)) / {_BLOCK_TOKENS}) AS {name}")
+        for side, name in (("is_probe", "n_own"), ("NOT is_probe", "n_other"))
+    )
+    blocks = sides.groupBy("key").agg(*n_blocks).where("n_own > 0 AND n_other > 0")
+    sides = lookup(sides, broadcast_if_small(blocks, probes.count()), "key", "inner")
+    return (
+        _with_pieces(_with_cuts(sides, cuts, "first", "last", likeness), excerpts, likeness)
+        .where("document.text_hash = text_hash")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(doc_id, first), if(is_probe, n_own, n_other)) AS block",
+            "explode(sequence(0, if(is_probe, n_other, n_own) - 1)) AS met",
+        )
+        .withColumn("tile", F.expr("if(is_probe, block * n_other + met, met * n_other + block)"))
+        .select("key", "tile", "doc_id", "is_probe", "piece", *_cuts_from("first"))
+        .groupBy("key", "tile")
+        .applyInArrow(screen, "key long, doc_id long, origin_id long")
+        .distinct()
+    )
+
+
 def _bunched(
-    shingles: DataFrame, sequences: DataFrame, likeness: Likeness, **merged: Callable[[str], Column]
+    shingles: DataFrame, excerpts: DataFrame, likeness: Likeness, **merged: Callable[[str], Column]
 ) -> DataFrame:
     """The shingles, with one row for the nearby places of each that ``recurs``. The keywords name
     the columns that such a bunch keeps, and how their values are merged.
@@ -304,6 +411,11 @@ def _bunched(
     width, reach = likeness.width, pair_reach(likeness.width, likeness.ratio)
     needed = pairs_needed(width, likeness.ratio)
     margin = width - 1 + reach + (width - needed)
+
+    @F.arrow_udf("array<int>")
+    def listed(pieces: pa.Array) -> pa.Array:
+        return pa.array(_tokens(pieces), pa.list_(pa.int32()))
+
     group = ["key", *_TEXT, "recurs"]
     bunches = (
         shingles.where("recurs")
@@ -312,13 +424,16 @@ def _bunched(
             F.collect_set("place").alias("places"),
             *(merge(name).alias(name) for name, merge in merged.items()),
         )
-        .join(sequences.selectExpr(*_TEXT_OF_DOCUMENT, "tokens"), _TEXT)
+        .join(excerpts.select("*", "document.text_hash"), _TEXT)
+        .where("places[0] BETWEEN excerpt_first AND excerpt_last")
+        .withColumn("offset", F.expr(f"greatest(array_min(places) - {margin}, 0)"))
+        .withColumn("piece", listed(_piece("offset", f"array_max(places) + {margin + 1} - offset")))
         .selectExpr(
             *group,
             *merged,
-            f"greatest(array_min(places) - {margin}, 0) AS offset",
-            f"slice(tokens, offset + 1, array_max(places) + {margin + 1} - offset) AS piece",
-            "tokens[places[0]] AS token",
+            "offset",
+            "piece",
+            "piece[places[0] - offset] AS token",
             "int(array_position(piece, token)) - 1 AS head",
             "size(piece) - int(array_position(reverse(piece), token)) AS tail",
             f"greatest(head - {reach}, 0) AS near",
@@ -340,22 +455,22 @@ def _bunched(
     return union_all([shingles.where("NOT recurs"), bunches])
 
 
-def _alignments(probes: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
+def _alignments(
+    probes: DataFrame, holders: DataFrame, on: list[str], likeness: Likeness
+) -> DataFrame:
     """The diagonals on which probes meet earlier holders, with each probe's ``low`` and ``high``.
 
     Two bunches with no token beside them in common can only pair their own shingle. So they meet
     only if that alone makes a passage, and one that is not cut yet.
     """
-    width, threshold, overhang = likeness.width, likeness.ratio, likeness.shingle_words - 1
+    width, threshold = likeness.width, likeness.ratio
 
     @F.arrow_udf("array<int>")
     def promising(*columns: pa.Array) -> pa.Array:
         found = []
         for row in zip(*columns):
             own, other, places, origin_places, *cuts = (one.values.to_numpy() for one in row)
-            wanted = np.ones(len(own), bool)
-            for first, last in zip(*cuts):
-                wanted[max(first, 0) : max(last + 1 - overhang, 0)] = False
+            wanted = _uncut_tokens(len(own), zip(*cuts), likeness)
             shifts = origin_places[:, None] - places
             found.append(promising_shifts(own, other, shifts, wanted, width, threshold))
         return pa.array(found, pa.list_(pa.int32()))
@@ -371,13 +486,12 @@ def _alignments(probes: DataFrame, holders: DataFrame, likeness: Likeness) -> Da
             F.expr(f"fills AND run_last - run_first + 1 >= {width}")
             & ~_is_cut("run_first", "run_last", likeness),
         )
-        return lookup(own, origins.where(kind).drop("recurs"), "key", "inner", F.expr(condition))
+        return lookup(own, origins.where(kind).drop("recurs"), on, "inner", F.expr(condition))
 
     single = meeting("NOT recurs", "origin_id < doc_id")
     related = "(suffices AND origin_fills) OR arrays_overlap(beside, origin_beside)"
     bunched = meeting("recurs", f"origin_id < doc_id AND ({related})")
-    cuts = (F.expr(f"transform(cuts, cut -> cut.{end} - offset)") for end in ("first", "last"))
-    shifts = promising("piece", "origin_piece", "places", "origin_places", *cuts)
+    shifts = promising("piece", "origin_piece", "places", "origin_places", *_cuts_from("offset"))
     shared = ("doc_id", "origin_id", "low", "high")
     return single.selectExpr(*shared, "origin_place - place AS shift").unionByName(
         bunched.withColumn("within", F.explode(shifts)).selectExpr(
@@ -388,18 +502,25 @@ def _alignments(probes: DataFrame, holders: DataFrame, likeness: Likeness) -> Da
 
 def _probes(shingles: DataFrame, cuts: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``rarest_tokens`` of each document, with the places ``low`` to ``high`` that a partner
-    found by them could explain. A subsequence with too many shingles that no earlier document
-    holds has none, so a common line or the edge of a common passage brings no comparisons.
+    found by them could explain, unless all those are cut. A subsequence with too many shingles
+    that no earlier document holds has none, so a common line or the edge of a common passage brings
+    no comparisons.
 
     A shingle ``recurs`` if it has an echo in any text. Its other places take ``turns``.
     """
     width, threshold = likeness.width, likeness.ratio
 
-    @F.arrow_udf("array<struct<nth: int, low: int, high: int>>")
-    def rarest(places: pa.Array, counts: pa.Array) -> pa.Array:
-        each = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(places, counts))
-        probe = pa.struct({"nth": pa.int32(), "low": pa.int32(), "high": pa.int32()})
-        return pa.array([rarest_tokens(*one, width, threshold) for one in each], pa.list_(probe))
+    def rarest(known: pa.RecordBatch) -> pa.RecordBatch:
+        ids, hashes, places, counts = (known[n].to_numpy() for n in (*_TEXT, "place", "holders"))
+        order = np.lexsort((hashes, ids))
+        ids, hashes = ids[order], hashes[order]
+        edges = np.flatnonzero((ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])) + 1
+        parts = []
+        for rows in np.split(order, edges):
+            nth, low, high = rarest_tokens(places[rows], counts[rows], width, threshold)
+            parts.append((rows[nth], low, high))
+        rows, low, high = (pa.array(np.concatenate(part), pa.int32()) for part in zip(*parts))
+        return known.take(rows).append_column("low", low).append_column("high", high)
 
     repeated = settle(
         shingles.groupBy("key")
@@ -410,38 +531,94 @@ def _probes(shingles: DataFrame, cuts: DataFrame, likeness: Likeness) -> DataFra
         )
         .where("turns > 1")
     )
-    shingle = F.struct("key", "place", "earliest_id", "holders", "turns")
     # No window of a shingle this deep inside a cut overlaps a window with an uncut word.
     margin = 2 * likeness.min_words
     deep = F.expr(f"place BETWEEN if(first = 0, 0, first + {margin}) AND last - {margin}")
-    exposed = lookup(shingles, broadcast_if_small(cuts, cuts.count()), _TEXT, "left_anti", deep)
-    return (
-        lookup(exposed, repeated, "key", "inner", F.expr("earliest_id < doc_id"))
-        .groupBy(*_TEXT)
-        .agg(F.collect_list(shingle).alias("known"))
-        .withColumn("rarest", rarest("known.place", "known.holders"))
-        .selectExpr(*_TEXT, "inline(transform(rarest, r -> struct(known[r.nth] AS shingle, r)))")
-        .select(*_TEXT, "shingle.*", "r.low", "r.high")
-        .withColumn("recurs", F.expr("turns < holders"))
+    done = F.expr(f"first <= low AND high + {likeness.shingle_words - 1} <= last")
+    cuts = broadcast_if_small(cuts, cuts.count())
+    known = shingles.drop("echo").join(repeated, "key").where("earliest_id < doc_id")
+    exposed = lookup(known, cuts, _TEXT, "left_anti", deep)
+    probes = _by_document(exposed, rarest, "low int, high int")
+    return lookup(probes, cuts, _TEXT, "left_anti", done).withColumn(
+        "recurs", F.expr("turns < holders")
     )
 
 
-def _cuts(found: DataFrame) -> DataFrame:
-    """The disjoint intervals of words (first, last) that the passages cover in each text."""
-    spans = found.selectExpr(*_TEXT_OF_DOCUMENT, "start AS first", "end - 1 AS last", "1 AS votes")
-    return _overlaps(spans, _TEXT, 1)
+def _by_document(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], added: str
+) -> DataFrame:
+    """Apply ``work``, which adds columns, to batches that hold all the rows of their documents."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            if complete := int(np.searchsorted(ids, ids[-1])):
+                yield work(pa.concat_batches([*waiting, batch[:complete]]))
+                waiting = []
+            waiting.append(batch[complete:])
+        if waiting:
+            yield work(pa.concat_batches(waiting))
+
+    in_order = rows.repartition("doc_id").sortWithinPartitions("doc_id")
+    return in_order.mapInArrow(whole, _schema(rows, added))
+
+
+def _schema(rows: DataFrame, added: str) -> str:
+    return ", ".join([*map(" ".join, rows.dtypes), added])
+
+
+def _words_of(found: DataFrame) -> DataFrame:
+    return found.selectExpr(*_TEXT_OF_DOCUMENT, "start AS first", "end - 1 AS last")
+
+
+def _cuts(spans: DataFrame, likeness: Likeness) -> DataFrame:
+    return _covered_words(spans.repartition(*_TEXT), _TEXT, likeness)
+
+
+def _covered_words(spans: DataFrame, group: list[str], likeness: Likeness) -> DataFrame:
+    """The disjoint intervals of words (first, last) that the passages of each group cover."""
+    fewer = _thinned(spans, group, likeness.min_words)
+    return _overlaps(fewer.withColumn("votes", F.lit(1)), group, 1)
+
+
+def _thinned(intervals: DataFrame, group: list[str], shortest: int) -> DataFrame:
+    """Fewer intervals over the same places: those that start so close together that they must
+    overlap are merged. So a much quoted text has no more of them than any other."""
+    return (
+        intervals.groupBy(*group, F.expr(f"first DIV {shortest} AS section"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .drop("section")
+    )
 
 
 def _uncut(probes: DataFrame, cuts: DataFrame, likeness: Likeness) -> DataFrame:
     """The probes with a word that is not cut, each with a list of the ``cuts`` around it."""
+    listed = _with_cuts(probes.drop("cuts"), cuts, "low", "high", likeness)
+    return listed.where(~_is_cut("low", "high", likeness))
+
+
+def _with_cuts(
+    rows: DataFrame, cuts: DataFrame, low: str, high: str, likeness: Likeness
+) -> DataFrame:
     per_text = cuts.groupBy(*_TEXT).agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
     margin = 2 * likeness.min_words
-    around = f"filter(cuts, cut -> cut.last >= low - {margin} AND cut.first <= high + {margin})"
-    return (
-        lookup(probes.drop("cuts"), per_text, _TEXT)
-        .withColumn("cuts", F.coalesce(F.expr(around), F.array()))
-        .where(~_is_cut("low", "high", likeness))
-    )
+    near = f"filter(cuts, cut -> cut.last >= {low} - {margin} AND cut.first <= {high} + {margin})"
+    return lookup(rows, per_text, _TEXT).withColumn("cuts", F.coalesce(F.expr(near), F.array()))
+
+
+def _cuts_from(place: str) -> list[Column]:
+    """The first and the last words of the ``cuts``, counted from that place."""
+    ends = ("first", "last")
+    return [F.expr(f"transform(cuts, cut -> cut.{end} - {place}) AS cut_{end}") for end in ends]
+
+
+def _uncut_tokens(length: int, cuts: Iterable[tuple[int, int]], likeness: Likeness) -> np.ndarray:
+    """Which tokens of a piece have a word outside the cuts."""
+    uncut, overhang = np.ones(length, bool), likeness.shingle_words - 1
+    for first, last in cuts:
+        uncut[max(first, 0) : max(last + 1 - overhang, 0)] = False
+    return uncut
 
 
 def _is_cut(first: str, last: str, likeness: Likeness) -> Column:
@@ -456,61 +633,144 @@ def _overlaps(intervals: DataFrame, group: list[str], at_least: int) -> DataFram
     A sweep over the end points. These are summed per place beforehand, so a group has no more
     rows than its document has words, however many intervals fall on it.
     """
-    in_order = Window.partitionBy(*group).orderBy("first")
-    level = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return _reaching(_levels(intervals, group), group, at_least)
+
+
+def _levels(intervals: DataFrame, group: list[str]) -> DataFrame:
+    """The places (first) at which the votes of a group ``change``, and their ``level`` there."""
+    so_far = Window.partitionBy(*group).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
     return (
         intervals.selectExpr(*group, "stack(2, first, votes, last + 1, -votes) AS (first, change)")
         .groupBy(*group, "first")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
-        .withColumn("level", level)
-        .where(f"(level >= {at_least}) != (level - change >= {at_least})")
-        .withColumn("last", F.lead("first").over(in_order) - 1)
-        .where(F.col("level") >= at_least)
+        .withColumn("level", F.sum("change").over(so_far))
+    )
+
+
+def _reaching(levels: DataFrame, group: list[str], at_least: int | str) -> DataFrame:
+    return (
+        levels.where(f"(level >= {at_least}) != (level - change >= {at_least})")
+        .withColumn("last", F.lead("first").over(Window.partitionBy(*group).orderBy("first")) - 1)
+        .where(f"level >= {at_least}")
         .select(*group, "first", "last")
     )
 
 
-def _sequences(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``tokens`` of the documents that the stretches name, at 32 bits each."""
-    shingle_words = likeness.shingle_words
+def _within_origins(stretches: DataFrame) -> DataFrame:
+    """The stretches without the subsequences whose counterpart would start before its text."""
+    inside = stretches.withColumn("first", F.greatest("first", -F.col("shift")))
+    return inside.where("first <= last")
+
+
+def _mirrored(stretches: DataFrame) -> DataFrame:
+    """The stretches as seen from the other end of their diagonals."""
+    shift = F.col("shift")
+    return stretches.withColumns(
+        {
+            "doc_id": F.col("origin_id"),
+            "origin_id": F.col("doc_id"),
+            "first": F.col("first") + shift,
+            "last": F.col("last") + shift,
+            "shift": -shift,
+        }
+    )
+
+
+def _both_sides(stretches: DataFrame) -> DataFrame:
+    inside = _within_origins(stretches)
+    return inside.unionByName(_mirrored(inside))
 
-    @F.arrow_udf("array<int>")
-    def tokens(some: pa.Array) -> pa.Array:
-        chunks = words.split_in_chunks(some, words.UNSPACED)
-        each = (one for chunk in chunks for one in words.shingle_sequences(chunk, shingle_words))
-        return pa.array([one.astype(np.int32) for one in each], pa.list_(pa.int32()))
 
-    ids = F.explode(F.array_compact(F.array("doc_id", "origin_id"))).alias("doc_id")
-    named = settle(stretches.select(ids).distinct())
-    involved = texts.join(broadcast_if_small(named, named.count()), "doc_id", "left_semi")
-    return involved.select("doc_id", "document", tokens("text").alias("tokens"))
+def _with_spans(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts that the stretches name, with the ``spans`` (start, end) of the tokens covered."""
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + likeness.width).alias("end"))
+    fewer = _thinned(stretches, ["doc_id"], likeness.width)
+    named = settle(fewer.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    n_spans = named.select(F.explode("spans")).count()
+    return texts.join(broadcast_if_small(named, n_spans), "doc_id")
+
 
+def _span_shingles(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[tuple]:
+    """Columns (row, start, end, shingles) of the merged spans, for a few texts at a time. The words
+    outside the spans are not hashed."""
+    length = likeness.shingle_words
+    listed = enumerate(map(zip, batch["start"].to_pylist(), batch["end"].to_pylist()))
+    for chunk in words.split_in_chunks(batch["text"], words.UNSPACED):
+        some = islice(listed, len(chunk.bounds) - 1)
+        merged = [(row, *span) for row, spans in some for span in words.merge_spans(list(spans))]
+        row, start, end = np.array(merged).T
+        first, after = chunk.bounds[row - row[0]] + start, chunk.bounds[row - row[0] + 1]
+        counts = np.clip(after - first, 0, end - start + length - 1)
+        span, nth = words.enumerate_groups(counts)
+        inside, bounds = first[span] + nth, np.cumsum([0, *counts])
+        covered = words.Words(chunk.data, chunk.starts[inside], chunk.ends[inside], bounds)
+        yield row, start, end, list(words.shingle_sequences(covered, length))
 
-def _piece(width: int, shift: Column | int = 0) -> Column:
-    length = F.greatest(F.col("last") - F.col("first") + width, F.lit(0))
-    return F.slice("tokens", F.col("first") + shift + 1, length).alias("piece")
 
+def _excerpts(texts: DataFrame, stretches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``tokens`` that the stretches cover, as four bytes each and no token twice. Every stretch
+    lies within the one from ``excerpt_first`` to ``excerpt_last`` of a single excerpt."""
+    carried, added = ["doc_id", "document"], "excerpt_first int, excerpt_last int, tokens binary"
+
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, start, end, each in _span_shingles(batch, likeness):
+                excerpt = {
+                    "excerpt_first": start.astype(np.int32),
+                    "excerpt_last": (end - likeness.width).astype(np.int32),
+                    "tokens": [keys.astype(np.int32).tobytes() for keys in each],
+                }
+                yield pa.record_batch({name: batch[name].take(row) for name in carried} | excerpt)
 
-def _verified(stretches: DataFrame, sequences: DataFrame, likeness: Likeness) -> DataFrame:
+    return (
+        _with_spans(texts, stretches, likeness)
+        .select(*carried, "text", "spans.start", "spans.end")
+        .mapInArrow(covered, _schema(texts.select(*carried), added))
+    )
+
+
+def _piece(start: str, length: str) -> Column:
+    """So many tokens of an excerpt, from that place of its text on."""
+    at_most = f"least({length}, int(length(tokens) DIV 4))"
+    return F.expr(f"substring(tokens, 4 * ({start} - excerpt_first) + 1, 4 * {at_most})")
+
+
+def _tokens(pieces: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(piece, np.int32) for piece in pieces.to_numpy(zero_copy_only=False)]
+
+
+def _with_pieces(stretches: DataFrame, excerpts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each stretch with its ``document`` and the ``piece`` of its tokens."""
+    holds = F.expr("excerpt_first <= first AND last <= excerpt_last")
+    piece = _piece("first", f"last - first + {likeness.width}")
+    joined = lookup(stretches, excerpts, "doc_id", "inner", holds)
+    return joined.select(*stretches.columns, "document", piece.alias("piece"))
+
+
+def _verified(stretches: DataFrame, excerpts: DataFrame, likeness: Likeness) -> DataFrame:
     """The passages within the stretches. Each side is cut to its stretch as soon as it is joined,
-    so a long document is not shuffled again for every document that quotes it."""
+    so a long excerpt is not shuffled again for every document that quotes it."""
     width, threshold = likeness.width, likeness.ratio
+    carried = ["document", "origin", "first", "shift"]
 
-    @F.arrow_udf("array<struct<low: int, high: int, verbatim: boolean>>")
-    def compare(own: pa.Array, other: pa.Array) -> pa.Array:
-        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(own, other))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"low": pa.int32(), "high": pa.int32(), "verbatim": pa.bool_()})
-        found = [similar_stretches(*pair, width, threshold) for pair in pairs]
-        return pa.array(found, pa.list_(span))
-
-    inside = stretches.withColumn("first", F.greatest("first", -F.col("shift")))
+        for batch in batches:
+            own, other = _tokens(batch["piece"]), _tokens(batch["counterpart"])
+            hopeful = hopeful_pairs(own, other, width, threshold)
+            found = [similar_stretches(own[at], other[at], width, threshold) for at in hopeful]
+            spans = pa.array(found, pa.list_(span))
+            yield batch.select(carried).take(hopeful).append_column("spans", spans)
+
+    quoted = _with_pieces(_mirrored(_within_origins(stretches)), excerpts, likeness)
+    quoted = quoted.withColumnsRenamed({"document": "origin", "piece": "counterpart"})
+    pairs = _with_pieces(_mirrored(quoted), excerpts, likeness)
+    added = "spans array<struct<low: int, high: int, verbatim: boolean>>"
     return (
-        lookup(inside, sequences.toDF("origin_id", "origin", "tokens"), "origin_id", "inner")
-        .withColumn("counterpart", _piece(width, F.col("shift")))
-        .drop("tokens")
-        .join(sequences, "doc_id")
-        .select("*", F.inline(compare(_piece(width), "counterpart")))
+        pairs.select(*carried, "piece", "counterpart")
+        .mapInArrow(compare, _schema(pairs.select(*carried), added))
+        .select("*", F.inline("spans"))
         .selectExpr(
             "document",
             "origin",

@@ -8,12 +8,19 @@ import numpy as np
 import pytest
 
 from nightledger.llm import passages as passage_search
-from nightledger.llm.compact_windows import compact_windows, promising_shifts, similar_stretches
+from nightledger.llm.compact_windows import (
+    compact_windows,
+    hopeful_pairs,
+    promising_shifts,
+    similar_stretches,
+    useful_partners,
+)
 from nightledger.llm.passages import remove_repeated_passages
 from nightledger.llm.reports import passage_dedup_report
 from nightledger.llm.words import scramble
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, prose, read_rows, write_corpus
+from tests.tables import settings
 
 
 def test_compact_windows_give_every_subsequence_its_min_hash_once():
@@ -179,6 +186,87 @@ def test_runs_of_one_word_are_cut_without_verifying_every_shift(spark, monkeypat
     assert sum(n_stretches) < 10 * len(texts)
 
 
+def edited_tokens(draw: random.Random) -> np.ndarray:
+    """A made-up passage with a few tokens replaced, dropped or added, some as in other copies."""
+    tokens = list(range(-40, 40))
+    for _ in range(draw.randint(0, 4)):
+        at = draw.randrange(0, 70, 7)
+        tokens[at : at + draw.randint(0, 5)] = [100 + at] * draw.randint(0, 5)
+    return np.array(tokens, np.int32)
+
+
+def test_no_pair_with_a_span_is_ruled_out_and_most_others_are():
+    draw = random.Random(2)
+    own, other = ([edited_tokens(draw)[: draw.randint(0, 200)] for _ in range(400)] for _ in "ab")
+    alike = {n for n, pair in enumerate(zip(own, other)) if spans_at(*pair, 0)}
+    hopeful = set(hopeful_pairs(own, other, 46, Fraction(4, 5)).tolist())
+    assert alike <= hopeful
+    assert 50 < len(alike) <= len(hopeful) < 1.5 * len(alike) < len(own)
+
+
+def test_no_partner_that_covers_a_wanted_token_is_ruled_out():
+    draw = random.Random(3)
+    pieces, others = ([edited_tokens(draw) for _ in range(40)] for _ in "ab")
+    wanted = [np.arange(len(piece)) == draw.randrange(len(piece)) for piece in pieces]
+    useful = {
+        (n, m)
+        for n, own in enumerate(pieces)
+        for m, other in enumerate(others)
+        for shift in range(-8, 9)
+        if any(wanted[n][start:end].any() for start, end in spans_at(own, other, shift))
+    }
+    found = useful_partners(pieces, wanted, others, 46, Fraction(4, 5))
+    assert useful <= {(n, m) for n, partners in found for m in partners.tolist()}
+    assert len(useful) > 100
+
+
+def test_uncut_words_beside_a_common_passage_do_not_meet_its_whole_crowd(spark, monkeypatch):
+    # The texts are made up for the test. In the last forty, a known line precedes the passage.
+    passage, lines = prose(0, 60), [prose(n, 5) for n in range(1, 41)]
+    all_lines = [word for line in lines for word in line]
+    crowd = [[*prose(100 + n, 4), f"own{n}", *passage] for n in range(1500)]
+    crowd += [line + passage for line in lines]
+    verified, n_stretches = passage_search._verified, []
+
+    def counting(stretches, *others):
+        n_stretches.append(stretches.count())
+        return verified(stretches, *others)
+
+    monkeypatch.setattr(passage_search, "_verified", counting)
+    removed = removed_words(spark, [passage, all_lines, [*all_lines, "again"], *crowd])
+    assert removed == [set(), set(), set(range(200)), *[set(range(5, 65))] * len(crowd)]
+    assert sum(n_stretches) < 10 * len(crowd)
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_the_only_partner_in_a_crowd_is_found_across_blocks_and_batches(spark, monkeypatch):
+    # The texts are made up for the test. Two crowds hold the two halves of a passage, and only the
+    # last texts join them, each with a word of its own.
+    left, right = prose(0, 60), prose(1, 60)
+    crowds = [prose(100 + n, 3) + half for n in range(600) for half in (left, right)]
+    joined = [[*left[-at:], f"and{at}{n}", *right[: 54 - at]] for at in (14, 40) for n in "ab"]
+    fragments = [part for text in joined[1::2] for part in (text[:49], text[6:])]
+    monkeypatch.setattr(passage_search, "_BLOCK_TOKENS", 10_000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        removed = removed_words(spark, [*crowds, *fragments, *joined])
+    assert removed[: len(crowds)] == [set()] * 2 + [set(range(3, 63))] * (len(crowds) - 2)
+    assert removed[len(crowds) :] == [set()] * 4 + [set(), set(range(55))] * 2
+
+
+def test_only_the_quoted_part_of_a_long_text_is_carried_to_verification(spark, monkeypatch):
+    passage = prose(0, 60)
+    texts = [prose(n, 5000) + passage + prose(10 + n, 5000) for n in (1, 2)]
+    verified, sizes = passage_search._verified, []
+
+    def weighing(stretches, tokens, *others):
+        sizes.append(tokens.select("tokens").toArrow().nbytes)
+        return verified(stretches, tokens, *others)
+
+    monkeypatch.setattr(passage_search, "_verified", weighing)
+    assert removed_words(spark, texts) == [set(), set(range(5000, 5060))]
+    assert 0 < max(sizes) < 2000
+
+
 def test_every_verbatim_repeat_of_the_sample_goes_and_nothing_new_does(spark, sample_dir):
     report = {row.doc_id: row for row in passage_dedup_report(spark, sample_dir).collect()}
     passages, shingles = set(), set()
